@@ -1,0 +1,101 @@
+"""Every query, with the SQL statement of its result where there is an exact one."""
+
+from sensorlake.crosscheck import statement
+from sensorlake.plans import full_run
+from sensorlake.plans.alerts import queries as alerts
+from sensorlake.plans.bronze import queries as bronze
+from sensorlake.plans.dashboard import queries as dashboard
+from sensorlake.plans.estimates import queries as estimates
+from sensorlake.plans.fleet import queries as fleet
+from sensorlake.plans.gold import queries as gold
+from sensorlake.plans.maintenance import queries as maintenance
+from sensorlake.plans.models import queries as models
+from sensorlake.plans.quality import queries as quality
+from sensorlake.plans.registry import queries as registry
+from sensorlake.plans.silver import queries as silver
+from sensorlake.plans.sites import queries as sites
+from sensorlake.streaming import queries as streaming
+
+STATED = {
+    bronze.bronze_landing: statement("plans.bronze", "landed_files"),
+    bronze.csv_read_events: statement("plans.bronze", "readable_events"),
+    bronze.csv_read_devices: statement("plans.bronze", "readable_devices"),
+    bronze.csv_read_sites: statement("plans.bronze", "readable_sites"),
+    bronze.csv_quarantine: statement("plans.bronze", "unreadable_lines"),
+    bronze.csv_header_drift: statement("plans.bronze", "header_drift"),
+    bronze.csv_export_events: statement("plans.bronze", "exported_events"),
+    bronze.bronze_append_delivery: statement("plans.bronze", "appended_rows_by_site"),
+    silver.silver_sites: statement("plans.silver", "clean_sites"),
+    silver.silver_devices: statement("plans.silver", "clean_devices"),
+    silver.silver_events: statement("plans.silver", "clean_events"),
+    silver.silver_build: statement("plans.silver", "load_counters"),
+    silver.csv_to_silver: statement("plans.silver", "clean_events", from_delivery=True),
+    silver.site_battery_medians: statement("plans.silver", "battery_fill_values"),
+    gold.gold_site_hourly_health: statement("plans.gold", "site_hourly_health"),
+    gold.gold_device_alert_summary: statement("plans.gold", "device_alert_summary"),
+    gold.gold_site_daily_kpis: statement("plans.gold", "site_daily_kpis"),
+    gold.gold_abnormal_activity: statement("plans.gold", "abnormal_activity"),
+    gold.gold_catalog_publish: statement("plans.gold", "catalog_inventory"),
+    gold.gold_previews: statement("plans.gold", "first_view_rows"),
+    gold.bi_extract: statement("plans.gold", "extract_visuals"),
+    dashboard.dashboard_refresh: statement("plans.dashboard", "chart_series"),
+    dashboard.dashboard_kpi_cards: statement("plans.dashboard", "kpi_cards"),
+    dashboard.dashboard_top_devices: statement("plans.dashboard", "top_devices"),
+    dashboard.dashboard_daily_trend: statement("plans.dashboard", "daily_trend"),
+    dashboard.dashboard_top_sites_trend: statement("plans.dashboard", "top_sites_trend"),
+    dashboard.dashboard_alert_breakdown: statement("plans.dashboard", "alert_breakdown"),
+    dashboard.dashboard_battery_by_type: statement("plans.dashboard", "battery_by_type"),
+    dashboard.dashboard_battery_by_site: statement("plans.dashboard", "battery_by_site"),
+    full_run.csv_to_gold_run: statement("plans.gold", "site_daily_kpis", from_delivery=True),
+    quality.raw_quality_summary: statement("plans.quality", "defect_summary"),
+    quality.raw_column_profile: statement("plans.quality", "column_profile"),
+    quality.unlisted_values: statement("plans.quality", "unlisted_values"),
+    quality.events_dedup_by_id: statement("plans.quality", "first_copy_by_id"),
+    quality.event_id_repeats: statement("plans.quality", "repeated_ids"),
+    quality.event_validation: statement("plans.quality", "rule_failures"),
+    quality.inactive_device_activity: statement("plans.quality", "inactive_activity"),
+    quality.event_reference_check: statement("plans.quality", "registry_mismatches"),
+    quality.site_daily_data_quality: statement("plans.quality", "daily_repairs"),
+    quality.late_arrival_report: statement("plans.quality", "arrival_delays"),
+    maintenance.silver_events_incremental: statement("plans.maintenance", "incrementally_loaded_events"),
+    maintenance.gold_daily_incremental: statement("plans.maintenance", "incremental_daily_counts"),
+    maintenance.silver_events_partitioned: statement("plans.maintenance", "partition_inventory"),
+    registry.device_registry_upsert: statement("plans.registry", "current_devices"),
+    registry.device_history: statement("plans.registry", "validity_periods"),
+    registry.events_by_status_at_time: statement("plans.registry", "events_by_status"),
+    fleet.device_latest_state: statement("plans.fleet", "latest_state"),
+    fleet.device_reporting_gaps: statement("plans.fleet", "reporting_gaps"),
+    fleet.site_fleet_coverage: statement("plans.fleet", "fleet_coverage"),
+    fleet.battery_drain: statement("plans.fleet", "battery_outlook"),
+    fleet.device_temperature_baseline: statement("plans.fleet", "temperature_baselines"),
+    fleet.firmware_reliability: statement("plans.fleet", "critical_rates_by_firmware"),
+    alerts.alert_episodes: statement("plans.alerts", "episodes"),
+    alerts.offline_recovery: statement("plans.alerts", "outages"),
+    alerts.device_abnormal_activity: statement("plans.alerts", "device_grades"),
+    alerts.site_anomaly_history: statement("plans.alerts", "site_grade_history"),
+    sites.region_category_rollup: statement("plans.sites", "region_category_totals"),
+    sites.site_hour_profile: statement("plans.sites", "hour_profiles"),
+    streaming.stream_bronze_landing: statement("streaming", "landed_line_ranges"),
+    streaming.stream_silver_events: statement("streaming", "unfilled_events"),
+    streaming.stream_critical_alert_feed: statement("streaming", "critical_alerts"),
+    streaming.stream_site_hourly_health: statement("streaming", "unfilled_hourly_health"),
+    streaming.stream_site_alert_windows: statement("streaming", "sliding_day_counts"),
+    streaming.stream_device_alert_totals: statement("streaming", "device_totals"),
+    streaming.stream_abnormal_activity: statement("streaming", "anomaly_board"),
+    streaming.stream_silent_devices: statement("streaming", "silent_devices"),
+    streaming.stream_device_upsert: statement("streaming", "latest_device_rows"),
+    streaming.stream_site_alert_storms: statement("streaming", "storms"),
+}
+
+UNSTATED = [
+    quality.event_sample,
+    alerts.site_alert_incidents,
+    estimates.approx_unique_devices,
+    estimates.approx_site_quantiles,
+    estimates.approx_heavy_devices,
+    models.device_segments,
+    models.alert_likelihood_model,
+    models.battery_fill_model,
+    models.site_event_forecast,
+    models.reading_anomaly_scores,
+]
