@@ -11,8 +11,8 @@ def _text(package: str, name: str) -> str:
     return (files(f"sensorlake.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def statement(package: str, name: str, *, from_delivery: bool = False) -> str:
-    """A complete query, for instance ``statement("plans.gold", "site_daily_kpis")``.
+def with_shared_steps(query: str, *, from_delivery: bool = False) -> str:
+    """``query`` preceded by the steps that parse, clean and aggregate the raw tables.
 
     With ``from_delivery``, cleaning starts from the CSV lines instead of the typed raw tables.
     """
@@ -24,4 +24,9 @@ def statement(package: str, name: str, *, from_delivery: bool = False) -> str:
         ("plans.dashboard", "dataset_steps"),
     ]
     shared = ",\n".join(_text(*step) for step in steps)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{_text(package, name)})"
+    return f"WITH\n{shared}\nSELECT * FROM (\n{query})"
+
+
+def statement(package: str, name: str, *, from_delivery: bool = False) -> str:
+    """A complete query, for instance ``statement("plans.gold", "site_daily_kpis")``."""
+    return with_shared_steps(_text(package, name), from_delivery=from_delivery)

@@ -46,7 +46,9 @@ device_states AS (
 ),
 raw_rows AS (
     SELECT event_id, event_ts, device_id, site_id,
-           nullif(COLUMNS('temperature_c|battery_pct|signal_strength'), 'NaN'::DOUBLE),
+           if(isnan(temperature_c), NULL, temperature_c) AS temperature_c,
+           if(isnan(battery_pct), NULL, battery_pct) AS battery_pct,
+           if(isnan(signal_strength), NULL, signal_strength) AS signal_strength,
            alert_flag, alert_type, received_at
     FROM input_events
 ),
