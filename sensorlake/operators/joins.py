@@ -15,7 +15,7 @@ ROW_OVERHEAD_BYTES = 64
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on key columns in which null is a value like any other."""
+    """A join on key columns in which null is a value like any other. Keys come from ``left``."""
     renamed = {key: f"right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

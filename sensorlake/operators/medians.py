@@ -40,6 +40,45 @@ def fold_tails(
     return rows
 
 
+def running_medians(
+    rows: DataFrame, key: str, steps: int, max_values: int = MAX_GROUP_VALUES
+) -> DataFrame:
+    """Each key's ``median`` at every ``step`` from 0, over its values of that and earlier steps.
+
+    ``rows`` has the key, a ``step`` below ``steps``, a non-null ``value`` and its ``weight``, and
+    is read twice. If no key has more than ``max_values`` values, one sort of them serves all steps.
+    """
+    so_far = [f"sum(if(step <= {step}, weight, 0)) AS weight_{step}" for step in range(steps)]
+    values = rows.groupBy(key, "value").agg(*map(F.expr, so_far))
+    if _largest_group(values, [key]) <= max_values:
+        return _medians_by_sorting(values, key, steps)
+    weights = F.posexplode(F.array(*values.columns[2:])).alias("step", "weight")
+    by_step = values.select(key, "value", weights).where("weight > 0")
+    folded = fold_tails(materialise(by_step, "median"), [key, "step"], max_values)
+    return folded.groupBy(key, "step").agg(weighted_median().alias("median"))
+
+
+def _medians_by_sorting(values: DataFrame, key: str, steps: int) -> DataFrame:
+    """A median lies where the weight up to a value starts to outweigh the weight above it."""
+    group = f"PARTITION BY {key}"
+    up_to = f"{group} ORDER BY value ROWS UNBOUNDED PRECEDING"
+    leads = (
+        f"2 * sum(weight_{step}) OVER ({up_to}) - sum(weight_{step}) OVER ({group}) AS lead_{step}"
+        for step in range(steps)
+    )
+    medians = (
+        f"min(if(lead_{step} >= 0, value, NULL)) / 2 + min(if(lead_{step} > 0, value, NULL)) / 2"
+        for step in range(steps)
+    )
+    return (
+        values.selectExpr(key, "value", *leads)
+        .groupBy(key)
+        .agg(F.expr(f"array({', '.join(medians)}) AS medians"))
+        .select(key, F.posexplode("medians").alias("step", "median"))
+        .where("median IS NOT NULL")
+    )
+
+
 def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 

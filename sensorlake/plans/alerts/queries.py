@@ -1,31 +1,31 @@
-"""The alert reports, run from a folder of raw tables."""
+"""The alert reports, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.alerts import anomalies, grouping
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated alerts of one device and type, at most half an hour apart, as single episodes."""
-    return grouping.episodes(Telemetry(spark, data_dir).events())
+    return grouping.episodes(open_telemetry(spark, data_dir).events())
 
 
 def offline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outage of a device, from its first offline alert until it reports normally again."""
-    return grouping.outages(Telemetry(spark, data_dir).events())
+    return grouping.outages(open_telemetry(spark, data_dir).events())
 
 
 def site_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical alerts that follow each other on a device, or strike a site together, as one."""
-    return grouping.incidents(Telemetry(spark, data_dir).events())
+    return grouping.incidents(open_telemetry(spark, data_dir).events())
 
 
 def device_abnormal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's alerts on the latest day, graded against its own daily mean."""
-    return anomalies.device_grades(Telemetry(spark, data_dir).events())
+    return anomalies.device_grades(open_telemetry(spark, data_dir).events())
 
 
 def site_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site day graded against the week before it."""
-    return anomalies.site_grade_history(Telemetry(spark, data_dir).events())
+    return anomalies.site_grade_history(open_telemetry(spark, data_dir).events())

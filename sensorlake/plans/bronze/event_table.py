@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.joins import lookup
-from sensorlake.plans.bronze.parsing import parse_entity
+from sensorlake.plans.bronze.parsing import file_headers, parse_entity
 from sensorlake.schemas import EVENT, INT, STRING, schema
 from sensorlake.sources.filesystem import list_names, write_note
+from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table
 
 _LOADED_ROWS = schema(EVENT, file_name=STRING)
@@ -37,8 +37,10 @@ class BronzeEvents:
     def append_delivery(self, lines: DataFrame) -> None:
         """Append the readable event lines of those files whose names are not in the table yet."""
         known_files = self.read().select("file_name").dropna().distinct()
-        new_lines = lookup(lines, known_files, ["file_name"], "left_anti")
-        self._load(parse_entity(new_lines, "sensor_events").where(F.isnull("reason")))
+        headers = file_headers(lines, ["sensor_events"]).join(known_files, "file_name", "anti")
+        new_files = materialise(headers, "headers")
+        if not new_files.isEmpty():
+            self._load(parse_entity(lines, new_files, "sensor_events").where(F.isnull("reason")))
 
     def _load(self, rows: DataFrame) -> None:
         load_no = self._last_load() + 1

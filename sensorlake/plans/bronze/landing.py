@@ -1,7 +1,8 @@
-"""Landing a delivery in one raw folder per entity.
+"""Landing deliveries in one raw folder per entity.
 
 Lines are stored exactly as they came, each with its file name and line id. Stored that way, a
-file of any size can be written and read by many tasks without losing the order of its lines.
+large file is written and read by many tasks without losing the order of its lines, and small files
+share a Parquet file. Each delivery's new files form a partition, numbered by ``landing``.
 """
 
 import logging
@@ -10,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
+from sensorlake.operators.joins import lookup
 from sensorlake.operators.reshape import stack
-from sensorlake.schemas import BIGINT, DELIVERED_LINES, ENTITIES, STRING, schema
+from sensorlake.schemas import BIGINT, ENTITIES, INT, STRING, schema
 from sensorlake.sources.csv_files import read_csv_lines
 from sensorlake.sources.filesystem import has_match
-from sensorlake.sources.tables import Table
+from sensorlake.sources.scratch import materialise
+from sensorlake.sources.tables import Table, distinct_values
 
 log = logging.getLogger(__name__)
 
-LANDED_LINES = schema(line_id=BIGINT, file_name=STRING, line=STRING)
+LANDED_LINES = schema(line_id=BIGINT, file_name=STRING, line=STRING, landing=INT)
 
 
 class MissingEntityError(ValueError):
@@ -27,7 +30,10 @@ class MissingEntityError(ValueError):
 
 def raw_folders(spark: SparkSession, raw_location: str) -> dict[str, Table]:
     """The landing table of each entity."""
-    return {entity: Table(spark, f"{raw_location}/{entity}", LANDED_LINES) for entity in ENTITIES}
+    return {
+        entity: Table(spark, f"{raw_location}/{entity}", LANDED_LINES, ("landing",), presorted=True)
+        for entity in ENTITIES
+    }
 
 
 def lines_of(lines: DataFrame, entity: str) -> DataFrame:
@@ -35,26 +41,31 @@ def lines_of(lines: DataFrame, entity: str) -> DataFrame:
     return lines.where(F.col("entity") == entity)
 
 
-def require_entities(lines: DataFrame) -> None:
-    """Raise :class:`MissingEntityError` unless the delivery has a file of every entity."""
+def as_first_landing(lines: DataFrame) -> DataFrame:
+    """Lines that follow no earlier delivery."""
+    return lines.withColumn("landing", F.lit(1))
+
+
+def require_entities(lines: DataFrame) -> dict[str, int]:
+    """The number of files of each entity. Raises :class:`MissingEntityError` if one has none."""
     known = lines.where(F.col("entity").isin(*ENTITIES))
-    present = known.agg(F.collect_set("entity")).first()[0]
-    if missing := [entity for entity in ENTITIES if entity not in present]:
+    files = dict(known.groupBy("entity").agg(F.count_distinct("file_name")).collect())
+    if missing := [entity for entity in ENTITIES if entity not in files]:
         raise MissingEntityError(f"The delivery has no file for: {', '.join(missing)}")
+    return files
 
 
 def landed_lines(spark: SparkSession, raw_location: str) -> DataFrame:
-    """The delivery that has landed under ``raw_location``."""
+    """All lines that have landed under ``raw_location``."""
     folders = raw_folders(spark, raw_location)
-    landed = {entity: folder.read_or_empty() for entity, folder in folders.items()}
-    return stack("entity", landed).select(*DELIVERED_LINES.names)
+    return stack("entity", {entity: folder.read_or_empty() for entity, folder in folders.items()})
 
 
 def read_raw_folders(spark: SparkSession, location: str) -> DataFrame:
-    """The delivery under ``location``, whether that holds landed lines or plain CSV files."""
-    if has_match(spark, f"{location}/{{{','.join(ENTITIES)}}}/*.parquet"):
+    """The lines under ``location``, whether that holds landed deliveries or plain CSV files."""
+    if has_match(spark, f"{location}/{{{','.join(ENTITIES)}}}/landing=*"):
         return landed_lines(spark, location)
-    return read_csv_lines(spark, location)
+    return as_first_landing(read_csv_lines(spark, location))
 
 
 def file_manifest(lines: DataFrame, **details: Column) -> DataFrame:
@@ -64,20 +75,34 @@ def file_manifest(lines: DataFrame, **details: Column) -> DataFrame:
     )
 
 
+def _land_files(lines: DataFrame, folder: Table) -> DataFrame:
+    """Store one entity's files and return their landed lines."""
+    if not folder.exists():
+        folder.insert(as_first_landing(lines))
+        return folder.read()
+    folder.recover()
+    # A file that has landed before is replaced where it lies, so no second copy is left.
+    earlier = materialise(folder.read().select("file_name", "landing").distinct(), "landed-files")
+    next_landing = earlier.agg(F.zeroifnull(F.max("landing")) + 1).first()[0]
+    files = lines.select("file_name").distinct().join(earlier, "file_name", "left")
+    files = materialise(files.fillna({"landing": next_landing}), "delivered-files")
+    folder.upsert(lookup(lines, files, ["file_name"]), ["file_name"])
+    touched = folder.read().where(F.col("landing").isin(distinct_values(files, "landing")))
+    return lookup(touched, files, ["file_name"], "semi")
+
+
 def land(lines: DataFrame, base_location: str) -> DataFrame:
     """Land a delivery under ``<base_location>/raw/<entity>`` and describe each landed file.
 
-    The delivery replaces the one that landed there before. Nothing is written if it lacks an
-    entity, and files of other entities are ignored.
+    A file replaces an earlier one of the same name; other files that landed before stay. Nothing
+    is written if the delivery lacks an entity, and files of other entities are ignored.
     """
-    require_entities(lines)
-    spark, raw_location = lines.sparkSession, f"{base_location}/raw"
-    for entity, folder in raw_folders(spark, raw_location).items():
-        folder.overwrite(lines_of(lines, entity))
-    landed = landed_lines(spark, raw_location)
-    if log.isEnabledFor(logging.INFO):
-        for entity, files in landed.groupBy("entity").agg(F.count_distinct("file_name")).collect():
-            log.info("Landed all %d %s files in %s/%s", files, entity, raw_location, entity)
+    files, landed = require_entities(lines), {}
+    for entity, folder in raw_folders(lines.sparkSession, f"{base_location}/raw").items():
+        landed[entity] = _land_files(lines_of(lines, entity), folder)
+        log.info("Landed all %d files of %s in %s", files[entity], entity, folder.location)
     return file_manifest(
-        landed, first_line=F.min_by("line", "line_id"), last_line=F.max_by("line", "line_id")
+        stack("entity", landed),
+        first_line=F.min_by("line", "line_id"),
+        last_line=F.max_by("line", "line_id"),
     )

@@ -5,14 +5,15 @@ or absent columns. Each non-empty line after a header is either read or given a
 """
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import computed_once, named
 from sensorlake.functions.csv import field_value, is_malformed, split_record, unquote
 from sensorlake.operators.joins import lookup
-from sensorlake.operators.reshape import stack, union_all
+from sensorlake.operators.reshape import union_all
 from sensorlake.plans.bronze.landing import lines_of
 from sensorlake.schemas import BIGINT, ENTITIES, STRING, schema
 from sensorlake.sources.scratch import materialise
@@ -23,15 +24,20 @@ log = logging.getLogger(__name__)
 QUARANTINE = schema(line_id=BIGINT, entity=STRING, file_name=STRING, reason=STRING, line=STRING)
 
 
-def _headers(entity_lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, entities: Collection[str] = tuple(ENTITIES)) -> DataFrame:
     """Per file: ``header_id``, the column ``names`` and the number of ``data_lines``."""
-    files = entity_lines.groupBy("file_name").agg(
-        *named(header_id=F.min("line_id"), header=F.min_by("line", "line_id")),
-        F.count_if(F.col("line") != "").alias("filled_lines"),
+    files = (
+        lines.where(F.col("entity").isin(*entities))
+        .groupBy("entity", "file_name")
+        .agg(
+            *named(header_id=F.min("line_id"), header=F.min_by("line", "line_id")),
+            F.count_if(F.col("line") != "").alias("filled_lines"),
+        )
     )
     has_header = F.col("header") != ""
     names = F.transform(F.when(has_header, split_record(F.col("header"))), unquote)
     return files.select(
+        "entity",
         "file_name",
         "header_id",
         F.coalesce(names, F.array()).alias("names"),
@@ -40,7 +46,7 @@ def _headers(entity_lines: DataFrame) -> DataFrame:
 
 
 def _rejection_reason(entity: str) -> Column:
-    malformed = [is_malformed(F.col("text")[it.name], it.dataType) for it in ENTITIES[entity]]
+    malformed = [is_malformed(F.col(f"text.{it.name}"), it.dataType) for it in ENTITIES[entity]]
     return (
         F.when(F.isnull("fields"), "bad_quoting")
         .when(F.size("fields") != F.col("width"), "field_count")
@@ -48,43 +54,60 @@ def _rejection_reason(entity: str) -> Column:
     )
 
 
-def parse_entity(lines: DataFrame, entity: str) -> DataFrame:
-    """The data lines of an entity with their typed fields, and a ``reason`` if unreadable."""
-    declared, entity_lines = ENTITIES[entity], lines_of(lines, entity)
-    places = {name: (F.array_position("names", name) - 1).cast("int") for name in declared.names}
-    layouts = _headers(entity_lines).select(
-        "file_name", "header_id", *named(width=F.size("names"), places=F.struct(*named(**places)))
+def parse_entity(lines: DataFrame, headers: DataFrame, entity: str) -> DataFrame:
+    """The data lines of the files in ``headers``, typed, with a ``reason`` if unreadable.
+
+    Pass stored headers. Spark then knows their size before it plans the join, and the lines are
+    shuffled only if there are too many files for a broadcast.
+    """
+    declared = ENTITIES[entity]
+    places = [f"int(array_position(names, '{name}') - 1) AS {name}" for name in declared.names]
+    layouts = lines_of(headers, entity).selectExpr(
+        "file_name", "header_id", "size(names) AS width", f"struct({', '.join(places)}) AS places"
     )
-    texts = {name: field_value(F.get("fields", F.col("places")[name])) for name in declared.names}
+    texts = {name: field_value(F.expr(f"get(fields, places.{name})")) for name in declared.names}
     return (
-        lookup(entity_lines.where(F.col("line") != ""), layouts, ["file_name"])
-        .where(F.col("line_id") > F.col("header_id"))
+        lookup(lines_of(lines, entity), layouts, ["file_name"], "inner")
+        .where((F.col("line_id") > F.col("header_id")) & (F.col("line") != ""))
         .withColumn("fields", computed_once(split_record(F.col("line"))))
         .withColumn("text", computed_once(F.struct(*named(**texts))))
         .select(
             *lines.columns,
             _rejection_reason(entity).alias("reason"),
-            *(F.col("text")[it.name].try_cast(it.dataType).alias(it.name) for it in declared),
+            *(F.col(f"text.{it.name}").try_cast(it.dataType).alias(it.name) for it in declared),
         )
     )
 
 
-def read_entity(lines: DataFrame, entity: str) -> DataFrame:
-    """The readable rows of an entity with their ``line_id``; logs how many were left out.
+def read_entities(
+    lines: DataFrame, entities: Collection[str] = tuple(ENTITIES)
+) -> dict[str, DataFrame]:
+    """The readable rows of each entity with their ``line_id``; logs how many were left out.
 
-    The lines are parsed once, however often the result is read.
+    The lines are parsed once, however often the results are read.
     """
-    columns = ["line_id", *ENTITIES[entity].names]
-    parsed = materialise(parse_entity(lines, entity).select(*columns, "reason"), entity)
-    if log.isEnabledFor(logging.INFO):
-        total, left_out = parsed.agg(F.count("*"), F.count("reason")).first()
-        log.info("%s: read %d rows, left out %d lines", entity, total - left_out, left_out)
-    return parsed.where(F.isnull("reason")).select(*columns)
+    headers, readable = materialise(file_headers(lines, entities), "headers"), {}
+    for entity in entities:
+        counts, is_readable = Observation(), F.isnull("reason")
+        parsed = parse_entity(lines, headers, entity).drop("entity", "file_name", "line")
+        tallies = named(read=F.count_if(is_readable), left_out=F.count("reason"))
+        stored = materialise(parsed.observe(counts, *tallies), entity)
+        log.info("%s: read %d rows, left out %d lines", entity, *counts.get.values())
+        readable[entity] = stored.where(is_readable).drop("reason")
+    return readable
+
+
+def read_entity(lines: DataFrame, entity: str) -> DataFrame:
+    """The readable rows of one entity, as :func:`read_entities` gives them."""
+    return read_entities(lines, [entity])[entity]
 
 
 def quarantine(lines: DataFrame, location: str) -> DataFrame:
     """Replace the quarantine with the delivery's unreadable lines, unchanged, and return them."""
-    parsed = union_all(parse_entity(lines, entity).select(*QUARANTINE.names) for entity in ENTITIES)
+    headers = materialise(file_headers(lines), "headers")
+    parsed = union_all(
+        parse_entity(lines, headers, entity).select(*QUARANTINE.names) for entity in ENTITIES
+    )
     table = Table(lines.sparkSession, location, QUARANTINE)
     table.overwrite(parsed.where(F.isnotnull("reason")))
     return table.read()
@@ -92,17 +115,17 @@ def quarantine(lines: DataFrame, location: str) -> DataFrame:
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """How each file's header differs from its entity's declared columns."""
-    return stack("entity", {entity: _entity_drift(lines, entity) for entity in ENTITIES})
-
-
-def _entity_drift(lines: DataFrame, entity: str) -> DataFrame:
-    expected, names = F.lit(ENTITIES[entity].names), F.col("names")
+    names = F.col("names")
+    expected = F.coalesce(
+        *(F.when(F.col("entity") == entity, F.lit(it.names)) for entity, it in ENTITIES.items())
+    )
 
     def is_extra(name: Column, index: Column) -> Column:
         return ~F.array_contains(expected, name) | (F.array_position(names, name) <= index)
 
     in_header_order = F.array_intersect(names, expected)
-    return _headers(lines_of(lines, entity)).select(
+    return file_headers(lines).select(
+        "entity",
         "file_name",
         F.array_except(expected, names).alias("missing_columns"),
         F.filter(names, is_extra).alias("extra_columns"),

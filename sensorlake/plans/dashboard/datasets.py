@@ -4,7 +4,7 @@ Events are aggregated first and named afterwards. Unlike the gold views, the cha
 events that lack the id they are grouped by, and round halves to even.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
@@ -82,19 +82,27 @@ def alert_breakdown(events: DataFrame) -> DataFrame:
     return numbered(counts, F.desc("count"), "alert_type")
 
 
+def _mean_levels(rows: DataFrame, key: str, mean: Column) -> DataFrame:
+    """The rounded ``avg_battery_pct`` of each non-null key.
+
+    The null key is dropped by its count. Spark would push a test of the key itself down to the
+    scan, and events that are cleaned on the fly would be shuffled again for their fill values.
+    """
+    means = named(avg_battery_pct=round_half_even(mean, 1), keyed=F.count(key))
+    return rows.groupBy(key).agg(*means).where("keyed > 0").drop("keyed")
+
+
 def battery_by_type(events: DataFrame, devices: DataFrame) -> DataFrame:
     """The mean battery level over the events of each device type, lowest first."""
     by_device = events.groupBy("device_id").agg(
         *named(level_sum=F.sum("battery_pct"), levels=F.count("battery_pct"))
     )
-    mean = round_half_even(F.try_divide(F.sum("level_sum"), F.sum("levels")), 1)
-    means = by_device.join(devices, "device_id").groupBy("device_type")
-    means = means.agg(mean.alias("avg_battery_pct"))
+    mean = F.try_divide(F.sum("level_sum"), F.sum("levels"))
+    means = _mean_levels(by_device.join(devices, "device_id", "left"), "device_type", mean)
     return numbered(means, F.asc_nulls_last("avg_battery_pct"), "device_type")
 
 
 def battery_by_site(events: DataFrame, sites: DataFrame) -> DataFrame:
     """The mean battery level over the events of each site, lowest first."""
-    mean = round_half_even(F.avg("battery_pct"), 1).alias("avg_battery_pct")
-    means = events.groupBy("site_id").agg(mean).where(F.isnotnull("site_id"))
+    means = _mean_levels(events, "site_id", F.avg("battery_pct"))
     return numbered(_with_site_name(means, sites), F.asc_nulls_last("avg_battery_pct"), "site_id")

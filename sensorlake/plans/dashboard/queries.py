@@ -1,58 +1,57 @@
-"""The dashboard's data sets and the report job, run from a folder of raw tables."""
+"""The dashboard's data sets and the report job, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.dashboard import datasets
 from sensorlake.plans.dashboard.report import refresh_report
-from sensorlake.plans.silver.frames import Telemetry
-from sensorlake.plans.silver.layer import SilverLayer, write_silver
+from sensorlake.plans.silver.frames import open_silver, open_telemetry
 from sensorlake.sources.scratch import materialise, scratch_location
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: events, alerts, alert rate and reporting devices."""
-    return datasets.kpi_cards(Telemetry(spark, data_dir).events())
+    return datasets.kpi_cards(open_telemetry(spark, data_dir).events())
 
 
 def dashboard_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five devices with the most alerts, with type, site and chart label."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return datasets.top_devices(telemetry.events(), telemetry.devices()).orderBy("position")
 
 
 def dashboard_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day and site, with the site's name, in date order."""
-    telemetry = Telemetry(spark, data_dir)
-    return datasets.daily_trend(telemetry.events(), telemetry.sites()).orderBy("event_date")
+    telemetry = open_telemetry(spark, data_dir)
+    trend = datasets.daily_trend(telemetry.events(), telemetry.sites())
+    return trend.orderBy("event_date", "site_id")
 
 
 def dashboard_top_sites_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily event series of the five busiest sites on a common date axis."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     trend = datasets.daily_trend(telemetry.events(), telemetry.sites())
     return datasets.top_sites_trend(materialise(trend, "daily-trend"))
 
 
 def dashboard_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events of each alert type, largest first."""
-    return datasets.alert_breakdown(Telemetry(spark, data_dir).events())
+    return datasets.alert_breakdown(open_telemetry(spark, data_dir).events())
 
 
 def dashboard_battery_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each device type, lowest first."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return datasets.battery_by_type(telemetry.filled_events(), telemetry.devices())
 
 
 def dashboard_battery_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each site, lowest first."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return datasets.battery_by_site(telemetry.filled_events(), telemetry.sites())
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver tables, run the report job on them and return its chart series."""
-    base = scratch_location(spark, "dashboard")
-    silver = SilverLayer(spark, f"{base}/silver")
-    write_silver(Telemetry(spark, data_dir).entities(), silver)
-    return refresh_report(spark, silver.location, f"{base}/report")
+    # The report reads every date, so a layer built just for it need not be shuffled into dates.
+    silver = open_silver(spark, data_dir, event_partitions=())
+    return refresh_report(spark, silver.location, scratch_location(spark, "report"))

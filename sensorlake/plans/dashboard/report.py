@@ -60,10 +60,11 @@ def chart_series(events: DataFrame, devices: DataFrame, sites: DataFrame) -> Dat
 def refresh_report(spark: SparkSession, silver_location: str, report_location: str) -> DataFrame:
     """Replace the report with one JSON line per series, stamped ``generated_at``; return them."""
     silver = SilverLayer(spark, silver_location)
-    events, devices, sites = silver.events.read(), silver.devices.read(), silver.sites.read()
-    if log.isEnabledFor(logging.INFO):
-        counts = events.count(), devices.count(), sites.count()
-        log.info("Reporting on %d events, %d devices and %d sites", *counts)
+    tables = {name: table.read() for name, table in silver.tables.items()}
+    sizes = stack("name", {name: rows.groupBy().count() for name, rows in tables.items()})
+    for name, count in sizes.collect():
+        log.info("Reporting on %d rows of %s", count, name)
+    sites, devices, events = tables.values()
     series = chart_series(events, devices, sites).withColumn("generated_at", F.current_timestamp())
     # A dozen rows at most, and the page wants them in one file.
     series.repartition(1).write.json(report_location, mode="overwrite", ignoreNullFields=False)

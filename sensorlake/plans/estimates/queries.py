@@ -1,20 +1,20 @@
-"""The estimates, run from a folder of raw tables."""
+"""The estimates, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.estimates import sketches
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 from sensorlake.sources.raw import read_raw
 
 
 def approx_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated reporting devices per day and trailing week, by site and overall."""
-    return sketches.unique_devices(Telemetry(spark, data_dir).copies())
+    return sketches.unique_devices(open_telemetry(spark, data_dir).copies())
 
 
 def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 5th, 50th and 95th percentiles of each site's readings."""
-    return sketches.site_quantiles(Telemetry(spark, data_dir).events())
+    return sketches.site_quantiles(open_telemetry(spark, data_dir).events())
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:

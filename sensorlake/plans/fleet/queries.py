@@ -1,38 +1,38 @@
-"""The fleet reports, run from a folder of raw tables."""
+"""The fleet reports, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.fleet import status, wear
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 
 
 def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known site and readings of every device."""
-    return status.latest_state(Telemetry(spark, data_dir).copies())
+    return status.latest_state(open_telemetry(spark, data_dir).copies())
 
 
 def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of more than 24 hours in which a device sent nothing."""
-    return status.reporting_gaps(Telemetry(spark, data_dir).copies())
+    return status.reporting_gaps(open_telemetry(spark, data_dir).copies())
 
 
 def site_fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's registered devices compared with those that really report."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return status.fleet_coverage(telemetry.copies(), telemetry.devices(), telemetry.sites())
 
 
 def battery_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each device's present battery drains, and how many days it has left."""
-    return wear.battery_outlook(Telemetry(spark, data_dir).copies())
+    return wear.battery_outlook(open_telemetry(spark, data_dir).copies())
 
 
 def device_temperature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's normal temperature and spread, found by repeatedly discarding outliers."""
-    return wear.temperature_baselines(Telemetry(spark, data_dir).events())
+    return wear.temperature_baselines(open_telemetry(spark, data_dir).events())
 
 
 def firmware_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firmware versions compared by their rate of critical alerts within each device type."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return wear.critical_rates_by_firmware(telemetry.events(), telemetry.devices())

@@ -13,18 +13,18 @@ from sensorlake.plans.gold.views import (
     SITE_HOURLY_HEALTH,
     GoldView,
 )
+from sensorlake.plans.silver.layer import SilverLayer
 from sensorlake.sources.tables import Table
 
 
-def write_extract(
-    events: DataFrame, devices: DataFrame, sites: DataFrame, location: str
-) -> dict[str, DataFrame]:
+def write_extract(silver: SilverLayer, location: str) -> dict[str, DataFrame]:
     """Replace the extract with one table per view; return the stored tables by view name."""
+    events, devices, sites = silver.events.read(), silver.devices.read(), silver.sites.read()
     stored = {}
 
     def extract(view: GoldView, **inputs: DataFrame) -> None:
         rows = view.over(**inputs)
-        table = Table(rows.sparkSession, f"{location}/{view.name}", rows.schema)
+        table = Table(silver.spark, f"{location}/{view.name}", rows.schema)
         table.overwrite(rows)
         stored[view.name] = table.read()
 

@@ -21,9 +21,8 @@ _COMMON_NAMES = {
 
 
 def preview(view: GoldView, rows: DataFrame, count: int = 10) -> DataFrame:
-    """The first rows of a view in its own order, with ties settled by the ids."""
-    ids = [F.asc_nulls_last(name) for name in ("device_id", "site_id") if name in rows.columns]
-    return top(rows, count, *map(F.desc, view.descending), *ids)
+    """The first rows of a view in its reading order, found without sorting the rest."""
+    return top(rows, count, *view.reading_order())
 
 
 def previews(events: DataFrame, devices: DataFrame, sites: DataFrame, count: int = 10) -> DataFrame:

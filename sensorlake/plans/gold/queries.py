@@ -1,48 +1,45 @@
-"""The gold views and their publication, run from a folder of raw tables."""
+"""The gold views and their publication, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.gold import catalog, extract, previews, views
-from sensorlake.plans.silver.frames import Telemetry
-from sensorlake.plans.silver.layer import SilverLayer, write_silver
+from sensorlake.plans.silver.frames import open_silver, open_telemetry
 from sensorlake.schemas import SILVER_DEVICES, SILVER_SITES
-from sensorlake.sources.scratch import materialise, scratch_location
+from sensorlake.sources.scratch import scratch_location
 from sensorlake.sources.tables import no_rows
 
 
 def gold_site_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts and mean readings per hour and site, the latest and busiest first."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     hourly = views.site_hourly_health(telemetry.filled_events(), telemetry.sites())
-    return views.SITE_HOURLY_HEALTH.present(hourly)
+    return views.SITE_HOURLY_HEALTH.offer(hourly)
 
 
 def gold_device_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts of each type and mean readings per device and site, most alerts first."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     summary = views.device_alert_summary(telemetry.filled_events(), telemetry.devices())
-    return views.DEVICE_ALERT_SUMMARY.present(summary)
+    return views.DEVICE_ALERT_SUMMARY.offer(summary)
 
 
 def gold_site_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, devices, alerts and mean readings per day and site, the latest and busiest first."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     daily = views.site_daily_kpis(telemetry.filled_events(), telemetry.sites())
-    return views.SITE_DAILY_KPIS.present(daily)
+    return views.SITE_DAILY_KPIS.offer(daily)
 
 
 def gold_abnormal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest day graded against its own daily mean, the largest spike first."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     daily = views.site_daily_kpis(telemetry.filled_events(), telemetry.sites())
-    return views.ABNORMAL_ACTIVITY.present(views.abnormal_activity(daily))
+    return views.ABNORMAL_ACTIVITY.offer(views.abnormal_activity(daily))
 
 
 def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver tables, publish them with the gold views and count each object's rows."""
-    silver = SilverLayer(spark, scratch_location(spark, "silver"))
-    database = catalog.scratch_database()
-    write_silver(Telemetry(spark, data_dir).entities(), silver)
+    silver, database = open_silver(spark, data_dir), catalog.scratch_database()
     catalog.publish(silver, database)
     return catalog.inventory(silver, database)
 
@@ -51,14 +48,11 @@ def gold_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event and alert counts in the first ten rows of each of the three large views."""
     # The counts need neither filled readings nor registry columns.
     devices, sites = no_rows(spark, SILVER_DEVICES), no_rows(spark, SILVER_SITES)
-    return previews.previews(Telemetry(spark, data_dir).events(), devices, sites)
+    return previews.previews(open_telemetry(spark, data_dir).events(), devices, sites)
 
 
 def bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four views as tables for a BI tool and compute its five visuals from them."""
-    telemetry = Telemetry(spark, data_dir)
-    events = materialise(telemetry.filled_events().drop("event_id", "event_ts"), "events")
-    location = scratch_location(spark, "extract")
-    return extract.visuals(
-        extract.write_extract(events, telemetry.devices(), telemetry.sites(), location)
-    )
+    # The views read every date, so a layer built just for them need not be shuffled into dates.
+    silver = open_silver(spark, data_dir, event_partitions=())
+    return extract.visuals(extract.write_extract(silver, scratch_location(spark, "extract")))

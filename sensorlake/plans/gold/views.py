@@ -7,7 +7,7 @@ one row per group, which no busy site or device can skew.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.alerts import IS_CRITICAL_SQL, alert_spike_sql, anomaly_level_sql
@@ -46,6 +46,7 @@ class GoldView:
     name: str
     query: str
     descending: tuple[str, ...]
+    ids: tuple[str, ...]
     event_column: str
 
     def over(self, **inputs: DataFrame) -> DataFrame:
@@ -53,9 +54,17 @@ class GoldView:
         spark = next(iter(inputs.values())).sparkSession
         return spark.sql(self.query, **inputs)
 
-    def present(self, rows: DataFrame) -> DataFrame:
-        """The view's rows in reading order. Only a final consumer should pay for this sort."""
-        return rows.orderBy(*map(F.desc, self.descending))
+    def reading_order(self) -> list[Column]:
+        """The order in which people read the view. Ids settle ties, which also evens out a sort."""
+        return [*map(F.desc, self.descending), *map(F.asc_nulls_last, self.ids)]
+
+    def offer(self, rows: DataFrame) -> DataFrame:
+        """Offer the view's rows to this session's SQL under its name; return them in reading order.
+
+        The view itself stays unsorted, since only a final consumer should pay for a sort.
+        """
+        rows.createOrReplaceTempView(self.name)
+        return rows.orderBy(*self.reading_order())
 
 
 SITE_HOURLY_HEALTH = GoldView(
@@ -70,6 +79,7 @@ SITE_HOURLY_HEALTH = GoldView(
                site_hours.* EXCEPT (hour, site_id)
         FROM site_hours LEFT JOIN {{sites}} USING (site_id)""",
     descending=("hour", "event_count"),
+    ids=("site_id",),
     event_column="event_count",
 )
 
@@ -90,6 +100,7 @@ DEVICE_ALERT_SUMMARY = GoldView(
                device_sites.* EXCEPT (device_id, site_id)
         FROM device_sites LEFT JOIN registry USING (device_id)""",
     descending=("total_alerts",),
+    ids=("device_id", "site_id"),
     event_column="total_events",
 )
 
@@ -107,6 +118,7 @@ SITE_DAILY_KPIS = GoldView(
         SELECT date, site_id, site_name, region, site_category, site_days.* EXCEPT (date, site_id)
         FROM site_days LEFT JOIN {{sites}} USING (site_id)""",
     descending=("date", "total_events"),
+    ids=("site_id",),
     event_column="total_events",
 )
 
@@ -151,6 +163,7 @@ ABNORMAL_ACTIVITY = GoldView(
         FROM site_history
         WHERE last_date = (SELECT max(last_date) FROM site_history)""",
     descending=("alert_spike_pct",),
+    ids=("site_id",),
     event_column="events_last_24h",
 )
 

@@ -2,24 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans.maintenance.deliveries import identified_events, not_yet_stored
-from sensorlake.schemas import BINARY, BOOLEAN, DATE, INT, TIMED_EVENT, schema
+from sensorlake.plans.maintenance.arrivals import STORED_EVENTS, new_events
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table
 
-DATED_EVENTS = schema(
-    TIMED_EVENT,
-    battery_pct_is_null=BOOLEAN,
-    signal_strength_is_invalid=BOOLEAN,
-    event_date=DATE,
-    event_hour=INT,
-    event_digest=BINARY,
-)
-
 
 def dated_event_table(spark: SparkSession, location: str) -> Table:
     """Repaired events by date. Batteries aren't filled, so no date depends on another."""
-    return Table(spark, location, DATED_EVENTS, ("event_date",))
+    return Table(spark, location, STORED_EVENTS, ("event_date",))
 
 
 def backfill(raw_events: DataFrame, location: str) -> DataFrame:
@@ -29,9 +19,9 @@ def backfill(raw_events: DataFrame, location: str) -> DataFrame:
     resends of stored events, or the same backfill again, change nothing.
     """
     table = dated_event_table(raw_events.sparkSession, location)
-    offered = identified_events(raw_events).select(*DATED_EVENTS.names)
     if table.exists():
         table.recover()
-        offered = not_yet_stored(materialise(offered, "late-events"), table.read())
-    table.upsert(offered, ["event_digest"])
+        table.insert(materialise(new_events(raw_events, table.read()), "late-events"))
+    else:
+        table.replace_partitions(new_events(raw_events, stored=None))
     return table.read_or_empty()

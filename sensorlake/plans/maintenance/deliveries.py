@@ -1,71 +1,70 @@
-"""Finding what is new. A daily delivery is all raw events that were received on one date."""
+"""Loading events by daily delivery: all raw events that were received on one date."""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.plans.silver.events import event_digest, first_arrivals, repair_readings
-from sensorlake.sources.scratch import materialise
-from sensorlake.sources.tables import DeliveryLog, Table
+from sensorlake.plans.maintenance.arrivals import STORED_EVENTS, new_events
+from sensorlake.schemas import DATE, schema
+from sensorlake.sources.filesystem import list_names, write_note
+from sensorlake.sources.tables import Table, distinct_values
 
 # A long backlog is loaded in steps, each recorded when done, so that a stop loses little work.
 DELIVERIES_PER_STEP = 31
 
 
-def delivery_date() -> Column:
-    """The delivery that a row came in."""
+def _delivery_date() -> Column:
     return F.col("received_at").cast("date")
 
 
-def identified_events(raw_events: DataFrame) -> DataFrame:
-    """Repaired events with their ``event_digest`` and the ``received_at`` of their first copy."""
-    return repair_readings(first_arrivals(raw_events).withColumn("event_digest", event_digest()))
-
-
-def event_dates(events: DataFrame) -> list[date]:
-    """The dates on which the events fall."""
-    return events.agg(F.collect_set("event_date")).first()[0]
-
-
-def not_yet_stored(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered events that are not among the stored ones; ``offered`` is read twice.
+@dataclass(frozen=True)
+class LoadedEvents:
+    """A table of events, partitioned by ``load_date``, and the record of its finished deliveries."""
 
-    Copies share their event's date, so only stored rows of the offered dates are compared.
-    """
-    rivals = stored.where(F.col("event_date").isin(event_dates(offered)))
-    return offered.join(rivals.select("event_digest"), "event_digest", "left_anti")
+    spark: SparkSession
+    location: str
 
+    @property
+    def table(self) -> Table:
+        """All written events, including any that a stopped run left behind."""
+        columns = schema(STORED_EVENTS, load_date=DATE)
+        return Table(self.spark, f"{self.location}/events", columns, ("load_date",))
 
-@dataclass(frozen=True)
-class LoadedEvents:
-    """A table of events, partitioned by ``load_date``, and the log of its finished deliveries."""
+    def finished(self) -> list[date]:
+        """The deliveries recorded so far."""
+        return sorted(map(date.fromisoformat, list_names(self.spark, self._record)))
 
-    table: Table
-    log: DeliveryLog
+    def record(self, deliveries: list[date]) -> None:
+        """Record deliveries as finished, earliest first, so that a stop leaves no gap."""
+        for delivery in sorted(deliveries):
+            write_note(self.spark, f"{self._record}/{delivery}", "loaded")
 
     def read(self) -> DataFrame:
-        """The events of finished deliveries. What a stopped run left behind is not among them."""
-        return self.table.read_or_empty().where(F.col("load_date").isin(self.log.loaded()))
+        """The events of finished deliveries."""
+        return self.table.read_or_empty().where(F.col("load_date").isin(self.finished()))
 
     def pending_steps(self, raw_events: DataFrame, through: date | None) -> list[list[date]]:
         """The deliveries up to ``through`` that are not loaded yet, in date order, in steps."""
-        offered = raw_events.agg(F.collect_set(delivery_date())).first()[0]
+        offered = distinct_values(raw_events, _delivery_date())
         due = {delivery for delivery in offered if through is None or delivery <= through}
-        pending = sorted(due - self.log.loaded())
+        pending = sorted(due.difference(self.finished()))
         starts = range(0, len(pending), DELIVERIES_PER_STEP)
         return [pending[start : start + DELIVERIES_PER_STEP] for start in starts]
 
-    def new_events(self, raw_events: DataFrame, deliveries: list[date]) -> DataFrame:
+    def brought_by(self, raw_events: DataFrame, deliveries: list[date]) -> DataFrame:
         """The events that these deliveries bring for the first time, in the table's columns."""
         first, last = F.lit(deliveries[0]), F.lit(deliveries[-1])
         # The range is implied by the dates, but unlike them it reaches the scan.
         arrived = raw_events.where(
             (F.col("received_at") >= first.cast("timestamp_ntz"))
             & (F.col("received_at") < F.date_add(last, 1).cast("timestamp_ntz"))
-            & delivery_date().isin(deliveries)
+            & _delivery_date().isin(deliveries)
         )
-        offered = identified_events(arrived).withColumn("load_date", delivery_date())
-        offered = materialise(offered.select(*self.table.schema.names), "arrivals")
-        return not_yet_stored(offered, self.read())
+        events = new_events(arrived, self.read() if self.finished() else None)
+        return events.withColumn("load_date", _delivery_date()).select(*self.table.schema.names)
+
+    @property
+    def _record(self) -> str:
+        return f"{self.location}/deliveries"

@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.plans.gold.views import DAILY_COUNTS
-from sensorlake.plans.maintenance.deliveries import LoadedEvents, event_dates
-from sensorlake.schemas import BIGINT, BINARY, BOOLEAN, DATE, STRING, schema
-from sensorlake.sources.tables import DeliveryLog, Table
+from sensorlake.plans.maintenance.deliveries import LoadedEvents
+from sensorlake.schemas import BIGINT, DATE, STRING, schema
+from sensorlake.sources.scratch import materialise
+from sensorlake.sources.tables import Table, distinct_values
 
-_COUNTED_EVENTS = schema(
-    event_digest=BINARY,
-    event_date=DATE,
-    site_id=STRING,
-    device_id=STRING,
-    alert_flag=BOOLEAN,
-    alert_type=STRING,
-    load_date=DATE,
-)
 _SITE_DAYS = schema(
     date=DATE,
     site_id=STRING,
@@ -35,15 +27,12 @@ _SITE_DAYS = schema(
 class IncrementalDailyCounts:
     """Counts per date and site, revised whenever a delivery brings that site day new events.
 
-    Distinct devices can't be added up across deliveries, so a narrow record of the counted events
-    is kept, and a revised site day is counted again from it. That also makes a step safe to repeat.
+    Distinct devices can't be added up across deliveries, so the counted events are kept, and a
+    revised site day is counted again from those of its date. That also makes a step safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._counted = LoadedEvents(
-            Table(spark, f"{location}/counted_events", _COUNTED_EVENTS, ("load_date",)),
-            DeliveryLog(spark, f"{location}/deliveries"),
-        )
+        self._counted = LoadedEvents(spark, location)
         self._site_days = Table(spark, f"{location}/site_days", _SITE_DAYS, ("date",))
 
     def read(self) -> DataFrame:
@@ -54,17 +43,18 @@ class IncrementalDailyCounts:
         """Apply the deliveries up to ``through`` that are not applied yet; return their dates."""
         applied = []
         for deliveries in self._counted.pending_steps(raw_events, through):
-            self._counted.table.replace_partitions(self._counted.new_events(raw_events, deliveries))
-            self._site_days.upsert(self._revised_site_days(deliveries), ["date", "site_id"])
-            self._counted.log.record(deliveries)
+            self._counted.table.replace_partitions(self._counted.brought_by(raw_events, deliveries))
+            revised = materialise(self._revised_site_days(deliveries), "site-days")
+            self._site_days.upsert(revised, ["date", "site_id"])
+            self._counted.record(deliveries)
             applied += deliveries
         return applied
 
     def _revised_site_days(self, deliveries: list[date]) -> DataFrame:
         stored, is_new = self._counted.table.read_or_empty(), F.col("load_date").isin(deliveries)
         return (
-            stored.where(is_new | F.col("load_date").isin(self._counted.log.loaded()))
-            .where(F.col("event_date").isin(event_dates(stored.where(is_new))))
+            stored.where(F.col("load_date").isin(self._counted.finished() + deliveries))
+            .where(F.col("event_date").isin(distinct_values(stored.where(is_new), "event_date")))
             .groupBy(F.col("event_date").alias("date"), "site_id")
             .agg(
                 *map(F.expr, DAILY_COUNTS),

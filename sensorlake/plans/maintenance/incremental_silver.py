@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import lookup
-from sensorlake.operators.medians import fold_tails, weighted_median
+from sensorlake.operators.medians import running_medians
 from sensorlake.plans.maintenance.deliveries import LoadedEvents
-from sensorlake.schemas import BIGINT, BINARY, BOOLEAN, DATE, DOUBLE, STRING, TIMED_EVENT, schema
+from sensorlake.schemas import BIGINT, DATE, DOUBLE, EVENT_COLUMNS, STRING, schema
 from sensorlake.sources.scratch import materialise
-from sensorlake.sources.tables import DeliveryLog, Table
+from sensorlake.sources.tables import Table
 
-_LOADED = schema(TIMED_EVENT, battery_pct_is_null=BOOLEAN, load_date=DATE)
-_STORED = schema(_LOADED, event_date=DATE, event_digest=BINARY)
 _LEVELS = schema(site_id=STRING, value=DOUBLE, weight=BIGINT, load_date=DATE)
 
 
@@ -26,15 +24,12 @@ class IncrementalSilver:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._loaded = LoadedEvents(
-            Table(spark, f"{location}/events", _STORED, ("load_date",)),
-            DeliveryLog(spark, f"{location}/deliveries"),
-        )
+        self._loaded = LoadedEvents(spark, location)
         self._levels = Table(spark, f"{location}/battery_levels", _LEVELS, ("load_date",))
 
     def read(self) -> DataFrame:
         """One row per loaded event."""
-        return self._loaded.read().select(*_LOADED.names)
+        return self._loaded.read().select(*EVENT_COLUMNS, "battery_pct_is_null", "load_date")
 
     def load(self, raw_events: DataFrame, through: date | None = None) -> list[date]:
         """Load the deliveries that are not loaded yet and return their dates.
@@ -44,28 +39,29 @@ class IncrementalSilver:
         """
         loaded = []
         for deliveries in self._loaded.pending_steps(raw_events, through):
-            events = self._loaded.new_events(raw_events, deliveries)
+            events = materialise(self._loaded.brought_by(raw_events, deliveries), "arrivals")
             self._levels.replace_partitions(_measured_levels(events))
             filled = lookup(events, self._medians(deliveries), ["site_id", "load_date"])
             self._loaded.table.replace_partitions(
-                filled.withColumn("battery_pct", F.coalesce("battery_pct", "site_median"))
+                filled.withColumn("battery_pct", F.coalesce("battery_pct", "median"))
             )
-            self._loaded.log.record(deliveries)
+            self._loaded.record(deliveries)
             loaded += deliveries
         return loaded
 
     def _medians(self, deliveries: list[date]) -> DataFrame:
         """Each site's median battery level as it stands after each of the deliveries."""
-        valid = F.col("load_date").isin(self._loaded.log.loaded() | set(deliveries))
-        known_by_then = (
+        dates, load_date = F.lit(deliveries), F.col("load_date")
+        # What was loaded before counts from the first of these deliveries on.
+        step = F.greatest(F.array_position(dates, load_date) - 1, F.lit(0))
+        levels = (
             self._levels.read_or_empty()
-            .where(valid)
-            .withColumn("as_of", F.explode(F.lit(deliveries)))
-            .where(F.col("load_date") <= F.col("as_of"))
+            .where(load_date.isin(self._loaded.finished() + deliveries))
+            .withColumn("step", step)
         )
-        keys = ["site_id", "as_of"]
-        medians = fold_tails(known_by_then, keys).groupBy(*keys).agg(weighted_median())
-        return materialise(medians.toDF("site_id", "load_date", "site_median"), "medians")
+        medians = running_medians(levels, "site_id", len(deliveries))
+        dated = medians.select("site_id", F.get(dates, "step").alias("load_date"), "median")
+        return materialise(dated, "medians")
 
 
 def _measured_levels(events: DataFrame) -> DataFrame:

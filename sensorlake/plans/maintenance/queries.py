@@ -6,7 +6,8 @@ from sensorlake.plans.gold.catalog import scratch_database
 from sensorlake.plans.maintenance.incremental_gold import IncrementalDailyCounts
 from sensorlake.plans.maintenance.incremental_silver import IncrementalSilver
 from sensorlake.plans.maintenance.partitioning import partition_inventory, store_by_hour
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.events import clean_events
+from sensorlake.plans.silver.registries import clean_devices
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import scratch_location
 
@@ -27,6 +28,7 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_events_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver events by date and hour and list what each partition holds."""
-    events = Telemetry(spark, data_dir).silver_events()
+    devices = clean_devices(read_raw(spark, data_dir, "devices"))
+    events = clean_events(read_raw(spark, data_dir, "sensor_events"), devices)
     stored = store_by_hour(events, scratch_location(spark, "silver"), scratch_database())
     return partition_inventory(stored)

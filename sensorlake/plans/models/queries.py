@@ -1,4 +1,4 @@
-"""The models, run from a folder of raw tables. Their held-out scores are logged."""
+"""The models, run from a folder of raw or silver tables. Their held-out scores are logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,32 +8,32 @@ from sensorlake.plans.models.anomaly_scores import score_readings
 from sensorlake.plans.models.battery_fill import estimate_battery
 from sensorlake.plans.models.forecast import forecast_last_week
 from sensorlake.plans.models.segments import segment_devices
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped into five segments by alert rate, temperature, battery and signal."""
-    return segment_devices(Telemetry(spark, data_dir).events())
+    return segment_devices(open_telemetry(spark, data_dir).events())
 
 
 def alert_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of an alert for each event of the last three days, learned from earlier ones."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return score_recent_events(telemetry.events(), telemetry.devices()).predictions
 
 
 def battery_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of missing battery readings, proved on the events whose id ends in 0."""
-    events = Telemetry(spark, data_dir).events()
+    events = open_telemetry(spark, data_dir).events()
     return estimate_battery(events, held_out=F.col("event_id").endswith("0")).predictions
 
 
 def site_event_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily events in the last week, forecast from the weeks before and as they were."""
-    return forecast_last_week(Telemetry(spark, data_dir).events()).predictions
+    return forecast_last_week(open_telemetry(spark, data_dir).events()).predictions
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each event's readings are together, for its device and hour of the day."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return score_readings(telemetry.events(), telemetry.devices())

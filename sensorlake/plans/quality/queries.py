@@ -6,8 +6,8 @@ from sensorlake.operators.sampling import repeatable_sample
 from sensorlake.plans.quality import consistency, lateness, profile, repeats
 from sensorlake.plans.quality.validation import ValidatedEvents
 from sensorlake.plans.silver.events import distinct_events, first_arrivals
-from sensorlake.plans.silver.frames import Telemetry
-from sensorlake.sources.raw import read_raw
+from sensorlake.plans.silver.frames import open_telemetry
+from sensorlake.sources.raw import read_raw, read_raw_entities
 from sensorlake.sources.scratch import scratch_location
 
 
@@ -18,18 +18,18 @@ def event_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int
 
 def raw_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw events have each known defect."""
-    telemetry = Telemetry(spark, data_dir)
-    return profile.defect_summary(telemetry.raw("sensor_events"), telemetry.devices())
+    devices = open_telemetry(spark, data_dir).devices()
+    return profile.defect_summary(read_raw(spark, data_dir, "sensor_events"), devices)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values, range and longest text of every raw column."""
-    return profile.column_profile(Telemetry(spark, data_dir).entities())
+    return profile.column_profile(read_raw_entities(spark, data_dir))
 
 
 def unlisted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that cleaning replaces, for maintaining the allowed lists."""
-    return profile.unlisted_values(Telemetry(spark, data_dir).entities())
+    return profile.unlisted_values(read_raw_entities(spark, data_dir))
 
 
 def events_dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +51,21 @@ def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that are registered as not active but still send events."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return consistency.inactive_activity(telemetry.events(), telemetry.devices())
 
 
 def event_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of unknown devices, at unknown sites or at a site other than the device's own."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     events, devices, sites = telemetry.events(), telemetry.devices(), telemetry.sites()
     return consistency.registry_mismatches(events, devices, sites)
 
 
 def site_daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, the events that were repaired or came from devices not in service."""
-    telemetry = Telemetry(spark, data_dir)
-    events = distinct_events(telemetry.raw("sensor_events"))
-    return consistency.daily_repairs(events, telemetry.devices())
+    events = distinct_events(read_raw(spark, data_dir, "sensor_events"))
+    return consistency.daily_repairs(events, open_telemetry(spark, data_dir).devices())
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

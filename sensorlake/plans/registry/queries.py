@@ -4,29 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.registry.history import DEVICE_HISTORY, events_by_status, validity_periods
 from sensorlake.plans.registry.upsert import CurrentDevices
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
+from sensorlake.plans.silver.registries import standardise_devices
+from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import scratch_location
 from sensorlake.sources.tables import Table
 
 
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardise_devices(read_raw(spark, data_dir, "device_updates"))
+
+
 def device_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver devices, merge the updates into them and return the resulting table."""
-    telemetry = Telemetry(spark, data_dir)
     current = CurrentDevices(spark, scratch_location(spark, "devices"))
-    current.start_from(telemetry.devices())
-    current.upsert(telemetry.device_updates())
+    current.start_from(open_telemetry(spark, data_dir).devices())
+    current.upsert(_updates(spark, data_dir))
     return current.read().drop("update_no")
 
 
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each device's history of site, firmware and status as validity periods."""
-    telemetry = Telemetry(spark, data_dir)
+    devices = open_telemetry(spark, data_dir).devices()
     history = Table(spark, scratch_location(spark, "device-history"), DEVICE_HISTORY)
-    history.overwrite(validity_periods(telemetry.devices(), telemetry.device_updates()))
+    history.overwrite(validity_periods(devices, _updates(spark, data_dir)))
     return history.read()
 
 
 def events_by_status_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's events counted under the status it had when they happened."""
-    telemetry = Telemetry(spark, data_dir)
-    return events_by_status(telemetry.events(), telemetry.devices(), telemetry.device_updates())
+    telemetry = open_telemetry(spark, data_dir)
+    return events_by_status(telemetry.events(), telemetry.devices(), _updates(spark, data_dir))

@@ -61,6 +61,7 @@ def battery_fill_values(events: DataFrame, variety: Variety) -> DataFrame:
     )
 
     pooled = levels.select("value", "weight").union(sites.select("site_median", "missing_count"))
+    pooled = pooled.groupBy("value").agg(F.sum("weight").alias("weight"))
     if not variety.few_levels:
         pooled = fold_tails(materialise(pooled.withColumn("pool", F.lit(0)), "pool"), ["pool"])
     fill_value = F.coalesce("site_median", pooled.agg(weighted_median()).scalar())
@@ -70,7 +71,8 @@ def battery_fill_values(events: DataFrame, variety: Variety) -> DataFrame:
 
 def fill_battery(events: DataFrame, variety: Variety) -> DataFrame:
     """Replace each missing ``battery_pct`` by its site's fill value."""
-    values = battery_fill_values(events, variety).select("site_id", "fill_value")
+    needed = battery_fill_values(events, variety).where("missing_count > 0")
+    values = needed.select("site_id", "fill_value")
     if variety.few_sites:
         joined = null_safe_join(events, F.broadcast(values), ["site_id"], "left")
     else:

@@ -56,11 +56,6 @@ def first_arrivals(raw_events: DataFrame) -> DataFrame:
     return copies.agg(F.min("received_at").alias("received_at"))
 
 
-def event_digest() -> Column:
-    """A SHA-256 digest of an unrepaired event, by which a stored row recognises later copies."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
-
-
 def repair_readings(events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -> DataFrame:
     """Apply the rules that need only the row itself, and add the date, the hour and the flags.
 
@@ -81,6 +76,12 @@ def repair_readings(events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -
     )
 
 
+def without_battery_fill(events: DataFrame) -> DataFrame:
+    """Silver events in which filled battery readings are missing again."""
+    measured = F.when(~F.col("battery_pct_is_null"), F.col("battery_pct"))
+    return events.withColumn("battery_pct", measured)
+
+
 def flag_inactive(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Add ``device_is_inactive``. It is false for a device that the registry doesn't know."""
     flags = inactive_devices(devices).select("device_id", F.lit(True).alias("device_is_inactive"))

@@ -1,53 +1,90 @@
-"""Cleaned views of a folder of raw tables, for queries that don't read a stored silver layer."""
+"""The cleaned frames that reports start from.
+
+Removing repeats shuffles every event, which is most of the cost of any report on raw tables. A
+report that is pointed at a stored silver layer instead skips that work and reads only the columns
+that it needs. Both give the same result.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.silver import events, registries
-from sensorlake.schemas import ENTITIES
-from sensorlake.sources.raw import read_raw
+from sensorlake.plans.silver.layer import BY_DATE, LOADED_AT, SilverLayer, write_silver
+from sensorlake.sources.raw import read_raw, read_raw_entities
+from sensorlake.sources.scratch import scratch_location
 
 
 @dataclass(frozen=True)
-class Telemetry:
-    """The raw tables in ``data_dir``, cleaned as far as a query needs and no further."""
+class RawTelemetry:
+    """The raw tables in ``data_dir``, cleaned as far as a report needs and no further."""
 
     spark: SparkSession
     data_dir: str
 
-    def raw(self, name: str) -> DataFrame:
-        """A raw table as it is."""
+    def sites(self) -> DataFrame:
+        """The silver sites."""
+        return registries.clean_sites(self._raw("site_master"))
+
+    def devices(self) -> DataFrame:
+        """The silver devices."""
+        return registries.clean_devices(self._raw("devices"))
+
+    def copies(self) -> DataFrame:
+        """Repaired events that may repeat. Saves a shuffle where repeats change nothing."""
+        return events.repair_readings(events.timed_copies(self._raw("sensor_events")))
+
+    def events(self) -> DataFrame:
+        """Repaired events without repeats. Missing battery readings stay missing."""
+        return events.repair_readings(events.distinct_events(self._raw("sensor_events")))
+
+    def filled_events(self) -> DataFrame:
+        """Repaired events without repeats and with missing battery readings filled."""
+        return events.filled_events(self._raw("sensor_events"))
+
+    def _raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
-    def entities(self) -> dict[str, DataFrame]:
-        """The raw sites, devices and events, by table name."""
-        return {name: self.raw(name) for name in ENTITIES}
+
+@dataclass(frozen=True)
+class StoredTelemetry:
+    """The frames of :class:`RawTelemetry`, read from a silver layer."""
+
+    silver: SilverLayer
 
     def sites(self) -> DataFrame:
         """The silver sites."""
-        return registries.clean_sites(self.raw("site_master"))
+        return self.silver.sites.read().drop(LOADED_AT)
 
     def devices(self) -> DataFrame:
         """The silver devices."""
-        return registries.clean_devices(self.raw("devices"))
-
-    def device_updates(self) -> DataFrame:
-        """Every registry update, standardised."""
-        return registries.standardise_devices(self.raw("device_updates"))
+        return self.silver.devices.read().drop(LOADED_AT)
 
     def copies(self) -> DataFrame:
-        """Repaired events with their repeats. Saves a shuffle where repeats change nothing."""
-        return events.repair_readings(events.timed_copies(self.raw("sensor_events")))
+        """The same as :meth:`events`: the repeats are gone already."""
+        return self.events()
 
     def events(self) -> DataFrame:
-        """Repaired events without repeats. Missing battery readings stay missing."""
-        return events.repair_readings(events.distinct_events(self.raw("sensor_events")))
+        """The silver events with only those battery readings that were measured."""
+        return events.without_battery_fill(self.filled_events())
 
     def filled_events(self) -> DataFrame:
-        """Repaired events without repeats and with missing battery readings filled."""
-        return events.filled_events(self.raw("sensor_events"))
+        """The silver events."""
+        return self.silver.events.read().drop(LOADED_AT)
+
+
+def open_telemetry(spark: SparkSession, data_dir: str) -> RawTelemetry | StoredTelemetry:
+    """The silver layer in ``data_dir`` if there is one, else the raw tables there."""
+    silver = SilverLayer(spark, data_dir)
+    return StoredTelemetry(silver) if silver.events.exists() else RawTelemetry(spark, data_dir)
+
 
-    def silver_events(self) -> DataFrame:
-        """The silver events with all their columns."""
-        return events.clean_events(self.raw("sensor_events"), self.devices())
+def open_silver(
+    spark: SparkSession, data_dir: str, event_partitions: tuple[str, ...] = BY_DATE
+) -> SilverLayer:
+    """The silver layer in ``data_dir``, or else one built from its raw tables in scratch space."""
+    silver = SilverLayer(spark, data_dir)
+    if not silver.events.exists():
+        silver = SilverLayer(spark, scratch_location(spark, "silver"), event_partitions)
+        write_silver(read_raw_entities(spark, data_dir), silver)
+    return silver

@@ -5,12 +5,12 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.plans.bronze.landing import MissingEntityError, read_raw_folders, require_entities
-from sensorlake.plans.bronze.parsing import read_entity
+from sensorlake.plans.bronze.parsing import read_entities
 from sensorlake.plans.silver.layer import SilverLayer, record_counters, write_silver
 from sensorlake.rules import DEFAULT_LIMITS, ReadingLimits
-from sensorlake.schemas import ENTITIES
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +36,12 @@ def build_silver_from_files(
 ) -> DataFrame:
     """Clean a delivery into ``silver_location`` and return the counters.
 
-    ``raw_location`` holds a landed delivery or plain CSV files. If it can't be reached or lacks
+    ``raw_location`` holds landed deliveries or plain CSV files. If it can't be reached or lacks
     an entity, the whole delivery is read from ``fallback_location``; the two are never mixed.
     """
     lines = _open_delivery(spark, raw_location, fallback_location)
-    raw = {
-        entity: read_entity(lines, entity).withColumnRenamed("line_id", "line_no")
-        for entity in ENTITIES
-    }
+    line_no = F.struct("landing", "line_id")
+    raw = {name: rows.withColumn("line_no", line_no) for name, rows in read_entities(lines).items()}
     silver = SilverLayer(spark, silver_location)
     write_silver(raw, silver, limits)
     return record_counters(raw, silver)

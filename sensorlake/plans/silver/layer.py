@@ -1,6 +1,5 @@
 """The stored silver tables and the job that loads them."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,18 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake import schemas
-from sensorlake.functions.columns import named
-from sensorlake.operators.reshape import stack, union_all
-from sensorlake.plans.silver.events import clean_events, drop_repeats, has_bad_time, without_nans
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.operators.reshape import stack
+from sensorlake.plans.silver.counters import event_counters, log_counters, registry_counters
+from sensorlake.plans.silver.events import clean_events
 from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.rules import DEFAULT_LIMITS, ReadingLimits
 from sensorlake.schemas import BIGINT, STRING, TIMESTAMP, schema
+from sensorlake.sources.raw import read_raw_entities
 from sensorlake.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 LOADED_AT = "_silver_loaded_at"
+BY_DATE = ("event_date",)
 
 
 @dataclass(frozen=True)
@@ -29,7 +27,7 @@ class SilverLayer:
 
     spark: SparkSession
     location: str
-    event_partitions: tuple[str, ...] = ("event_date",)
+    event_partitions: tuple[str, ...] = BY_DATE
 
     @property
     def sites(self) -> Table:
@@ -73,49 +71,6 @@ def store(table: Table, rows: DataFrame) -> DataFrame:
     return table.read().drop(LOADED_AT)
 
 
-def _as_metrics(*one_row_frames: DataFrame, removed: str) -> DataFrame:
-    counts = union_all(one_row_frames)
-    merged = counts.agg(*(F.max(name).alias(name) for name in counts.columns))
-    return merged.withColumn("duplicates_removed", F.expr(removed)).unpivot(
-        [], None, "metric", "value"
-    )
-
-
-def registry_counters(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows read, kept and removed by a load of sites or devices, as ``metric`` and ``value``."""
-    return _as_metrics(
-        raw.agg(F.count("*").alias("rows_in")),
-        stored.agg(F.count("*").alias("rows_out")),
-        removed="rows_in - rows_out",
-    )
-
-
-def event_counters(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows read, removed and repaired by a load of events, as ``metric`` and ``value``.
-
-    They are counted from the tables because counters in running tasks count twice when a stage is
-    retried. Only the few rows with a bad time are shuffled.
-    """
-    dropped = drop_repeats(without_nans(raw.where(has_bad_time())))
-    kept = named(
-        rows_out=F.count("*"),
-        battery_imputed=F.count_if("battery_pct_is_null"),
-        signals_nulled=F.count_if("signal_strength_is_invalid"),
-    )
-    return _as_metrics(
-        raw.agg(F.count("*").alias("rows_in")),
-        dropped.agg(F.count("*").alias("bad_timestamps_dropped")),
-        stored.agg(*kept),
-        removed="rows_in - bad_timestamps_dropped - rows_out",
-    )
-
-
-def log_counters(counters: DataFrame) -> None:
-    """Log rows of ``entity``, ``metric`` and ``value``."""
-    for counter in counters.collect():
-        log.info("%s: %s = %d", counter.entity, counter.metric, counter.value)
-
-
 def write_silver(
     raw: Mapping[str, DataFrame], silver: SilverLayer, limits: ReadingLimits = DEFAULT_LIMITS
 ) -> None:
@@ -142,6 +97,6 @@ def build_silver(
     spark: SparkSession, data_dir: str, silver_location: str, limits: ReadingLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Clean the typed raw tables in ``data_dir`` into ``silver_location``; return the counters."""
-    raw, silver = Telemetry(spark, data_dir).entities(), SilverLayer(spark, silver_location)
+    raw, silver = read_raw_entities(spark, data_dir), SilverLayer(spark, silver_location)
     write_silver(raw, silver, limits)
     return record_counters(raw, silver)

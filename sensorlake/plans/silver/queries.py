@@ -5,16 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators.reshape import stack
 from sensorlake.plans.bronze.landing import land
 from sensorlake.plans.silver.battery import battery_fill_values, measure_variety
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.counters import log_counters, registry_counters
+from sensorlake.plans.silver.events import clean_events, distinct_events
 from sensorlake.plans.silver.from_files import build_silver_from_files
-from sensorlake.plans.silver.layer import (
-    LOADED_AT,
-    SilverLayer,
-    build_silver,
-    log_counters,
-    registry_counters,
-    store,
-)
+from sensorlake.plans.silver.layer import LOADED_AT, SilverLayer, build_silver, store
+from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import scratch_location
 
@@ -25,25 +20,25 @@ def _fresh_layer(spark: SparkSession) -> SilverLayer:
 
 def silver_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one standardised row per site, from the first line that names it."""
-    telemetry = Telemetry(spark, data_dir)
-    sites = store(_fresh_layer(spark).sites, telemetry.sites())
-    counters = registry_counters(telemetry.raw("site_master"), sites)
-    log_counters(stack("entity", {"site_master": counters}))
+    raw = read_raw(spark, data_dir, "site_master")
+    sites = store(_fresh_layer(spark).sites, clean_sites(raw))
+    log_counters(stack("entity", {"site_master": registry_counters(raw, sites)}))
     return sites
 
 
 def silver_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one standardised row per device, from the last line that names it."""
-    telemetry = Telemetry(spark, data_dir)
-    devices = store(_fresh_layer(spark).devices, telemetry.devices())
-    counters = registry_counters(telemetry.raw("devices"), devices)
-    log_counters(stack("entity", {"devices": counters}))
+    raw = read_raw(spark, data_dir, "devices")
+    devices = store(_fresh_layer(spark).devices, clean_devices(raw))
+    log_counters(stack("entity", {"devices": registry_counters(raw, devices)}))
     return devices
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events without repeats, with their readings repaired and each repair flagged."""
-    return store(_fresh_layer(spark).events, Telemetry(spark, data_dir).silver_events())
+    devices = clean_devices(read_raw(spark, data_dir, "devices"))
+    events = clean_events(read_raw(spark, data_dir, "sensor_events"), devices)
+    return store(_fresh_layer(spark).events, events)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +56,5 @@ def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_battery_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value that fills each site's missing battery readings, and where it comes from."""
-    telemetry = Telemetry(spark, data_dir)
-    return battery_fill_values(telemetry.events(), measure_variety(telemetry.raw("sensor_events")))
+    raw = read_raw(spark, data_dir, "sensor_events")
+    return battery_fill_values(distinct_events(raw), measure_variety(raw))

@@ -1,17 +1,17 @@
-"""The site reports, run from a folder of raw tables."""
+"""The site reports, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 from sensorlake.plans.sites import activity
 
 
 def region_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts and reporting devices by region and site category, with subtotals."""
-    telemetry = Telemetry(spark, data_dir)
+    telemetry = open_telemetry(spark, data_dir)
     return activity.region_category_totals(telemetry.events(), telemetry.sites())
 
 
 def site_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's events, alerts and temperature for each of the 24 hours of the day."""
-    return activity.hour_profiles(Telemetry(spark, data_dir).events())
+    return activity.hour_profiles(open_telemetry(spark, data_dir).events())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.schemas import RAW_TABLES
+from sensorlake.schemas import ENTITIES, RAW_TABLES
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +10,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_raw_entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw sites, devices and events, by table name."""
+    return {name: read_raw(spark, data_dir, name) for name in ENTITIES}
+
+
 def stream_raw(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:

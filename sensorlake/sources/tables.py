@@ -3,36 +3,49 @@
 Each table expects one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.schemas import DATE, TIMESTAMP, schema
+from sensorlake.operators.joins import lookup
 from sensorlake.sources.filesystem import exists, read_note, write_note
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Exactly the declared columns, in their declared order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+    return rows.selectExpr(
+        *(f"CAST(`{it.name}` AS {it.dataType.simpleString()}) AS `{it.name}`" for it in declared)
+    )
 
 
 def no_rows(spark: SparkSession, declared: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins with it vanish."""
-    return spark.createDataFrame([], declared).limit(0)
+    nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS `{it.name}`" for it in declared)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def distinct_values(rows: DataFrame, value: Column | str) -> list:
+    """The sorted non-null values of a column that has few of them, such as a partition column."""
+    return sorted(rows.agg(F.collect_set(value)).first()[0])
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Snappy Parquet files, optionally partitioned."""
+    """A folder of Snappy Parquet files, optionally partitioned.
+
+    Rows are shuffled by partition before they are written, which gives few files per partition
+    and still splits a large one over many tasks. ``presorted`` saves that shuffle for a table
+    whose writes bring each task the rows of only a few partitions anyway.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    presorted: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -54,49 +67,54 @@ class Table:
         """Replace the partitions that occur in ``rows`` and leave all other files alone."""
         self._write(rows, "dynamic")
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows, which are read twice, rewriting only the partitions that they belong to."""
+        self._merge(rows, keep=lambda stored: stored)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that they belong to.
+        """Like :meth:`insert`, but the changes replace their partitions' rows of the same key."""
+        changed = changes.select(*keys).distinct()
+        self._merge(
+            changes, keep=lambda stored: lookup(stored, changed, keys, "anti", match_nulls=True)
+        )
 
-        Replacing partitions is not atomic, so their new content is staged first. If a run stops
-        halfway, the next upsert completes the replacement from the staged copy.
-        """
+    def recover(self) -> None:
+        """Complete an insert or upsert that was stopped while it replaced partitions."""
+        if read_note(self.spark, self._merge_state) == "staged":
+            self.replace_partitions(self._staged.read())
+            write_note(self.spark, self._merge_state, "applied")
+            self._staged.overwrite(no_rows(self.spark, self.schema))
+
+    def _merge(self, changes: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
         self.recover()
-        if not self.exists():
+        stored = self._partitions_of(changes)
+        if stored is None:
             self.replace_partitions(changes)
             return
-        (partition,) = self.partition_by
-        changes = conform(changes, self.schema).persist()
-        try:
-            touched = changes.agg(F.collect_set(partition)).first()[0]
-            if not touched:
-                return
-            stored = self.read().where(F.col(partition).isin(touched)).alias("stored")
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            unchanged = stored.join(changes.alias("new"), same_key, "left_anti")
-            self._staged.overwrite(unchanged.unionByName(changes))
-        finally:
-            changes.unpersist()
-        write_note(self.spark, self._upsert_state, "staged")
+        # Replacing partitions is not atomic. A staged copy lets the next run finish the work.
+        self._staged.overwrite(keep(stored).unionByName(conform(changes, self.schema)))
+        write_note(self.spark, self._merge_state, "staged")
         self.recover()
 
-    def recover(self) -> None:
-        """Complete an upsert whose partitions are staged but not known to be in place."""
-        if read_note(self.spark, self._upsert_state) == "staged":
-            self.replace_partitions(self._staged.read())
-            write_note(self.spark, self._upsert_state, "applied")
+    def _partitions_of(self, changes: DataFrame) -> DataFrame | None:
+        """The stored rows of the partitions that ``changes`` belong to, if there are any."""
+        if not self.exists():
+            return None
+        (partition,) = self.partition_by
+        stored = self.read().where(F.col(partition).isin(distinct_values(changes, partition)))
+        return None if stored.isEmpty() else stored
 
     @property
     def _staged(self) -> "Table":
-        return Table(self.spark, f"{self.location}/_upsert/rows", self.schema)
+        return Table(self.spark, f"{self.location}/_merge/rows", self.schema)
 
     @property
-    def _upsert_state(self) -> str:
-        return f"{self.location}/_upsert/state"
+    def _merge_state(self) -> str:
+        return f"{self.location}/_merge/state"
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Gives few files per partition, while a large partition is still split over tasks.
+        if self.partition_by and not self.presorted:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.location, "overwrite", list(self.partition_by), compression="snappy"
@@ -135,24 +153,3 @@ class SnapshotTable:
 
     def _version_note(self, version: int) -> str:
         return f"{self._slot(version).location}/_version"
-
-
-@dataclass(frozen=True)
-class DeliveryLog:
-    """The daily deliveries that a job has finished loading."""
-
-    spark: SparkSession
-    location: str
-
-    def loaded(self) -> set[date]:
-        """The dates recorded so far."""
-        log = Table(self.spark, self.location, schema(delivery=DATE, recorded_at=TIMESTAMP))
-        return {row.delivery for row in log.read().collect()} if log.exists() else set()
-
-    def record(self, deliveries: Iterable[date]) -> None:
-        """Record deliveries in a single file, so that either all of them count or none."""
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(sorted(deliveries))).alias("delivery"),
-            F.current_timestamp().alias("recorded_at"),
-        )
-        entries.write.mode("append").parquet(self.location)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-They use the same cleaning rules and measures as the batch jobs. No watermark is set, so no event
-is lost for being late, and results don't depend on order, batch sizes or restarts.
+They use the same cleaning rules and measures as the batch jobs. No watermark is set on event time,
+so no event is lost for being late, and results don't depend on order, batch sizes or restarts.
 """

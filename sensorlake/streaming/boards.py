@@ -41,7 +41,7 @@ def _site_grades(daily: DataFrame) -> DataFrame:
 
 def start_anomaly_board(raw_events: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep the anomaly level of every site that has events on the stream's latest date."""
-    daily = daily_alert_counts(event_stream(raw_events), "site_id")
+    daily = daily_alert_counts(event_stream(raw_events, target), "site_id")
     return _start_board(daily, "anomaly_board", _site_grades, target)
 
 

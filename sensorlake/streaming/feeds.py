@@ -4,43 +4,45 @@ from pyspark.sql import DataFrame
 
 from sensorlake.functions.text import normalise
 from sensorlake.operators.joins import stream_lookup
-from sensorlake.plans.bronze.landing import LANDED_LINES, landed_lines, lines_of, raw_folders
+from sensorlake.plans.bronze import landing
 from sensorlake.plans.silver.events import (
-    distinct_events,
     flag_inactive,
     has_bad_time,
     repair_readings,
+    timed_copies,
 )
 from sensorlake.rules import CRITICAL_ALERT_TYPES
-from sensorlake.schemas import SILVER_EVENTS
+from sensorlake.schemas import EVENT_COLUMNS, SILVER_EVENTS
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
 
-def event_stream(raw_events: DataFrame) -> DataFrame:
+def event_stream(raw_events: DataFrame, target: StreamTarget) -> DataFrame:
     """Repaired events, each once. Batteries stay unfilled: a median needs all events."""
-    return repair_readings(distinct_events(raw_events))
+    return repair_readings(target.distinct(timed_copies(raw_events).select(*EVENT_COLUMNS)))
 
 
-def critical_alert_stream(raw_events: DataFrame) -> DataFrame:
+def critical_alert_stream(raw_events: DataFrame, target: StreamTarget) -> DataFrame:
     """Critical alerts, each once. Filtering first keeps all other events out of the state."""
-    return event_stream(raw_events.where(normalise("alert_type").isin(*CRITICAL_ALERT_TYPES)))
+    alerts = raw_events.where(normalise("alert_type").isin(*CRITICAL_ALERT_TYPES))
+    return event_stream(alerts, target)
 
 
 def start_landing(lines: DataFrame, target: StreamTarget) -> StreamJob:
     """Append delivered lines unchanged to ``raw/<entity>``, as the batch landing lays them out."""
     spark, raw_location = lines.sparkSession, f"{target.location}/raw"
+    lines = landing.as_first_landing(lines)
     queries = [
-        target.append(lines_of(lines, entity).select(*LANDED_LINES.names), folder)
-        for entity, folder in raw_folders(spark, raw_location).items()
+        target.append(landing.lines_of(lines, entity).select(*folder.schema.names), folder)
+        for entity, folder in landing.raw_folders(spark, raw_location).items()
     ]
-    return StreamJob(queries, lambda: landed_lines(spark, raw_location))
+    return StreamJob(queries, lambda: landing.landed_lines(spark, raw_location))
 
 
 def start_silver_events(
     raw_events: DataFrame, devices: DataFrame, target: StreamTarget
 ) -> StreamJob:
     """Append cleaned events to a silver table, and set aside the rows that have a bad time."""
-    events = flag_inactive(event_stream(raw_events), devices).select(*SILVER_EVENTS.names)
+    events = flag_inactive(event_stream(raw_events, target), devices).select(*SILVER_EVENTS.names)
     silver = target.table("silver_sensor_events", events, ("event_date",))
     dropped = target.table("bad_timestamps", raw_events)
     queries = [
@@ -55,7 +57,7 @@ def start_critical_alerts(
 ) -> StreamJob:
     """Append each critical alert to a feed, with its site's name and its device's type."""
     names, types = sites.select("site_id", "site_name"), devices.select("device_id", "device_type")
-    alerts = stream_lookup(critical_alert_stream(raw_events), names, "site_id", "event_ts")
+    alerts = stream_lookup(critical_alert_stream(raw_events, target), names, "site_id", "event_ts")
     alerts = stream_lookup(alerts, types, "device_id", "event_ts").select(
         "event_id", "event_ts", "device_id", "site_id", "alert_type", "site_name", "device_type"
     )

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans.bronze.landing import file_manifest
-from sensorlake.plans.silver.frames import Telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 from sensorlake.sources.raw import stream_raw
 from sensorlake.sources.scratch import scratch_location
-from sensorlake.streaming import boards, feeds, storms, totals
+from sensorlake.streaming import boards, feeds, storms, totals, windows
 from sensorlake.streaming.runner import StreamTarget
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str, target: Target = N
 def stream_silver_events(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Clean events into a silver table as they arrive, dropping repeats from any later batch."""
     events = stream_raw(spark, data_dir, "sensor_events")
-    devices = Telemetry(spark, data_dir).devices()
+    devices = open_telemetry(spark, data_dir).devices()
     job = feeds.start_silver_events(events, devices, _or_scratch(spark, target))
     silver = job.wait()
     log.info("Dropped %d rows for a bad event_ts", job.read_set_aside().count())
@@ -46,7 +46,7 @@ def stream_critical_alert_feed(
     spark: SparkSession, data_dir: str, target: Target = None
 ) -> DataFrame:
     """Pass each critical alert on once, with the site and device details an operator needs."""
-    events, telemetry = stream_raw(spark, data_dir, "sensor_events"), Telemetry(spark, data_dir)
+    events, telemetry = stream_raw(spark, data_dir, "sensor_events"), open_telemetry(spark, data_dir)
     devices, sites = telemetry.devices(), telemetry.sites()
     return feeds.start_critical_alerts(events, devices, sites, _or_scratch(spark, target)).wait()
 
@@ -64,7 +64,7 @@ def stream_site_alert_windows(
 ) -> DataFrame:
     """Count each site's events and alerts over 24 hours, sliding hourly; set late rows aside."""
     events = stream_raw(spark, data_dir, "sensor_events")
-    return totals.start_sliding_day_counts(events, _or_scratch(spark, target)).wait()
+    return windows.start_sliding_day_counts(events, _or_scratch(spark, target)).wait()
 
 
 def stream_device_alert_totals(
@@ -86,14 +86,14 @@ def stream_abnormal_activity(
 def stream_silent_devices(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Keep the list of active devices that have sent nothing for more than 24 hours."""
     events = stream_raw(spark, data_dir, "sensor_events")
-    devices = Telemetry(spark, data_dir).devices()
+    devices = open_telemetry(spark, data_dir).devices()
     return boards.start_silence_watch(events, devices, _or_scratch(spark, target)).wait()
 
 
 def stream_device_upsert(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Apply registry updates as they arrive, never letting a late one overwrite a newer one."""
     updates = stream_raw(spark, data_dir, "device_updates")
-    devices = Telemetry(spark, data_dir).devices()
+    devices = open_telemetry(spark, data_dir).devices()
     current = boards.start_device_upsert(updates, devices, _or_scratch(spark, target)).wait()
     return current.drop("device_type", "install_date", "action")
 

@@ -5,9 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.sources.tables import Table
+from sensorlake.sources.tables import Table, no_rows
 
 # State that outgrows the heap lives on disk, and each batch uploads only its changes.
 STATE_SETTINGS = {
@@ -38,10 +39,23 @@ class StreamTarget:
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
     processes what has arrived and ends. Started on the same location again, it resumes.
+
+    A job remembers every event in order to recognise its copies, however late they come. If the
+    feed resends only within a known time, ``remember``, such as ``"7 days"``, bounds that state.
     """
 
     location: str
     interval: str | None = None
+    remember: str | None = None
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Each row of a stream once, for as long as the job remembers it."""
+        if self.remember is None:
+            return rows.dropDuplicates()
+        # The watermark follows the wall clock, so it clears state but never finds a row late.
+        seen = rows.withColumn("seen_at", F.current_timestamp())
+        expiring = seen.withWatermark("seen_at", self.remember)
+        return expiring.dropDuplicatesWithinWatermark(rows.columns).drop("seen_at")
 
     def table(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:
         """The job's table of that name, with the columns of ``rows``."""
@@ -49,8 +63,8 @@ class StreamTarget:
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append each row to the table exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", table.location)
-        return self._start(rows.sparkSession, writer.partitionBy(*table.partition_by), table.location)
+        writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
+        return self._start(rows.sparkSession, writer.option("path", table.location), table.location)
 
     def upsert(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
         """Keep one current row per key of a streaming aggregate in a partitioned table."""
@@ -70,7 +84,9 @@ class StreamTarget:
             batch.persist()
             try:
                 batch.count()
-                apply(batch)
+                # A union takes its first frame's session. The batch's own has no adaptive
+                # execution, which the tables need in order to split hot keys and partitions.
+                apply(no_rows(rows.sparkSession, batch.schema).union(batch))
             finally:
                 batch.unpersist()
 

@@ -62,7 +62,7 @@ def _period(time: str, gap: int) -> Column:
 
 def start_storms(raw_events: DataFrame, target: StreamTarget, gap: int = 900) -> StreamJob:
     """Keep one row per storm. When a late alert bridges two storms, one row replaces both."""
-    alerts = critical_alert_stream(raw_events.where(F.isnotnull("site_id")))
+    alerts = critical_alert_stream(raw_events.where(F.isnotnull("site_id")), target)
     running_spans = slot_spans(alerts, ["site_id", "device_id"], "event_ts", gap).withColumns(
         {"slot": time_slot("started_at", gap), "period": _period("started_at", gap)}
     )

@@ -4,29 +4,22 @@ Totals live in Spark's state store. Each batch hands on the new values of the to
 so writing a batch a second time after a restart changes nothing.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.alerts import is_critical
-from sensorlake.functions.columns import named
 from sensorlake.operators.ranking import top
 from sensorlake.plans.dashboard.datasets import TOP_COUNT
 from sensorlake.plans.gold.views import DEVICE_COUNTS, HOUR_SQL, HOURLY_MEASURES
-from sensorlake.plans.silver.events import drop_repeats, repair_readings, timed_copies
 from sensorlake.schemas import INT, schema
 from sensorlake.sources.tables import SnapshotTable
 from sensorlake.streaming.feeds import event_stream
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
-ALLOWED_DELAY = timedelta(hours=3)
-
 
 def start_hourly_health(raw_events: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep one current row of events, alerts and mean readings per hour and site."""
     hourly = (
-        event_stream(raw_events)
+        event_stream(raw_events, target)
         .groupBy("event_date", F.expr(HOUR_SQL).alias("hour"), "site_id")
         .agg(*map(F.expr, HOURLY_MEASURES))
     )
@@ -35,44 +28,9 @@ def start_hourly_health(raw_events: DataFrame, target: StreamTarget) -> StreamJo
     return StreamJob([query], lambda: table.read_or_empty().drop("event_date"))
 
 
-def start_sliding_day_counts(
-    raw_events: DataFrame, target: StreamTarget, allowed_delay: timedelta = ALLOWED_DELAY
-) -> StreamJob:
-    """Count each site's events and alerts in 24-hour windows that start at every full hour.
-
-    A copy received more than ``allowed_delay`` after its event is set aside. That is judged from
-    the row itself, not by a watermark, which would depend on how rows fall into batches.
-    """
-    copies = timed_copies(raw_events)
-    is_late = F.col("received_at") > F.col("event_ts") + F.lit(allowed_delay)
-    counts = named(
-        event_count=F.count("*"),
-        alert_count=F.count_if("alert_flag"),
-        critical_alerts=F.count_if(is_critical()),
-    )
-    windows = (
-        repair_readings(drop_repeats(copies.where(~is_late & F.isnotnull("site_id"))))
-        .withColumn("window", F.window("event_ts", "24 hours", "1 hour"))
-        .groupBy(
-            "site_id", *named(window_start=F.col("window.start"), window_end=F.col("window.end"))
-        )
-        .agg(*counts)
-        .withColumn("start_date", F.col("window_start").cast("date"))
-    )
-    table = target.table("site_alert_windows", windows, ("start_date",))
-    late_rows = target.table("late_rows", copies)
-    queries = [
-        target.upsert(windows, table, ["site_id", "window_start"]),
-        target.append(copies.where(is_late), late_rows),
-    ]
-    return StreamJob(
-        queries, lambda: table.read_or_empty().drop("start_date"), late_rows.read_or_empty
-    )
-
-
 def start_device_totals(raw_events: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep every device's event and alert totals, with ``top_position`` for the top list."""
-    events = event_stream(raw_events.where(F.isnotnull("device_id")))
+    events = event_stream(raw_events.where(F.isnotnull("device_id")), target)
     totals = events.groupBy("device_id").agg(*map(F.expr, DEVICE_COUNTS))
     table = SnapshotTable(
         raw_events.sparkSession,
