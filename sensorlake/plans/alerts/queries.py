@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans.alerts import anomalies, grouping
+from sensorlake.plans.alerts import anomalies, availability, grouping
 from sensorlake.plans.silver.frames import open_telemetry
 
 
@@ -16,6 +16,12 @@ def offline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouping.outages(open_telemetry(spark, data_dir).events())
 
 
+def site_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day, the time that its devices spent in outages and the share that is left."""
+    telemetry = open_telemetry(spark, data_dir)
+    return availability.daily_availability(telemetry.events(), telemetry.devices())
+
+
 def site_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical alerts that follow each other on a device, or strike a site together, as one."""
     return grouping.incidents(open_telemetry(spark, data_dir).events())

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.sampling import repeatable_sample
-from sensorlake.plans.quality import consistency, lateness, profile, repeats
+from sensorlake.plans.quality import consistency, lateness, profile, recovery, repeats
+from sensorlake.plans.quality.reconciliation import reconcile
 from sensorlake.plans.quality.validation import ValidatedEvents
 from sensorlake.plans.silver.events import distinct_events, first_arrivals
-from sensorlake.plans.silver.frames import open_telemetry
+from sensorlake.plans.silver.frames import open_silver, open_telemetry
 from sensorlake.sources.raw import read_raw, read_raw_entities
 from sensorlake.sources.scratch import scratch_location
 
@@ -62,6 +63,12 @@ def event_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.registry_mismatches(events, devices, sites)
 
 
+def event_site_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely site of events that name no listed one, so that they can be counted there."""
+    telemetry = open_telemetry(spark, data_dir)
+    return recovery.recovered_sites(telemetry.events(), telemetry.devices(), telemetry.sites())
+
+
 def site_daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, the events that were repaired or came from devices not in service."""
     events = distinct_events(read_raw(spark, data_dir, "sensor_events"))
@@ -71,3 +78,9 @@ def site_daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, how late events arrived and when the last one did."""
     return lateness.arrival_delays(first_arrivals(read_raw(spark, data_dir, "sensor_events")))
+
+
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the silver tables and check, date by date, that they hold exactly the raw events."""
+    silver = open_silver(spark, data_dir, event_partitions=())
+    return reconcile(read_raw(spark, data_dir, "sensor_events"), silver.events.read())

@@ -1,5 +1,7 @@
 """What was true of a device at any past time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ _TRACKED = ("site_id", "firmware_version", "status")
 # Places the registry's own row before every update. No real time is this early.
 _ALWAYS = "0000-01-01"
 
+# Update times have fractions of seconds, so a day of one device's updates could be very many.
+along_states = partial(
+    with_neighbours, keys=["device_id"], time="since", slice_seconds=SECONDS_PER_HOUR
+)
+
 
 def _states(devices: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
     """The registry row and the updates of each device, one for each time they are valid from."""
@@ -40,19 +47,24 @@ def _states(devices: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def state_changes(devices: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
+    """Each device's first values of the columns and every change of them, ``since`` when.
+
+    ``previous`` is a struct of the values before, and null in a device's first row.
+    """
+    state = F.struct(*columns)
+    compared = along_states(_states(devices, updates, *columns), earlier={"previous": state})
+    return compared.where(~state.eqNullSafe(F.col("previous")))
+
+
 def validity_periods(devices: DataFrame, updates: DataFrame) -> DataFrame:
     """Each device's versions of site, firmware and status, as periods without gaps or overlaps.
 
     An update that changes none of the three starts no version. Open ends are null.
     """
-    state = F.struct(*_TRACKED)
-    by_hour = {"keys": ["device_id"], "time": "since", "slice_seconds": SECONDS_PER_HOUR}
-    states = _states(devices, updates, *_TRACKED)
-    compared = with_neighbours(states, earlier={"previous": state}, **by_hour)
-    changes = compared.where(~state.eqNullSafe(F.col("previous"))).drop("previous")
-    since = F.col("since")
+    changes, since = state_changes(devices, updates, *_TRACKED), F.col("since")
     return (
-        with_neighbours(changes, later={"valid_to": since}, position="version", **by_hour)
+        along_states(changes, later={"valid_to": since}, position="version")
         .withColumn("valid_from", F.nullif(since, F.lit(_ALWAYS).cast(TIMESTAMP_NTZ)))
         .withColumn("version", F.col("version").cast(INT))
         .select(*DEVICE_HISTORY.names)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.plans.registry.firmware import firmware_changes
 from sensorlake.plans.registry.history import DEVICE_HISTORY, events_by_status, validity_periods
 from sensorlake.plans.registry.upsert import CurrentDevices
 from sensorlake.plans.silver.frames import open_telemetry
@@ -35,3 +36,9 @@ def events_by_status_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's events counted under the status it had when they happened."""
     telemetry = open_telemetry(spark, data_dir)
     return events_by_status(telemetry.events(), telemetry.devices(), _updates(spark, data_dir))
+
+
+def firmware_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate of critical alerts before and after each step from one firmware to another."""
+    telemetry = open_telemetry(spark, data_dir)
+    return firmware_changes(telemetry.events(), telemetry.devices(), _updates(spark, data_dir))

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join partition is worth the extra shuffle that it sometimes causes.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Applies to measured sizes only. A registry of this size is cheaper to copy than to join.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Medians and sketches are grouped by site; keep a few thousand such groups hashed, not sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

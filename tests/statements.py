@@ -55,14 +55,17 @@ STATED = {
     quality.event_validation: statement("plans.quality", "rule_failures"),
     quality.inactive_device_activity: statement("plans.quality", "inactive_activity"),
     quality.event_reference_check: statement("plans.quality", "registry_mismatches"),
+    quality.event_site_recovery: statement("plans.quality", "recovered_sites"),
     quality.site_daily_data_quality: statement("plans.quality", "daily_repairs"),
     quality.late_arrival_report: statement("plans.quality", "arrival_delays"),
+    quality.silver_reconciliation: statement("plans.quality", "reconciled_dates"),
     maintenance.silver_events_incremental: statement("plans.maintenance", "incrementally_loaded_events"),
     maintenance.gold_daily_incremental: statement("plans.maintenance", "incremental_daily_counts"),
     maintenance.silver_events_partitioned: statement("plans.maintenance", "partition_inventory"),
     registry.device_registry_upsert: statement("plans.registry", "current_devices"),
     registry.device_history: statement("plans.registry", "validity_periods"),
     registry.events_by_status_at_time: statement("plans.registry", "events_by_status"),
+    registry.firmware_change_effect: statement("plans.registry", "firmware_changes"),
     fleet.device_latest_state: statement("plans.fleet", "latest_state"),
     fleet.device_reporting_gaps: statement("plans.fleet", "reporting_gaps"),
     fleet.site_fleet_coverage: statement("plans.fleet", "fleet_coverage"),
@@ -71,6 +74,7 @@ STATED = {
     fleet.firmware_reliability: statement("plans.fleet", "critical_rates_by_firmware"),
     alerts.alert_episodes: statement("plans.alerts", "episodes"),
     alerts.offline_recovery: statement("plans.alerts", "outages"),
+    alerts.site_daily_availability: statement("plans.alerts", "daily_availability"),
     alerts.device_abnormal_activity: statement("plans.alerts", "device_grades"),
     alerts.site_anomaly_history: statement("plans.alerts", "site_grade_history"),
     sites.region_category_rollup: statement("plans.sites", "region_category_totals"),
