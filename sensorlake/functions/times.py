@@ -22,14 +22,20 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_DATE_SHAPE} \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
 
 
+def _elapsed(start: Column | str, end: Column | str) -> Column:
+    """An interval. ``timestamp_diff`` would first place both times in the session's zone."""
+    start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
+    return end - start
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", start, end)
+    return _elapsed(start, end).cast("bigint")
 
 
 def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, with fractions."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+    return _elapsed(start, end).cast("decimal(20, 6)").cast("double")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
@@ -39,7 +45,7 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 on the same wall clock."""
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
 def time_slot(time: Column | str, seconds: int) -> Column:

@@ -7,7 +7,7 @@ or absent columns. Each non-empty line after a header is either read or given a
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import computed_once, named
@@ -88,12 +88,11 @@ def read_entities(
     """
     headers, readable = materialise(file_headers(lines, entities), "headers"), {}
     for entity in entities:
-        counts, is_readable = Observation(), F.isnull("reason")
         parsed = parse_entity(lines, headers, entity).drop("entity", "file_name", "line")
-        tallies = named(read=F.count_if(is_readable), left_out=F.count("reason"))
-        stored = materialise(parsed.observe(counts, *tallies), entity)
-        log.info("%s: read %d rows, left out %d lines", entity, *counts.get.values())
-        readable[entity] = stored.where(is_readable).drop("reason")
+        parsed = materialise(parsed, entity)
+        total, left_out = parsed.agg(F.count("*"), F.count("reason")).first()
+        log.info("%s: read %d rows, left out %d lines", entity, total - left_out, left_out)
+        readable[entity] = parsed.where("reason IS NULL").drop("reason")
     return readable
 
 

@@ -85,6 +85,8 @@ def heavy_devices(rows: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(device_id, {counters})").alias("sketch"),
             F.count("*").alias("total_rows"),
         )
+        # Spark fails to combine no sketches at all, which it would try without a grouping key.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("total_rows").alias("total_rows"),

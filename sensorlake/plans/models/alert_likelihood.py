@@ -7,11 +7,9 @@ events there are.
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +26,37 @@ _FEATURES = [*READING_COLUMNS, "device_type"]
 _IDENTITY = ["event_id", "event_ts", "device_id", "is_alert"]
 
 
-def _band(reading: str) -> Column:
-    """The reading's band, counted from 1; a missing reading has band 0."""
+def _bands_in_range(reading: str) -> int:
     low, high = getattr(DEFAULT_LIMITS, reading)
-    band = F.width_bucket(reading, F.lit(low), F.lit(high), round((high - low) / _BAND_WIDTH))
-    return F.zeroifnull(band + 1)
+    return round((high - low) / _BAND_WIDTH)
+
+
+# Each feature has this many places in the vector: its bands, and missing, too low and too high.
+_PLACES = max(map(_bands_in_range, READING_COLUMNS)) + 3
+
+
+def _band(reading: str) -> Column:
+    low, high = map(F.lit, getattr(DEFAULT_LIMITS, reading))
+    return F.width_bucket(reading, low, high, _bands_in_range(reading)) + 1
 
 
 def _examples(events: DataFrame, devices: DataFrame) -> DataFrame:
-    type_number = F.zeroifnull(F.array_position(F.lit(list(DEVICE_TYPES)), F.col("device_type")))
+    """The events with each feature replaced by the place of its one in the one-hot vector."""
+    type_number = F.array_position(F.lit(list(DEVICE_TYPES)), F.col("device_type"))
+    bands = zip(_FEATURES, [*map(_band, READING_COLUMNS), type_number], strict=True)
+    places = [
+        (F.zeroifnull(band) + index * _PLACES).cast("int").alias(name)
+        for index, (name, band) in enumerate(bands)
+    ]
     return (
         lookup(events, devices.select("device_id", "device_type"), ["device_id"])
-        .withColumns({reading: _band(reading) for reading in READING_COLUMNS})
-        .withColumns({"device_type": type_number, "is_alert": F.col("alert_flag").eqNullSafe(True)})
-        .select(*_IDENTITY, "event_date", *_FEATURES)
+        .withColumn("is_alert", F.col("alert_flag").eqNullSafe(True))
+        .select(*_IDENTITY, "event_date", *places)
     )
 
 
-def _with_probability(test: DataFrame, training: DataFrame) -> DataFrame:
+def _learn_probability(training: DataFrame) -> Column:
+    """The fitted model as a plain expression, so that scoring builds no vectors."""
     label = F.col("is_alert").cast("double").alias("label")
     examples = materialise(training.groupBy(*_FEATURES, label).count(), "alert-examples")
     total, alerts = examples.agg(
@@ -53,16 +64,15 @@ def _with_probability(test: DataFrame, training: DataFrame) -> DataFrame:
     ).first()
     if alerts in (0, total):
         # With one outcome or none there is nothing to tell apart: Laplace's rule of succession.
-        return test.withColumn("probability", F.lit((alerts + 1) / (total + 2)))
+        return F.lit((alerts + 1) / (total + 2))
 
-    encoded = [f"{name}_encoded" for name in _FEATURES]
-    stages = [
-        OneHotEncoder(inputCols=_FEATURES, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    scored = Pipeline(stages=stages).fit(examples).transform(test)
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+    all_places = F.sequence(F.lit(0), F.lit(len(_FEATURES) * _PLACES - 1))
+    one_hot = F.transform(all_places, lambda it: it.isin(*map(F.col, _FEATURES)).cast("double"))
+    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", array_to_vector(one_hot)))
+    weights = F.lit(model.coefficients.toArray())
+    log_odds = sum(F.get(weights, name) for name in _FEATURES) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _scores(predictions: DataFrame) -> dict[str, float | None]:
@@ -90,6 +100,6 @@ def score_recent_events(events: DataFrame, devices: DataFrame, test_days: int =
     examples = materialise(_examples(events, devices), "alert-features")
     latest = examples.agg(F.max("event_date")).first()[0] or date.max
     is_test = F.col("event_date") > latest - timedelta(days=test_days)
-    scored = _with_probability(examples.where(is_test), examples.where(~is_test))
-    predictions = scored.select(*_IDENTITY, "probability")
+    probability = _learn_probability(examples.where(~is_test))
+    predictions = examples.where(is_test).select(*_IDENTITY, probability.alias("probability"))
     return evaluated("Alert likelihood", predictions, **_scores(predictions))

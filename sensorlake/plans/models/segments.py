@@ -28,10 +28,8 @@ def device_features(events: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(name: str, mean: float | None, deviation: float | None) -> Column:
-    if not round(deviation or 0.0, _NOISE_DIGITS):
-        return F.lit(0.0)
-    return F.zeroifnull(F.round(F.nanvl((F.col(name) - mean) / deviation, F.lit(0)), _NOISE_DIGITS))
+def _standardised(name: str, mean: float, deviation: float) -> Column:
+    return F.zeroifnull(F.round((F.col(name) - mean) / deviation, _NOISE_DIGITS))
 
 
 def segment_devices(events: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
@@ -45,11 +43,15 @@ def segment_devices(events: DataFrame, segments: int = 5, seed: int = 42) -> Dat
     devices, *moments = features.agg(
         F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)
     ).first()
-    if not devices:
+    varying = [
+        _standardised(name, mean, deviation)
+        for name, (mean, deviation) in zip(names, moments, strict=True)
+        if round(deviation or 0.0, _NOISE_DIGITS) > 0
+    ]
+    if not varying:
         return features.withColumn("segment", F.lit(0))
 
-    point = F.array(*(_standardised(name, *moment) for name, moment in zip(names, moments)))
-    points = features.withColumn("features", array_to_vector(point))
+    points = features.withColumn("features", array_to_vector(F.array(*varying)))
     laid_out = points.repartition(devices // _DEVICES_PER_TASK + 1, "device_id")
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
     model = k_means.fit(laid_out.sortWithinPartitions("device_id"))

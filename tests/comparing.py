@@ -65,3 +65,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _column_types(actual) == _column_types(expected), (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
+
+
+def connected_sets(links: Iterable[tuple]) -> set[frozenset]:
+    """The sets of items that chains of links connect, found by merging sets one link at a time."""
+    set_of = {}
+    for left, right in links:
+        merged = set_of.get(left, frozenset([left])) | set_of.get(right, frozenset([right]))
+        set_of.update(dict.fromkeys(merged, merged))
+    return set(set_of.values())
