@@ -4,6 +4,10 @@ Spark's CSV source maps columns by position, assumes one header for all files an
 quoting. Deliveries need the opposite on each count, so their lines are split with these functions.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -22,25 +26,26 @@ _VALUE_SHAPES = {
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The fields of a line without their quotes; null if the quoting is broken.
+
+    Most lines have no quotes at all and are split without any pattern matching.
+    """
+    in_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_RECORD), F.transform(in_quotes, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text of a field, or null if it spells a missing value."""
-    text = unquote(field)
-    return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
+def record_values(line: Column) -> Column:
+    """Like :func:`split_record`, but with null for each field that spells a missing value."""
+    return F.transform(split_record(line), lambda it: F.when(~it.isin(*MISSING_VALUE_TOKENS), it))
 
 
-def is_malformed(value: Column, kind: DataType) -> Column:
-    """Whether a value is present but not written as its declared type requires. Never null."""
-    if kind not in _VALUE_SHAPES:
-        return F.lit(False)
-    return value.isNotNull() & ~value.rlike(_VALUE_SHAPES[kind])
+def any_malformed(values: Iterable[tuple[Column, DataType]]) -> Column:
+    """True if a value is present but not written as its declared type requires."""
+    faults = (~value.rlike(_VALUE_SHAPES[kind]) for value, kind in values if kind in _VALUE_SHAPES)
+    return reduce(or_, faults, F.lit(False)).eqNullSafe(True)

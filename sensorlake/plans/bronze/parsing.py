@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import computed_once, named
-from sensorlake.functions.csv import field_value, is_malformed, split_record, unquote
-from sensorlake.operators.joins import lookup
+from sensorlake.functions.csv import any_malformed, record_values, split_record
 from sensorlake.operators.reshape import union_all
 from sensorlake.plans.bronze.landing import lines_of
 from sensorlake.schemas import BIGINT, ENTITIES, STRING, schema
@@ -35,7 +34,7 @@ def file_headers(lines: DataFrame, entities: Collection[str] = tuple(ENTITIES))
         )
     )
     has_header = F.col("header") != ""
-    names = F.transform(F.when(has_header, split_record(F.col("header"))), unquote)
+    names = F.when(has_header, split_record(F.col("header")))
     return files.select(
         "entity",
         "file_name",
@@ -45,15 +44,6 @@ def file_headers(lines: DataFrame, entities: Collection[str] = tuple(ENTITIES))
     )
 
 
-def _rejection_reason(entity: str) -> Column:
-    malformed = [is_malformed(F.col(f"text.{it.name}"), it.dataType) for it in ENTITIES[entity]]
-    return (
-        F.when(F.isnull("fields"), "bad_quoting")
-        .when(F.size("fields") != F.col("width"), "field_count")
-        .when(F.greatest(*malformed), "bad_value")
-    )
-
-
 def parse_entity(lines: DataFrame, headers: DataFrame, entity: str) -> DataFrame:
     """The data lines of the files in ``headers``, typed, with a ``reason`` if unreadable.
 
@@ -61,21 +51,23 @@ def parse_entity(lines: DataFrame, headers: DataFrame, entity: str) -> DataFrame
     shuffled only if there are too many files for a broadcast.
     """
     declared = ENTITIES[entity]
-    places = [f"int(array_position(names, '{name}') - 1) AS {name}" for name in declared.names]
+    places = [f"int(array_position(names, '{it}') - 1) AS place_of_{it}" for it in declared.names]
     layouts = lines_of(headers, entity).selectExpr(
-        "file_name", "header_id", "size(names) AS width", f"struct({', '.join(places)}) AS places"
+        "file_name", "header_id", "size(names) AS width", *places
     )
-    texts = {name: field_value(F.expr(f"get(fields, places.{name})")) for name in declared.names}
+    texts = {it: F.expr(f"get(fields, place_of_{it.name})") for it in declared}
+    reason = (
+        F.when(F.isnull("fields"), "bad_quoting")
+        .when(F.size("fields") != F.col("width"), "field_count")
+        .when(any_malformed((text, it.dataType) for it, text in texts.items()), "bad_value")
+    )
+    values = [text.try_cast(it.dataType).alias(it.name) for it, text in texts.items()]
     return (
-        lookup(lines_of(lines, entity), layouts, ["file_name"], "inner")
-        .where((F.col("line_id") > F.col("header_id")) & (F.col("line") != ""))
-        .withColumn("fields", computed_once(split_record(F.col("line"))))
-        .withColumn("text", computed_once(F.struct(*named(**texts))))
-        .select(
-            *lines.columns,
-            _rejection_reason(entity).alias("reason"),
-            *(F.col(f"text.{it.name}").try_cast(it.dataType).alias(it.name) for it in declared),
-        )
+        lines_of(lines, entity)
+        .join(layouts, "file_name")
+        .where("line_id > header_id AND line <> ''")
+        .withColumn("fields", computed_once(record_values(F.col("line"))))
+        .select(*lines.columns, reason.alias("reason"), *values)
     )
 
 

@@ -119,12 +119,12 @@ def test_records_are_split_by_strict_quoting_rules(assert_maps):
         '"a"b': None,
         ' "a"': None,
     }
-    assert_maps(lambda x: F.transform(csv.split_record(x), csv.unquote), "string", cases)
+    assert_maps(csv.split_record, "string", cases)
 
 
 def test_missing_values_are_recognised_quoted_or_not_but_never_padded(assert_maps):
     cases = {"": None, '""': None, "NA": None, '"n/a"': None, " NA": " NA", "Null": "Null"}
-    assert_maps(csv.field_value, "string", cases)
+    assert_maps(lambda x: csv.record_values(x)[0], "string", cases)
 
 
 @pytest.mark.parametrize(
@@ -136,4 +136,4 @@ def test_missing_values_are_recognised_quoted_or_not_but_never_padded(assert_map
 )
 def test_typed_fields_must_be_plainly_written(assert_maps, kind, good, bad):
     cases = dict.fromkeys(good, False) | dict.fromkeys(bad, True)
-    assert_maps(lambda x: csv.is_malformed(x, kind), "string", cases)
+    assert_maps(lambda x: csv.any_malformed([(x, kind)]), "string", cases)
