@@ -39,6 +39,13 @@ def _find_query(name: str, *subjects: str) -> catalogue.Query:
     return known[name]
 
 
+def _built_silver(spark: SparkSession, location: str) -> SilverLayer:
+    silver = SilverLayer(spark, location)
+    if not silver.is_built():
+        raise CommandError(f"{location} holds no complete silver layer")
+    return silver
+
+
 def run(
     spark: SparkSession, csv_dir: str, lake: str, *, database: str = catalog.DEFAULT_DATABASE
 ) -> DataFrame:
@@ -62,33 +69,50 @@ def quarantine(spark: SparkSession, raw: str, target: str) -> DataFrame:
 
 
 def clean_files(
-    spark: SparkSession, raw: str, silver: str, *, fallback: str | None = None
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    *,
+    fallback: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Build the tables in SILVER from the landed or plain CSV files in RAW.
 
-    If RAW can't be reached or lacks an entity, the files in FALLBACK are read instead.
+    If RAW can't be reached or lacks an entity, the files in FALLBACK are read instead. Name the
+    DATABASE in which the tables are published, and its views show the new data.
     """
-    return build_silver_from_files(spark, raw, silver, fallback)
+    counters = build_silver_from_files(spark, raw, silver, fallback)
+    if database:
+        catalog.refresh(SilverLayer(spark, silver), database)
+    return counters
 
 
-def clean_tables(spark: SparkSession, data_dir: str, silver: str) -> DataFrame:
-    """Build the tables in SILVER from the typed raw tables in DATA_DIR."""
-    return build_silver(spark, data_dir, silver)
+def clean_tables(
+    spark: SparkSession, data_dir: str, silver: str, *, database: str | None = None
+) -> DataFrame:
+    """Build the tables in SILVER from the typed raw tables in DATA_DIR.
+
+    Name the DATABASE in which the tables are published, and its views show the new data.
+    """
+    counters = build_silver(spark, data_dir, silver)
+    if database:
+        catalog.refresh(SilverLayer(spark, silver), database)
+    return counters
 
 
 def publish(spark: SparkSession, silver: str, *, database: str = catalog.DEFAULT_DATABASE) -> None:
     """Register the tables in SILVER and the four gold views in the session's catalog."""
-    catalog.publish(SilverLayer(spark, silver), database)
+    catalog.publish(_built_silver(spark, silver), database)
 
 
 def report(spark: SparkSession, silver: str, target: str) -> DataFrame:
     """Write the dashboard's chart series from SILVER to TARGET as JSON."""
-    return refresh_report(spark, silver, target)
+    return refresh_report(spark, _built_silver(spark, silver).location, target)
 
 
 def extract(spark: SparkSession, silver: str, target: str) -> None:
     """Store the four gold views of SILVER under TARGET as tables for a BI tool."""
-    write_extract(SilverLayer(spark, silver), target)
+    write_extract(_built_silver(spark, silver), target)
 
 
 def validate(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -100,7 +124,7 @@ def validate(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, data_dir: str, silver: str) -> None:
     """Fail unless SILVER holds exactly the raw events in DATA_DIR."""
-    raw, stored = read_raw(spark, data_dir, "sensor_events"), SilverLayer(spark, silver).events
+    raw, stored = read_raw(spark, data_dir, "sensor_events"), _built_silver(spark, silver).events
     differing = reconciliation.reconcile(raw, stored.read()).where("NOT reconciled").collect()
     if dates := sorted(str(row.event_date) for row in differing):
         raise CommandError(f"Silver differs from the raw events on {', '.join(dates)}")

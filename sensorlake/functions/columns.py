@@ -1,6 +1,7 @@
 """Helpers that work on columns of any type."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +17,17 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def is_one_of(column: str, values: Iterable) -> Column:
+    """Like ``isin``, which fails on dates before the year 1000, such as a reset clock gives."""
+    literals = [F.expr(f"DATE '{it}'") if isinstance(it, date) else it for it in values]
+    return F.col(column).isin(literals)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+    # Unlike array_compact, array_remove lets Spark generate code for the conditions.
+    names = (F.when(test, name).otherwise("") for name, test in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def named(**columns: Column) -> list[Column]:

@@ -3,6 +3,10 @@
 Nothing here passes through the session's time zone, so daylight saving never shifts a reading.
 """
 
+from collections.abc import Iterable
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +55,13 @@ def epoch_seconds(time: Column | str) -> Column:
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number of the slot that holds ``time`` when time is cut into slots of equal length."""
     return F.floor(epoch_seconds(time) / seconds)
+
+
+def falls_on(time: str, dates: Iterable[date]) -> Column:
+    """Whether a time column lies on one of the dates, as ranges by which a scan can skip files."""
+    runs = groupby(enumerate(sorted(dates)), lambda it: it[1].toordinal() - it[0])
+    ranges = [
+        f"{time} BETWEEN TIMESTAMP_NTZ '{run[0]}' AND TIMESTAMP_NTZ '{run[-1]} 23:59:59.999999'"
+        for run in ([day for _, day in numbered] for _, numbered in runs)
+    ]
+    return F.expr(" OR ".join(ranges) or "false")

@@ -8,7 +8,7 @@ almost no space, and unlike a hash it makes the comparison exact.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import named
+from sensorlake.functions.columns import is_one_of, named
 from sensorlake.operators.reshape import union_all
 from sensorlake.plans.silver.events import (
     first_arrivals,
@@ -62,7 +62,7 @@ def new_events(raw_events: DataFrame, stored: DataFrame | None) -> DataFrame:
         return _repair_reversibly(first_arrivals(raw_events))
     copies = timed_copies(raw_events)
     dates = distinct_values(copies, F.col("event_ts").cast("date"))
-    rivals = _undo_repairs(stored.where(F.col("event_date").isin(dates)))
+    rivals = _undo_repairs(stored.where(is_one_of("event_date", dates)))
     events = (
         union_all([copies, rivals.withColumn("is_stored", F.lit(True))])
         .groupBy(*EVENT_COLUMNS)

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import is_one_of
+from sensorlake.functions.times import falls_on
 from sensorlake.plans.maintenance.arrivals import STORED_EVENTS, new_events
 from sensorlake.schemas import DATE, schema
 from sensorlake.sources.filesystem import list_names, write_note
@@ -43,25 +45,19 @@ class LoadedEvents:
 
     def read(self) -> DataFrame:
         """The events of finished deliveries."""
-        return self.table.read_or_empty().where(F.col("load_date").isin(self.finished()))
+        return self.table.read_or_empty().where(is_one_of("load_date", self.finished()))
 
     def pending_steps(self, raw_events: DataFrame, through: date | None) -> list[list[date]]:
         """The deliveries up to ``through`` that are not loaded yet, in date order, in steps."""
-        offered = distinct_values(raw_events, _delivery_date())
-        due = {delivery for delivery in offered if through is None or delivery <= through}
-        pending = sorted(due.difference(self.finished()))
+        unloaded = raw_events.where(~falls_on("received_at", self.finished()))
+        offered = distinct_values(unloaded, _delivery_date())
+        pending = [delivery for delivery in offered if through is None or delivery <= through]
         starts = range(0, len(pending), DELIVERIES_PER_STEP)
         return [pending[start : start + DELIVERIES_PER_STEP] for start in starts]
 
     def brought_by(self, raw_events: DataFrame, deliveries: list[date]) -> DataFrame:
         """The events that these deliveries bring for the first time, in the table's columns."""
-        first, last = F.lit(deliveries[0]), F.lit(deliveries[-1])
-        # The range is implied by the dates, but unlike them it reaches the scan.
-        arrived = raw_events.where(
-            (F.col("received_at") >= first.cast("timestamp_ntz"))
-            & (F.col("received_at") < F.date_add(last, 1).cast("timestamp_ntz"))
-            & _delivery_date().isin(deliveries)
-        )
+        arrived = raw_events.where(falls_on("received_at", deliveries))
         events = new_events(arrived, self.read() if self.finished() else None)
         return events.withColumn("load_date", _delivery_date()).select(*self.table.schema.names)
 

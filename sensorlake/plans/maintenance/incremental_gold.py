@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import named
+from sensorlake.functions.columns import is_one_of, named
 from sensorlake.plans.gold.views import DAILY_COUNTS
 from sensorlake.plans.maintenance.deliveries import LoadedEvents
 from sensorlake.schemas import BIGINT, DATE, STRING, schema
@@ -51,10 +51,10 @@ class IncrementalDailyCounts:
         return applied
 
     def _revised_site_days(self, deliveries: list[date]) -> DataFrame:
-        stored, is_new = self._counted.table.read_or_empty(), F.col("load_date").isin(deliveries)
+        stored, is_new = self._counted.table.read_or_empty(), is_one_of("load_date", deliveries)
         return (
-            stored.where(F.col("load_date").isin(self._counted.finished() + deliveries))
-            .where(F.col("event_date").isin(distinct_values(stored.where(is_new), "event_date")))
+            stored.where(is_one_of("load_date", self._counted.finished() + deliveries))
+            .where(is_one_of("event_date", distinct_values(stored.where(is_new), "event_date")))
             .groupBy(F.col("event_date").alias("date"), "site_id")
             .agg(
                 *map(F.expr, DAILY_COUNTS),

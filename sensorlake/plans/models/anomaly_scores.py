@@ -8,18 +8,17 @@ count once and a combination that is rare counts even if each reading alone is n
 from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import named
 from sensorlake.functions.numbers import clip
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.joins import null_safe_join
 from sensorlake.rules import DEFAULT_LIMITS, UNKNOWN
 from sensorlake.schemas import READING_COLUMNS
 from sensorlake.sources.scratch import materialise
 
 _Z_SCORES = ("temperature_z", "battery_z", "signal_z")
-_DEVICE_HOUR = ["device_id", "event_hour"]
+_TYPE_HOUR = ["device_type", "event_hour"]
 
 # A device's own spread counts as much as the fleet's at this many readings.
 _FLEET_SPREAD_WEIGHT = 5
@@ -29,52 +28,58 @@ _MIN_SPREAD = 0.1
 _TYPICAL_Z = 3.0
 
 
-def _device_hours(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Count, mean and variance per device, hour and reading, with the ``device_mean``.
+def _per_reading(**figures: str) -> list[Column]:
+    """A column ``<reading>_<figure>`` for each SQL formula, in which ``{0}`` is the reading."""
+    return [
+        F.expr(f"{formula.format(reading)} AS {reading}_{figure}")
+        for reading in READING_COLUMNS
+        for figure, formula in figures.items()
+    ]
 
-    Values at or beyond the plausible limits are glitches and don't shape what is expected.
-    """
-    summaries = []
-    for reading in READING_COLUMNS:
-        low, high = getattr(DEFAULT_LIMITS, reading)
-        value = F.when((F.col(reading) > low) & (F.col(reading) < high), F.col(reading))
-        moments = named(n=F.count(value), mean=F.avg(value), variance=F.var_pop(value))
-        summaries.append(F.struct(F.lit(reading).alias("reading"), *moments))
-    device = Window.partitionBy("device_id", "reading")
-    total = F.sum(F.col("n") * F.col("mean")).over(device)
+
+def _plausible(reading: str) -> Column:
+    """Values at or beyond the limits are glitches and don't shape what is expected."""
+    value, (low, high) = F.col(reading), getattr(DEFAULT_LIMITS, reading)
+    return F.when((value > low) & (value < high), value).alias(reading)
+
+
+def _device_hours(events: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per device and hour: each reading's count, mean and variance, and the device's usual level."""
+    moments = _per_reading(n="count({0})", mean="avg({0})", variance="var_pop({0})")
+    level = """try_divide(
+        sum({0}_n * {0}_mean) OVER (PARTITION BY device_id), sum({0}_n) OVER (PARTITION BY device_id)
+    )"""
     return (
-        events.groupBy(*_DEVICE_HOUR)
-        .agg(F.array(*summaries).alias("summaries"))
+        events.select("device_id", "event_hour", *map(_plausible, READING_COLUMNS))
+        .groupBy("device_id", "event_hour")
+        .agg(*moments)
+        .select("*", *_per_reading(level=level))
         .join(devices.select("device_id", "device_type"), "device_id", "left")
         .fillna({"device_type": UNKNOWN})
-        .select(*_DEVICE_HOUR, "device_type", F.inline("summaries"))
-        .withColumn("device_mean", F.try_divide(total, F.sum("n").over(device)))
     )
 
 
-def _expectations(device_hours: DataFrame) -> DataFrame:
-    """Per device and hour, each reading's expected value and spread.
+def _rhythms(device_hours: DataFrame) -> DataFrame:
+    """Per device type and hour: how far readings lie from their device's level, and scatter."""
+    offset = "try_divide(sum({0}_n * ({0}_mean - {0}_level)), sum({0}_n))"
+    squares = "sum({0}_n * ({0}_variance + pow({0}_mean - {0}_level, 2)))"
+    scatter = f"try_divide({squares}, sum({{0}}_n)) - pow({offset}, 2)"
+    figures = _per_reading(offset=offset, fleet_variance=scatter)
+    return device_hours.groupBy(*_TYPE_HOUR).agg(*figures).fillna(0.0)
 
-    The expected value is the device's mean plus the daily rhythm of its device type.
-    """
-    n, rhythm_keys = F.col("n"), ["device_type", "event_hour", "reading"]
-    deviation = F.col("mean") - F.col("device_mean")
-    offset = F.try_divide(F.sum(n * deviation), F.sum(n))
-    scatter = F.try_divide(F.sum(n * (F.col("variance") + deviation**2)), F.sum(n)) - offset**2
-    rhythms = device_hours.groupBy(*rhythm_keys).agg(*named(offset=offset, fleet_variance=scatter))
-
-    device = Window.partitionBy("device_id", "reading")
-    squares = F.sum(n * (F.col("variance") + (deviation - F.col("offset")) ** 2)).over(device)
-    variance = (squares + _FLEET_SPREAD_WEIGHT * F.col("fleet_variance")) / (
-        F.sum(n).over(device) + _FLEET_SPREAD_WEIGHT
+
+def _profiles(device_hours: DataFrame, rhythms: DataFrame) -> DataFrame:
+    """Per device: each reading's usual level and its spread around the daily rhythm."""
+    squares = "sum({0}_n * ({0}_variance + pow({0}_mean - {0}_level - {0}_offset, 2)))"
+    variance = (
+        f"({squares} + {_FLEET_SPREAD_WEIGHT} * avg({{0}}_fleet_variance))"
+        f" / (sum({{0}}_n) + {_FLEET_SPREAD_WEIGHT})"
     )
-    # One row per listed device type, hour and reading: a few hundred at most.
+    spread = f"sqrt(greatest({variance}, pow({_MIN_SPREAD}, 2)))"
     return (
-        device_hours.join(F.broadcast(rhythms.fillna(0.0)), rhythm_keys)
-        .withColumn("spread", F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2))))
-        .groupBy(*_DEVICE_HOUR)
-        .pivot("reading", list(READING_COLUMNS))
-        .agg(*named(expected=F.min(F.col("device_mean") + F.col("offset")), spread=F.min("spread")))
+        device_hours.join(rhythms, _TYPE_HOUR)
+        .groupBy("device_id", "device_type")
+        .agg(*_per_reading(level="min({0}_level)", spread=spread))
     )
 
 
@@ -107,13 +112,16 @@ def score_readings(events: DataFrame, devices: DataFrame) -> DataFrame:
     """
     identity = ["event_id", "event_ts", "device_id", "site_id", *READING_COLUMNS]
     events = materialise(events.select(*identity, "event_hour"), "readings")
-    expectations = _expectations(materialise(_device_hours(events, devices), "device-hours"))
-    z_scores = [
-        ((F.col(reading) - F.col(f"{reading}_expected")) / F.col(f"{reading}_spread")).alias(name)
-        for reading, name in zip(READING_COLUMNS, _Z_SCORES)
-    ]
-    compared = lookup(events, expectations, _DEVICE_HOUR, match_nulls=True)
-    scored = materialise(compared.select(*identity, *z_scores), "z-scores")
+    device_hours = materialise(_device_hours(events, devices), "device-hours")
+    # One row per listed device type and hour: 120 at most.
+    rhythms = F.broadcast(materialise(_rhythms(device_hours), "rhythms"))
+    profiles = materialise(_profiles(device_hours, rhythms), "profiles")
+    scored = (
+        null_safe_join(events, profiles, ["device_id"])
+        .join(rhythms, _TYPE_HOUR)
+        .select(*identity, *_per_reading(z="({0} - {0}_level - {0}_offset) / {0}_spread"))
+        .toDF(*identity, *_Z_SCORES)
+    )
 
     present = sum(F.isnotnull(name).cast("int") for name in _Z_SCORES)
     score = F.sqrt(F.try_divide(_squared_distance(_correlations(scored)), present))

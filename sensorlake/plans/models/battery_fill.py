@@ -3,16 +3,19 @@
 Charge falls steadily and jumps when the battery is changed. The model learns each device's drain
 rate and the level at which the fleet's batteries get changed, and follows that curve from the
 nearest measured readings. Only a device without any falls back on its site's median.
+
+A battery hardly drains in a few minutes, so readings are averaged over short slots first. What a
+task sorts for a device is then bounded by the calendar, however often the device reports.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.functions.numbers import clip, outside
-from sensorlake.functions.times import days_between
+from sensorlake.functions.times import SECONDS_PER_DAY, time_slot
 from sensorlake.operators.joins import lookup
-from sensorlake.operators.timelines import with_neighbours
+from sensorlake.operators.timelines import nearest_preceding
 from sensorlake.plans.fleet.wear import is_battery_change
 from sensorlake.plans.models.evaluation import Evaluated, evaluated
 from sensorlake.rules import DEFAULT_LIMITS
@@ -20,24 +23,45 @@ from sensorlake.sources.scratch import materialise
 
 # A device's own drain rate outweighs the fleet's once it has been observed for this long.
 _FLEET_RATE_WEIGHT_DAYS = 0.5
-_MOMENT = ["device_id", "event_ts"]
+_SLOT_SECONDS = 300
+_DEVICE_SLOT = ["device_id", "slot"]
+_IDENTITY = ["event_id", "event_ts", "device_id"]
+# The fallback medians are within a thousandth of the true rank.
+_MEDIAN_ACCURACY = 1_000
+
+
+def _was_changed() -> Column:
+    return is_battery_change(F.col("level_before"), F.col("level"))
+
+
+def _observed_drain() -> dict[str, Column]:
+    """Sums of the charge ``drained`` between known levels of one battery, and of their ``days``."""
+    steps = {"drained": F.col("level_before") - F.col("level"), "days": F.col("days_since")}
+    return {name: F.sum(F.when(~_was_changed(), step).otherwise(0.0)) for name, step in steps.items()}
 
 
 def _timeline(events: DataFrame) -> DataFrame:
-    """Per device and time: the known ``level``, if any, and the known ones on either side."""
-    moments = events.groupBy(*_MOMENT).agg(
-        *named(level=F.avg("known_pct"), wanted=F.bool_or(F.isnull("known_pct")))
-    )
-    reading = F.when(F.isnotnull("level"), F.struct("event_ts", "level"))
-    sides = {"earlier": {"before": reading}, "later": {"after": reading}}
-    return with_neighbours(moments, ["device_id"], "event_ts", **sides).select(
-        *moments.columns,
-        *named(
-            level_before=F.col("before.level"),
-            level_after=F.col("after.level"),
-            days_since=days_between("before.event_ts", "event_ts"),
-            days_until=days_between("event_ts", "after.event_ts"),
-        ),
+    """Per device and slot: the known ``level``, those on either side, and the device's drain."""
+    device, slot = Window.partitionBy("device_id"), F.col("slot")
+    reading = F.when(F.isnotnull("level"), F.struct("slot", "level"))
+    sides = {"before": slot.asc(), "after": slot.desc()}
+    slot_days = _SLOT_SECONDS / SECONDS_PER_DAY
+    return (
+        events.groupBy(*_DEVICE_SLOT)
+        .agg(*named(level=F.avg("known_pct"), wanted=F.bool_or(F.isnull("known_pct"))))
+        .withColumns({it: nearest_preceding(reading, device.orderBy(sides[it])) for it in sides})
+        .select(
+            *_DEVICE_SLOT,
+            "level",
+            "wanted",
+            *named(
+                level_before=F.col("before.level"),
+                level_after=F.col("after.level"),
+                days_since=(slot - F.col("before.slot")) * slot_days,
+                days_until=(F.col("after.slot") - slot) * slot_days,
+            ),
+        )
+        .withColumns({name: total.over(device) for name, total in _observed_drain().items()})
     )
 
 
@@ -54,21 +78,14 @@ def _curve(rate: Column, change_level: float) -> Column:
 
 
 def _curve_estimates(timeline: DataFrame) -> DataFrame:
-    """Learn the drain curve and give ``curve_pct`` for each wanted device and time."""
-    changed = is_battery_change(F.col("level_before"), F.col("level"))
-    observed = named(
-        drained=F.zeroifnull(F.sum(F.when(~changed, F.col("level_before") - F.col("level")))),
-        days=F.zeroifnull(F.sum(F.when(~changed, F.col("days_since")))),
-    )
+    """Learn the drain curve and give ``curve_pct`` for each wanted device and slot."""
     # The last reading before a change lies above the level of the change, so take a low one.
-    low_ebb = F.percentile_approx(F.when(changed, F.col("level_before")), 0.1)
-    drained, days, change_level = timeline.agg(*observed, F.zeroifnull(low_ebb)).first()
-    fleet_drain = _FLEET_RATE_WEIGHT_DAYS * drained / days if days else 0.0
+    low_ebb = F.percentile_approx(F.when(_was_changed(), F.col("level_before")), 0.1)
+    fleet = timeline.agg(*named(**_observed_drain(), change_level=F.zeroifnull(low_ebb))).first()
+    fleet_drain = _FLEET_RATE_WEIGHT_DAYS * fleet.drained / fleet.days if fleet.days else 0.0
     rate = (F.col("drained") + fleet_drain) / (F.col("days") + _FLEET_RATE_WEIGHT_DAYS)
-    by_device = timeline.groupBy("device_id").agg(*observed)
-    return lookup(timeline.where("wanted"), by_device, ["device_id"]).select(
-        *_MOMENT, F.coalesce("level", _curve(rate, change_level)).alias("curve_pct")
-    )
+    estimate = F.coalesce("level", _curve(rate, fleet.change_level))
+    return timeline.where("wanted").select(*_DEVICE_SLOT, estimate.alias("curve_pct"))
 
 
 def estimate_battery(events: DataFrame, held_out: Column) -> Evaluated:
@@ -77,14 +94,20 @@ def estimate_battery(events: DataFrame, held_out: Column) -> Evaluated:
     The scores are the mean absolute errors on the held-out events, of the model and of filling
     with the site's median.
     """
-    battery, known_median = F.col("battery_pct"), F.percentile_approx("known_pct", 0.5)
+    battery = F.col("battery_pct")
     usable = events.where(F.isnotnull("device_id") & ~outside(battery, DEFAULT_LIMITS.battery_pct))
-    levels = named(actual_pct=battery, known_pct=F.when(~held_out, battery))
-    usable = materialise(usable.select("event_id", *_MOMENT, "site_id", *levels), "battery-events")
+    usable = usable.select(
+        *_IDENTITY,
+        "site_id",
+        time_slot("event_ts", _SLOT_SECONDS).alias("slot"),
+        *named(actual_pct=battery, known_pct=F.when(~held_out, battery)),
+    )
+    usable = materialise(usable, "battery-events")
 
     curve = _curve_estimates(materialise(_timeline(usable), "battery-timeline"))
+    known_median = F.percentile_approx("known_pct", 0.5, _MEDIAN_ACCURACY)
     site_medians = usable.groupBy("site_id").agg(known_median.alias("site_median"))
-    wanted = lookup(usable.where(F.isnull("known_pct")), curve, _MOMENT)
+    wanted = usable.where(F.isnull("known_pct")).join(curve, _DEVICE_SLOT, "left")
     estimate = clip(F.coalesce("curve_pct", "baseline_pct"), *DEFAULT_LIMITS.battery_pct)
     estimates = materialise(
         lookup(wanted, site_medians, ["site_id"])
@@ -96,5 +119,5 @@ def estimate_battery(events: DataFrame, held_out: Column) -> Evaluated:
         F.avg(F.abs(F.col("estimate_pct") - F.col("actual_pct"))).alias("model_error"),
         F.avg(F.abs(F.col("baseline_pct") - F.col("actual_pct"))).alias("baseline_error"),
     )
-    predictions = estimates.select("event_id", "event_ts", "device_id", "actual_pct", "estimate_pct")
+    predictions = estimates.select(*_IDENTITY, "actual_pct", "estimate_pct")
     return evaluated("Battery fill", predictions, **errors.first().asDict())

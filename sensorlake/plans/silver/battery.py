@@ -60,7 +60,8 @@ def battery_fill_values(events: DataFrame, variety: Variety) -> DataFrame:
         F.when(F.isnotnull("site_id"), weighted_median()).alias("site_median"),
     )
 
-    pooled = levels.select("value", "weight").union(sites.select("site_median", "missing_count"))
+    # Taking the site columns in their own order lets Spark reuse the shuffle that computes them.
+    pooled = levels.select("weight", "value").union(sites.select("missing_count", "site_median"))
     pooled = pooled.groupBy("value").agg(F.sum("weight").alias("weight"))
     if not variety.few_levels:
         pooled = fold_tails(materialise(pooled.withColumn("pool", F.lit(0)), "pool"), ["pool"])

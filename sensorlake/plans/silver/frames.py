@@ -76,7 +76,7 @@ class StoredTelemetry:
 def open_telemetry(spark: SparkSession, data_dir: str) -> RawTelemetry | StoredTelemetry:
     """The silver layer in ``data_dir`` if there is one, else the raw tables there."""
     silver = SilverLayer(spark, data_dir)
-    return StoredTelemetry(silver) if silver.events.exists() else RawTelemetry(spark, data_dir)
+    return StoredTelemetry(silver) if silver.is_built() else RawTelemetry(spark, data_dir)
 
 
 def open_silver(
@@ -84,7 +84,7 @@ def open_silver(
 ) -> SilverLayer:
     """The silver layer in ``data_dir``, or else one built from its raw tables in scratch space."""
     silver = SilverLayer(spark, data_dir)
-    if not silver.events.exists():
+    if not silver.is_built():
         silver = SilverLayer(spark, scratch_location(spark, "silver"), event_partitions)
         write_silver(read_raw_entities(spark, data_dir), silver)
     return silver

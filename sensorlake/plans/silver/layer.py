@@ -14,6 +14,7 @@ from sensorlake.plans.silver.events import clean_events
 from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.rules import DEFAULT_LIMITS, ReadingLimits
 from sensorlake.schemas import BIGINT, STRING, TIMESTAMP, schema
+from sensorlake.sources.filesystem import exists
 from sensorlake.sources.raw import read_raw_entities
 from sensorlake.sources.tables import Table
 
@@ -29,6 +30,10 @@ class SilverLayer:
     location: str
     event_partitions: tuple[str, ...] = BY_DATE
 
+    def is_built(self) -> bool:
+        """Whether the last write of each of the three tables ran to its end."""
+        return all(exists(self.spark, f"{it.location}/_SUCCESS") for it in self.tables.values())
+
     @property
     def sites(self) -> Table:
         """One row per site."""

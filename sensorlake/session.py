@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Medians and sketches are grouped by site; keep a few thousand such groups hashed, not sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The jobs run many small plans that share their cleaning steps; compile each step only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,14 +1,13 @@
 """Plain CSV files: deliveries coming in and exports going out."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.reshape import union_all
 from sensorlake.schemas import BOOLEAN, DELIVERED_LINES, DOUBLE, ENTITIES
 from sensorlake.sources.filesystem import has_match
+from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import conform, no_rows
 
 # Spark keeps a row's number within its task in the low 33 bits of monotonically_increasing_id.
@@ -24,6 +23,17 @@ _RFC_4180 = {
 }
 
 
+def _split_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    # Spark gives the name as it stands in a URI, where a plus is not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(pattern).select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_in_task"),
+    )
+
+
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the delivered CSV files in a folder, numbered in file and line order.
 
@@ -32,27 +42,19 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     of its split followed by the line's place in the task.
     """
     parts = [
-        spark.read.text(pattern).select(
-            F.lit(entity).alias("entity"),
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(
-                "file_name"
-            ),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_in_task"),
-        )
+        _split_lines(spark, pattern).withColumn("entity", F.lit(entity))
         for entity in ENTITIES
         for pattern in (f"{folder}/{entity}*.csv", f"{folder}/{entity}/*.csv")
         if has_match(spark, pattern)
     ]
     if not parts:
         return no_rows(spark, DELIVERED_LINES)
-    lines = reduce(DataFrame.unionByName, parts)
-    split = ["entity", "file_name", "split_start"]
+    lines, split = union_all(parts), ["entity", "file_name", "split_start"]
     split_rank = F.row_number().over(Window.orderBy(*split)).cast("long")
     splits = lines.select(*split).distinct().withColumn("first_id", split_rank * _ROWS_PER_TASK)
+    numbered = lines.join(materialise(splits, "splits"), split)
     line_id = F.col("first_id") + F.col("row_in_task")
-    return conform(lookup(lines, splits, split).withColumn("line_id", line_id), DELIVERED_LINES)
+    return conform(numbered.withColumn("line_id", line_id), DELIVERED_LINES)
 
 
 def _exported(field: StructField) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.functions.columns import is_one_of
 from sensorlake.operators.joins import lookup
 from sensorlake.sources.filesystem import exists, read_note, write_note
 
@@ -101,7 +102,7 @@ class Table:
         if not self.exists():
             return None
         (partition,) = self.partition_by
-        stored = self.read().where(F.col(partition).isin(distinct_values(changes, partition)))
+        stored = self.read().where(is_one_of(partition, distinct_values(changes, partition)))
         return None if stored.isEmpty() else stored
 
     @property

@@ -19,6 +19,7 @@ _SITES = [*(f"SITE_{n}" for n in range(1, 9)), "site_1", "", None]
 _DAYS = [0, 1, 2, 4, 7, 8, 9, 12]
 _SECONDS = [0, 1, 300, 301, 601, 900, 1501, 1800, 1801, 3600, 3601, 9000, 85500, 86399]
 _DELAYS = [-60, 0, 0.25, 5, 10_800, 10_800.000001, 86_400, 345_600]
+_RESET_CLOCKS = ["0001-01-02 00:00:00", "1969-12-31 23:59:59"]
 _BAD_TIMES = [
     None,
     "",
@@ -89,7 +90,7 @@ def _time(random: Random):
 
 
 def _events(random: Random) -> list[dict]:
-    rows = []
+    rows, odd_times = [], 2 * (_BAD_TIMES + _RESET_CLOCKS)
     for number in range(700):
         time = _time(random)
         row = event(
@@ -101,8 +102,8 @@ def _events(random: Random) -> list[dict]:
         )
         if row["site_id"] == "SITE_2":
             row["battery_pct"] = None
-        if number < 2 * len(_BAD_TIMES):
-            row["event_ts"] = _BAD_TIMES[number // 2]
+        if odd_times:
+            row["event_ts"] = odd_times.pop()
         column = random.choice(list(_EVENT_VALUES))
         other_version = row | {column: random.choice(_EVENT_VALUES[column])}
         for copy in [row, *random.choice([[], [], [], [row], [row, row], [other_version]])]:

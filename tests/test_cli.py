@@ -64,3 +64,5 @@ def test_mistakes_end_with_a_plain_message(sensorlake, tmp_path):
         sensorlake("stream", "silver_sites", tmp_path, tmp_path / "live")
     with pytest.raises(SystemExit, match="no file for: site_master, devices, sensor_events"):
         sensorlake("land", tmp_path, tmp_path / "lake")
+    with pytest.raises(SystemExit, match="no complete silver layer"):
+        sensorlake("report", tmp_path, tmp_path / "report")

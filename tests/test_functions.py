@@ -75,6 +75,13 @@ def test_time_slots_are_equally_long_on_both_sides_of_1970(assert_maps):
     assert_maps(lambda x: times.time_slot(x, 60), "timestamp_ntz", cases)
 
 
+def test_a_time_falls_on_a_date_from_midnight_to_midnight(assert_maps):
+    dates = [date(2025, 3, day) for day in (4, 1, 2)]
+    last_instants = {datetime(2025, 3, day, 23, 59, 59, 999_999): day != 3 for day in (1, 2, 3, 4)}
+    midnights = {datetime(2025, 3, day): day in (1, 4) for day in (1, 3, 4, 5)}
+    assert_maps(lambda _: times.falls_on("x", dates), "timestamp_ntz", last_instants | midnights)
+
+
 def test_ranges_include_their_ends_and_never_give_null(assert_maps):
     limits = Range(-120.0, -20.0)
     inside = {-120.0: True, -20.0: True, -120.1: False, 0.0: False}
