@@ -4,8 +4,9 @@ These are aggregates, not ranking windows: every task reduces its own rows first
 very many copies sends only one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,17 @@ def keep_last(
 ) -> DataFrame:
     """The whole row that sorts last for each key; otherwise like :func:`keep_first`."""
     return _keep(F.max, rows, keys, order_by, aggregates)
+
+
+def thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """Drop those repeated rows that can be found without a shuffle. Works on a stream too.
+
+    A batch ``dropDuplicates`` does this by itself, but a stream's sends every copy to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

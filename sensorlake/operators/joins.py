@@ -1,8 +1,13 @@
-"""Joining rows among which one key may be hot with a table that holds one row per key."""
+"""Joining rows among which one key may be hot with a table that holds one row per key.
+
+:func:`lookup` leaves the hot key to adaptive execution, which costs nothing extra. That doesn't
+help on a stream, or if the next step groups by the same key, because Spark then keeps the key in
+one task to save a shuffle. :func:`measured_lookup` is for those cases.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.sources.scratch import materialise
@@ -11,11 +16,15 @@ from sensorlake.sources.scratch import materialise
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
+SALTS = 256
+
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool
 ) -> DataFrame:
-    """A join on key columns in which null is a value like any other. Keys come from ``left``."""
+    """A join on columns of the same name. With ``match_nulls``, null is a key like any other."""
+    if not match_nulls:
+        return left.join(right, [*keys], how)
     renamed = {key: f"right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
@@ -31,31 +40,41 @@ def lookup(
 ) -> DataFrame:
     """Join ``table``, which may be of any size, onto batch rows.
 
-    Spark broadcasts the table if it turns out to be small. Otherwise adaptive execution splits
-    the partition of a hot key, but only if both sides come straight out of a shuffle. A table that
-    was just aggregated by the key would not, so it is redistributed first.
+    Spark broadcasts the table if it turns out to be small. Otherwise it splits the partition of a
+    hot key, but only if both sides come straight out of a shuffle. A table that was just
+    aggregated by the key would not, so it is redistributed first.
     """
-    table = table.hint("rebalance")
-    return null_safe_join(rows, table, keys, how) if match_nulls else rows.join(table, [*keys], how)
+    return join_on(rows, table.hint("rebalance"), keys, how, match_nulls=match_nulls)
 
 
-def stream_lookup(
+def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
-    spread_by: Column | str,
-    salts: int = 64,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    keys: Sequence[str],
+    *,
+    match_nulls: bool = False,
+    salts: int = SALTS,
 ) -> DataFrame:
-    """Left-join a static table onto a stream, where adaptive execution is not available.
+    """Left-join a copy of ``table`` per salt, spreading each key's rows by their values' hash."""
+    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int"))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark doesn't count the copies when it estimates a size, so it must not try to broadcast.
+    copies = copies.hint("merge")
+    joined = join_on(salted_rows, copies, [*keys, "salt"], "left", match_nulls=match_nulls)
+    return joined.drop("salt")
 
-    The table is computed once and measured. Up to ``broadcast_limit`` it is broadcast. Beyond
-    that, each key's rows are spread over ``salts`` tasks by the hash of ``spread_by``.
-    """
+
+def measured_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    match_nulls: bool = False,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Store and measure ``table``; left-join it by a broadcast if it fits, else by salted keys."""
     table = materialise(table, "lookup")
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
     if table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= broadcast_limit:
-        return rows.join(F.broadcast(table), key, "left")
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_rows.join(salted_table.hint("merge"), [key, "salt"], "left").drop("salt")
+        return join_on(rows, F.broadcast(table), keys, "left", match_nulls=match_nulls)
+    return salted_lookup(rows, table, keys, match_nulls=match_nulls)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.functions.numbers import clip
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.groups import split_by_size
+from sensorlake.operators.joins import measured_lookup
 from sensorlake.sources.scratch import materialise
 
 MAX_GROUP_VALUES = 250_000
@@ -30,14 +31,15 @@ def fold_tails(
     """Shrink rows of ``keys``, ``value`` and ``weight`` to at most ``max_values`` for each key.
 
     Every group keeps its median, its total weight and the weight of its null values. A pass
-    divides the number of values by about thirty, and none is made if all groups are small already.
+    divides the number of values by about thirty, and only groups that are too large take part.
     ``rows`` is read several times and should be cheap to read.
     """
     if max_values < 2 * _BUCKETS:
         raise ValueError(f"max_values must be at least {2 * _BUCKETS}")
-    while _largest_group(rows, keys) > max_values:
-        rows = materialise(_fold_once(rows, keys), "median")
-    return rows
+    small, large = split_by_size(rows.select(*keys, "value", "weight"), keys, max_values)
+    if large is None:
+        return small
+    return small.union(fold_tails(materialise(_fold_once(large, keys), "median"), keys, max_values))
 
 
 def running_medians(
@@ -46,16 +48,18 @@ def running_medians(
     """Each key's ``median`` at every ``step`` from 0, over its values of that and earlier steps.
 
     ``rows`` has the key, a ``step`` below ``steps``, a non-null ``value`` and its ``weight``, and
-    is read twice. If no key has more than ``max_values`` values, one sort of them serves all steps.
+    is read several times. For a key with at most ``max_values`` values, one sort serves all steps.
     """
     so_far = [f"sum(if(step <= {step}, weight, 0)) AS weight_{step}" for step in range(steps)]
     values = rows.groupBy(key, "value").agg(*map(F.expr, so_far))
-    if _largest_group(values, [key]) <= max_values:
-        return _medians_by_sorting(values, key, steps)
+    small, large = split_by_size(values, [key], max_values)
+    medians = _medians_by_sorting(small, key, steps)
+    if large is None:
+        return medians
     weights = F.posexplode(F.array(*values.columns[2:])).alias("step", "weight")
-    by_step = values.select(key, "value", weights).where("weight > 0")
+    by_step = large.select(key, "value", weights).where("weight > 0")
     folded = fold_tails(materialise(by_step, "median"), [key, "step"], max_values)
-    return folded.groupBy(key, "step").agg(weighted_median().alias("median"))
+    return medians.union(folded.groupBy(key, "step").agg(weighted_median()))
 
 
 def _medians_by_sorting(values: DataFrame, key: str, steps: int) -> DataFrame:
@@ -79,10 +83,6 @@ def _medians_by_sorting(values: DataFrame, key: str, steps: int) -> DataFrame:
     )
 
 
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def _fold_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each group into buckets of about equally many rows and keep those with the median."""
     value = F.col("value")
@@ -92,7 +92,7 @@ def _fold_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts_below = F.size(F.filter("cuts", lambda cut: cut < value))
     bucket = 2 * cuts_below + F.array_contains("cuts", value).cast("int")
     buckets = (
-        lookup(rows.where(value.isNotNull()), materialise(cuts, "cuts"), keys, match_nulls=True)
+        measured_lookup(rows.where(value.isNotNull()), cuts, keys, match_nulls=True)
         .groupBy(*keys, bucket.alias("bucket"))
         .agg(*named(weight=F.sum("weight"), low=F.min(value), high=F.max(value)))
     )
@@ -106,7 +106,7 @@ def _fold_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(*named(low=F.min("low"), high=F.max("high")))
     )
     return (
-        lookup(rows, band, keys, match_nulls=True)
+        measured_lookup(rows, band, keys, match_nulls=True)
         .groupBy(*keys, clip(value, F.col("low"), F.col("high")).alias("value"))
         .agg(F.sum("weight").alias("weight"))
     )

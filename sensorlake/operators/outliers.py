@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import computed_once, named
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.groups import split_by_size
+from sensorlake.operators.joins import measured_lookup
 from sensorlake.operators.reshape import union_all
 from sensorlake.sources.scratch import materialise
 
@@ -49,11 +50,9 @@ def sigma_clip(
         present.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("weight")),
         "value-counts",
     )
-    large_keys = counts.groupBy(key).count().where(F.col("count") > max_values_in_row).select(key)
-    if large_keys.isEmpty():
+    small, large = split_by_size(counts, [key], max_values_in_row)
+    if large is None:
         return _clip_in_rows(counts, key, clipping)
-    small = lookup(counts, large_keys, [key], "left_anti")
-    large = materialise(lookup(counts, large_keys, [key], "left_semi"), "value-counts")
     return _clip_in_rows(small, key, clipping).unionByName(_clip_by_passes(large, key, clipping))
 
 
@@ -79,9 +78,9 @@ def _clip_in_rows(counts: DataFrame, key: str, clipping: Clipping) -> DataFrame:
         """Describe the values that are left after ``passes`` passes and discard their outliers."""
 
         def describe(count: Column, mean: Column, spread: Column) -> Column:
-            survivors = F.filter(state["next"], lambda it: clipping.keeps(it["value"], mean, spread))
+            left = F.filter(state["next"], lambda it: clipping.keeps(it["value"], mean, spread))
             return F.struct(
-                *named(next=survivors, size=F.size(state["next"]), passes=passes),
+                *named(next=left, size=F.size(state["next"]), passes=passes),
                 *named(kept=count, mean=mean, spread=spread),
             )
 
@@ -111,7 +110,7 @@ def _clip_by_passes(counts: DataFrame, key: str, clipping: Clipping) -> DataFram
         variance = F.sum(weight * (value - mean) ** 2) / F.sum(weight)
         deviation = F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0)
         described = materialise(
-            lookup(counts, means, [key])
+            measured_lookup(counts, means, [key])
             .groupBy(key)
             .agg(
                 *named(kept=F.sum(weight), passes=F.lit(passes), mean=F.min(mean)),
@@ -127,8 +126,7 @@ def _clip_by_passes(counts: DataFrame, key: str, clipping: Clipping) -> DataFram
         unsettled = described.where(~settled)
         if unsettled.isEmpty():
             break
-        survivors = lookup(counts, unsettled, [key], "inner").where(
-            clipping.keeps(value, mean, spread)
-        )
+        compared = measured_lookup(counts, unsettled.select(key, mean, spread), [key])
+        survivors = compared.where(clipping.keeps(value, mean, spread))
         counts = materialise(survivors.select(key, value, weight), "value-counts")
     return totals.join(union_all(results), key)

@@ -8,7 +8,7 @@ from sensorlake.functions.columns import named
 
 
 def daily_alert_counts(events: DataFrame, key: str) -> DataFrame:
-    """``events``, ``alerts`` and ``critical`` alerts per key and ``date``. Works on a stream too."""
+    """``events``, ``alerts`` and ``critical`` alerts per key and ``date``, also of a stream."""
     return events.groupBy(key, F.col("event_date").alias("date")).agg(
         *named(
             events=F.count("*"), alerts=F.count_if("alert_flag"), critical=F.count_if(is_critical())
@@ -64,7 +64,7 @@ def device_grades(events: DataFrame) -> DataFrame:
 
 
 def site_grade_history(events: DataFrame) -> DataFrame:
-    """Every site day graded against the seven calendar days before it. Later days change nothing."""
+    """Every site day graded against the seven calendar days before it, never later ones."""
     daily = daily_alert_counts(events.where(F.isnotnull("site_id")), "site_id")
     return _graded(daily, "site_id", -7, -1).select(
         "date",

@@ -32,7 +32,7 @@ def outages(events: DataFrame) -> DataFrame:
     """Each run of a device's offline times, from the first until it next reports normally.
 
     The offline times of an outage are those that share their next normal time. That is looked up
-    within each day. Only what a day leaves open, and its first normal time, is compared across days.
+    within each day. Only what a day leaves open, and its first normal time, crosses days.
     """
     offline_alerts = F.count_if(F.col("alert_type") == "offline")
     moments = (

@@ -6,6 +6,7 @@ share a Parquet file. Each delivery's new files form a partition, numbered by ``
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sensorlake.functions.columns import named
 from sensorlake.operators.joins import lookup
 from sensorlake.operators.reshape import stack
 from sensorlake.schemas import BIGINT, ENTITIES, INT, STRING, schema
+from sensorlake.session import run_together
 from sensorlake.sources.csv_files import read_csv_lines
 from sensorlake.sources.filesystem import has_match
 from sensorlake.sources.scratch import materialise
@@ -97,9 +99,11 @@ def land(lines: DataFrame, base_location: str) -> DataFrame:
     A file replaces an earlier one of the same name; other files that landed before stay. Nothing
     is written if the delivery lacks an entity, and files of other entities are ignored.
     """
-    files, landed = require_entities(lines), {}
-    for entity, folder in raw_folders(lines.sparkSession, f"{base_location}/raw").items():
-        landed[entity] = _land_files(lines_of(lines, entity), folder)
+    spark, files = lines.sparkSession, require_entities(lines)
+    folders = raw_folders(spark, f"{base_location}/raw")
+    jobs = (partial(_land_files, lines_of(lines, entity), folders[entity]) for entity in folders)
+    landed = dict(zip(folders, run_together(spark, jobs), strict=True))
+    for entity, folder in folders.items():
         log.info("Landed all %d files of %s in %s", files[entity], entity, folder.location)
     return file_manifest(
         stack("entity", landed),

@@ -6,6 +6,7 @@ or absent columns. Each non-empty line after a header is either read or given a
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from sensorlake.functions.csv import any_malformed, record_values, split_record
 from sensorlake.operators.reshape import union_all
 from sensorlake.plans.bronze.landing import lines_of
 from sensorlake.schemas import BIGINT, ENTITIES, STRING, schema
+from sensorlake.session import run_together
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table
 
@@ -71,26 +73,23 @@ def parse_entity(lines: DataFrame, headers: DataFrame, entity: str) -> DataFrame
     )
 
 
-def read_entities(
-    lines: DataFrame, entities: Collection[str] = tuple(ENTITIES)
-) -> dict[str, DataFrame]:
-    """The readable rows of each entity with their ``line_id``; logs how many were left out.
+def read_entity(lines: DataFrame, entity: str) -> DataFrame:
+    """The readable rows of an entity with their ``line_id``; logs how many were left out.
 
-    The lines are parsed once, however often the results are read.
+    The lines are parsed once, however often the result is read.
     """
-    headers, readable = materialise(file_headers(lines, entities), "headers"), {}
-    for entity in entities:
-        parsed = parse_entity(lines, headers, entity).drop("entity", "file_name", "line")
-        parsed = materialise(parsed, entity)
-        total, left_out = parsed.agg(F.count("*"), F.count("reason")).first()
-        log.info("%s: read %d rows, left out %d lines", entity, total - left_out, left_out)
-        readable[entity] = parsed.where("reason IS NULL").drop("reason")
-    return readable
-
-
-def read_entity(lines: DataFrame, entity: str) -> DataFrame:
-    """The readable rows of one entity, as :func:`read_entities` gives them."""
-    return read_entities(lines, [entity])[entity]
+    headers = materialise(file_headers(lines, [entity]), "headers")
+    parsed = parse_entity(lines, headers, entity).drop("entity", "file_name", "line")
+    parsed = materialise(parsed, entity)
+    total, left_out = parsed.agg(F.count("*"), F.count("reason")).first()
+    log.info("%s: read %d rows, left out %d lines", entity, total - left_out, left_out)
+    return parsed.where("reason IS NULL").drop("reason")
+
+
+def read_entities(lines: DataFrame) -> dict[str, DataFrame]:
+    """The readable rows of all three entities, by entity."""
+    jobs = (partial(read_entity, lines, entity) for entity in ENTITIES)
+    return dict(zip(ENTITIES, run_together(lines.sparkSession, jobs), strict=True))
 
 
 def quarantine(lines: DataFrame, location: str) -> DataFrame:

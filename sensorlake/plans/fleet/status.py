@@ -37,7 +37,8 @@ def reporting_gaps(events: DataFrame, longer_than: int = SILENCE_SECONDS) -> Dat
     No such silence fits inside a slot of that length, so only the first and last time of each
     slot are sorted.
     """
-    spans = slot_spans(events.where(F.isnotnull("device_id")), ["device_id"], "event_ts", longer_than)
+    identified = events.where(F.isnotnull("device_id"))
+    spans = slot_spans(identified, ["device_id"], "event_ts", longer_than)
     resumed_at = F.lead("started_at").over(Window.partitionBy("device_id").orderBy("started_at"))
     now = events.agg(F.max("event_ts")).scalar()
     return (

@@ -48,6 +48,7 @@ def battery_outlook(events: DataFrame) -> DataFrame:
     overnight = is_battery_change(F.lag("closing.level").over(across_days), F.col("opening.level"))
     last_change = F.coalesce("last_change", F.when(F.col("overnight"), F.col("opening")))
     drained = F.col("first.level") - F.col("last.level")
+    days = days_between("first.event_ts", "last.event_ts")
     rate = F.col("drain_per_day")
     return (
         _daily_battery_summary(events)
@@ -64,7 +65,7 @@ def battery_outlook(events: DataFrame) -> DataFrame:
                 cycle_start=F.col("first.event_ts"),
                 last_ts=F.col("last.event_ts"),
                 last_level=F.col("last.level"),
-                drain_per_day=F.try_divide(drained, days_between("first.event_ts", "last.event_ts")),
+                drain_per_day=F.try_divide(drained, days),
             ),
         )
         .withColumn("days_left", F.when(rate > 0, F.col("last_level") / rate))
@@ -73,8 +74,9 @@ def battery_outlook(events: DataFrame) -> DataFrame:
 
 def temperature_baselines(events: DataFrame) -> DataFrame:
     """Each device's normal temperature and spread, undistorted by glitches and heat spells."""
-    clipped = sigma_clip(events, "device_id", "temperature_c", Clipping())
-    return clipped.toDF("device_id", "value_count", "kept_count", "rounds", "baseline_c", "spread_c")
+    return sigma_clip(events, "device_id", "temperature_c", Clipping()).toDF(
+        "device_id", "value_count", "kept_count", "rounds", "baseline_c", "spread_c"
+    )
 
 
 def critical_rates_by_firmware(events: DataFrame, devices: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from sensorlake.functions.columns import named
 from sensorlake.operators.reshape import stack
 from sensorlake.plans.gold.views import GOLD_VIEWS, SITE_DAILY_KPIS
 from sensorlake.plans.silver.layer import SilverLayer
-from sensorlake.sources.filesystem import same_location
+from sensorlake.sources.filesystem import qualified
 from sensorlake.sources.tables import Table
 
 DEFAULT_DATABASE = "telemetry"
@@ -58,9 +58,9 @@ def register_table(table: Table, name: str) -> None:
 
 
 def _require_location(table: Table, name: str) -> None:
-    details = table.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-    registered = details.where(F.col("col_name") == "Location").first()
-    if not registered or not same_location(table.spark, registered.data_type, table.location):
+    spark = table.spark
+    registered = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    if not registered or qualified(spark, registered.data_type) != qualified(spark, table.location):
         raise ValueError(f"{name} already exists and does not read {table.location}")
 
 

@@ -1,6 +1,7 @@
 """Handing the gold views to a BI tool as stored tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,27 @@ from sensorlake.plans.gold.views import (
     GoldView,
 )
 from sensorlake.plans.silver.layer import SilverLayer
+from sensorlake.session import run_together
 from sensorlake.sources.tables import Table
 
 
 def write_extract(silver: SilverLayer, location: str) -> dict[str, DataFrame]:
     """Replace the extract with one table per view; return the stored tables by view name."""
     events, devices, sites = silver.events.read(), silver.devices.read(), silver.sites.read()
-    stored = {}
 
-    def extract(view: GoldView, **inputs: DataFrame) -> None:
+    def extract(view: GoldView, **inputs: DataFrame) -> tuple[str, DataFrame]:
         rows = view.over(**inputs)
         table = Table(silver.spark, f"{location}/{view.name}", rows.schema)
         table.overwrite(rows)
-        stored[view.name] = table.read()
-
-    extract(SITE_HOURLY_HEALTH, events=events, sites=sites)
-    extract(DEVICE_ALERT_SUMMARY, events=events, devices=devices)
-    extract(SITE_DAILY_KPIS, events=events, sites=sites)
-    extract(ABNORMAL_ACTIVITY, daily=stored[SITE_DAILY_KPIS.name])
-    return stored
+        return view.name, table.read()
+
+    jobs = [
+        partial(extract, SITE_HOURLY_HEALTH, events=events, sites=sites),
+        partial(extract, DEVICE_ALERT_SUMMARY, events=events, devices=devices),
+        partial(extract, SITE_DAILY_KPIS, events=events, sites=sites),
+    ]
+    stored = dict(run_together(silver.spark, jobs))
+    return stored | dict([extract(ABNORMAL_ACTIVITY, daily=stored[SITE_DAILY_KPIS.name])])
 
 
 def visuals(extract: Mapping[str, DataFrame], top_count: int = 5) -> DataFrame:

@@ -1,7 +1,6 @@
 """The first rows of the large gold views, for checking a load by eye."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorlake.operators.ranking import top
 from sensorlake.operators.reshape import stack

@@ -23,7 +23,7 @@ def _delivery_date() -> Column:
 
 @dataclass(frozen=True)
 class LoadedEvents:
-    """A table of events, partitioned by ``load_date``, and the record of its finished deliveries."""
+    """A table of events, partitioned by ``load_date``, and its record of finished deliveries."""
 
     spark: SparkSession
     location: str

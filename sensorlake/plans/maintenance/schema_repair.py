@@ -1,54 +1,31 @@
 """Repairing a Parquet folder whose files were written with other types than the table declares."""
 
 import logging
-import re
 from collections.abc import Mapping
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sensorlake.operators.reshape import union_all
-from sensorlake.schemas import BOOLEAN, SILVER_EVENTS, STRING, schema
-from sensorlake.sources.filesystem import same_location
+from sensorlake.plans.silver.layer import LOAD_TIME
+from sensorlake.schemas import SILVER_EVENTS, schema
+from sensorlake.sources.filesystem import overlap
+from sensorlake.sources.parquet_files import COPY_PREFIX, copy_into, file_layouts
+from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table, conform, no_rows
 
 log = logging.getLogger(__name__)
 
+_STORED_EVENTS = schema(SILVER_EVENTS, LOAD_TIME)
+
 
 class RepairError(RuntimeError):
     """The stored files can't be brought into the declared schema without loss."""
 
 
-def file_layouts(spark: SparkSession, location: str) -> list[list[str]]:
-    """The Parquet files under ``location``, grouped by the columns and types in their footers.
-
-    Spark's own schema merging fails on a conflict without naming the files, so executors read the
-    footers with Arrow. Only the paths come back, as they do in any listing of a table.
-    """
-
-    def footer_schemas(paths: pa.Array) -> pa.Array:
-        layouts = []
-        for path in paths.to_pylist():
-            filesystem, file = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-            footer = pq.read_schema(file, filesystem=filesystem)
-            layouts.append(", ".join(f"{field.name} {field.type}" for field in footer))
-        return pa.array(layouts, pa.string())
-
-    listing = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    layout = F.arrow_udf(footer_schemas, STRING)("path")
-    files = listing.load(location).select("path", layout.alias("layout"))
-    return [sorted(row[1]) for row in files.groupBy("layout").agg(F.collect_list("path")).collect()]
-
-
 def _converted(rows: DataFrame, declared: StructType, derived: Mapping[str, Column]) -> DataFrame:
-    """Rows of one layout in the declared types, marked ``repaired`` if anything had to change."""
+    """Rows of one layout in the declared types."""
     stored_types = {field.name: field.dataType for field in rows.schema}
     fixes = {}
     for field in declared:
@@ -60,9 +37,8 @@ def _converted(rows: DataFrame, declared: StructType, derived: Mapping[str, Colu
             fixes[field.name] = _strict_cast(field)
         else:
             raise RepairError(f"Some files lack {field.name}, and there is no rule to derive it")
-    if fixes:
-        log.info("Rewriting %s in files stored as %s", sorted(fixes), rows.schema.simpleString())
-    return conform(rows.withColumns(fixes), declared).withColumn("repaired", F.lit(bool(fixes)))
+    log.info("Rewriting the files that are stored as %s", rows.schema.simpleString())
+    return conform(rows.withColumns(fixes), declared)
 
 
 def _strict_cast(field: StructField) -> Column:
@@ -72,6 +48,10 @@ def _strict_cast(field: StructField) -> Column:
     return F.when(stored.isNotNull(), F.coalesce(stored.try_cast(field.dataType), lost))
 
 
+def _is_as_declared(rows: DataFrame, declared: StructType) -> bool:
+    return dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in declared}
+
+
 def repair_schema(
     spark: SparkSession,
     source: str,
@@ -79,28 +59,37 @@ def repair_schema(
     declared: StructType,
     derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Write the files under ``source`` to ``target`` as one table of the declared types.
+    """Make ``target`` one table of the declared types from the files under ``source``.
 
-    A column that is absent or of another type is computed by its ``derived`` expression, or else
-    cast. The source is left alone, to be retired once its readers have moved to the target.
+    Files that differ are rewritten: a column that is absent or of another type is computed by its
+    ``derived`` expression, or else cast. The others are copied as they are. The source is left
+    alone, to be retired once its readers have moved. Returns the rows, marked if ``repaired``.
     """
-    if same_location(spark, source, target):
+    if overlap(spark, source, target):
         raise ValueError("The repaired table needs a location of its own")
-    table = Table(spark, target, schema(declared, repaired=BOOLEAN))
-    reader = spark.read.option("basePath", source)
-    layouts = [reader.parquet(*files) for files in file_layouts(spark, source)]
-    converted = (_converted(rows, declared, derived or {}) for rows in layouts)
-    repaired = union_all([no_rows(spark, table.schema), *converted])
-    table.overwrite(repaired)
-
-    written = spark.read.option("mergeSchema", True).parquet(target)
-    if written.dtypes != repaired.dtypes or written.count() != repaired.count():
+    files = materialise(file_layouts(spark, source), "layouts")
+    sound_layouts, rewritten = [], [no_rows(spark, declared)]
+    for layout, example in files.groupBy("layout").agg(F.min("path")).collect():
+        if _is_as_declared(spark.read.parquet(example), declared):
+            sound_layouts.append(layout)
+            continue
+        paths = [path for (path,) in files.where(files.layout == layout).select("path").collect()]
+        rows = spark.read.option("basePath", source).parquet(*paths)
+        rewritten.append(_converted(rows, declared, derived or {}))
+
+    Table(spark, target, declared).overwrite(union_all(rewritten))
+    copy_into(files.where(F.col("layout").isin(sound_layouts)), target)
+
+    table = spark.read.option("mergeSchema", True).parquet(target)
+    source_rows = Table(spark, source, declared).read().count()
+    if not _is_as_declared(table, declared) or table.count() != source_rows:
         raise RepairError(f"{target} does not read back whole with the declared schema")
-    return table.read()
+    is_rewritten = ~F.col("_metadata.file_name").startswith(COPY_PREFIX)
+    return table.select(*declared.names, is_rewritten.alias("repaired"))
 
 
 def repair_event_table(
-    spark: SparkSession, source: str, target: str, declared: StructType = SILVER_EVENTS
+    spark: SparkSession, source: str, target: str, declared: StructType = _STORED_EVENTS
 ) -> DataFrame:
     """Repair a silver event folder, taking a wrongly stored date or hour from ``event_ts``."""
     derived = {"event_date": F.col("event_ts").cast("date"), "event_hour": F.hour("event_ts")}

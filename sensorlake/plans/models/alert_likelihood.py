@@ -41,13 +41,10 @@ def _band(reading: str) -> Column:
 
 
 def _examples(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """The events with each feature replaced by the place of its one in the one-hot vector."""
+    """The events with each feature as a small number, which is 0 if the feature is missing."""
     type_number = F.array_position(F.lit(list(DEVICE_TYPES)), F.col("device_type"))
     bands = zip(_FEATURES, [*map(_band, READING_COLUMNS), type_number], strict=True)
-    places = [
-        (F.zeroifnull(band) + index * _PLACES).cast("int").alias(name)
-        for index, (name, band) in enumerate(bands)
-    ]
+    places = [F.zeroifnull(band).cast("int").alias(name) for name, band in bands]
     return (
         lookup(events, devices.select("device_id", "device_type"), ["device_id"])
         .withColumn("is_alert", F.col("alert_flag").eqNullSafe(True))
@@ -55,6 +52,12 @@ def _examples(events: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _one_hot(feature: str) -> Column:
+    zero, place = F.lit(0.0), F.col(feature)
+    before, after = F.array_repeat(zero, place), F.array_repeat(zero, _PLACES - 1 - place)
+    return F.concat(before, F.lit([1.0]), after)
+
+
 def _learn_probability(training: DataFrame) -> Column:
     """The fitted model as a plain expression, so that scoring builds no vectors."""
     label = F.col("is_alert").cast("double").alias("label")
@@ -66,12 +69,11 @@ def _learn_probability(training: DataFrame) -> Column:
         # With one outcome or none there is nothing to tell apart: Laplace's rule of succession.
         return F.lit((alerts + 1) / (total + 2))
 
-    all_places = F.sequence(F.lit(0), F.lit(len(_FEATURES) * _PLACES - 1))
-    one_hot = F.transform(all_places, lambda it: it.isin(*map(F.col, _FEATURES)).cast("double"))
+    one_hot = F.concat(*map(_one_hot, _FEATURES))
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
     model = regression.fit(examples.withColumn("features", array_to_vector(one_hot)))
-    weights = F.lit(model.coefficients.toArray())
-    log_odds = sum(F.get(weights, name) for name in _FEATURES) + model.intercept
+    weights = zip(_FEATURES, model.coefficients.toArray().reshape(-1, _PLACES), strict=True)
+    log_odds = sum(F.get(F.lit(by_place), name) for name, by_place in weights) + model.intercept
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import clip
-from sensorlake.operators.joins import null_safe_join
+from sensorlake.operators.joins import join_on
 from sensorlake.rules import DEFAULT_LIMITS, UNKNOWN
 from sensorlake.schemas import READING_COLUMNS
 from sensorlake.sources.scratch import materialise
@@ -44,11 +44,10 @@ def _plausible(reading: str) -> Column:
 
 
 def _device_hours(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per device and hour: each reading's count, mean and variance, and the device's usual level."""
+    """Per device and hour: each reading's count, mean and variance, and the device's level."""
     moments = _per_reading(n="count({0})", mean="avg({0})", variance="var_pop({0})")
-    level = """try_divide(
-        sum({0}_n * {0}_mean) OVER (PARTITION BY device_id), sum({0}_n) OVER (PARTITION BY device_id)
-    )"""
+    level = """try_divide(sum({0}_n * {0}_mean) OVER (PARTITION BY device_id),
+                          sum({0}_n) OVER (PARTITION BY device_id))"""
     return (
         events.select("device_id", "event_hour", *map(_plausible, READING_COLUMNS))
         .groupBy("device_id", "event_hour")
@@ -117,7 +116,7 @@ def score_readings(events: DataFrame, devices: DataFrame) -> DataFrame:
     rhythms = F.broadcast(materialise(_rhythms(device_hours), "rhythms"))
     profiles = materialise(_profiles(device_hours, rhythms), "profiles")
     scored = (
-        null_safe_join(events, profiles, ["device_id"])
+        join_on(events, profiles, ["device_id"], "inner", match_nulls=True)
         .join(rhythms, _TYPE_HOUR)
         .select(*identity, *_per_reading(z="({0} - {0}_level - {0}_offset) / {0}_spread"))
         .toDF(*identity, *_Z_SCORES)

@@ -37,7 +37,8 @@ def _was_changed() -> Column:
 def _observed_drain() -> dict[str, Column]:
     """Sums of the charge ``drained`` between known levels of one battery, and of their ``days``."""
     steps = {"drained": F.col("level_before") - F.col("level"), "days": F.col("days_since")}
-    return {name: F.sum(F.when(~_was_changed(), step).otherwise(0.0)) for name, step in steps.items()}
+    same_battery = ~_was_changed()
+    return {name: F.sum(F.when(same_battery, step).otherwise(0.0)) for name, step in steps.items()}
 
 
 def _timeline(events: DataFrame) -> DataFrame:
@@ -69,9 +70,10 @@ def _curve(rate: Column, change_level: float) -> Column:
     """The level at a time, from the known readings around it."""
     before, after = F.col("level_before"), F.col("level_after")
     since, until = F.col("days_since"), F.col("days_until")
+    in_between = (before * until + after * since) / (since + until)
     old_battery, new_battery = before - rate * since, after + rate * until
     return (
-        F.when(~is_battery_change(before, after), (before * until + after * since) / (since + until))
+        F.when(~is_battery_change(before, after), in_between)
         .when(old_battery < change_level, F.ifnull(new_battery, F.lit(change_level)))
         .otherwise(F.coalesce(old_battery, new_battery))
     )

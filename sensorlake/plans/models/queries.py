@@ -29,7 +29,7 @@ def battery_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_event_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's daily events in the last week, forecast from the weeks before and as they were."""
+    """Each site's daily events in the last week, with their forecast from the weeks before."""
     return forecast_last_week(open_telemetry(spark, data_dir).events()).predictions
 
 

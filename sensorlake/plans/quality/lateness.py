@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.functions.times import exact_seconds_between
-from sensorlake.operators.joins import null_safe_join
+from sensorlake.operators.joins import join_on
 from sensorlake.operators.medians import fold_tails, weighted_median
 from sensorlake.sources.scratch import materialise
 
@@ -34,6 +34,6 @@ def arrival_delays(arrivals: DataFrame) -> DataFrame:
     )
     folded = fold_tails(delays, _SITE_DAY).groupBy(*_SITE_DAY)
     medians = folded.agg(weighted_median().alias("median_delay_s"))
-    return null_safe_join(totals, medians, _SITE_DAY).select(
+    return join_on(totals, medians, _SITE_DAY, "inner", match_nulls=True).select(
         *_SITE_DAY, "event_count", "after_day_end", "median_delay_s", "max_delay_s", "complete_at"
     )

@@ -27,6 +27,8 @@ def repeated_ids(raw_events: DataFrame) -> DataFrame:
     """
     repeated = raw_events.groupBy("event_id").count().where("count > 1").select("event_id")
     rows = lookup(without_nans(raw_events), repeated, ["event_id"], "left_semi")
+    # Without this shuffle, Spark would keep a hot id in one task for the aggregates that follow.
+    rows = rows.hint("rebalance")
     versions = rows.groupBy(*EVENT_COLUMNS).agg(
         *named(copies=F.count("*"), first=F.min("received_at"), last=F.max("received_at"))
     )

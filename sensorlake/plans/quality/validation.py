@@ -61,9 +61,8 @@ class ValidatedEvents:
     def rule_report(self) -> DataFrame:
         """The rows that failed each rule, and ``any`` rule, counted from the stored tables."""
         rows = self.quarantined().unionByName(self.accepted(), allowMissingColumns=True)
-        failures = {
-            rule: F.count_if(F.array_contains("failed_rules", rule)) for rule in failure_conditions()
-        }
+        rules = failure_conditions().keys()
+        failures = {rule: F.count_if(F.array_contains("failed_rules", rule)) for rule in rules}
         return (
             rows.agg(*named(**failures, any=F.count("failed_rules"), checked_rows=F.count("*")))
             .unpivot("checked_rows", None, "rule", "failed_rows")

@@ -13,7 +13,7 @@ _MOMENT = ["device_id", "event_ts"]
 
 
 def _period_starts(devices: DataFrame, updates: DataFrame) -> DataFrame:
-    """When each firmware ``period`` began, with the ``previous``, ``current`` and ``next`` state."""
+    """When each ``period`` began, with its ``previous``, ``current`` and ``next`` firmware."""
     current = F.struct("firmware_version")
     changes = state_changes(devices, updates, "firmware_version")
     return along_states(changes, later={"next": current}).select(

@@ -9,8 +9,8 @@ from sensorlake.functions.columns import named
 from sensorlake.operators.joins import (
     BROADCAST_LIMIT_BYTES,
     ROW_OVERHEAD_BYTES,
-    lookup,
-    null_safe_join,
+    join_on,
+    salted_lookup,
 )
 from sensorlake.operators.medians import MAX_GROUP_VALUES, fold_tails, weighted_median
 from sensorlake.sources.scratch import materialise
@@ -75,8 +75,8 @@ def fill_battery(events: DataFrame, variety: Variety) -> DataFrame:
     needed = battery_fill_values(events, variety).where("missing_count > 0")
     values = needed.select("site_id", "fill_value")
     if variety.few_sites:
-        joined = null_safe_join(events, F.broadcast(values), ["site_id"], "left")
+        joined = join_on(events, F.broadcast(values), ["site_id"], "left", match_nulls=True)
     else:
-        joined = lookup(events, values, ["site_id"], match_nulls=True)
+        joined = salted_lookup(events, values, ["site_id"], match_nulls=True)
     filled = joined.withColumn("battery_pct", F.coalesce("battery_pct", "fill_value"))
     return filled.drop("fill_value")

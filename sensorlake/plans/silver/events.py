@@ -14,7 +14,7 @@ from sensorlake.functions.columns import computed_once
 from sensorlake.functions.numbers import clip, nan_to_null, within
 from sensorlake.functions.text import category
 from sensorlake.functions.times import parse_time
-from sensorlake.operators.joins import lookup, stream_lookup
+from sensorlake.operators.joins import lookup, measured_lookup
 from sensorlake.plans.silver.battery import fill_battery, measure_variety
 from sensorlake.plans.silver.registries import inactive_devices
 from sensorlake.rules import ALERT_TYPES, DEFAULT_LIMITS, ReadingLimits
@@ -85,11 +85,8 @@ def without_battery_fill(events: DataFrame) -> DataFrame:
 def flag_inactive(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Add ``device_is_inactive``. It is false for a device that the registry doesn't know."""
     flags = inactive_devices(devices).select("device_id", F.lit(True).alias("device_is_inactive"))
-    if events.isStreaming:
-        flagged = stream_lookup(events, flags, "device_id", spread_by="event_ts")
-    else:
-        flagged = lookup(events, flags, ["device_id"])
-    return flagged.fillna({"device_is_inactive": False})
+    join = measured_lookup if events.isStreaming else lookup
+    return join(events, flags, ["device_id"]).fillna({"device_is_inactive": False})
 
 
 def filled_events(raw_events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -14,11 +14,13 @@ from sensorlake.plans.silver.events import clean_events
 from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.rules import DEFAULT_LIMITS, ReadingLimits
 from sensorlake.schemas import BIGINT, STRING, TIMESTAMP, schema
+from sensorlake.session import run_together
 from sensorlake.sources.filesystem import exists
 from sensorlake.sources.raw import read_raw_entities
 from sensorlake.sources.tables import Table
 
 LOADED_AT = "_silver_loaded_at"
+LOAD_TIME = schema(**{LOADED_AT: TIMESTAMP})
 BY_DATE = ("event_date",)
 
 
@@ -57,9 +59,8 @@ class SilverLayer:
             "silver_devices": (schemas.SILVER_DEVICES, ()),
             "silver_sensor_events": (schemas.SILVER_EVENTS, self.event_partitions),
         }
-        load_time = schema(**{LOADED_AT: TIMESTAMP})
         return {
-            name: Table(self.spark, f"{self.location}/{name}", schema(columns, load_time), parts)
+            name: Table(self.spark, f"{self.location}/{name}", schema(columns, LOAD_TIME), parts)
             for name, (columns, parts) in layouts.items()
         }
 
@@ -80,9 +81,15 @@ def write_silver(
     raw: Mapping[str, DataFrame], silver: SilverLayer, limits: ReadingLimits = DEFAULT_LIMITS
 ) -> None:
     """Replace the three silver tables, given the raw rows of each entity."""
-    store(silver.sites, clean_sites(raw["site_master"]))
-    devices = store(silver.devices, clean_devices(raw["devices"]))
-    store(silver.events, clean_events(raw["sensor_events"], devices, limits))
+
+    def write_sites() -> None:
+        store(silver.sites, clean_sites(raw["site_master"]))
+
+    def write_devices_then_events() -> None:
+        devices = store(silver.devices, clean_devices(raw["devices"]))
+        store(silver.events, clean_events(raw["sensor_events"], devices, limits))
+
+    run_together(silver.spark, [write_sites, write_devices_then_events])
 
 
 def record_counters(raw: Mapping[str, DataFrame], silver: SilverLayer) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
-BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()

@@ -1,15 +1,22 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and running jobs in it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join partition is worth the extra shuffle that it sometimes causes.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Applies to measured sizes only. A registry of this size is cheaper to copy than to join.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Medians and sketches are grouped by site; keep a few thousand such groups hashed, not sorted.
@@ -25,3 +32,13 @@ def build_session(
     """Get or create a session. Results never depend on the recommended settings, only speed."""
     configured = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=configured).getOrCreate()
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that a small one doesn't leave the cluster idle.
+
+    All of them end before this returns their results, or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -31,11 +31,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def same_location(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two spellings, such as a path and its full URI, name the same place."""
-    filesystem, path = _locate(spark, first)
-    other_filesystem, other_path = _locate(spark, second)
-    return filesystem.makeQualified(path).equals(other_filesystem.makeQualified(other_path))
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its scheme, so that all spellings of a place give the same text."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString().rstrip("/")
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two locations are the same, or one lies inside the other."""
+    outer, inner = sorted(f"{qualified(spark, it)}/" for it in (first, second))
+    return inner.startswith(outer)
 
 
 def read_note(spark: SparkSession, location: str) -> str:

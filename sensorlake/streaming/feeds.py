@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sensorlake.functions.text import normalise
-from sensorlake.operators.joins import stream_lookup
+from sensorlake.operators.joins import measured_lookup
 from sensorlake.plans.bronze import landing
 from sensorlake.plans.silver.events import (
     flag_inactive,
@@ -57,8 +57,8 @@ def start_critical_alerts(
 ) -> StreamJob:
     """Append each critical alert to a feed, with its site's name and its device's type."""
     names, types = sites.select("site_id", "site_name"), devices.select("device_id", "device_type")
-    alerts = stream_lookup(critical_alert_stream(raw_events, target), names, "site_id", "event_ts")
-    alerts = stream_lookup(alerts, types, "device_id", "event_ts").select(
+    alerts = measured_lookup(critical_alert_stream(raw_events, target), names, ["site_id"])
+    alerts = measured_lookup(alerts, types, ["device_id"]).select(
         "event_id", "event_ts", "device_id", "site_id", "alert_type", "site_name", "device_type"
     )
     feed = target.table("critical_alerts", alerts)

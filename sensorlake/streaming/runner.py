@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sensorlake.operators.dedup import thin_out_repeats
 from sensorlake.sources.tables import Table, no_rows
 
 # State that outgrows the heap lives on disk, and each batch uploads only its changes.
@@ -50,6 +51,7 @@ class StreamTarget:
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Each row of a stream once, for as long as the job remembers it."""
+        rows = thin_out_repeats(rows)
         if self.remember is None:
             return rows.dropDuplicates()
         # The watermark follows the wall clock, so it clears state but never finds a row late.

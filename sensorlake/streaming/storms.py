@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.functions.times import seconds_between, time_slot
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.joins import measured_lookup
 from sensorlake.operators.sessions import label_sessions, slot_spans
 from sensorlake.schemas import BIGINT, STRING, TIMESTAMP_NTZ, schema
 from sensorlake.sources.tables import SnapshotTable, Table
@@ -52,7 +52,7 @@ def _regroup(storms: SnapshotTable, spans: Table, changed_spans: DataFrame, gap:
     if first_period is None:
         return
     recent = spans.read().where(F.col("period") >= first_period)
-    affected = lookup(recent, reopened, ["site_id"], "inner").where("started_at >= since")
+    affected = measured_lookup(recent, reopened, ["site_id"]).where("started_at >= since")
     storms.publish(stored.where(~in_reach).drop("since").unionByName(storms_of(affected, gap)))
 
 

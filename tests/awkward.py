@@ -13,8 +13,9 @@ from random import Random
 from sensorlake.schemas import ENTITIES
 from tests.building import HEADERS, at, delivered, device, event, site, update
 
-# The last two sort differently by code point than by UTF-16 unit.
-_DEVICES = [*(f"DEV_{n}" for n in range(1, 9)), "dev_1", " DEV_2", "", None, "～", "\U0001f4e1"]
+# These two sort differently by code point than by UTF-16 unit.
+_WIDE_IDS = ["\uff5e", "\U0001f4e1"]
+_DEVICES = [*(f"DEV_{n}" for n in range(1, 9)), "dev_1", " DEV_2", "", None, *_WIDE_IDS]
 _SITES = [*(f"SITE_{n}" for n in range(1, 9)), "site_1", "", None]
 _DAYS = [0, 1, 2, 4, 7, 8, 9, 12]
 _SECONDS = [0, 1, 300, 301, 601, 900, 1501, 1800, 1801, 3600, 3601, 9000, 85500, 86399]
@@ -45,7 +46,7 @@ _EVENT_VALUES = {
         "battery_low",
         "motion_detected",
         "\tOFFLINE\xa0",
-        " Temp_High　",
+        " Temp_High\u3000",
         "",
         " ",
         "NA",
@@ -145,7 +146,7 @@ def _lines(events: list[dict], devices: list[dict], sites: list[dict]) -> list[d
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of each raw table, in no meaningful order."""
     random = Random(seed)
-    registered = [*_DEVICES[:6], "", None, "～", "DEV_silent"]
+    registered = [*_DEVICES[:6], "", None, "\uff5e", "DEV_silent"]
     listed = [*_SITES[:7], "", None, "SITE_quiet"]
     events = _events(random)
     devices = [device(it, **_draw(random, _DEVICE_VALUES)) for it in registered * 2]

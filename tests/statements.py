@@ -59,7 +59,9 @@ STATED = {
     quality.site_daily_data_quality: statement("plans.quality", "daily_repairs"),
     quality.late_arrival_report: statement("plans.quality", "arrival_delays"),
     quality.silver_reconciliation: statement("plans.quality", "reconciled_dates"),
-    maintenance.silver_events_incremental: statement("plans.maintenance", "incrementally_loaded_events"),
+    maintenance.silver_events_incremental: statement(
+        "plans.maintenance", "incrementally_loaded_events"
+    ),
     maintenance.gold_daily_incremental: statement("plans.maintenance", "incremental_daily_counts"),
     maintenance.silver_events_partitioned: statement("plans.maintenance", "partition_inventory"),
     registry.device_registry_upsert: statement("plans.registry", "current_devices"),

@@ -13,7 +13,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at(owner: object, name: str, when: Callable[..., bool] | None = None) -> Iterator[None]:
-    """Expect the block to be stopped as it calls ``owner.name`` with arguments that fit ``when``."""
+    """Expect the block to stop as it calls ``owner.name`` with arguments that fit ``when``."""
     original = getattr(owner, name)
 
     def stop_or_call(*arguments, **keywords):

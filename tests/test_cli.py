@@ -55,8 +55,9 @@ def test_loads_and_streams_keep_their_tables_under_the_target(sensorlake, tmp_pa
     data_dir = write_tables(tmp_path, sensor_events=[event(), event(at(days=1))])
     sensorlake("load-counts", data_dir, tmp_path / "counts", "--through", "2025-03-01")
     assert len(data_files(tmp_path / "counts" / "site_days")) == 1
-    assert "DEV_1" in sensorlake("stream", "stream_device_alert_totals", data_dir, tmp_path / "live")
-    assert data_files(tmp_path / "live" / "device_alert_totals")
+    live = tmp_path / "live"
+    assert "DEV_1" in sensorlake("stream", "stream_device_alert_totals", data_dir, live)
+    assert data_files(live / "device_alert_totals")
 
 
 def test_mistakes_end_with_a_plain_message(sensorlake, tmp_path):

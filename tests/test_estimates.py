@@ -1,7 +1,6 @@
 """The sketches against exact answers, on the given tables and on generated rows that fill them."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pytest
 
@@ -17,18 +16,19 @@ def data_dir(request):
 
 
 def exact_events(data_dir, *columns):
-    return tuples(run_sql(with_shared_steps(f"SELECT {', '.join(columns)} FROM repaired"), data_dir))
+    query = with_shared_steps(f"SELECT {', '.join(columns)} FROM repaired")
+    return tuples(run_sql(query, data_dir))
 
 
 def assert_close_to_exact_device_counts(estimates, events):
     reporting = defaultdict(set)
     for day, site_id, device_id in events:
-        reporting["site", day, site_id].add(device_id)
-        reporting["all", day, None].add(device_id)
-    estimates = {row[:3]: row[3:] for row in tuples(estimates)}
+        reporting["site", day.toordinal(), site_id].add(device_id)
+        reporting["all", day.toordinal(), None].add(device_id)
+    estimates = {(it[0], it[1].toordinal(), it[2]): it[3:] for it in tuples(estimates)}
     assert estimates.keys() == reporting.keys()
     for (scope, day, site_id), estimate in estimates.items():
-        week = [reporting.get((scope, day - timedelta(back), site_id), set()) for back in range(7)]
+        week = [reporting.get((scope, day - back, site_id), set()) for back in range(7)]
         exact = len(week[0] - {None}), len(set().union(*week) - {None})
         assert estimate == pytest.approx(exact, rel=0.03, abs=1)
 
@@ -78,7 +78,7 @@ def test_heavy_devices_on_the_tables(spark, data_dir):
 
 
 def test_heavy_devices_among_more_devices_than_a_sketch_can_count(new_session):
-    session = new_session({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 9})
+    session = new_session({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 9})
     rows = session.range(300_000, numPartitions=3).selectExpr("""
         CASE WHEN id % 991 = 0 THEN 'just above' WHEN id % 2003 = 0 THEN 'just below'
              WHEN id % 3 = 0 THEN 'flood' ELSE string(id) END AS device_id""")

@@ -9,7 +9,7 @@ def test_each_column_of_the_latest_state_may_come_from_another_event(spark):
     events = [
         event(at(hours=1), battery_pct=80.0, alert_flag=True, received_at=at(days=9)),
         event(at(hours=2), battery_pct=None, temperature_c=31.0, signal_strength=999.0),
-        event(at(hours=2), battery_pct=None, temperature_c=30.0, signal_strength=None, site_id=None),
+        event(at(hours=2), battery_pct=None, temperature_c=30.0, signal_strength=0.0, site_id=None),
     ]
     expected = [("DEV_1", at(hours=2), "SITE_1", 30.0, 80.0, -60.0, at(hours=1))]
     assert tuples(status.latest_state(cleaned(spark, events))) == expected

@@ -27,7 +27,7 @@ def assert_maps(new_session):
 
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(assert_maps):
-    cases = {"\t a b\xa0　\n": "a b", "  ": "", "​a": "​a", None: None}
+    cases = {"\t a b\xa0\u3000\n": "a b", "  ": "", "\u200ba": "\u200ba", None: None}
     assert_maps(text.strip, "string", cases)
 
 
@@ -53,8 +53,8 @@ def test_times_must_be_real_and_exactly_in_format(assert_maps):
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
     }
-    bad = ["2025-02-29 00:00:00", "2025-03-01", " 2025-03-01 00:00:00", "2025-03-01 00:00:00Z", None]
-    assert_maps(times.parse_time, "string", good | dict.fromkeys(bad))
+    bad = ["2025-02-29 00:00:00", "2025-03-01", " 2025-03-01 00:00:00", "2025-03-01 00:00:00Z"]
+    assert_maps(times.parse_time, "string", good | dict.fromkeys([*bad, None]))
 
 
 def test_dates_must_be_real_and_exactly_in_format(assert_maps):
@@ -107,7 +107,7 @@ def test_near_halves_go_to_the_even_digit_on_the_dashboard(assert_maps):
 
 def test_a_count_that_equals_its_threshold_is_not_abnormal(assert_maps):
     level = alerts.anomaly_level_sql("x[0]", "x[1]", alert_sum="30", critical_sum="6", days="x[2]")
-    cases = {(13, 3, 3): "NORMAL", (14, 3, 3): "MEDIUM", (0, 4, 3): "HIGH", (99, 99, None): "NORMAL"}
+    cases = {(13, 3, 3): "NORMAL", (14, 3, 3): "MEDIUM", (0, 4, 3): "HIGH", (50, 9, None): "NORMAL"}
     assert_maps(lambda _: F.expr(level), "array<bigint>", cases)
 
 

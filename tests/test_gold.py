@@ -19,7 +19,7 @@ def store_silver(spark, location, events):
     return silver
 
 
-def test_daily_figures_are_offered_as_a_view_and_presented_latest_and_busiest_first(spark, tmp_path):
+def test_daily_figures_are_offered_as_a_view_and_shown_latest_and_busiest_first(spark, tmp_path):
     events = [
         event(at(days=0), battery_pct=10.0),
         event(at(days=1), site_id=None, battery_pct=30.0),

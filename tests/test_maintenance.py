@@ -15,7 +15,11 @@ from sensorlake.plans.maintenance.deliveries import LoadedEvents
 from sensorlake.plans.maintenance.incremental_gold import IncrementalDailyCounts
 from sensorlake.plans.maintenance.incremental_silver import IncrementalSilver
 from sensorlake.plans.maintenance.partitioning import store_by_hour
-from sensorlake.plans.maintenance.schema_repair import RepairError, repair_event_table, repair_schema
+from sensorlake.plans.maintenance.schema_repair import (
+    RepairError,
+    repair_event_table,
+    repair_schema,
+)
 from sensorlake.schemas import BIGINT, DATE, INT, TIMESTAMP_NTZ, schema
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.tables import Table
@@ -113,10 +117,14 @@ def test_files_of_another_layout_are_rewritten_in_the_declared_types(spark, tmp_
         new=current | {"event_hour": pa.scalar(7, pa.int32())},
     )
     files = data_files(source)
-    repaired = repair_event_table(spark, source, f"{tmp_path}/repaired", declared)
+    target = tmp_path / "100% repaired+"
+    repair_event_table(spark, source, str(target), declared)
+    repaired = repair_event_table(spark, source, str(target), declared)
     expected = [(at(hours=5), START.date(), 5, True), (at(hours=7), START.date(), 7, False)]
     assert sorted(tuples(repaired)) == expected
     assert data_files(source) == files
+    sound_file = (tmp_path / "mixed" / "new file.parquet").read_bytes()
+    assert sound_file in [path.read_bytes() for path in target.glob("*.parquet")]
 
 
 def test_a_repair_refuses_to_lose_values(spark, tmp_path):
@@ -125,5 +133,6 @@ def test_a_repair_refuses_to_lose_values(spark, tmp_path):
         repair_schema(spark, source, target, schema(n=BIGINT))
     with pytest.raises(RepairError, match="lack total"):
         repair_schema(spark, source, target, schema(total=BIGINT))
-    with pytest.raises(ValueError, match="location of its own"):
-        repair_schema(spark, source, f"file:{source}/", schema(n=BIGINT))
+    for overlapping in (f"file:{source}/", f"{source}/inside", str(tmp_path)):
+        with pytest.raises(ValueError, match="location of its own"):
+            repair_schema(spark, source, overlapping, schema(n=BIGINT))

@@ -49,7 +49,8 @@ def _scatter(points, labels):
 def test_segments_are_compact_and_do_not_depend_on_the_layout(events, exact):
     found = to_pandas(segment_devices(events)).set_index("device_id").sort_index()
     measures = ["alert_flag", "temperature_c", "battery_pct", "signal_strength"]
-    features = exact.assign(alert_flag=exact.alert_flag.eq(True)).groupby("device_id")[measures].mean()
+    by_device = exact.assign(alert_flag=exact.alert_flag.eq(True)).groupby("device_id")
+    features = by_device[measures].mean()
     np.testing.assert_allclose(found.drop(columns="segment"), features)
 
     points = ((features - features.mean()) / features.std(ddof=0)).fillna(0)
@@ -86,7 +87,8 @@ def test_alert_chances_beat_the_base_rate_without_seeing_recent_alerts(events, d
     assert log_loss < _log_loss(scored.is_alert, exact.alert_flag[exact.age >= 3].eq(True).mean())
 
     is_earlier = F.col("event_date") <= exact.event_date[exact.age >= 3].max()
-    blind = events.withColumns({it: F.when(is_earlier, F.col(it)) for it in ("alert_flag", "alert_type")})
+    labels = ("alert_flag", "alert_type")
+    blind = events.withColumns({it: F.when(is_earlier, F.col(it)) for it in labels})
     chances = to_pandas(score_recent_events(blind, devices).predictions).probability
     np.testing.assert_allclose(sorted(chances), sorted(scored.probability), atol=1e-6)
 
@@ -130,7 +132,8 @@ def test_the_forecast_beats_the_daily_mean_without_seeing_the_last_week(events,
     daily_means = exact[exact.age >= 7].groupby("site_id").size() / (exact.age.max() - 6)
     actual = exact[exact.age < 7].groupby(["site_id", "event_date"]).size()
     assert len(forecast) == 7 * len(daily_means)
-    assert all(it.actual_events == actual.get((it.site_id, it.date), 0) for it in forecast.itertuples())
+    for row in forecast.itertuples():
+        assert row.actual_events == actual.get((row.site_id, row.date), 0)
 
     error = (forecast.forecast_events - forecast.actual_events).abs().sum()
     baseline = (forecast.site_id.map(daily_means) - forecast.actual_events).abs().sum()

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.components import connected_components
-from sensorlake.operators.dedup import keep_first, keep_last
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.dedup import keep_first, keep_last, thin_out_repeats
+from sensorlake.operators.joins import lookup, measured_lookup, salted_lookup
 from sensorlake.operators.medians import fold_tails, running_medians, weighted_median
 from sensorlake.operators.outliers import Clipping, sigma_clip
 from sensorlake.operators.sampling import repeatable_sample
@@ -28,11 +28,17 @@ def test_first_and_last_rows_are_kept_whole_and_null_is_a_key(spark):
     assert_same_rows(last, [("a", 2, None, 2), (None, 4, "z", 2)])
 
 
-def test_lookup_matches_null_keys_only_on_request(spark):
+def test_thinning_leaves_one_copy_of_a_row_in_each_task(spark):
+    rows = spark.range(600, numPartitions=2).selectExpr("nullif(id % 2, 0)", "string(NULL)")
+    assert_same_rows(thin_out_repeats(rows.toDF("a", "b")), [(None, None), (1, None)] * 2)
+
+
+@pytest.mark.parametrize("join", [lookup, measured_lookup, salted_lookup])
+def test_lookups_match_null_keys_only_on_request(spark, join):
     rows = frame(spark, "key string", [("a",), ("b",), (None,)])
     table = frame(spark, "key string, value int", [("a", 1), (None, 2)])
-    assert_same_rows(lookup(rows, table, ["key"]), [("a", 1), ("b", None), (None, None)])
-    matched = lookup(rows, table, ["key"], match_nulls=True)
+    assert_same_rows(join(rows, table, ["key"]), [("a", 1), ("b", None), (None, None)])
+    matched = join(rows, table, ["key"], match_nulls=True)
     assert_same_rows(matched, [("a", 1), ("b", None), (None, 2)])
 
 
@@ -61,7 +67,8 @@ def test_folding_bounds_every_group_and_keeps_its_exact_median(spark):
 @pytest.mark.parametrize("max_values", [64, 10_000], ids=["folded", "sorted"])
 def test_running_medians_take_in_all_earlier_steps(spark, max_values):
     random = Random(2)
-    values = [("busy", n % 4, random.gauss(n % 4 * 10, 5), random.randint(1, 3)) for n in range(600)]
+    steps = [0, 1, 2, 3] * 150
+    values = [("busy", step, random.gauss(10 * step, 5), random.randint(1, 3)) for step in steps]
     values += [("late", 2, 1.0, 1), ("late", 3, 4.0, 1)]
     rows = frame(spark, "key string, step int, value double, weight bigint", values)
     so_far = defaultdict(list)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import catalogue
-from sensorlake.operators.joins import lookup
+from sensorlake.functions.text import WHITE_SPACE
+from sensorlake.operators.joins import lookup, measured_lookup
 from sensorlake.plans.bronze.parsing import file_headers, parse_entity
 from sensorlake.plans.dashboard import queries as dashboard
 from sensorlake.plans.fleet import queries as fleet
@@ -29,7 +30,9 @@ def executed_steps(rows):
     """Run a frame and return the lines of the plan that was finally used."""
     rows.collect()
     steps, skipping_below = [], None
-    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+    # The characters that cleaning trims are printed in the plan, line breaks among them.
+    plan = rows._jdf.queryExecution().executedPlan().toString().replace(WHITE_SPACE, "")
+    for line in plan.splitlines():
         step = line.lstrip(" :+-")
         depth = len(line) - len(step)
         if skipping_below is None or depth < skipping_below:
@@ -39,8 +42,7 @@ def executed_steps(rows):
 
 
 def shuffles_of_whole_events(steps):
-    # A stage that feeds two branches is printed under both, with the same plan id.
-    shuffles = {step for step in steps if step.startswith("Exchange hashpartitioning")}
+    shuffles = [step for step in steps if step.startswith("Exchange hashpartitioning")]
     return sum(all(name in step for name in EVENT_COLUMNS) for step in shuffles)
 
 
@@ -102,3 +104,14 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(new_session
     totals = rows.groupBy("key").agg(F.count("*").alias("total"))
     steps = executed_steps(lookup(rows, totals, ["key"]).agg(F.sum(F.col("id") * F.col("total"))))
     assert any("skew=true" in step for step in steps)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20], ids=["salted", "broadcast"])
+def test_a_measured_lookup_spreads_a_hot_key_by_itself(new_session, broadcast_limit):
+    session = new_session({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 8})
+    rows = session.range(8_000, numPartitions=8).selectExpr("'hot' AS key", "id")
+    table = rows.groupBy("key").count()
+    joined = measured_lookup(rows, table, ["key"], broadcast_limit=broadcast_limit)
+    task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 8_000
+    assert max(task_sizes) < 2_000

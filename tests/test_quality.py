@@ -62,7 +62,8 @@ def test_the_sample_consists_of_input_rows_and_resembles_the_input(spark, small_
     assert [row[0] for row in drawn] == list(range(1, 201))
     assert Counter(repr(row[1:]) for row in drawn) <= Counter(map(repr, whole))
 
-    whole, drawn = pd.DataFrame(whole, None, events.columns), pd.DataFrame(drawn, None, sample.columns)
+    whole = pd.DataFrame(whole, columns=events.columns)
+    drawn = pd.DataFrame(drawn, columns=sample.columns)
     for feature in (lambda rows: rows.site_id, lambda rows: rows.received_at.dt.date):
         expected, found = (feature(rows).value_counts(normalize=True) for rows in (whole, drawn))
         assert expected.sub(found, fill_value=0).abs().max() < 0.1

@@ -57,16 +57,15 @@ def test_only_real_changes_start_a_version(devices, updates):
 
 
 def test_a_status_applies_from_its_very_instant_and_over_quiet_days(spark, devices, updates):
-    times = [at(hours=11), at(hours=12), at(days=5)]
-    events = cleaned(spark, [event(it, device_id=key) for it in times for key in ("DEV_1", "DEV_3")])
+    times, ids = [at(hours=11), at(hours=12), at(days=5)], ["DEV_1", "DEV_3"]
+    events = cleaned(spark, [event(it, device_id=key) for it in times for key in ids])
     changes = updates(
         update(at(hours=12), "DEV_1", status="inactive"), update(at(hours=12, seconds=0.5), "DEV_3")
     )
     counts = events_by_status(events, devices, changes).select("device_id", "status", "event_count")
-    assert_same_rows(
-        counts,
-        [("DEV_1", "active", 1), ("DEV_1", "inactive", 2), ("DEV_3", None, 2), ("DEV_3", "active", 1)],
-    )
+    registered = [("DEV_1", "active", 1), ("DEV_1", "inactive", 2)]
+    added_later = [("DEV_3", None, 2), ("DEV_3", "active", 1)]
+    assert_same_rows(counts, registered + added_later)
 
 
 def test_a_firmware_period_counts_after_one_change_and_before_the_next(spark, devices, updates):

@@ -75,15 +75,16 @@ def test_lines_keep_their_order_when_many_tasks_read_a_file(new_session, tmp_pat
 
 
 def test_an_export_reads_back_without_loss_and_every_file_has_a_header(spark, tmp_path):
-    texts = ['a,"b"', "two\nlines", "two\r\nlines", "\r", " padded\t", "NA", "#", "\\", '\\"', "Дом"]
+    texts = ['a,"b"', "one\ntwo", "one\r\ntwo", "\r", " padded\t", "NA", "#", "\\", '\\"', "Дом"]
     events = [event(event_id=it, alert_type=it, temperature_c=0.1 + 0.2) for it in texts]
     missing = event(alert_type="", battery_pct=math.nan, alert_flag=None)
     location = str(tmp_path)
     write_csv(raw(spark, "sensor_events", [event()]).select(*EVENT.names), location)
     write_csv(raw(spark, "sensor_events", [*events, missing]).select(*EVENT.names), location, 1)
 
-    expected = [*events, missing | {"alert_type": None, "battery_pct": None}]
-    assert_same_rows(read_csv(spark, location, EVENT), [map(it.get, EVENT.names) for it in expected])
+    read_back = [*events, missing | {"alert_type": None, "battery_pct": None}]
+    expected = [map(row.get, EVENT.names) for row in read_back]
+    assert_same_rows(read_csv(spark, location, EVENT), expected)
     contents = [path.read_text(encoding="utf-8") for path in tmp_path.glob("*.csv")]
     assert {content.partition("\n")[0] for content in contents} == {HEADERS["sensor_events"]}
     assert sum(",True," in content for content in contents) == len(events)
