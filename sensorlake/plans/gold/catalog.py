@@ -28,15 +28,17 @@ def scratch_database() -> str:
     return f"{DEFAULT_DATABASE}_{uuid4().hex}"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(spark: SparkSession, location: str) -> str:
+    """Spelled in full, since SQL would take a relative path to lie in the warehouse folder."""
+    escaped = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"Not a plain database name: {database!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location_clause(spark, location)}")
 
 
 def register_table(table: Table, name: str) -> None:
@@ -50,7 +52,7 @@ def register_table(table: Table, name: str) -> None:
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
             " USING parquet OPTIONS (compression 'snappy')"
             f" {f'PARTITIONED BY ({columns})' if columns else ''}"
-            f" LOCATION {_quoted(table.location)}"
+            f" {_location_clause(spark, table.location)}"
         )
     if table.partition_by:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")

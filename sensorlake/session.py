@@ -34,6 +34,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=configured).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that a small one doesn't leave the cluster idle.
 

@@ -1,12 +1,14 @@
 """Plain CSV files: deliveries coming in and exports going out."""
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sensorlake.operators.reshape import union_all
 from sensorlake.schemas import BOOLEAN, DELIVERED_LINES, DOUBLE, ENTITIES
-from sensorlake.sources.filesystem import has_match
+from sensorlake.sources.filesystem import has_match, list_names, without_wildcards
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import conform, no_rows
 
@@ -23,10 +25,17 @@ _RFC_4180 = {
 }
 
 
-def _split_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def _delivered_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
+    names = fnmatch.filter(list_names(spark, folder), f"{entity}*.csv")
+    if has_match(spark, f"{folder}/{entity}/*.csv"):
+        names.append(entity)
+    return [without_wildcards(f"{folder}/{name}") for name in names]
+
+
+def _split_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     # Spark gives the name as it stands in a URI, where a plus is not a space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(pattern).select(
+    return spark.read.text(paths, pathGlobFilter="*.csv").select(
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
@@ -42,10 +51,9 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     of its split followed by the line's place in the task.
     """
     parts = [
-        _split_lines(spark, pattern).withColumn("entity", F.lit(entity))
+        _split_lines(spark, paths).withColumn("entity", F.lit(entity))
         for entity in ENTITIES
-        for pattern in (f"{folder}/{entity}*.csv", f"{folder}/{entity}/*.csv")
-        if has_match(spark, pattern)
+        if (paths := _delivered_paths(spark, folder, entity))
     ]
     if not parts:
         return no_rows(spark, DELIVERED_LINES)

@@ -3,6 +3,8 @@
 They go through Hadoop's FileSystem, so they work on every storage that the session can reach.
 """
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,11 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def without_wildcards(location: str) -> str:
+    """A location as a glob pattern that matches only itself. Spark's readers take patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder; none if it doesn't exist."""
     filesystem, path = _locate(spark, folder)

@@ -1,11 +1,11 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.session import is_local
 from sensorlake.sources.filesystem import make_transient_folder
 
 
@@ -14,7 +14,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
     return context.getCheckpointDir()

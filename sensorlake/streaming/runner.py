@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorlake.operators.dedup import thin_out_repeats
+from sensorlake.session import is_local
 from sensorlake.sources.tables import Table, no_rows
 
 # State that outgrows the heap lives on disk, and each batch uploads only its changes.
@@ -19,6 +20,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A cluster may have few executors when a stream starts, and its state can't be split later.
+_MIN_CLUSTER_PARTITIONS = 200
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution doesn't resize a stream's shuffles, so they get one task per core."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 @contextmanager
@@ -100,7 +110,7 @@ class StreamTarget:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.location}/checkpoints/{table_location.rpartition('/')[2]}"
-        with _unless_configured(spark, STATE_SETTINGS):
+        with _unless_configured(spark, _stream_settings(spark)):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 

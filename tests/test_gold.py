@@ -1,5 +1,6 @@
 """The gold views on cases worked out by hand, and their life in the catalog."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -65,7 +66,8 @@ def test_sites_are_graded_against_all_their_days_including_the_latest(spark):
 
 
 def test_published_views_show_reloaded_data_without_being_redefined(spark, tmp_path):
-    silver = store_silver(spark, tmp_path / "it's silver", [event(at(days=0))])
+    relative_location = os.path.relpath(tmp_path / "it's silver")
+    silver = store_silver(spark, relative_location, [event(at(days=0))])
     database = catalog.scratch_database()
     catalog.publish(silver, database)
     catalog.publish(silver, database)

@@ -1,6 +1,7 @@
 """Tables, CSV files and scratch space. All file contents are made up."""
 
 import math
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -65,13 +66,17 @@ def test_a_failed_snapshot_leaves_the_previous_one_in_force(spark, tmp_path, row
 def test_lines_keep_their_order_when_many_tasks_read_a_file(new_session, tmp_path):
     files = {
         "devices 1+2.csv": [f"line {n}, ü" if n % 7 else "" for n in range(900)],
-        "devices_3.csv": ["header", " last "],
+        "devices[3].csv": ["header", " padded "],
+        "devices/last.csv": ["header"],
     }
+    (tmp_path / "devices").mkdir()
+    (tmp_path / "devices" / "notes.txt").write_text("not delivered")
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")
     session = new_session({"spark.sql.files.maxPartitionBytes": "1500"})
     read = read_csv_lines(session, str(tmp_path)).orderBy("line_id").drop("line_id")
-    assert tuples(read) == [("devices", name, line) for name in files for line in files[name]]
+    expected = [("devices", Path(name).name, line) for name in files for line in files[name]]
+    assert tuples(read) == expected
 
 
 def test_an_export_reads_back_without_loss_and_every_file_has_a_header(spark, tmp_path):
