@@ -4,13 +4,14 @@ Each takes the session and its arguments as text, and may return rows to show. T
 docstring is the command's summary, and keyword-only parameters become options.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import catalogue
 from sensorlake.plans import full_run
 from sensorlake.plans.bronze import landing, parsing
+from sensorlake.plans.bronze.event_table import BronzeEvents, export_events
 from sensorlake.plans.dashboard.report import refresh_report
 from sensorlake.plans.gold import catalog
 from sensorlake.plans.gold.extract import write_extract
@@ -21,8 +22,10 @@ from sensorlake.plans.maintenance.incremental_silver import IncrementalSilver
 from sensorlake.plans.maintenance.schema_repair import repair_event_table
 from sensorlake.plans.quality import reconciliation
 from sensorlake.plans.quality.validation import ValidatedEvents
+from sensorlake.plans.registry.upsert import CurrentDevices
 from sensorlake.plans.silver.from_files import build_silver_from_files
 from sensorlake.plans.silver.layer import SilverLayer, build_silver
+from sensorlake.plans.silver.registries import clean_devices, standardise_devices
 from sensorlake.sources.csv_files import read_csv_lines
 from sensorlake.sources.raw import read_raw
 from sensorlake.streaming.runner import StreamTarget
@@ -46,6 +49,10 @@ def _built_silver(spark: SparkSession, location: str) -> SilverLayer:
     return silver
 
 
+def _last_complete_day(through: str | None) -> date:
+    return date.fromisoformat(through) if through else date.today() - timedelta(days=1)
+
+
 def run(
     spark: SparkSession, csv_dir: str, lake: str, *, database: str = catalog.DEFAULT_DATABASE
 ) -> DataFrame:
@@ -64,10 +71,20 @@ def land(spark: SparkSession, csv_dir: str, lake: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, raw: str, target: str) -> DataFrame:
-    """Write the unreadable lines of the landed or plain CSV files in RAW to TARGET."""
+    """Write the unreadable lines of the landed or plain CSV files in RAW under TARGET."""
     return parsing.quarantine(landing.read_raw_folders(spark, raw), target)
 
 
+def append(spark: SparkSession, csv_dir: str, table: str) -> None:
+    """Append the event files in CSV_DIR to the bronze TABLE, unless they are in it already."""
+    BronzeEvents(spark, table).append_delivery(read_csv_lines(spark, csv_dir))
+
+
+def export(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Write the raw events in DATA_DIR as headered CSV files to TARGET/sensor_events."""
+    export_events(read_raw(spark, data_dir, "sensor_events"), target)
+
+
 def clean_files(
     spark: SparkSession,
     raw: str,
@@ -106,7 +123,7 @@ def publish(spark: SparkSession, silver: str, *, database: str = catalog.DEFAULT
 
 
 def report(spark: SparkSession, silver: str, target: str) -> DataFrame:
-    """Write the dashboard's chart series from SILVER to TARGET as JSON."""
+    """Write the dashboard's chart series from SILVER as JSON to TARGET/charts."""
     return refresh_report(spark, _built_silver(spark, silver).location, target)
 
 
@@ -135,9 +152,9 @@ def load_events(
 ) -> None:
     """Add the daily deliveries in DATA_DIR that the event table under TARGET lacks.
 
-    THROUGH is the last complete day, as yyyy-MM-dd. A day is loaded only once.
+    THROUGH is the last complete day, as yyyy-MM-dd; by default yesterday. Each day is loaded once.
     """
-    last_day = date.fromisoformat(through) if through else None
+    last_day = _last_complete_day(through)
     IncrementalSilver(spark, target).load(read_raw(spark, data_dir, "sensor_events"), last_day)
 
 
@@ -146,19 +163,27 @@ def load_counts(
 ) -> None:
     """Apply the new daily deliveries in DATA_DIR to the daily site counts under TARGET.
 
-    THROUGH is the last complete day, as yyyy-MM-dd. A day is applied only once.
+    THROUGH is the last complete day, as yyyy-MM-dd; by default yesterday. Each day is applied once.
     """
-    last_day = date.fromisoformat(through) if through else None
+    last_day = _last_complete_day(through)
     IncrementalDailyCounts(spark, target).load(read_raw(spark, data_dir, "sensor_events"), last_day)
 
 
+def merge_devices(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Merge the registry updates in DATA_DIR into TABLE, which starts as the devices there."""
+    current = CurrentDevices(spark, table)
+    current.start_from(clean_devices(read_raw(spark, data_dir, "devices")))
+    current.upsert(standardise_devices(read_raw(spark, data_dir, "device_updates")))
+    return current.read()
+
+
 def backfill(spark: SparkSession, data_dir: str, table: str) -> None:
     """Add the raw events in DATA_DIR to TABLE, replacing only the dates that gain some."""
     dated_events.backfill(read_raw(spark, data_dir, "sensor_events"), table)
 
 
 def repair(spark: SparkSession, source: str, target: str) -> None:
-    """Rewrite the silver event files in SOURCE to TARGET in their declared types."""
+    """Create TARGET from the silver event files in SOURCE, all in their declared types."""
     repair_event_table(spark, source, target)
 
 
@@ -194,6 +219,8 @@ COMMANDS = (
     run,
     land,
     quarantine,
+    append,
+    export,
     clean_files,
     clean_tables,
     publish,
@@ -203,6 +230,7 @@ COMMANDS = (
     reconcile,
     load_events,
     load_counts,
+    merge_devices,
     backfill,
     repair,
     query,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans.bronze.parsing import file_headers, parse_entity
 from sensorlake.schemas import EVENT, INT, STRING, schema
+from sensorlake.sources.csv_files import read_csv, write_csv
 from sensorlake.sources.filesystem import list_names, write_note
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table
@@ -58,3 +59,10 @@ def rows_by_site(bronze_rows: DataFrame) -> DataFrame:
         F.count("file_name").alias("rows_added"),
         F.count("*").alias("rows_after"),
     )
+
+
+def export_events(raw_events: DataFrame, location: str) -> DataFrame:
+    """Replace ``<location>/sensor_events`` with the events as CSV; return what the files hold."""
+    folder = f"{location}/sensor_events"
+    write_csv(raw_events.select(*EVENT.names), folder)
+    return read_csv(raw_events.sparkSession, folder, EVENT)

@@ -93,12 +93,12 @@ def read_entities(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def quarantine(lines: DataFrame, location: str) -> DataFrame:
-    """Replace the quarantine with the delivery's unreadable lines, unchanged, and return them."""
+    """Replace ``<location>/unreadable_lines`` with those of a delivery, unchanged; return them."""
     headers = materialise(file_headers(lines), "headers")
     parsed = union_all(
         parse_entity(lines, headers, entity).select(*QUARANTINE.names) for entity in ENTITIES
     )
-    table = Table(lines.sparkSession, location, QUARANTINE)
+    table = Table(lines.sparkSession, f"{location}/unreadable_lines", QUARANTINE)
     table.overwrite(parsed.where(F.isnotnull("reason")))
     return table.read()
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.bronze import landing, parsing
-from sensorlake.plans.bronze.event_table import BronzeEvents, rows_by_site
-from sensorlake.schemas import EVENT
-from sensorlake.sources.csv_files import read_csv, write_csv
+from sensorlake.plans.bronze.event_table import BronzeEvents, export_events, rows_by_site
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import scratch_location
 
@@ -43,9 +41,8 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw events as headered CSV files and return what reading them back gives."""
-    location = scratch_location(spark, "export")
-    write_csv(read_raw(spark, data_dir, "sensor_events").select(*EVENT.names), location)
-    return read_csv(spark, location, EVENT)
+    events = read_raw(spark, data_dir, "sensor_events")
+    return export_events(events, scratch_location(spark, "export"))
 
 
 def bronze_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,11 @@ def chart_series(events: DataFrame, devices: DataFrame, sites: DataFrame) -> Dat
 
 
 def refresh_report(spark: SparkSession, silver_location: str, report_location: str) -> DataFrame:
-    """Replace the report with one JSON line per series, stamped ``generated_at``; return them."""
-    silver = SilverLayer(spark, silver_location)
+    """Replace ``<report_location>/charts`` with one JSON line per series, and return the series.
+
+    Each line also holds the time of the report, as ``generated_at``.
+    """
+    silver, charts = SilverLayer(spark, silver_location), f"{report_location}/charts"
     tables = {name: table.read() for name, table in silver.tables.items()}
     sizes = stack("name", {name: rows.groupBy().count() for name, rows in tables.items()})
     for name, count in sizes.collect():
@@ -67,5 +70,5 @@ def refresh_report(spark: SparkSession, silver_location: str, report_location: s
     sites, devices, events = tables.values()
     series = chart_series(events, devices, sites).withColumn("generated_at", F.current_timestamp())
     # A dozen rows at most, and the page wants them in one file.
-    series.repartition(1).write.json(report_location, mode="overwrite", ignoreNullFields=False)
-    return spark.read.schema(CHART_SERIES).json(report_location)
+    series.repartition(1).write.json(charts, mode="overwrite", ignoreNullFields=False)
+    return spark.read.schema(CHART_SERIES).json(charts)

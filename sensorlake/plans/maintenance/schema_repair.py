@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from sensorlake.operators.reshape import union_all
 from sensorlake.plans.silver.layer import LOAD_TIME
 from sensorlake.schemas import SILVER_EVENTS, schema
-from sensorlake.sources.filesystem import overlap
+from sensorlake.sources.filesystem import exists, is_inside
 from sensorlake.sources.parquet_files import COPY_PREFIX, copy_into, file_layouts
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table, conform, no_rows
@@ -59,14 +59,14 @@ def repair_schema(
     declared: StructType,
     derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Make ``target`` one table of the declared types from the files under ``source``.
+    """Create ``target`` as one table of the declared types from the files under ``source``.
 
     Files that differ are rewritten: a column that is absent or of another type is computed by its
     ``derived`` expression, or else cast. The others are copied as they are. The source is left
     alone, to be retired once its readers have moved. Returns the rows, marked if ``repaired``.
     """
-    if overlap(spark, source, target):
-        raise ValueError("The repaired table needs a location of its own")
+    if exists(spark, target) or is_inside(spark, target, source):
+        raise RepairError("The repaired table needs a new location of its own")
     files = materialise(file_layouts(spark, source), "layouts")
     sound_layouts, rewritten = [], [no_rows(spark, declared)]
     for layout, example in files.groupBy("layout").agg(F.min("path")).collect():
@@ -77,7 +77,7 @@ def repair_schema(
         rows = spark.read.option("basePath", source).parquet(*paths)
         rewritten.append(_converted(rows, declared, derived or {}))
 
-    Table(spark, target, declared).overwrite(union_all(rewritten))
+    union_all(rewritten).write.parquet(target)
     copy_into(files.where(F.col("layout").isin(sound_layouts)), target)
 
     table = spark.read.option("mergeSchema", True).parquet(target)

@@ -53,6 +53,7 @@ def segment_devices(events: DataFrame, segments: int = 5, seed: int = 42) -> Dat
 
     points = features.withColumn("features", array_to_vector(F.array(*varying)))
     laid_out = points.repartition(devices // _DEVICES_PER_TASK + 1, "device_id")
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
-    model = k_means.fit(laid_out.sortWithinPartitions("device_id"))
+    # The block solver fails if there are fewer distinct devices than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row")
+    model = k_means.setPredictionCol("segment").fit(laid_out.sortWithinPartitions("device_id"))
     return model.transform(points).drop("features")

@@ -36,7 +36,7 @@ def failure_conditions(limits: ReadingLimits = DEFAULT_LIMITS) -> dict[str, Colu
 
 @dataclass(frozen=True)
 class ValidatedEvents:
-    """An accepted and a quarantine table under one location."""
+    """An accepted and a quarantine table, under ``<location>/validated_events``."""
 
     spark: SparkSession
     location: str
@@ -47,16 +47,16 @@ class ValidatedEvents:
         outcome = F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined")
         checked = raw_events.withColumn("failed_rules", failed_rules).withColumn("outcome", outcome)
         writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("outcome").parquet(self.location)
+        writer.partitionBy("outcome").parquet(self._folder)
 
     def accepted(self) -> DataFrame:
         """The rows that break no rule."""
-        return Table(self.spark, f"{self.location}/outcome=accepted", _RAW_EVENTS).read_or_empty()
+        return Table(self.spark, f"{self._folder}/outcome=accepted", _RAW_EVENTS).read_or_empty()
 
     def quarantined(self) -> DataFrame:
         """The other rows, unchanged, with all their ``failed_rules``."""
         columns = schema(_RAW_EVENTS, failed_rules=ArrayType(STRING))
-        return Table(self.spark, f"{self.location}/outcome=quarantined", columns).read_or_empty()
+        return Table(self.spark, f"{self._folder}/outcome=quarantined", columns).read_or_empty()
 
     def rule_report(self) -> DataFrame:
         """The rows that failed each rule, and ``any`` rule, counted from the stored tables."""
@@ -68,3 +68,7 @@ class ValidatedEvents:
             .unpivot("checked_rows", None, "rule", "failed_rows")
             .select("rule", "failed_rows", "checked_rows")
         )
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.location}/validated_events"

@@ -44,11 +44,12 @@ device_states AS (
     WHERE device_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY device_id, updated_at ORDER BY update_no DESC) = 1
 ),
+-- NaN is found by its text: DuckDB skips isnan where a file's statistics, which omit NaN, allow.
 raw_rows AS (
     SELECT event_id, event_ts, device_id, site_id,
-           if(isnan(temperature_c), NULL, temperature_c) AS temperature_c,
-           if(isnan(battery_pct), NULL, battery_pct) AS battery_pct,
-           if(isnan(signal_strength), NULL, signal_strength) AS signal_strength,
+           if(temperature_c::VARCHAR LIKE '%nan', NULL, temperature_c) AS temperature_c,
+           if(battery_pct::VARCHAR LIKE '%nan', NULL, battery_pct) AS battery_pct,
+           if(signal_strength::VARCHAR LIKE '%nan', NULL, signal_strength) AS signal_strength,
            alert_flag, alert_type, received_at
     FROM input_events
 ),

@@ -44,10 +44,9 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString().rstrip("/")
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two locations are the same, or one lies inside the other."""
-    outer, inner = sorted(f"{qualified(spark, it)}/" for it in (first, second))
-    return inner.startswith(outer)
+def is_inside(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a location lies somewhere under a folder."""
+    return qualified(spark, location).startswith(f"{qualified(spark, folder)}/")
 
 
 def read_note(spark: SparkSession, location: str) -> str:

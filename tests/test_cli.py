@@ -1,11 +1,14 @@
 """The command line, from plain CSV files to reports. The files are made up."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from sensorlake import catalogue
 from sensorlake.cli import main
 from sensorlake.plans.gold.catalog import scratch_database
-from tests.building import HEADERS, add_file, at, data_files, event, write_tables
+from tests.building import HEADERS, add_file, at, data_files, event, update, write_tables
 
 
 @pytest.fixture
@@ -19,9 +22,11 @@ def sensorlake(spark, capsys):
     return run
 
 
-def test_the_list_describes_every_query(sensorlake):
+def test_the_list_and_the_documentation_describe_every_query(sensorlake):
     described = {line.split()[0] for line in sensorlake("list").splitlines() if line.endswith(".")}
-    assert described == set(catalogue.queries())
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = set(re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE))
+    assert described == documented == set(catalogue.queries())
 
 
 def test_csv_files_become_a_lake_that_later_commands_read(spark, sensorlake, tmp_path):
@@ -60,6 +65,19 @@ def test_loads_and_streams_keep_their_tables_under_the_target(sensorlake, tmp_pa
     assert data_files(live / "device_alert_totals")
 
 
+def test_an_export_can_be_appended_to_a_bronze_table(spark, sensorlake, tmp_path):
+    data_dir = write_tables(tmp_path, sensor_events=[event(), event(alert_type='a "b", c')])
+    sensorlake("export", data_dir, tmp_path / "csv")
+    sensorlake("append", tmp_path / "csv", tmp_path / "bronze")
+    stored = spark.read.parquet(f"{tmp_path}/bronze")
+    assert {row.alert_type for row in stored.collect()} == {None, 'a "b", c'}
+
+
+def test_updates_are_merged_into_a_device_table(sensorlake, tmp_path):
+    data_dir = write_tables(tmp_path, device_updates=[update(at(days=1))])
+    assert "inserted" in sensorlake("merge-devices", data_dir, tmp_path / "current")
+
+
 def test_mistakes_end_with_a_plain_message(sensorlake, tmp_path):
     with pytest.raises(SystemExit, match="Unknown name 'silver_sites'"):
         sensorlake("stream", "silver_sites", tmp_path, tmp_path / "live")

@@ -18,13 +18,15 @@ def test_the_report_is_one_json_file_with_every_series(spark, tmp_path, caplog):
     sites = [site("SITE_1"), site("SITE_2")]
     data_dir = write_tables(tmp_path, sensor_events=events, devices=[device()], site_master=sites)
     build_silver(spark, data_dir, f"{tmp_path}/silver")
-    (tmp_path / "report").mkdir()
-    (tmp_path / "report" / "outdated.json").write_text("{}")
+    charts = tmp_path / "charts"
+    charts.mkdir()
+    (charts / "outdated.json").write_text("{}")
 
     with caplog.at_level(logging.INFO, "sensorlake"):
-        refresh_report(spark, f"{tmp_path}/silver", f"{tmp_path}/report")
+        refresh_report(spark, f"{tmp_path}/silver", str(tmp_path))
 
-    (report,) = (tmp_path / "report").glob("*.json")
+    assert (tmp_path / "silver").exists()
+    (report,) = charts.glob("*.json")
     series = [json.loads(line) for line in report.read_text().splitlines()]
     assert all(it["generated_at"] for it in series)
     assert {(it["chart"], it["series"]): list(zip(it["labels"], it["data"])) for it in series} == {

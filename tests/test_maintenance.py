@@ -118,7 +118,6 @@ def test_files_of_another_layout_are_rewritten_in_the_declared_types(spark, tmp_
     )
     files = data_files(source)
     target = tmp_path / "100% repaired+"
-    repair_event_table(spark, source, str(target), declared)
     repaired = repair_event_table(spark, source, str(target), declared)
     expected = [(at(hours=5), START.date(), 5, True), (at(hours=7), START.date(), 7, False)]
     assert sorted(tuples(repaired)) == expected
@@ -127,12 +126,12 @@ def test_files_of_another_layout_are_rewritten_in_the_declared_types(spark, tmp_
     assert sound_file in [path.read_bytes() for path in target.glob("*.parquet")]
 
 
-def test_a_repair_refuses_to_lose_values(spark, tmp_path):
-    source, target = write_files(tmp_path / "mixed", old={"n": "many"}), f"{tmp_path}/repaired"
+def test_a_repair_refuses_to_lose_values_or_to_replace_anything(spark, tmp_path):
+    source = write_files(tmp_path / "mixed", old={"n": "many"})
     with pytest.raises(PySparkException, match="is no bigint"):
-        repair_schema(spark, source, target, schema(n=BIGINT))
+        repair_schema(spark, source, f"{tmp_path}/first", schema(n=BIGINT))
     with pytest.raises(RepairError, match="lack total"):
-        repair_schema(spark, source, target, schema(total=BIGINT))
-    for overlapping in (f"file:{source}/", f"{source}/inside", str(tmp_path)):
-        with pytest.raises(ValueError, match="location of its own"):
-            repair_schema(spark, source, overlapping, schema(n=BIGINT))
+        repair_schema(spark, source, f"{tmp_path}/second", schema(total=BIGINT))
+    for taken in (f"file:{source}/", f"{source}/inside", str(tmp_path)):
+        with pytest.raises(RepairError, match="location of its own"):
+            repair_schema(spark, source, taken, schema(n=BIGINT))

@@ -68,6 +68,8 @@ def test_segments_are_compact_and_do_not_depend_on_the_layout(events, exact):
 def test_fewer_devices_than_segments_are_still_segmented(spark):
     alone = cleaned(spark, [event(temperature_c=None)])
     assert tuples(segment_devices(alone)) == [("DEV_1", 0.0, None, 50.0, -60.0, 0)]
+    pair = cleaned(spark, [event(), event(device_id="DEV_2", battery_pct=9.0, alert_flag=True)])
+    assert {row.segment for row in segment_devices(pair).collect()} == {0, 1}
 
 
 def _log_loss(is_alert, probability):
