@@ -18,6 +18,11 @@ def is_critical() -> Column:
     return F.expr(IS_CRITICAL_SQL)
 
 
+def is_offline_alert() -> Column:
+    """Whether a cleaned event says that its device is offline, whatever its alert flag says."""
+    return F.col("alert_type") == "offline"
+
+
 def anomaly_level_sql(
     alerts: str, critical: str, *, alert_sum: str, critical_sum: str, days: str
 ) -> str:

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.alerts import is_critical
+from sensorlake.functions.alerts import is_critical, is_offline_alert
 from sensorlake.functions.columns import named
 from sensorlake.functions.times import seconds_between
 from sensorlake.operators.components import connected_components
@@ -34,11 +34,10 @@ def outages(events: DataFrame) -> DataFrame:
     The offline times of an outage are those that share their next normal time. That is looked up
     within each day. Only what a day leaves open, and its first normal time, crosses days.
     """
-    offline_alerts = F.count_if(F.col("alert_type") == "offline")
     moments = (
         events.where(F.isnotnull("device_id"))
         .groupBy("device_id", "event_date", "event_ts")
-        .agg(offline_alerts.alias("offline_alerts"))
+        .agg(F.count_if(is_offline_alert()).alias("offline_alerts"))
     )
     time, is_offline = F.col("event_ts"), F.col("offline_alerts") > 0
     day = Window.partitionBy("device_id", "event_date")

@@ -1,7 +1,9 @@
 """The alert reports, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake.functions.alerts import is_critical, is_offline_alert
 from sensorlake.plans.alerts import anomalies, availability, grouping
 from sensorlake.plans.silver.frames import open_telemetry
 
@@ -13,13 +15,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outage of a device, from its first offline alert until it reports normally again."""
-    return grouping.outages(open_telemetry(spark, data_dir).events())
+    return grouping.outages(open_telemetry(spark, data_dir).counting_only(is_offline_alert()))
 
 
 def site_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, the time that its devices spent in outages and the share that is left."""
     telemetry = open_telemetry(spark, data_dir)
-    return availability.daily_availability(telemetry.events(), telemetry.devices())
+    events = telemetry.counting_only(is_offline_alert())
+    return availability.daily_availability(events, telemetry.devices())
 
 
 def site_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +37,5 @@ def device_abnormal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site day graded against the week before it."""
-    return anomalies.site_grade_history(open_telemetry(spark, data_dir).events())
+    events = open_telemetry(spark, data_dir).counting_only(F.col("alert_flag") | is_critical())
+    return anomalies.site_grade_history(events)

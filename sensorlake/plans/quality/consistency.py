@@ -1,4 +1,8 @@
-"""Checks on cleaned events: against the registries, and for how much was repaired."""
+"""Checks on cleaned events: against the registries, and for how much was repaired.
+
+The registry checks concern few events and pick them with a semi or anti join. If the registry is
+small enough to broadcast, Spark moves that join down to the scan, ahead of every shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +26,14 @@ def inactive_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
         )
     )
     registered = inactive_devices(devices).select("device_id", "site_id", "status")
-    return registered.join(activity, "device_id")
+    return registered.join(activity.join(registered, "device_id", "semi"), "device_id")
 
 
 def registry_mismatches(events: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """The pairs of device and site in the events that the registries don't bear out."""
     pairs = events.groupBy("device_id", "site_id").agg(F.count("*").alias("event_count"))
+    sound_pairs = devices.join(sites, "site_id", "semi")
+    pairs = pairs.join(sound_pairs, ["device_id", "site_id"], "anti")
     known_devices = devices.select(
         "device_id", *named(registry_site_id=F.col("site_id"), unknown_device=F.lit(False))
     )

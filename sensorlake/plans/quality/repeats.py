@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named, names_where
 from sensorlake.operators.dedup import keep_first
-from sensorlake.operators.joins import lookup
 from sensorlake.plans.silver.events import without_nans
 from sensorlake.schemas import EVENT_COLUMNS
+from sensorlake.sources.scratch import materialise
 
 
 def first_copy_by_id(raw_events: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def repeated_ids(raw_events: DataFrame) -> DataFrame:
     The few repeated ids are found first, so that only their rows are compared column by column.
     """
     repeated = raw_events.groupBy("event_id").count().where("count > 1").select("event_id")
-    rows = lookup(without_nans(raw_events), repeated, ["event_id"], "left_semi")
+    rows = without_nans(raw_events).join(materialise(repeated, "repeated-ids"), "event_id", "semi")
     # Without this shuffle, Spark would keep a hot id in one task for the aggregates that follow.
     rows = rows.hint("rebalance")
     versions = rows.groupBy(*EVENT_COLUMNS).agg(

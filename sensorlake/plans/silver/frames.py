@@ -7,7 +7,7 @@ that it needs. Both give the same result.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorlake.plans.silver import events, registries
 from sensorlake.plans.silver.layer import BY_DATE, LOADED_AT, SilverLayer, write_silver
@@ -38,6 +38,12 @@ class RawTelemetry:
         """Repaired events without repeats. Missing battery readings stay missing."""
         return events.repair_readings(events.distinct_events(self._raw("sensor_events")))
 
+    def counting_only(self, counted: Column) -> DataFrame:
+        """All repaired events, of which only the ``counted`` ones are shuffled to drop repeats."""
+        counted = counted.eqNullSafe(True)
+        others = self.copies().where(~counted).drop("received_at")
+        return self.events().where(counted).unionByName(others)
+
     def filled_events(self) -> DataFrame:
         """Repaired events without repeats and with missing battery readings filled."""
         return events.filled_events(self._raw("sensor_events"))
@@ -68,6 +74,10 @@ class StoredTelemetry:
         """The silver events with only those battery readings that were measured."""
         return events.without_battery_fill(self.filled_events())
 
+    def counting_only(self, counted: Column) -> DataFrame:
+        """The same as :meth:`events`, whichever are ``counted``."""
+        return self.events()
+
     def filled_events(self) -> DataFrame:
         """The silver events."""
         return self.silver.events.read().drop(LOADED_AT)
