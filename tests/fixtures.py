@@ -9,9 +9,9 @@ from sensorlake.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
-# Small jobs spend their time compiling and describing plans, so both are kept short.
+# Tasks get a second attempt, as on a cluster. The other settings trim the fixed cost of small jobs.
 _TEST_SETTINGS = {
-    "spark.master": "local[*]",
+    "spark.master": "local[*,2]",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.enabled": "false",
