@@ -26,7 +26,9 @@ from sensorlake.schemas import (
     TIMED_EVENT,
     schema,
 )
-from sensorlake.sources.tables import distinct_values
+
+# The most id hashes, of eight bytes each, that are broadcast to find the rivals of stray rows.
+MAX_STRAYS = 1_000_000
 
 _REPAIRABLE = schema(temperature_c=DOUBLE, signal_strength=DOUBLE, alert_type=STRING)
 
@@ -52,17 +54,32 @@ def _undo_repairs(stored: DataFrame) -> DataFrame:
     return without_battery_fill(restored).select(*EVENT_COLUMNS)
 
 
-def new_events(raw_events: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _rivals(copies: DataFrame, stored: DataFrame, max_strays: int) -> DataFrame:
+    """The stored events that some of the copies might repeat.
+
+    Copies share their event's date, so only the offered dates are read. Of a date that is offered
+    just a few stray rows, only events with their ids go on, and the rest is never shuffled.
+    """
+    copies = copies.withColumn("event_date", F.col("event_ts").cast("date"))
+    offered = dict(copies.groupBy("event_date").count().collect())
+    stray_dates = {day for day, rows in offered.items() if rows * len(offered) <= max_strays}
+    is_stray, id_hash = is_one_of("event_date", stray_dates), F.xxhash64("event_id")
+    strays = F.broadcast(copies.where(is_stray).select(id_hash.alias("stray_hash")))
+    by_id = stored.where(is_stray).join(strays, id_hash == F.col("stray_hash"), "semi")
+    return stored.where(is_one_of("event_date", offered.keys() - stray_dates)).union(by_id)
+
+
+def new_events(
+    raw_events: DataFrame, stored: DataFrame | None, max_strays: int = MAX_STRAYS
+) -> DataFrame:
     """The events that are not among the stored ones, repaired, with their first ``received_at``.
 
-    Copies share their event's date, so only stored rows of the offered dates are read. They take
-    part in the same shuffle that removes the repeats among the raw rows.
+    Stored events take part in the same shuffle that removes the repeats among the raw rows.
     """
     if stored is None:
         return _repair_reversibly(first_arrivals(raw_events))
     copies = timed_copies(raw_events)
-    dates = distinct_values(copies, F.col("event_ts").cast("date"))
-    rivals = _undo_repairs(stored.where(is_one_of("event_date", dates)))
+    rivals = _undo_repairs(_rivals(copies, stored, max_strays))
     events = (
         union_all([copies, rivals.withColumn("is_stored", F.lit(True))])
         .groupBy(*EVENT_COLUMNS)

@@ -1,6 +1,6 @@
 """Loading events by daily delivery: all raw events that were received on one date."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,10 @@ class LoadedEvents:
         """The deliveries recorded so far."""
         return sorted(map(date.fromisoformat, list_names(self.spark, self._record)))
 
+    def write(self, events: DataFrame, deliveries: list[date]) -> None:
+        """Write the deliveries' partitions. A single one needs no shuffle to tell them apart."""
+        replace(self.table, presorted=len(deliveries) == 1).replace_partitions(events)
+
     def record(self, deliveries: list[date]) -> None:
         """Record deliveries as finished, earliest first, so that a stop leaves no gap."""
         for delivery in sorted(deliveries):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import is_one_of, named
+from sensorlake.operators.joins import measured_lookup
 from sensorlake.plans.gold.views import DAILY_COUNTS
 from sensorlake.plans.maintenance.deliveries import LoadedEvents
 from sensorlake.schemas import BIGINT, DATE, STRING, schema
@@ -43,7 +44,7 @@ class IncrementalDailyCounts:
         """Apply the deliveries up to ``through`` that are not applied yet; return their dates."""
         applied = []
         for deliveries in self._counted.pending_steps(raw_events, through):
-            self._counted.table.replace_partitions(self._counted.brought_by(raw_events, deliveries))
+            self._counted.write(self._counted.brought_by(raw_events, deliveries), deliveries)
             revised = materialise(self._revised_site_days(deliveries), "site-days")
             self._site_days.upsert(revised, ["date", "site_id"])
             self._counted.record(deliveries)
@@ -51,18 +52,18 @@ class IncrementalDailyCounts:
         return applied
 
     def _revised_site_days(self, deliveries: list[date]) -> DataFrame:
-        stored, is_new = self._counted.table.read_or_empty(), is_one_of("load_date", deliveries)
+        """Count again each site day to which the deliveries have added events."""
+        stored, site_day = self._counted.table.read_or_empty(), ["event_date", "site_id"]
+        added = stored.where(is_one_of("load_date", deliveries))
+        revised = added.select(*site_day, F.lit(True).alias("is_revised")).distinct()
+        counted = stored.where(
+            is_one_of("load_date", self._counted.finished() + deliveries)
+            & is_one_of("event_date", distinct_values(added, "event_date"))
+        )
+        loads = named(delivery_count=F.count_distinct("load_date"), last_changed=F.max("load_date"))
         return (
-            stored.where(is_one_of("load_date", self._counted.finished() + deliveries))
-            .where(is_one_of("event_date", distinct_values(stored.where(is_new), "event_date")))
+            measured_lookup(counted, revised, site_day, match_nulls=True)
+            .where("is_revised")
             .groupBy(F.col("event_date").alias("date"), "site_id")
-            .agg(
-                *map(F.expr, DAILY_COUNTS),
-                *named(
-                    delivery_count=F.count_distinct("load_date"),
-                    last_changed=F.max("load_date"),
-                    revised=F.bool_or(is_new),
-                ),
-            )
-            .where("revised")
+            .agg(*map(F.expr, DAILY_COUNTS), *loads)
         )

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.joins import lookup
 from sensorlake.operators.medians import running_medians
 from sensorlake.plans.maintenance.deliveries import LoadedEvents
 from sensorlake.schemas import BIGINT, DATE, DOUBLE, EVENT_COLUMNS, STRING, schema
@@ -41,10 +40,9 @@ class IncrementalSilver:
         for deliveries in self._loaded.pending_steps(raw_events, through):
             events = materialise(self._loaded.brought_by(raw_events, deliveries), "arrivals")
             self._levels.replace_partitions(_measured_levels(events))
-            filled = lookup(events, self._medians(deliveries), ["site_id", "load_date"])
-            self._loaded.table.replace_partitions(
-                filled.withColumn("battery_pct", F.coalesce("battery_pct", "median"))
-            )
+            events = events.join(self._medians(deliveries), ["site_id", "load_date"], "left")
+            filled = events.withColumn("battery_pct", F.coalesce("battery_pct", "median"))
+            self._loaded.write(filled, deliveries)
             self._loaded.record(deliveries)
             loaded += deliveries
         return loaded

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.crosscheck import statement
 from sensorlake.plans.gold.catalog import scratch_database
+from sensorlake.plans.maintenance.arrivals import new_events
 from sensorlake.plans.maintenance.backfill import backfill
 from sensorlake.plans.maintenance.deliveries import LoadedEvents
 from sensorlake.plans.maintenance.incremental_gold import IncrementalDailyCounts
@@ -28,6 +29,14 @@ from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.stopping import stopped_at
 
 
+@pytest.mark.parametrize("max_strays", [0, 2, 100], ids=["by date", "mixed", "by id"])
+def test_resends_are_recognised_on_busy_and_on_stray_dates(spark, max_strays):
+    old, recent, unseen = event(at(days=0)), event(at(days=9)), event(at(days=9))
+    stored = new_events(raw(spark, "sensor_events", [old, event(at(days=0)), recent]), None)
+    found = new_events(raw(spark, "sensor_events", [old, recent, unseen]), stored, max_strays)
+    assert [row.event_id for row in found.collect()] == [unseen["event_id"]]
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
