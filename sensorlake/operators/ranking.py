@@ -1,19 +1,29 @@
-"""Numbering report rows."""
+"""Numbering report rows with a ``position`` from 1. The order should leave no ties."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import named
+from sensorlake.sources.scratch import materialise
 
-def numbered(rows: DataFrame, *order_by: Column | str) -> DataFrame:
-    """Put a ``position`` from 1 in front of the rows of a report.
 
-    One task does the numbering, so this is for rows of a known small number, such as a top list
-    or one row per category or site. The order should leave no ties.
-    """
-    position = F.row_number().over(Window.orderBy(*order_by))
-    return rows.select(position.alias("position"), "*")
+def numbered_few(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Number, in one task, rows of a fixed small count, such as one per allowed category."""
+    return rows.select(F.row_number().over(Window.orderBy(*order_by)).alias("position"), "*")
 
 
 def top(rows: DataFrame, count: int, *order_by: Column | str) -> DataFrame:
     """The first ``count`` of any number of rows, numbered. Each task passes on only its best."""
-    return numbered(rows.orderBy(*order_by).limit(count), *order_by)
+    return numbered_few(rows.orderBy(*order_by).limit(count), *order_by)
+
+
+def numbered(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Number any number of rows. Each task counts along a sorted range, and the ranges add up."""
+    place = named(sort_range=F.spark_partition_id(), row_id=F.monotonically_increasing_id())
+    placed = materialise(rows.orderBy(*order_by).select("*", *place), "sorted")
+    sizes = placed.groupBy("sort_range").agg(*named(size=F.count("*"), last_id=F.max("row_id")))
+    last_position = F.sum("size").over(Window.orderBy("sort_range"))
+    shifts = sizes.select("sort_range", (last_position - F.col("last_id")).alias("shift"))
+    position = (F.col("row_id") + F.col("shift")).cast("int").alias("position")
+    # One row per task of the sort.
+    return placed.join(F.broadcast(shifts), "sort_range").select(position, *rows.columns)

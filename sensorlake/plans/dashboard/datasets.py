@@ -4,12 +4,14 @@ Events are aggregated first and named afterwards. Unlike the gold views, the cha
 events that lack the id they are grouped by, and round halves to even.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.functions.numbers import round_half_even
-from sensorlake.operators.ranking import numbered, top
+from sensorlake.operators.ranking import numbered, numbered_few, top
 
 TOP_COUNT = 5
 
@@ -79,7 +81,7 @@ def top_sites_trend(trend: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 def alert_breakdown(events: DataFrame) -> DataFrame:
     """The number of events of each alert type, largest first."""
     counts = events.where(F.isnotnull("alert_type")).groupBy("alert_type").count()
-    return numbered(counts, F.desc("count"), "alert_type")
+    return numbered_few(counts, F.desc("count"), "alert_type")
 
 
 def _mean_levels(rows: DataFrame, key: str, mean: Column) -> DataFrame:
@@ -99,10 +101,12 @@ def battery_by_type(events: DataFrame, devices: DataFrame) -> DataFrame:
     )
     mean = F.try_divide(F.sum("level_sum"), F.sum("levels"))
     means = _mean_levels(by_device.join(devices, "device_id", "left"), "device_type", mean)
-    return numbered(means, F.asc_nulls_last("avg_battery_pct"), "device_type")
+    return numbered_few(means, F.asc_nulls_last("avg_battery_pct"), "device_type")
 
 
-def battery_by_site(events: DataFrame, sites: DataFrame) -> DataFrame:
+def battery_by_site(
+    events: DataFrame, sites: DataFrame, number: Callable[..., DataFrame] = numbered
+) -> DataFrame:
     """The mean battery level over the events of each site, lowest first."""
     means = _mean_levels(events, "site_id", F.avg("battery_pct"))
-    return numbered(_with_site_name(means, sites), F.asc_nulls_last("avg_battery_pct"), "site_id")
+    return number(_with_site_name(means, sites), F.asc_nulls_last("avg_battery_pct"), "site_id")

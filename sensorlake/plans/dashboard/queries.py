@@ -47,7 +47,8 @@ def dashboard_battery_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_battery_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each site, lowest first."""
     telemetry = open_telemetry(spark, data_dir)
-    return datasets.battery_by_site(telemetry.filled_events(), telemetry.sites())
+    levels = datasets.battery_by_site(telemetry.filled_events(), telemetry.sites())
+    return levels.orderBy("position")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

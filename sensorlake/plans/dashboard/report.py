@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sensorlake.functions.columns import named
+from sensorlake.operators.ranking import numbered_few
 from sensorlake.operators.reshape import stack
 from sensorlake.plans.dashboard import datasets
 from sensorlake.plans.silver.layer import SilverLayer
@@ -34,19 +35,14 @@ def chart_series(events: DataFrame, devices: DataFrame, sites: DataFrame) -> Dat
     cards = datasets.kpi_cards(events)
     trend = datasets.top_sites_trend(datasets.daily_trend(events, sites))
     lines = trend.groupBy(*named(series_no=F.col("position"), series=F.col("site_name")))
+    type_levels = datasets.battery_by_type(events, devices)
+    # The bars end up in one row, so nothing is gained by numbering them across tasks.
+    site_levels = datasets.battery_by_site(events, sites, numbered_few)
     bar_charts = {
         "top_devices": (datasets.top_devices(events, devices), "label", "alert_count"),
         "alert_breakdown": (datasets.alert_breakdown(events), "alert_type", "count"),
-        "battery_by_type": (
-            datasets.battery_by_type(events, devices),
-            "device_type",
-            "avg_battery_pct",
-        ),
-        "battery_by_site": (
-            datasets.battery_by_site(events, sites),
-            "site_name",
-            "avg_battery_pct",
-        ),
+        "battery_by_type": (type_levels, "device_type", "avg_battery_pct"),
+        "battery_by_site": (site_levels, "site_name", "avg_battery_pct"),
     }
     charts = {
         "kpi": cards.select(*named(labels=F.lit(cards.columns), data=F.array(*cards.columns))),

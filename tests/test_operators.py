@@ -13,6 +13,7 @@ from sensorlake.operators.dedup import keep_first, keep_last, thin_out_repeats
 from sensorlake.operators.joins import lookup, measured_lookup, salted_lookup
 from sensorlake.operators.medians import fold_tails, running_medians, weighted_median
 from sensorlake.operators.outliers import Clipping, sigma_clip
+from sensorlake.operators.ranking import numbered
 from sensorlake.operators.sampling import repeatable_sample
 from sensorlake.operators.sessions import sessions
 from sensorlake.operators.timelines import with_neighbours
@@ -42,6 +43,12 @@ def test_lookups_match_null_keys_only_on_request(spark, join):
     assert_same_rows(matched, [("a", 1), ("b", None), (None, 2)])
 
 
+def test_numbering_runs_on_across_the_tasks_of_a_sort(new_session):
+    session = new_session({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 7})
+    found = numbered(session.range(500, numPartitions=3), F.desc("id"))
+    assert_same_rows(found, enumerate(reversed(range(500)), start=1))
+
+
 def test_folding_bounds_every_group_and_keeps_its_exact_median(spark):
     random = Random(1)
     groups = {
