@@ -25,9 +25,10 @@ def slot_spans(events: DataFrame, keys: Sequence[str], time: str, seconds: int)
 
 
 def _from_first_span(value: str, keys: Sequence[str], gap: int) -> Column:
-    """``value`` of the span that opens the session, given spans of a key that don't overlap."""
+    """``value`` of the span that opens the session. Spans may overlap."""
     in_order = Window.partitionBy(*keys).orderBy("started_at")
-    pause = seconds_between(F.lag("ended_at").over(in_order), "started_at")
+    latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = seconds_between(latest_end, "started_at")
     opening = F.when(pause.isNull() | (pause > gap), F.col(value))
     return F.last(opening, ignorenulls=True).over(in_order)
 
@@ -47,7 +48,7 @@ def label_sessions(
 ) -> DataFrame:
     """Add a column ``name`` that is equal for the spans of one session, and null for null keys.
 
-    ``spans`` come from :func:`slot_spans`, possibly by more keys, with a slot length that divides
+    Each span must lie within one session, as those of :func:`slot_spans` do for slots of at most
     ``gap``. The label is the lowest value of ``label_from`` in the session's first slot.
     """
     slotted = spans.withColumn("slot", time_slot("started_at", gap))

@@ -90,15 +90,25 @@ class StreamTarget:
         output_mode: str = "update",
     ) -> StreamingQuery:
         """Pass each batch to ``apply``, which must be safe to repeat, as a restart may do."""
+        return self.on_batches(rows, table_location, lambda batch, _: apply(batch), output_mode)
 
-        def run_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batches(
+        self,
+        rows: DataFrame,
+        table_location: str,
+        apply: Callable[[DataFrame, int], None],
+        output_mode: str = "update",
+    ) -> StreamingQuery:
+        """Pass each batch to ``apply`` with its number, which a repeated batch keeps."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
             # Without this, every action on the batch would run its stateful operators again.
             batch.persist()
             try:
                 batch.count()
                 # A union takes its first frame's session. The batch's own has no adaptive
                 # execution, which the tables need in order to split hot keys and partitions.
-                apply(no_rows(rows.sparkSession, batch.schema).union(batch))
+                apply(no_rows(rows.sparkSession, batch.schema).union(batch), batch_id)
             finally:
                 batch.unpersist()
 

@@ -1,76 +1,67 @@
 """Grouping each site's critical alerts into storms as they stream in.
 
 Spark's session windows need a watermark, which loses late alerts, and would gather a storm's
-devices in one task. This job keeps alert counts per site, device and time slot instead, and after
-each batch regroups only the storms that the new alerts can reach.
+devices in one task. This job keeps one *member* row per storm and device instead, however long the
+storm lasts, and after each batch regroups only the storms that the new alerts can reach.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
-from sensorlake.functions.times import seconds_between, time_slot
-from sensorlake.operators.joins import measured_lookup
+from sensorlake.functions.times import seconds_between
 from sensorlake.operators.sessions import label_sessions, slot_spans
 from sensorlake.schemas import BIGINT, STRING, TIMESTAMP_NTZ, schema
-from sensorlake.sources.tables import SnapshotTable, Table
+from sensorlake.sources.tables import SnapshotTable
 from sensorlake.streaming.feeds import critical_alert_stream
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
-STORMS = schema(
-    site_id=STRING,
-    started_at=TIMESTAMP_NTZ,
-    ended_at=TIMESTAMP_NTZ,
-    alert_count=BIGINT,
-    device_count=BIGINT,
-)
+_PERIOD = schema(site_id=STRING, started_at=TIMESTAMP_NTZ, ended_at=TIMESTAMP_NTZ)
+STORMS = schema(_PERIOD, alert_count=BIGINT, device_count=BIGINT)
+# A storm is named by its start. A member's period runs from its own first to its own last alert.
+_MEMBERS = schema(_PERIOD, storm=TIMESTAMP_NTZ, device_id=STRING, events=BIGINT)
+_STORM = ["site_id", "storm"]
 
-# About a week of slots at the default gap.
-_SLOTS_PER_PARTITION = 700
 
-
-def storms_of(spans: DataFrame, gap: int) -> DataFrame:
-    """The storms that spans of alerts form when pauses of up to ``gap`` seconds are bridged."""
-    return (
+def _absorb(members: DataFrame, storms: DataFrame, alerts: DataFrame, gap: int) -> DataFrame:
+    """The members once new alerts have joined, started or bridged storms."""
+    earliest = alerts.groupBy("site_id").agg(F.min("event_ts").alias("earliest"))
+    reopened = (
+        storms.join(earliest, "site_id")
+        .where(seconds_between("ended_at", "earliest") <= gap)
+        .select("site_id", F.col("started_at").alias("storm"))
+    )
+    new_spans = slot_spans(alerts, ["site_id", "device_id"], "event_ts", gap)
+    spans = members.join(reopened, _STORM, "semi").drop("storm").unionByName(new_spans)
+    regrouped = (
         label_sessions(spans, ["site_id"], gap, label_from="started_at", name="storm")
-        .groupBy("site_id", F.col("storm").alias("started_at"))
+        .groupBy(*_STORM, "device_id")
         .agg(
-            *named(ended_at=F.max("ended_at"), alert_count=F.sum("events")),
-            F.count_distinct("device_id").alias("device_count"),
+            *named(started_at=F.min("started_at"), ended_at=F.max("ended_at")),
+            F.sum("events").alias("events"),
         )
     )
+    return members.join(reopened, _STORM, "anti").unionByName(regrouped)
 
 
-def _regroup(storms: SnapshotTable, spans: Table, changed_spans: DataFrame, gap: int) -> None:
-    """Rebuild each changed site's storms, from the first that its changes can touch onwards."""
-    changes = changed_spans.groupBy("site_id").agg(F.min("started_at").alias("since"))
-    in_reach = F.ifnull(seconds_between("ended_at", "since") <= gap, F.lit(False))
-    stored = storms.read().join(changes, "site_id", "left")
-    starts = stored.where(in_reach).select("site_id", F.col("started_at").alias("since"))
-    reopened = starts.union(changes).groupBy("site_id").agg(F.min("since").alias("since"))
-    first_period = reopened.agg(F.min(_period("since", gap))).first()[0]
-    if first_period is None:
-        return
-    recent = spans.read().where(F.col("period") >= first_period)
-    affected = measured_lookup(recent, reopened, ["site_id"]).where("started_at >= since")
-    storms.publish(stored.where(~in_reach).drop("since").unionByName(storms_of(affected, gap)))
-
-
-def _period(time: str, gap: int) -> Column:
-    return time_slot(time, gap * _SLOTS_PER_PARTITION)
+def _storms_of(members: DataFrame) -> DataFrame:
+    return members.groupBy("site_id", F.col("storm").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        *named(alert_count=F.sum("events"), device_count=F.count("device_id")),
+    )
 
 
 def start_storms(raw_events: DataFrame, target: StreamTarget, gap: int = 900) -> StreamJob:
     """Keep one row per storm. When a late alert bridges two storms, one row replaces both."""
-    alerts = critical_alert_stream(raw_events.where(F.isnotnull("site_id")), target)
-    running_spans = slot_spans(alerts, ["site_id", "device_id"], "event_ts", gap).withColumns(
-        {"slot": time_slot("started_at", gap), "period": _period("started_at", gap)}
-    )
-    spans = target.table("alert_spans", running_spans, ("period",))
-    storms = SnapshotTable(raw_events.sparkSession, f"{target.location}/storms", STORMS)
+    spark = raw_events.sparkSession
+    members = SnapshotTable(spark, f"{target.location}/storm_members", _MEMBERS)
+    storms = SnapshotTable(spark, f"{target.location}/storms", STORMS)
 
-    def merge(changed_spans: DataFrame) -> None:
-        spans.upsert(changed_spans, ["site_id", "device_id", "slot"])
-        _regroup(storms, spans, changed_spans, gap)
+    def merge(new_alerts: DataFrame, batch_id: int) -> None:
+        # Each batch publishes one snapshot, so the version tells if this one is a repeat.
+        if members.version() <= batch_id:
+            members.publish(_absorb(members.read(), storms.read(), new_alerts, gap))
+        storms.publish(_storms_of(members.read()))
 
-    return StreamJob([target.on_changes(running_spans, storms.location, merge)], storms.read)
+    alerts = critical_alert_stream(raw_events.where(F.isnotnull("site_id")), target)
+    return StreamJob([target.on_batches(alerts, storms.location, merge)], storms.read)
