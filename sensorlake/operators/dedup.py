@@ -1,7 +1,7 @@
 """Keeping one row per key.
 
-These are aggregates, not ranking windows: every task reduces its own rows first, so a key with
-very many copies sends only one row per task through the shuffle.
+None of this uses a ranking window. Every task reduces its own rows first, so a key with very many
+copies sends only a few of them through the shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence

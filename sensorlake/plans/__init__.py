@@ -1,6 +1,6 @@
 """The batch jobs, one package per subject.
 
-In each package the jobs take DataFrames and locations, ``queries`` binds them to a folder of raw
+In each package the jobs take DataFrames and locations, ``queries`` binds them to a folder of
 tables as functions of ``(spark, data_dir)``, and ``sql`` holds independent DuckDB statements of
 the same results, which the tests compare them with.
 """

@@ -35,10 +35,14 @@ def _location_clause(spark: SparkSession, location: str) -> str:
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database unless it exists."""
+    """Create the database unless it exists.
+
+    Dropping a database deletes its folder, so it gets an empty one of its own under ``location``.
+    """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"Not a plain database name: {database!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location_clause(spark, location)}")
+    own_folder = _location_clause(spark, f"{location}/{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {own_folder}")
 
 
 def register_table(table: Table, name: str) -> None:

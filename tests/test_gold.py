@@ -84,6 +84,14 @@ def test_published_views_show_reloaded_data_without_being_redefined(spark, tmp_p
         catalog.publish(SilverLayer(spark, f"{tmp_path}/elsewhere"), database)
 
 
+def test_dropping_the_database_leaves_the_silver_files(spark, tmp_path):
+    silver = store_silver(spark, tmp_path / "silver", [event()])
+    database = catalog.scratch_database()
+    catalog.publish(silver, database)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    assert silver.is_built()
+
+
 def test_a_database_name_must_be_plain(spark, tmp_path):
     with pytest.raises(ValueError, match="plain database name"):
         catalog.publish(SilverLayer(spark, str(tmp_path)), "two words")
