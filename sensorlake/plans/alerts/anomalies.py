@@ -45,10 +45,10 @@ def latest_day_grades(daily: DataFrame, key: str, latest_date: Column) -> DataFr
     return _graded(daily, key, *everything).where(F.col("date") == latest_date)
 
 
-def device_grades(events: DataFrame) -> DataFrame:
+def device_grades(events: DataFrame, latest_date: Column) -> DataFrame:
     """The devices that reported on the latest date, graded against their own daily means."""
     daily = daily_alert_counts(events.where(F.isnotnull("device_id")), "device_id")
-    graded = latest_day_grades(daily, "device_id", events.agg(F.max("event_date")).scalar())
+    graded = latest_day_grades(daily, "device_id", latest_date)
     return graded.select(
         "device_id",
         *named(

@@ -1,6 +1,6 @@
 """The alert reports, run from a folder of raw or silver tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.alerts import is_critical, is_offline_alert
@@ -8,6 +8,11 @@ from sensorlake.plans.alerts import anomalies, availability, grouping
 from sensorlake.plans.silver.frames import open_telemetry
 
 
+def _is_graded() -> Column:
+    """Whether an event counts towards an anomaly level."""
+    return F.col("alert_flag") | is_critical()
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated alerts of one device and type, at most half an hour apart, as single episodes."""
     return grouping.episodes(open_telemetry(spark, data_dir).events())
@@ -32,10 +37,13 @@ def site_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_abnormal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's alerts on the latest day, graded against its own daily mean."""
-    return anomalies.device_grades(open_telemetry(spark, data_dir).events())
+    telemetry = open_telemetry(spark, data_dir)
+    latest_date = telemetry.copies().agg(F.max("event_date")).scalar()
+    events = telemetry.counting_only(_is_graded() | (F.col("event_date") == latest_date))
+    return anomalies.device_grades(events, latest_date)
 
 
 def site_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site day graded against the week before it."""
-    events = open_telemetry(spark, data_dir).counting_only(F.col("alert_flag") | is_critical())
+    events = open_telemetry(spark, data_dir).counting_only(_is_graded())
     return anomalies.site_grade_history(events)
