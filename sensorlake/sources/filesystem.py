@@ -63,10 +63,15 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Set the text of a small state file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Set the content of a small file."""
     filesystem, path = _locate(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -1,23 +1,30 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.session import is_local
+from sensorlake.session import is_local, unless_configured
 from sensorlake.sources.filesystem import make_transient_folder
 
+# Once rows are stored, the shuffles that made them need not wait for the garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="sensorlake-")
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if folder := configured or spark.sparkContext.getCheckpointDir():
+        return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
@@ -25,6 +32,13 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/sensorlake/{label}-{uuid4().hex}"
 
 
+def transient_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder that lasts until the application ends."""
+    folder = scratch_location(spark, label)
+    make_transient_folder(spark, folder)
+    return folder
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
@@ -32,7 +46,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     its columns and Spark knows its true size when it chooses a join strategy.
     """
     spark = rows.sparkSession
-    folder = scratch_location(spark, label)
-    make_transient_folder(spark, folder)
-    rows.write.mode("append").parquet(folder)
+    folder = transient_folder(spark, label)
+    with unless_configured(spark, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -3,11 +3,13 @@
 Each table expects one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorlake.functions.columns import is_one_of
@@ -28,6 +30,13 @@ def no_rows(spark: SparkSession, declared: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A frame of a few rows. Unlike one made from a list, it starts no Python worker."""
+    declared = StructType.fromDDL(columns)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def distinct_values(rows: DataFrame, value: Column | str) -> list:
     """The sorted non-null values of a column that has few of them, such as a partition column."""
     return sorted(rows.agg(F.collect_set(value)).first()[0])

@@ -1,7 +1,6 @@
 """Starting streaming queries with checkpoints, and waiting for them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorlake.operators.dedup import thin_out_repeats
-from sensorlake.session import is_local
+from sensorlake.session import is_local, unless_configured
 from sensorlake.sources.tables import Table, no_rows
 
 # State that outgrows the heap lives on disk, and each batch uploads only its changes.
@@ -31,19 +30,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open. A query keeps those it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a job keeps its tables and checkpoints, and how it is triggered.
@@ -120,7 +106,7 @@ class StreamTarget:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.location}/checkpoints/{table_location.rpartition('/')[2]}"
-        with _unless_configured(spark, _stream_settings(spark)):
+        with unless_configured(spark, _stream_settings(spark)):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
