@@ -1,0 +1,178 @@
+"""The language of web pages, by Bayesian fusion of text, markup, address suffix and host.
+
+    P(language | page)  ~  P(text | language) P(declared | language) P(language | host)
+
+Each page's text casts a vote. Grouped sums of the votes give how far a declared language can be
+trusted, and priors for the corpus, each address suffix, each domain and each host. Every level is
+smoothed towards the one above, so a small host borrows from its domain and suffix. A page's own
+vote is left out of its priors, so its text counts only once.
+"""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.functions.columns import computed_once, named
+from sensorlake.llm.language_model import TextModel
+from sensorlake.llm.tasks import ship_library, text_udf
+from sensorlake.operators.joins import lookup
+from sensorlake.sources.scratch import materialise
+
+UNDETERMINED = "und"
+# The address suffixes of countries in which one language prevails.
+COUNTRY_SUFFIXES = {
+    "de": ("at", "de", "li"),
+    "en": ("au", "ie", "nz", "uk", "us"),
+    "es": ("ar", "cl", "es", "mx", "pe", "ve"),
+    "fr": ("fr", "mc", "sn"),
+    "it": ("it",),
+    "ja": ("jp",),
+    "ko": ("kr",),
+    "nl": ("nl",),
+    "pl": ("pl",),
+    "pt": ("br", "pt"),
+    "ru": ("ru",),
+    "zh": ("cn", "tw"),
+}
+_LEVELS = ("suffix", "domain", "host")
+
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
+_DOMAIN = r"(?:^|\.)([^.]+(?:\.(?:ac|co|com|edu|gov|net|org)(?=\.[a-z]{2}$))?\.[^.]+)$"
+_DECLARATIONS = (
+    r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+    r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+)
+_NOT_PROSE = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[^<>]*>)"
+
+
+@dataclass(frozen=True)
+class Beliefs:
+    """What is assumed before the pages are counted.
+
+    A level's prior counts for ``prior_pages`` votes in the level below. A declared language is
+    right in ``declared_trust`` of all cases, and a country's suffix in ``suffix_trust``.
+    """
+
+    prior_pages: float = 10.0
+    declared_trust: float = 0.9
+    suffix_trust: float = 0.7
+
+
+def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Beliefs()) -> DataFrame:
+    """Per row of ``page_id``, ``url`` and ``html``: its ``language`` and that one's ``probability``.
+
+    ``text_language``, ``declared_language`` and ``host_language`` show what each source suggests.
+    Ties go to the language that sorts first. Evidence that is missing, as with a null or empty
+    page or address, or that names an unknown language, is left out. If none is left, or the model
+    knows no language, the result is ``und`` with a null probability. Pages of any length are used
+    whole, every row votes and gets a result, other columns are ignored, and no rows give no rows.
+    """
+    if not model.languages:
+        return _result(pages.select("page_id", _declared()), *[F.lit(None).cast("array<double>")] * 3, ())
+    evidence = materialise(_evidence(pages, model), "language-evidence")
+    rows, vote_sums = evidence, _vote_sums(len(model.languages))
+    for level in _LEVELS:
+        rows = lookup(rows, evidence.groupBy(level).agg(vote_sums.alias(f"{level}_votes")), [level])
+
+    # One row for each known language, and one for the pages that declare none of them.
+    known = F.when(F.col("declared").isin(*model.languages), F.col("declared"))
+    by_declared = dict(evidence.groupBy(known).agg(vote_sums).collect())
+    rows = rows.withColumn("prior", computed_once(_host_prior(by_declared, model.languages, beliefs)))
+    declared = F.try_element_at(_declared_likelihoods(by_declared, model.languages, beliefs), known)
+    fused = F.col("prior")
+    for likelihood in (F.col("vote"), declared):
+        fused = F.zip_with(fused, F.coalesce(likelihood, F.array()), lambda p, q: p * F.nvl(q, F.lit(1.0)))
+
+    has_host = F.col("host").isNotNull()
+    has_evidence = F.col("vote").isNotNull() | known.isNotNull() | has_host
+    rows = rows.withColumn("fused", computed_once(F.when(has_evidence, fused)))
+    return _result(rows, F.col("fused"), F.col("vote"), F.when(has_host, F.col("prior")), model.languages)
+
+
+def _match(text: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _declared() -> Column:
+    return F.lower(F.coalesce(*(_match("html", it) for it in _DECLARATIONS))).alias("declared")
+
+
+def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
+    """Each page's address parts, its ``declared`` language, and its text's ``vote``."""
+    shared = ship_library(pages).sparkSession.sparkContext.broadcast(model)
+    score = text_udf(lambda texts: shared.value.evidence(texts), pa.list_(pa.float64()))
+    prose = F.regexp_replace(F.regexp_replace("html", _NOT_PROSE, " "), r"&#?\w+;", " ")
+    likelihoods = computed_once(F.transform(score(prose), lambda it: F.exp(it)))
+    rows = pages.select("page_id", _declared(), *named(host=_match(F.lower("url"), _HOST), likelihoods=likelihoods))
+    rows = rows.withColumn("total", computed_once(_total("likelihoods")))
+    return rows.select(
+        *("page_id", "declared", "host"),
+        F.coalesce(_match("host", _DOMAIN), "host").alias("domain"),
+        F.substring_index("host", ".", -1).alias("suffix"),
+        F.transform("likelihoods", lambda it: it / F.col("total")).alias("vote"),
+    )
+
+
+def _vote_sums(n_languages: int) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(F.col("vote")[it])) for it in range(n_languages)))
+
+
+def _host_prior(by_declared: dict, languages: tuple[str, ...], beliefs: Beliefs) -> Column:
+    """P(language | host), smoothed from the corpus through suffix and domain down to the host."""
+    votes = [1 + sum(it[number] for it in by_declared.values()) for number in range(len(languages))]
+    hints = [F.col("suffix").isin(*COUNTRY_SUFFIXES.get(it, ())) for it in languages]
+    trust = F.when(F.array_contains(F.array(*hints), True), beliefs.suffix_trust).otherwise(0.0)
+    prior = F.zip_with(
+        F.lit([it / sum(votes) for it in votes]),
+        F.array(*hints),
+        lambda share, is_hinted: (1 - trust) * share + F.when(is_hinted, trust).otherwise(0.0),
+    )
+    own_vote = F.coalesce("vote", F.array())
+    for level in _LEVELS:
+        others = F.zip_with(
+            F.coalesce(f"{level}_votes", own_vote),
+            own_vote,
+            lambda summed, own: F.greatest(summed - F.zeroifnull(own), F.lit(0.0)),
+        )
+        pooled = F.zip_with(others, prior, lambda n, p: F.zeroifnull(n) + beliefs.prior_pages * p)
+        weight = F.array_repeat(_total(others) + beliefs.prior_pages, len(languages))
+        prior = F.zip_with(pooled, weight, lambda part, whole: part / whole)
+    return prior
+
+
+def _declared_likelihoods(by_declared: dict, languages: tuple[str, ...], beliefs: Beliefs) -> Column:
+    """A map from a declared language to P(declared | language), learnt from the votes."""
+    mistaken = (1 - beliefs.declared_trust) / max(len(languages) - 1, 1)
+    counts = {
+        declared: [
+            votes + beliefs.prior_pages * (beliefs.declared_trust if true == declared else mistaken)
+            for true, votes in zip(languages, by_declared.get(declared, [0.0] * len(languages)))
+        ]
+        for declared in languages
+    }
+    totals = [sum(column) for column in zip(*counts.values())]
+    shares = [F.lit([count / total for count, total in zip(row, totals)]) for row in counts.values()]
+    return F.map_from_arrays(F.lit(list(counts)), F.array(*shares))
+
+
+def _result(
+    rows: DataFrame, fused: Column, vote: Column, prior: Column, languages: tuple[str, ...]
+) -> DataFrame:
+    def likeliest(weights: Column) -> Column:
+        place = F.array_position(weights, F.array_max(weights)).cast("int")
+        return F.try_element_at(F.lit(list(languages)).cast("array<string>"), place)
+
+    return rows.select(
+        "page_id",
+        F.coalesce(likeliest(fused), F.lit(UNDETERMINED)).alias("language"),
+        (F.array_max(fused) / _total(fused)).alias("probability"),
+        likeliest(vote).alias("text_language"),
+        F.col("declared").alias("declared_language"),
+        likeliest(prior).alias("host_language"),
+    )

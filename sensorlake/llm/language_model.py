@@ -1,0 +1,83 @@
+"""How likely a text is in each language: a naive Bayes model of its byte trigrams."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.llm.arrays import flat_bytes
+from sensorlake.llm.tasks import ship_library, text_slices
+
+# Together these bound a model, which is broadcast, to 64 MiB.
+MAX_LANGUAGES = 256
+_BUCKET_BITS = 16
+
+_SMOOTHING = 0.1
+# Keeps the bytes of letters, lower-cases A-Z and turns all other ASCII into 0.
+_FOLDED = np.array(
+    [byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalpha() for byte in range(256)],
+    np.uint8,
+)
+
+
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each letter byte with its two neighbours, and the offsets of the texts."""
+    data, offsets = flat_bytes(texts)
+    spaced = np.insert(_FOLDED[data], offsets, 0).astype(np.uint32)
+    triples = spaced[:-2] << 16 | spaced[1:-1] << 8 | spaced[2:]
+    letters = np.flatnonzero(spaced[1:-1] > 0)
+    buckets = (triples[letters] * np.uint32(0x9E3779B1)) >> (32 - _BUCKET_BITS)
+    return buckets.astype(np.intp), np.searchsorted(letters, offsets + np.arange(len(offsets)))
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """For each of the ``languages``, the log probability of every trigram bucket."""
+
+    languages: tuple[str, ...]
+    log_probabilities: np.ndarray
+
+    @classmethod
+    def fit(cls, docs: DataFrame) -> "TextModel":
+        """Count the trigrams of every whole ``text`` that has a ``lang``, such as ``de``."""
+        labelled = ship_library(docs).select(F.lower("lang").alias("lang"), "text").dropna(subset="lang")
+        found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
+        if len(found) > MAX_LANGUAGES:
+            raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart.")
+        languages = tuple(sorted(row.lang for row in found))
+        n_cells = len(languages) << _BUCKET_BITS
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(n_cells, np.int64)
+            for rows in text_slices(batches):
+                buckets, offsets = _trigrams(rows["text"])
+                numbers = np.searchsorted(languages, rows["lang"].to_pylist())
+                np.add.at(counts, np.repeat(numbers << _BUCKET_BITS, np.diff(offsets)) + buckets, 1)
+            cells = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": cells, "seen": counts[cells]})
+
+        partial = labelled.mapInArrow(count, "cell long, seen long")
+        totals = partial.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
+        counts = np.full((len(languages), 1 << _BUCKET_BITS), _SMOOTHING)
+        counts.flat[totals["cell"].to_numpy()] += totals["seen"].to_numpy()
+        return cls(languages, np.log(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32))
+
+    def evidence(self, texts: pa.Array) -> pa.Array:
+        """Per text, the log likelihood of each language less the best one; null without letters.
+
+        Overlapping trigrams are far from independent, so ``n`` of them count as the square root
+        of ``n``. Other evidence can then still outvote a short or mixed text.
+        """
+        buckets, offsets = _trigrams(texts)
+        lengths = np.diff(offsets)
+        filled = lengths > 0
+        scores = np.zeros((len(texts), len(self.languages)))
+        for number, table in enumerate(self.log_probabilities):
+            summed = np.add.reduceat(table[buckets], offsets[:-1][filled], dtype=np.float64)
+            scores[filled, number] = summed / np.sqrt(lengths[filled])
+        scores -= scores.max(axis=1, keepdims=True)
+        starts = np.arange(len(texts) + 1) * len(self.languages)
+        return pa.ListArray.from_arrays(starts, scores.ravel(), mask=pa.array(~filled))
