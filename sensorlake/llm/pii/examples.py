@@ -8,6 +8,7 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from sensorlake.llm.pii.patterns import Span
 from sensorlake.llm.pii.tagger import Example
@@ -28,17 +29,23 @@ INTRODUCTIONS = {
         *("SSN {}", "SSN: {}", "phone {}", "phone: {}", "Tel. {}", "mobile: {}"),
     ),
 }
-CUES = tuple(
-    sorted({word for own in INTRODUCTIONS.values() for word in re.findall(r"\w+", " ".join(own).lower())})
-)
+_CUE_TEXT = " ".join(["sir", "madam", *chain(*INTRODUCTIONS.values())]).lower()
+CUES = tuple(sorted(set(re.findall(r"\w+", _CUE_TEXT))))
 # Harmless phrases that look like an introduction, or hold a token that looks like personal data.
 _DECOYS = (
     *("Dear Sir,", "Dear Madam,", "{cue} {word}", "{cue}: {word}", "{cue}. {word}", "{cue} {year}"),
-    *("is {Word}", "my {Word}", "is {code}", "is {number}", "number {number}", "{cue} {word}. {Word}"),
+    *(
+        "is {Word}",
+        "my {Word}",
+        "is {code}",
+        "is {number}",
+        "number {number}",
+        "{cue} {word}. {Word}",
+    ),
     *("dear. {Word}", "name. {Word}", "{Word} {Word}", "{Word}", "{WORD}", "{year}", "{number}"),
     *("{code}", "{word}: {code}", "{word}: {Word}", "{word} = {number}", "{cue} {word} {Word}"),
+    *("{headline}", "{word}. {headline}"),
 )
-CUES += ("sir", "madam")
 
 _WORDS_PER_EXAMPLE = 60
 _PHRASES_PER_EXAMPLE = 4
@@ -64,6 +71,7 @@ def _decoy(chance: random.Random) -> str:
         "word": lambda: _word(chance),
         "Word": lambda: _word(chance).title(),
         "WORD": lambda: _word(chance).upper(),
+        "headline": lambda: " ".join(_word(chance) for _ in range(chance.randint(3, 20))).title(),
         "year": lambda: _digits(chance, 1, 4),
         "number": lambda: _digits(chance, 6, 13),
         "code": lambda: _code(chance),
@@ -83,7 +91,9 @@ def _mentions(chance: random.Random) -> Iterator[Example]:
         yield _mention("{}", "account", _digits(chance, 14, 19))
         return
     names = [_word(chance).title() for _ in range(chance.choice([1, 2, 2, 2, 3]))]
-    value = {"name": " ".join(names), "secret": _code(chance), "account": _digits(chance, 6, 16)}[kind]
+    value = {
+        "name": " ".join(names), "secret": _code(chance), "account": _digits(chance, 6, 16)
+    }[kind]
     yield _mention(chance.choice(INTRODUCTIONS[kind]), kind, value)
     for _ in range(chance.randint(0, 3)):
         variants = [value, names[0], names[-1], names[-1].upper()] if kind == "name" else [value]
@@ -98,7 +108,11 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[Ex
     chance, examples = random.Random(seed), []
     for number in range(count):
         words = re.findall(r"\S+\s?", prose[number] + " ") if number < len(prose) else []
-        words = [it for it in words if not re.search(r"\d", it) and it.lower().strip(" \n.,:") not in CUES]
+        words = [
+            it
+            for it in words
+            if not re.search(r"\d", it) and it.lower().strip(" \n.,:") not in CUES
+        ]
         at = chance.randrange(max(len(words) - _WORDS_PER_EXAMPLE, 0) + 1)
         words = words[at : at + _WORDS_PER_EXAMPLE]
         while len(words) < _WORDS_PER_EXAMPLE:
@@ -110,7 +124,9 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[Ex
             decoy = _decoy(chance)
             echoes = [(decoy.split()[-1], [])] * chance.randint(0, 2)
             for phrase, spans in [*_mentions(chance), (decoy, []), *echoes, (_decoy(chance), [])]:
-                ending = chance.choice([f" {_word(chance)} ", f" {_word(chance)} ", ". ", ", ", "\n"])
+                ending = chance.choice(
+                    [f" {_word(chance)} ", f" {_word(chance)} ", ". ", ", ", "\n"]
+                )
                 parts.insert(chance.randrange(len(parts) + 1), (phrase + ending, spans))
         examples.append(_joined(parts))
     return examples

@@ -6,6 +6,7 @@ at once in each of a fixed number of sweeps, so a document's result doesn't depe
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -18,6 +19,11 @@ class Chain:
 
     joined: np.ndarray
 
+    @property
+    def backward_weight(self) -> np.ndarray:
+        """How much each message to an edge's first token counts."""
+        return self.joined
+
     def ends(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The scores of the edges' first and second tokens."""
         return scores[:, :-1], scores[:, 1:]
@@ -36,6 +42,11 @@ class Skips:
     second: np.ndarray
     joined = True
 
+    @cached_property
+    def backward_weight(self) -> np.ndarray:
+        """A token hears the mean of the edges that start at it, as its repeats are no news."""
+        return 1 / np.bincount(self.first)[self.first].astype(np.float32)
+
     def ends(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The scores of the edges' first and second tokens."""
         return scores.take(self.first, axis=1), scores.take(self.second, axis=1)
@@ -54,13 +65,11 @@ def _weights(scores: np.ndarray) -> np.ndarray:
 class Beliefs:
     """The outcome of sum-product message passing. Each set of edges shares one potential table."""
 
-    def __init__(
-        self, unary: np.ndarray, edges: Sequence[Chain | Skips], pairwise: np.ndarray, sweeps: int = SWEEPS
-    ):
+    def __init__(self, unary: np.ndarray, edges: Sequence[Chain | Skips], pairwise: np.ndarray):
         self._edges, self._potentials = edges, np.exp(pairwise)
         self._messages = [(0, 0)] * len(edges)
         self.scores = unary
-        for _ in range(sweeps):
+        for _ in range(SWEEPS):
             self._messages = [self._send(number) for number in range(len(edges))]
             self.scores = unary.copy()
             for edge_set, messages in zip(edges, self._messages):
@@ -73,8 +82,9 @@ class Beliefs:
 
     def _send(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         (first, second), potential = self._cavities(number), self._potentials[number]
-        joined = self._edges[number].joined
-        return np.log(potential @ second) * joined, np.log(potential.T @ first) * joined
+        edges = self._edges[number]
+        backwards = np.log(potential @ second) * edges.backward_weight
+        return backwards, np.log(potential.T @ first) * edges.joined
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each token."""

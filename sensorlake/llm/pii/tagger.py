@@ -28,7 +28,11 @@ def _code_points(texts: pa.Array, numbers: np.ndarray, positions: np.ndarray) ->
     """Byte positions in the numbered texts, as positions in code points."""
     data, offsets = flat_bytes(texts)
     continuations, origin = np.flatnonzero(data & 0xC0 == 0x80), offsets[numbers]
-    return positions - continuations.searchsorted(origin + positions) + continuations.searchsorted(origin)
+    return (
+        positions
+        - continuations.searchsorted(origin + positions)
+        + continuations.searchsorted(origin)
+    )
 
 
 @dataclass(frozen=True)
@@ -45,18 +49,24 @@ class Tagger:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], cues: Sequence[str], steps: int = 80) -> "Tagger":
-        """Maximise the likelihood of labelled texts with Adam, on the gradients that beliefs give."""
+        """Maximise the likelihood of labelled texts with Adam, taking gradients from beliefs."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         builder, n_labels = _builder(tuple(cues)), len(kinds) + 1
         unary = np.zeros((n_labels, builder.n_features), np.float32)
-        tagger = cls(kinds, tuple(cues), unary, np.zeros((EDGE_SETS, n_labels, n_labels), np.float32))
+        tagger = cls(
+            kinds, tuple(cues), unary, np.zeros((EDGE_SETS, n_labels, n_labels), np.float32)
+        )
         graph = builder.build(pa.array([text for text, _ in examples], pa.string()))
-        truth = np.eye(n_labels, dtype=np.float32).take(_true_labels(graph, examples, kinds), axis=1)
+        truth = np.eye(n_labels, dtype=np.float32).take(
+            _true_labels(graph, examples, kinds), axis=1
+        )
 
         weights = (tagger.unary, tagger.pairwise)
         means, squares = ([np.zeros_like(it) for it in weights] for _ in range(2))
         for step in range(1, steps + 1):
-            for weight, slope, mean, square in zip(weights, tagger._gradients(graph, truth), means, squares):
+            for weight, slope, mean, square in zip(
+                weights, tagger._gradients(graph, truth), means, squares
+            ):
                 slope -= _REGULARISATION * weight
                 mean += 0.2 * (slope - mean)
                 square += 0.1 * (slope**2 - square)
@@ -86,7 +96,9 @@ class Tagger:
         continues = np.zeros(len(labels) + 1, bool)
         continues[1:-1] = graph.edges[0].joined & (labels[1:] == labels[:-1])
         first, last = (np.flatnonzero((labels > 0) & ~it) for it in (continues[:-1], continues[1:]))
-        bounds = _code_points(texts, graph.text[first], np.stack([graph.start[first], graph.end[last]]))
+        bounds = _code_points(
+            texts, graph.text[first], np.stack([graph.start[first], graph.end[last]])
+        )
 
         spans = [[] for _ in range(len(texts))]
         for number, label, (start, end) in zip(graph.text[first], labels[first], bounds.T.tolist()):
@@ -96,7 +108,9 @@ class Tagger:
 
 def _true_labels(graph: Graph, examples: Sequence[Example], kinds: Sequence[str]) -> np.ndarray:
     texts = pa.array([text for text, _ in examples], pa.string())
-    starts, labels = _code_points(texts, graph.text, graph.start), np.zeros(len(graph.text), np.intp)
+    starts, labels = _code_points(texts, graph.text, graph.start), np.zeros(
+        len(graph.text), np.intp
+    )
     firsts = np.searchsorted(graph.text, np.arange(len(examples) + 1))
     for (_, spans), own in zip(examples, map(slice, firsts, firsts[1:])):
         for kind, start, end in spans:

@@ -14,10 +14,19 @@ from sensorlake.llm.arrays import binary_rows, dense_codes, flat_bytes, row_numb
 from sensorlake.llm.memo import WordMemo
 from sensorlake.llm.pii.inference import Chain, Skips
 
-Shape = IntEnum(
-    "Shape", "NONE LOWER OTHER SHORT_NUMBER CAPITALISED UPPER NUMBER LONG_NUMBER CODE LONG_CODE", start=0
-)
-Gap = IntEnum("Gap", "NONE SPACE LINE STOP ASSIGNMENT OTHER", start=0)
+
+class Shape(IntEnum):
+    """What a token looks like. From ``CAPITALISED`` on, it could be personal data."""
+
+    NONE, LOWER, OTHER, SHORT_NUMBER = range(4)
+    CAPITALISED, UPPER, NUMBER, LONG_NUMBER, CODE, LONG_CODE = range(4, 10)
+
+
+class Gap(IntEnum):
+    """What lies between a token and the next."""
+
+    NONE, SPACE, LINE, STOP, ASSIGNMENT, OTHER = range(6)
+
 
 _SEPARATORS = b' \t\n\v\f\r=:,;"()[]{}<>|'
 _IS_SEPARATOR = np.isin(np.arange(256), list(_SEPARATORS))
@@ -77,7 +86,7 @@ class Graph:
 
 
 class GraphBuilder:
-    """Builds graphs in which the lower-case ``cues``, such as ``mrs``, are told from other words."""
+    """Builds graphs in which the lower-case ``cues``, such as ``mrs``, are features."""
 
     def __init__(self, cues: Sequence[str]):
         self._cues = {cue: number for number, cue in enumerate(cues, 1)}
@@ -86,7 +95,7 @@ class GraphBuilder:
         self.n_features = sum(prod(self._sizes[name] for name, _ in it) for it in _FEATURES)
 
     def _describe(self, token: bytes) -> tuple:
-        """``token`` ends with its separators. Similar tokens, as Ann, ANN and Ann's, share a key."""
+        """``token`` ends with its separators. Ann, ANN and Ann's get the same key."""
         rest = token.lstrip(_ENDINGS)
         core = rest.rstrip(_ENDINGS).removesuffix(b"'s").removesuffix("’s".encode())
         word = core.decode(errors="replace")
