@@ -26,7 +26,9 @@ class HashedSuffixes:
         filled = 1
         while filled < len(self._powers):
             block = self._powers[filled : 2 * filled]
-            block[:] = self._reduce(self._powers[: len(block)] * np.uint64(pow(base, filled, modulus)))
+            block[:] = self._reduce(
+                self._powers[: len(block)] * np.uint64(pow(base, filled, modulus))
+            )
             filled *= 2
         self._prefixes = np.zeros(len(text) + 1, np.uint64)
         np.multiply(text, self._powers[:-1], out=self._prefixes[1:], dtype=np.uint64)
@@ -76,7 +78,9 @@ class HashedSuffixes:
         """Whether, byte by byte, all pairs are in order and share exactly that many bytes."""
         left, right = (self._text[ranges(self._starts[it], shared)] for it in (first, second))
         next_left, next_right = self._byte_at(first, shared), self._byte_at(second, shared)
-        return np.array_equal(left, right) and bool(np.all((next_left < next_right) | (next_left < 0)))
+        return (
+            np.array_equal(left, right) and bool(np.all((next_left < next_right) | (next_left < 0)))
+        )
 
 
 def _mergesort(suffixes: HashedSuffixes, place: np.ndarray) -> np.ndarray:
@@ -96,7 +100,8 @@ def _mergesort(suffixes: HashedSuffixes, place: np.ndarray) -> np.ndarray:
             low[pending[is_after]] = middle[is_after] + 1
             high[pending[~is_after]] = middle[~is_after]
         merged = np.full(len(order), -1)
-        merged[low + ahead_in_run] = entering
+        # Only a collision can put entry points out of order; they must still give distinct slots.
+        merged[np.maximum.accumulate(low) + ahead_in_run] = entering
         merged[merged < 0] = order[~in_right_run]
         order, width = merged, 2 * width
     return order
