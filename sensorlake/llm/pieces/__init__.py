@@ -1 +1 @@
-"""SentencePiece encoding by a max-plus scan, and decoding. Start at :mod:`.coding`."""
+"""SentencePiece encoding by a max-plus scan, and decoding. Start at :mod:`.encoding`."""

@@ -1,4 +1,4 @@
-"""Encoding documents to SentencePiece ids, with giant ones spread over many tasks, and decoding.
+"""Encoding documents to SentencePiece ids, with giant ones spread over many tasks.
 
 A long text is cut into chunks at arbitrary characters. Each chunk yields a matrix of best scores
 between the states at its two boundaries, a max-plus scan picks the state at every boundary, and
@@ -6,31 +6,21 @@ each chunk is then traced back on its own. The ids are those of the uncut text.
 chunk has only one state at either end, so it is traced back where it is read, without a shuffle.
 """
 
-import codecs
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from sensorlake.functions.columns import named
-from sensorlake.llm.arrays import flat_bytes, offsets_of, sized_slices
 from sensorlake.llm.pieces.lattice import IDS, Chunk, lattice_of
 from sensorlake.llm.pieces.scan import boundary_states
 from sensorlake.llm.tasks import SLICE_BYTES, ship_library, text_slices, text_udf
 from sensorlake.sources.scratch import materialise
 
 _CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
-_WORD_START = "▁"
-# SentencePiece gives one replacement character for each byte that is not valid UTF-8.
-_PER_BYTE = "sensorlake.replace_each_byte"
-codecs.register_error(_PER_BYTE, lambda error: ("�", error.start + 1))
 
 
 def encode_documents(
@@ -53,7 +43,9 @@ def encode_documents(
 
     def whole(texts: pa.Array) -> pa.Array:
         lattice = lattice_of(content)
-        return lattice.encode_closed([*map(lattice.vocabulary.processor.normalize, texts.to_pylist())])
+        return lattice.encode_closed(
+            [*map(lattice.vocabulary.processor.normalize, texts.to_pylist())]
+        )
 
     is_short = F.octet_length("text") <= chunk_chars
     ids = text_udf(whole, IDS, 2 * SLICE_BYTES)("text").alias("ids")
@@ -65,7 +57,9 @@ def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_chars: int, fan_in: i
     def split(texts: pa.Array) -> pa.Array:
         lattice = lattice_of(model)
         normalised = map(lattice.vocabulary.processor.normalize, texts.to_pylist())
-        return pa.array([lattice.chunks(text, chunk_chars) for text in normalised], pa.list_(_CHUNK))
+        return pa.array(
+            [lattice.chunks(text, chunk_chars) for text in normalised], pa.list_(_CHUNK)
+        )
 
     @F.arrow_udf("array<array<double>>")
     def matrix_of(chunks: pa.Array) -> pa.Array:
@@ -95,65 +89,16 @@ def _backtrace(chunks: DataFrame, model: bytes) -> DataFrame:
         for rows in text_slices(batches):
             lattice, columns = lattice_of(model), rows.select([*Chunk._fields, "entry", "exit"])
             described = zip(*columns.to_pydict().values())
-            traced = [lattice.backtrace(Chunk(*chunk), entry, exit) for *chunk, entry, exit in described]
+            traced = [
+                lattice.backtrace(Chunk(*chunk), entry, exit) for *chunk, entry, exit in described
+            ]
             heads, middles, tails = zip(*traced)
             inner = lattice.encode_closed(middles).to_numpy(zero_copy_only=False)
-            ids = [np.concatenate(it, dtype=np.int32, casting="unsafe") for it in zip(heads, inner, tails)]
+            ids = [
+                np.concatenate(it, dtype=np.int32, casting="unsafe")
+                for it in zip(heads, inner, tails)
+            ]
             yield rows.select(kept).append_column("ids", pa.array(ids, IDS))
 
     result = others.withColumn("ids", F.lit(None).cast("array<int>")).schema
     return chunks.select(*kept, "chunk.*", "entry", "exit").mapInArrow(trace, result)
-
-
-class _Decoder:
-    """Joins the bytes that ids stand for."""
-
-    def __init__(self, model: bytes):
-        self._processor = processor = SentencePieceProcessor(model_proto=model)
-        ids = range(processor.get_piece_size())
-        self._bytes = pa.array(map(self._bytes_of, ids), pa.binary())
-        self._is_silent = np.array(processor.is_control([*ids]))
-        adds_space = processor.normalize("a").startswith(_WORD_START)
-        self._lead = [adds_space and processor.id_to_piece(it).startswith(_WORD_START) for it in ids]
-
-    def _bytes_of(self, piece_id: int) -> bytes:
-        piece = self._processor.id_to_piece(piece_id)
-        if self._processor.is_byte(piece_id):
-            return bytes.fromhex(piece[3:5])
-        if self._processor.is_control(piece_id) or self._processor.is_unknown(piece_id):
-            return self._processor.decode([piece_id]).encode()
-        return piece.replace(_WORD_START, " ").encode()
-
-    def decode(self, rows: pa.ListArray) -> Iterator[str]:
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids < 0) | (ids >= len(self._bytes)), self._processor.unk_id(), ids)
-        is_heard = ~self._is_silent[ids]
-        lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
-        ids, starts = ids[is_heard], offsets_of(is_heard)[offsets_of(lengths)]
-        data, offsets = flat_bytes(self._bytes.take(ids))
-        for first, end in pairwise(starts):
-            added_space = first < end and self._lead[ids[first]]
-            yield data[offsets[first] + added_space : offsets[end]].tobytes().decode(errors=_PER_BYTE)
-
-
-_decoder_of = lru_cache(maxsize=1)(_Decoder)
-
-
-def _decode(rows: pa.Array, model: bytes) -> pa.Array:
-    parts = sized_slices(pc.list_value_length(rows), SLICE_BYTES)
-    texts = [pa.array(_decoder_of(model).decode(rows[part]), pa.string()) for part in parts]
-    return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-
-def decode_documents(encoded: DataFrame, model: Path) -> DataFrame:
-    """All rows and columns, with the ``text`` that their ``ids`` stand for, in place of any other.
-
-    Control ids give nothing, and null or unknown ids give the model's mark for an unknown piece.
-    A null or empty list gives an empty text. The character ``▁`` itself comes back as a space.
-    """
-    content = Path(model).read_bytes()
-
-    def decode(rows: pa.Array) -> pa.Array:
-        return _decode(rows, content)
-
-    return ship_library(encoded).withColumn("text", F.arrow_udf(decode, "string")("ids"))

@@ -76,7 +76,9 @@ class Lattice:
 
     def _states(self, text: str, boundary: int) -> list[State]:
         starts = range(max(boundary - self.vocabulary.longest, 0), boundary)
-        found = ((at + len(it), it) for at in starts for it, _ in self.vocabulary.pieces_at(text, at))
+        found = (
+            (at + len(it), it) for at in starts for it, _ in self.vocabulary.pieces_at(text, at)
+        )
         return [state for state in found if state[0] >= boundary] or [(0, "")]
 
     def _paths_to_exits(self, chunk: Chunk, entry: State) -> list[Path | None]:
@@ -124,7 +126,9 @@ class Lattice:
         is_cut[self.vocabulary.forced_cuts(characters)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = self._memo(binary_rows(characters, cuts))
-        return pa.ListArray.from_arrays(stretches.offsets.take(cuts.searchsorted(offsets)), stretches.values)
+        return pa.ListArray.from_arrays(
+            stretches.offsets.take(cuts.searchsorted(offsets)), stretches.values
+        )
 
     def _encode_stretches(self, stretches: list[bytes]) -> pa.Array:
         texts = (stretch.decode("utf-32-le") for stretch in stretches)

@@ -24,6 +24,10 @@ def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return product - product.max()
 
 
+def _product(matrices: list[Matrix]) -> Matrix:
+    return reduce(max_plus, map(np.array, matrices)).tolist()
+
+
 def states_between(matrices: list[Matrix], entry: int, exit: int) -> list[tuple[int, int]]:
     """Each matrix's entry and exit state on the best path from ``entry`` to ``exit``."""
     steps = [np.array(matrix) for matrix in matrices]
@@ -46,11 +50,13 @@ def boundary_states(nodes: DataFrame, most_nodes: int, fan_in: int) -> DataFrame
         groups = groups.withColumns({"entry": F.lit(0), "exit": F.lit(0)})
     else:
         groups = materialise(groups, "matrices")
-        product = F.udf(lambda it: reduce(max_plus, map(np.array, it)).tolist(), "array<array<double>>")
+        product = F.udf(_product, "array<array<double>>", useArrow=False)
         parents = groups.select("document", "node", product("matrices").alias("matrix"))
         above = boundary_states(parents, -(-most_nodes // fan_in), fan_in)
         groups = groups.join(above, ["document", "node"])
 
-    descend = F.udf(states_between, "array<struct<entry:int, exit:int>>")
+    descend = F.udf(states_between, "array<struct<entry:int, exit:int>>", useArrow=False)
     members = groups.select("document", "node", F.posexplode(descend("matrices", "entry", "exit")))
-    return members.select("document", (F.col("node") * fan_in + F.col("pos")).alias("node"), "col.*")
+    return members.select(
+        "document", (F.col("node") * fan_in + F.col("pos")).alias("node"), "col.*"
+    )

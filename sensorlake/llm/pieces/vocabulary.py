@@ -57,11 +57,17 @@ class Vocabulary:
 
     def __init__(self, model: bytes):
         self.processor = processor = SentencePieceProcessor(model_proto=model)
-        parts = [(number, dict(_fields(value))) for number, value in _fields(model) if number <= _TRAINER_FIELD]
+        parts = [
+            (number, dict(_fields(value)))
+            for number, value in _fields(model)
+            if number <= _TRAINER_FIELD
+        ]
         types = [it.get(_TYPE_FIELD, _NORMAL) for number, it in parts if number == _PIECE_FIELD]
         trainer = dict(parts).get(_TRAINER_FIELD, {})
         kind = trainer.get(_TYPE_FIELD, _UNIGRAM)
-        if kind > _BPE or not trainer.get(_BYTE_FALLBACK_FIELD) or {_USER_DEFINED, _UNUSED} & {*types}:
+        if kind > _BPE or not trainer.get(_BYTE_FALLBACK_FIELD) or {
+            _USER_DEFINED, _UNUSED
+        } & {*types}:
             raise ValueError(f"Unsupported model. Expected: {self.__doc__}")
 
         self._ids = {processor.id_to_piece(n): n for n, it in enumerate(types) if it == _NORMAL}
@@ -120,7 +126,9 @@ class Vocabulary:
         if self._histories is None or left not in self._histories or right not in self._histories:
             return True
         left_stages, right_stages = iter(self._histories[left]), iter(self._histories[right])
-        (left_next, _, left_edge), (right_next, right_edge, _) = next(left_stages), next(right_stages)
+        (left_next, _, left_edge), (
+            right_next, right_edge, _
+        ) = next(left_stages), next(right_stages)
         while True:
             across = self._scores.get(left_edge + right_edge, _NEVER)
             # Among merges of equal score, the leftmost comes first.

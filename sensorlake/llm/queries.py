@@ -12,13 +12,14 @@ from sensorlake.llm.language_model import TextModel
 from sensorlake.llm.minhash.dedup import near_duplicate_groups
 from sensorlake.llm.minhash.sketches import Similarity
 from sensorlake.llm.packing import pack_documents
-from sensorlake.llm.pieces.coding import decode_documents, encode_documents
+from sensorlake.llm.pieces.decoding import decode_documents
+from sensorlake.llm.pieces.encoding import encode_documents
 from sensorlake.llm.pii.detection import find_personal_data, fit_tagger
 from sensorlake.llm.pii.patterns import PATTERN_KINDS
 from sensorlake.llm.quality_rules import judge_documents
 from sensorlake.llm.sharding import Layout, document_size, reshard
 from sensorlake.llm.substrings.dedup import find_repeats
-from sensorlake.llm.vector_search import PivotIndex
+from sensorlake.llm.vectors.index import PivotIndex
 from sensorlake.llm.warc.archives import read_archives, split_into_chunks, write_archives
 from sensorlake.llm.warc.pages import archived_pages, page_records
 from sensorlake.sources.scratch import transient_folder
@@ -46,7 +47,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 50 bytes that an earlier one holds are removed."""
     found = find_repeats(read_table(spark, data_dir, "documents"), window=50)
-    summary = named(n_spans=F.size("removed_spans").cast("long"), kept_sha256=F.sha2("kept_bytes", 256))
+    summary = named(
+        n_spans=F.size("removed_spans").cast("long"), kept_sha256=F.sha2("kept_bytes", 256)
+    )
     return found.select("doc_id", "n_bytes", "n_removed", *summary)
 
 
@@ -71,12 +74,16 @@ def warc_round_trip(spark: SparkSession, data_dir: str, location: str | None = N
     return archived_pages(read_archives(spark, location))
 
 
-def harmonic_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def harmonic_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +93,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        entries = F.transform(
+            spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
+        )
         return F.array_join(entries, ",")
 
     docs = read_table(spark, data_dir, "documents")
@@ -101,10 +110,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the boilerplate that its source repeats, and whether it stays."""
     verdicts = judge_documents(read_table(spark, data_dir, "documents"))
-    return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
+    return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop(
+        "removed_lines"
+    )
 
 
-def min_cost_resharding(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def min_cost_resharding(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Turn the documents' files into eight shards of equal bytes, and list where each row lies."""
     stored = Layout.of_table(spark, f"{data_dir}/documents.parquet")
     sharded = reshard(stored, [1] * 8, location or transient_folder(spark, "shards"))
