@@ -34,7 +34,9 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(_IS_SPACE[data])
     last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    may_be_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    may_be_space = (
+        (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    )
     return spaces[~may_be_space]
 
 

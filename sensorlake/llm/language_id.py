@@ -60,8 +60,10 @@ class Beliefs:
     suffix_trust: float = 0.7
 
 
-def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Beliefs()) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: its ``language`` and that one's ``probability``.
+def identify_languages(
+    pages: DataFrame, model: TextModel, beliefs: Beliefs = Beliefs()
+) -> DataFrame:
+    """Per row of ``page_id``, ``url`` and ``html``: its ``language`` with its ``probability``.
 
     ``text_language``, ``declared_language`` and ``host_language`` show what each source suggests.
     Ties go to the language that sorts first. Evidence that is missing, as with a null or empty
@@ -70,7 +72,9 @@ def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Be
     whole, every row votes and gets a result, other columns are ignored, and no rows give no rows.
     """
     if not model.languages:
-        return _result(pages.select("page_id", _declared()), *[F.lit(None).cast("array<double>")] * 3, ())
+        return _result(
+            pages.select("page_id", _declared()), *[F.lit(None).cast("array<double>")] * 3, ()
+        )
     evidence = materialise(_evidence(pages, model), "language-evidence")
     rows, vote_sums = evidence, _vote_sums(len(model.languages))
     for level in _LEVELS:
@@ -79,16 +83,22 @@ def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Be
     # One row for each known language, and one for the pages that declare none of them.
     known = F.when(F.col("declared").isin(*model.languages), F.col("declared"))
     by_declared = dict(evidence.groupBy(known).agg(vote_sums).collect())
-    rows = rows.withColumn("prior", computed_once(_host_prior(by_declared, model.languages, beliefs)))
+    rows = rows.withColumn(
+        "prior", computed_once(_host_prior(by_declared, model.languages, beliefs))
+    )
     declared = F.try_element_at(_declared_likelihoods(by_declared, model.languages, beliefs), known)
     fused = F.col("prior")
     for likelihood in (F.col("vote"), declared):
-        fused = F.zip_with(fused, F.coalesce(likelihood, F.array()), lambda p, q: p * F.nvl(q, F.lit(1.0)))
+        fused = F.zip_with(
+            fused, F.coalesce(likelihood, F.array()), lambda p, q: p * F.nvl(q, F.lit(1.0))
+        )
 
     has_host = F.col("host").isNotNull()
     has_evidence = F.col("vote").isNotNull() | known.isNotNull() | has_host
     rows = rows.withColumn("fused", computed_once(F.when(has_evidence, fused)))
-    return _result(rows, F.col("fused"), F.col("vote"), F.when(has_host, F.col("prior")), model.languages)
+    return _result(
+        rows, F.col("fused"), F.col("vote"), F.when(has_host, F.col("prior")), model.languages
+    )
 
 
 def _match(text: Column | str, pattern: str) -> Column:
@@ -109,7 +119,9 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     score = text_udf(lambda texts: shared.value.evidence(texts), pa.list_(pa.float64()))
     prose = F.regexp_replace(F.regexp_replace("html", _NOT_PROSE, " "), r"&#?\w+;", " ")
     likelihoods = computed_once(F.transform(score(prose), lambda it: F.exp(it)))
-    rows = pages.select("page_id", _declared(), *named(host=_match(F.lower("url"), _HOST), likelihoods=likelihoods))
+    rows = pages.select(
+        "page_id", _declared(), *named(host=_match(F.lower("url"), _HOST), likelihoods=likelihoods)
+    )
     rows = rows.withColumn("total", computed_once(_total("likelihoods")))
     return rows.select(
         *("page_id", "declared", "host"),
@@ -146,7 +158,9 @@ def _host_prior(by_declared: dict, languages: tuple[str, ...], beliefs: Beliefs)
     return prior
 
 
-def _declared_likelihoods(by_declared: dict, languages: tuple[str, ...], beliefs: Beliefs) -> Column:
+def _declared_likelihoods(
+    by_declared: dict, languages: tuple[str, ...], beliefs: Beliefs
+) -> Column:
     """A map from a declared language to P(declared | language), learnt from the votes."""
     mistaken = (1 - beliefs.declared_trust) / max(len(languages) - 1, 1)
     counts = {
@@ -157,7 +171,9 @@ def _declared_likelihoods(by_declared: dict, languages: tuple[str, ...], beliefs
         for declared in languages
     }
     totals = [sum(column) for column in zip(*counts.values())]
-    shares = [F.lit([count / total for count, total in zip(row, totals)]) for row in counts.values()]
+    shares = [
+        F.lit([count / total for count, total in zip(row, totals)]) for row in counts.values()
+    ]
     return F.map_from_arrays(F.lit(list(counts)), F.array(*shares))
 
 

@@ -46,7 +46,9 @@ class _Network:
     def solve(self) -> None:
         while _SINK in (distance := self._distances()):
             cheapest = {
-                node: [it for it in self._residual[node] if distance.get(it.head) == reached + it.cost]
+                node: [
+                    it for it in self._residual[node] if distance.get(it.head) == reached + it.cost
+                ]
                 for node, reached in distance.items()
             }
             for path in _paths(cheapest, lambda arc: arc.room):

@@ -1 +1 @@
-"""Near-duplicate detection with MinHash. Start at :mod:`sensorlake.llm.minhash.dedup`."""
+"""Near-duplicate detection with MinHash. Start at :mod:`.dedup`."""

@@ -68,7 +68,9 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             met_before = earlier_bands.all(axis=2).any(axis=1)
             others = others[~met_before & (equal.sum(axis=1) >= similarity.min_agreement)]
         if len(others):
-            linked = similarity.holds(sets.shared(one, others), sets.sizes[one] + sets.sizes[others])
+            linked = similarity.holds(
+                sets.shared(one, others), sets.sizes[one] + sets.sizes[others]
+            )
             merged = np.unique(component[others[linked]])
             links += [{"doc_id": component[one], "other_id": other} for other in merged]
             component[np.isin(component, merged)] = component[one]

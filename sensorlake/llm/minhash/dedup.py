@@ -66,7 +66,9 @@ def near_duplicate_groups(
 
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), components)
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
-    return grouped.select("doc_id", "n_shingles", *named(component_id=F.col("component"), kept=kept))
+    return grouped.select(
+        "doc_id", "n_shingles", *named(component_id=F.col("component"), kept=kept)
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -142,7 +144,9 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
     buckets = members.groupBy("bucket", "component").agg(weight).groupBy("bucket")
-    buckets = buckets.agg(*named(total=F.sum("weight"), main=F.max(F.struct("weight", "component"))))
+    buckets = buckets.agg(
+        *named(total=F.sum("weight"), main=F.max(F.struct("weight", "component")))
+    )
     set_apart = F.when(F.col("total") > tile_shingles, F.col("main.weight")).otherwise(0)
     layouts = buckets.where("main.weight < total").select(
         "bucket",

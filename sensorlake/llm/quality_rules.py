@@ -104,7 +104,9 @@ def _repeated_words(windows: Column) -> Column:
     """The number of words that lie in a window which equals its neighbour in sorted order."""
 
     def equals_previous(at: Column) -> Column:
-        first, second, third = (windows[at][f"word{n}"] == windows[at - 1][f"word{n}"] for n in range(3))
+        first, second, third = (
+            windows[at][f"word{n}"] == windows[at - 1][f"word{n}"] for n in range(3)
+        )
         return third & second & first
 
     def words_of_both(at: Column) -> Column:

@@ -72,7 +72,11 @@ class Layout:
 
     def listing(self) -> DataFrame:
         """One row per ``file``, with its ``shard`` and its ``place`` among that shard's files."""
-        listed = [(it, shard, place) for shard, own in enumerate(self.files) for place, it in enumerate(own)]
+        listed = [
+            (it, shard, place)
+            for shard, own in enumerate(self.files)
+            for place, it in enumerate(own)
+        ]
         return small_table(self.spark, listed, "file string, shard int, place int")
 
     def read(self) -> DataFrame:
@@ -85,7 +89,9 @@ class Layout:
         starts = counts.select("file", "shard", (through_file - F.col("count")).alias("first_slot"))
         slot = F.col("first_slot") + F.col("row")
         doc = F.col("doc").withField("shard", F.col("shard")).withField("slot", slot)
-        return measured_lookup(self.scan(), starts, ["file"]).select(doc.alias("doc")).select("doc.*")
+        return measured_lookup(
+            self.scan(), starts, ["file"]
+        ).select(doc.alias("doc")).select("doc.*")
 
 
 def plan_blocks(
@@ -99,7 +105,9 @@ def plan_blocks(
     if min(weights, default=-1) < 0 or not sum(weights):
         raise ValueError("Weights must not be negative, and one must be positive.")
     stretch = F.floor(F.col("row") / _ROWS_PER_STRETCH)
-    sizes = layout.scan().select("file", "row", *named(stretch=stretch, size=document_size("doc.text")))
+    sizes = layout.scan().select(
+        "file", "row", *named(stretch=stretch, size=document_size("doc.text"))
+    )
     rows = materialise(sizes, "sizes")
     stretches = _positioned_stretches(rows, layout)
 
@@ -150,10 +158,14 @@ def _positioned_stretches(rows: DataFrame, layout: Layout) -> DataFrame:
     """The size of each bounded stretch of rows, and the byte of its shard at which it starts."""
     size = F.col("stretch_size")
     stretches = rows.groupBy("file", "stretch").agg(F.sum("size").alias("stretch_size"))
-    files = stretches.groupBy("file").agg(F.sum(size).alias("file_size")).join(layout.listing(), "file")
+    files = stretches.groupBy("file").agg(F.sum(size).alias("file_size")).join(
+        layout.listing(), "file"
+    )
     through_file = F.sum("file_size").over(Window.partitionBy("shard").orderBy("place"))
     files = files.select("file", "shard", (through_file - F.col("file_size")).alias("file_start"))
-    start = F.col("file_start") + F.sum(size).over(Window.partitionBy("file").orderBy("stretch")) - size
+    start = (
+        F.col("file_start") + F.sum(size).over(Window.partitionBy("file").orderBy("stretch")) - size
+    )
     return stretches.join(files, "file").withColumn("stretch_start", start)
 
 
@@ -163,13 +175,17 @@ def _cuts(spark: SparkSession, transfers: Mapping[tuple[int, int], int]) -> Data
     for old, new in sorted(transfers, key=lambda route: (route[0] != route[1], route)):
         own = cuts.setdefault(old, [])
         own.append({"end": (own[-1]["end"] if own else 0) + transfers[old, new], "new_shard": new})
-    return small_table(spark, cuts.items(), "shard int, cuts array<struct<end:long, new_shard:int>>")
+    return small_table(
+        spark, cuts.items(), "shard int, cuts array<struct<end:long, new_shard:int>>"
+    )
 
 
 def _rewrite(rows: DataFrame, folder: str) -> list[tuple[int, str]]:
     """Write each row into the shard of its block. Returns the new files with their shards."""
     new_shard = F.filter("blocks", lambda block: block["last_row"] >= F.col("row"))[0]["new_shard"]
-    moved = rows.select("doc.*", new_shard.alias(_FOLDER_COLUMN))
+    moved = rows.withColumn(_FOLDER_COLUMN, new_shard).select("doc.*", _FOLDER_COLUMN)
     moved.write.partitionBy(_FOLDER_COLUMN).parquet(folder)
-    files = rows.sparkSession.read.schema(moved.schema).parquet(without_wildcards(folder)).inputFiles()
+    files = rows.sparkSession.read.schema(moved.schema).parquet(
+        without_wildcards(folder)
+    ).inputFiles()
     return sorted((int(file.split("/")[-2].partition("=")[2]), file) for file in files)

@@ -43,7 +43,9 @@ def split_into_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
         size.alias("payload_bytes"),
         number,
         (number == last).alias("is_last"),
-        F.substring("payload", (number * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)).alias("data"),
+        F.substring(
+            "payload", (number * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)
+        ).alias("data"),
     )
 
 
