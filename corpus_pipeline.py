@@ -25,7 +25,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and documents that are short, repetitive or depleted."""
+    """Remove each source's boilerplate lines, and short, repetitive or depleted documents."""
     return _recounted(filter_documents(docs))
 
 
