@@ -18,17 +18,19 @@ def _turn(time: str, change: int) -> Column:
     )
 
 
-def daily_availability(events: DataFrame, devices: DataFrame) -> DataFrame:
+def daily_availability(events: DataFrame, devices: DataFrame, now: Column) -> DataFrame:
     """The share of its registered devices' time that a site did not lose to outages.
 
-    One row per site and date on which any of its devices reported. Outages are never cut into
-    days: a running sum of their starts and ends tells how many are open as a day begins.
+    One row per site and date on which any of its devices reported or was in an outage. An outage
+    that has not ended counts up to ``now``. Outages are never cut into days: a running sum of
+    their starts and ends tells how many are open as a day begins.
     """
     registered = devices.dropna(subset=["device_id", "site_id"]).select("device_id", "site_id")
-    turns = F.inline(F.array(_turn("offline_at", 1), _turn("recovered_at", -1)))
+    spans = outages(events).withColumn("ended_at", F.coalesce("recovered_at", now))
+    turns = F.inline(F.array(_turn("offline_at", 1), _turn("ended_at", -1)))
     marks = union_all(
         [
-            outages(events).select("device_id", turns).where(F.isnotnull("date")),
+            spans.select("device_id", turns),
             events.select("device_id", F.col("event_date").alias("date")).distinct(),
         ]
     )
@@ -40,13 +42,34 @@ def daily_availability(events: DataFrame, devices: DataFrame) -> DataFrame:
             *named(change=F.sum("change"), seconds=F.sum("seconds")),
         )
     )
-    open_at_night = F.sum("change").over(Window.partitionBy("site_id").orderBy("date"))
-    offline_seconds = (open_at_night - F.col("change")) * SECONDS_PER_DAY + F.col("seconds")
     fleets = registered.groupBy("site_id").agg(F.count("*").alias("device_count"))
     lost_share = F.col("offline_seconds") / (F.col("device_count") * SECONDS_PER_DAY)
     return (
-        site_days.withColumn("offline_seconds", offline_seconds)
+        _offline_days(site_days)
         .join(fleets, "site_id")
         .select("date", "site_id", "device_count", "outages_started", "offline_seconds")
         .withColumn("availability", 1 - lost_share)
     )
+
+
+def _offline_days(site_days: DataFrame) -> DataFrame:
+    """Each site day's offline seconds, and those of the eventless days that its outages cover."""
+    in_order = Window.partitionBy("site_id").orderBy("date")
+    still_open, is_own_day = F.col("still_open"), F.col("days_on") == 0
+    covered = F.when(still_open > 0, F.datediff("next_date", "date") - 1).otherwise(0)
+    own_seconds = (still_open - F.col("change")) * SECONDS_PER_DAY + F.col("seconds")
+    return (
+        site_days.withColumn("still_open", F.sum("change").over(in_order))
+        .withColumn("next_date", F.lead("date").over(in_order))
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), covered)))
+        .select(
+            "site_id",
+            *named(
+                date=F.date_add("date", "days_on"),
+                outages_started=F.when(is_own_day, F.col("outages_started")).otherwise(0),
+                offline_seconds=F.when(is_own_day, own_seconds).otherwise(
+                    still_open * SECONDS_PER_DAY
+                ),
+            ),
+        )
+    )

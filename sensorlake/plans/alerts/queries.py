@@ -27,7 +27,8 @@ def site_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day, the time that its devices spent in outages and the share that is left."""
     telemetry = open_telemetry(spark, data_dir)
     events = telemetry.counting_only(is_offline_alert())
-    return availability.daily_availability(events, telemetry.devices())
+    latest_event = telemetry.copies().agg(F.max("event_ts")).scalar()
+    return availability.daily_availability(events, telemetry.devices(), latest_event)
 
 
 def site_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

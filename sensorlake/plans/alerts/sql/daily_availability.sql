@@ -5,21 +5,22 @@ WITH registered AS (
 ),
 moments AS (
     SELECT *, offline AND NOT lag(offline, 1, false) OVER device AS starts_outage,
-           lead(event_ts) OVER device AS next_ts
+           coalesce(lead(event_ts) OVER device, (SELECT max(event_ts) FROM repaired)) AS next_ts
     FROM (SELECT device_id, event_date, event_ts,
                  count(*) FILTER (alert_type = 'offline') > 0 AS offline
           FROM repaired GROUP BY ALL)
     JOIN registered USING (device_id)
     WINDOW device AS (PARTITION BY device_id ORDER BY event_ts)
 ),
-site_days AS (SELECT DISTINCT event_date AS date, site_id, device_count FROM moments),
 overlap AS (
-    SELECT d.*, starts_outage AND event_date = date AS starts_today,
-           if(offline, date_diff('second', greatest(event_ts, date), least(next_ts, date + 1)), 0)
+    SELECT *, if(offline, date_diff('second', greatest(event_ts, date), least(next_ts, date + 1)), 0)
                AS seconds
-    FROM site_days d JOIN moments USING (site_id)
+    FROM (SELECT *, event_date + unnest(range(1 + if(offline, next_ts::DATE - event_date, 0)))::INT
+                    AS date
+          FROM moments)
 )
 SELECT *, 1 - offline_seconds / (device_count * 86400) AS availability
-FROM (SELECT date, site_id, device_count, count(*) FILTER (starts_today) AS outages_started,
-             sum(greatest(seconds, 0))::BIGINT AS offline_seconds
-      FROM overlap GROUP BY ALL)
+FROM (SELECT date, site_id, device_count,
+             count(*) FILTER (starts_outage AND event_date = date) AS outages_started,
+             sum(seconds)::BIGINT AS offline_seconds
+      FROM overlap GROUP BY date, site_id, device_count)

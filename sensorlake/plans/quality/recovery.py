@@ -18,7 +18,9 @@ def recovered_sites(events: DataFrame, devices: DataFrame, sites: DataFrame) ->
     """The site that events most likely came from, where they name none that is listed.
 
     One row per device and named site. ``recovered_by`` is ``spelling`` if the name is a listed
-    site's apart from case and padding, else ``registry`` if the device has a registered site.
+    site's apart from case and padding, else ``registry`` if the device is registered at a listed
+    site. Nothing is recovered otherwise; the label is then ``missing_from_site_file`` if the
+    registry names the same unlisted site as the events, and null if nothing is known.
     """
     pairs = events.groupBy("device_id", "site_id").agg(F.count("*").alias("event_count"))
     unplaced = lookup(pairs, sites, ["site_id"], "anti").withColumns(
@@ -31,8 +33,15 @@ def recovered_sites(events: DataFrame, devices: DataFrame, sites: DataFrame) ->
     }
     for key, clue in clues.items():
         unplaced = lookup(unplaced, clue, [key])
-    site = F.coalesce("listed_site", "own_site", "likely_site")
-    source = F.when(F.isnotnull("listed_site"), "spelling").when(site.isNotNull(), "registry")
+    unplaced = unplaced.withColumn("registered_site", F.coalesce("own_site", "likely_site"))
+    listed = sites.select(F.col("site_id").alias("registered_site"), F.col("site_id").alias("home"))
+    unplaced = lookup(unplaced, listed, ["registered_site"])
+    site = F.coalesce("listed_site", "home")
+    source = (
+        F.when(F.isnotnull("listed_site"), "spelling")
+        .when(F.isnotnull("home"), "registry")
+        .when(F.col("registered_site") == F.col("site_id"), "missing_from_site_file")
+    )
     return unplaced.select(
         "device_id",
         "site_id",

@@ -17,8 +17,11 @@ clues AS (
     FROM (SELECT device_id, site_id, count(*) AS event_count FROM repaired GROUP BY ALL) e
     ANTI JOIN clean_sites USING (site_id)
 )
-SELECT device_id, site_id, coalesce(listed, own, likely) AS recovered_site_id,
+SELECT device_id, site_id,
+       coalesce(listed, if(coalesce(own, likely) IN (SELECT site_id FROM clean_sites),
+                           coalesce(own, likely), NULL)) AS recovered_site_id,
        CASE WHEN listed IS NOT NULL THEN 'spelling'
-            WHEN recovered_site_id IS NOT NULL THEN 'registry' END AS recovered_by,
+            WHEN coalesce(own, likely) IN (SELECT site_id FROM clean_sites) THEN 'registry'
+            WHEN coalesce(own, likely) = site_id THEN 'missing_from_site_file' END AS recovered_by,
        event_count
 FROM clues

@@ -13,31 +13,15 @@ _MOMENT = ["device_id", "event_ts"]
 
 
 def _period_starts(devices: DataFrame, updates: DataFrame) -> DataFrame:
-    """When each ``period`` began, with its ``previous``, ``current`` and ``next`` firmware."""
-    current = F.struct("firmware_version")
+    """Each ``period`` of one version: ``since`` and ``until`` when, and the ``previous`` one."""
     changes = state_changes(devices, updates, "firmware_version")
-    return along_states(changes, later={"next": current}).select(
-        "device_id",
-        F.col("since").alias("event_ts"),
-        F.struct("previous", current.alias("current"), "next").alias("period"),
-    )
-
-
-def _side(side: str, old: str, new: str) -> Column:
-    states = named(old=F.col(f"during.{old}"), new=F.col(f"during.{new}"))
-    return F.struct(F.lit(side).alias("side"), *states)
-
-
-def _total(column: str, side: str) -> Column:
-    return F.zeroifnull(F.sum(F.when(F.col("side") == side, F.col(column))))
+    period = F.struct("since", "until", "previous", "firmware_version").alias("period")
+    periods = along_states(changes, later={"until": F.col("since")})
+    return periods.select("device_id", F.col("since").alias("event_ts"), period)
 
 
-def firmware_changes(events: DataFrame, devices: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each step from one version to another, the same devices' events before and after it.
-
-    Either side is the whole time in which the device ran that version. ``rate_change`` is the
-    rate of critical alerts after the step minus that before it, and null if a side has no events.
-    """
+def _counted_periods(events: DataFrame, devices: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per device and period, with its ``events`` and ``critical`` alerts."""
     moments = (
         events.where(F.isnotnull("device_id"))
         .groupBy(*_MOMENT)
@@ -45,25 +29,38 @@ def firmware_changes(events: DataFrame, devices: DataFrame, updates: DataFrame)
         .join(_period_starts(devices, updates), _MOMENT, "full")
     )
     moments = materialise(moments, "firmware-moments")
-    periods = (
+    return (
         with_neighbours(moments, ["device_id"], "event_ts", earlier={"running": F.col("period")})
-        .groupBy(F.coalesce("period", "running").alias("during"))
-        .agg(*named(starts=F.count("period"), events=F.sum("events"), critical=F.sum("critical")))
+        .groupBy("device_id", F.coalesce("period", "running").alias("during"))
+        .agg(*named(events=F.sum("events"), critical=F.sum("critical")))
+        .select("device_id", "during.*", "events", "critical")
     )
-    sides = F.array(_side("after", "previous", "current"), _side("before", "current", "next"))
+
+
+def firmware_changes(events: DataFrame, devices: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each step from one version to another, the same devices' events before and after it.
+
+    Either side is the whole time in which the device ran that version. A device's change is
+    *paired* if it has events on both sides, and only paired changes enter the counts of events.
+    ``rate_change`` is the mean over them of the rate of critical alerts after, less that before.
+    """
+    periods = materialise(_counted_periods(events, devices, updates), "firmware-periods")
+
+    def side(name: str, *columns: Column | str) -> DataFrame:
+        counts = (F.col(it).alias(f"{it}_{name}") for it in ("events", "critical"))
+        return periods.select("device_id", *columns, *counts)
+
     versions = named(
-        from_version=F.col("old.firmware_version"), to_version=F.col("new.firmware_version")
+        from_version=F.col("previous.firmware_version"), to_version=F.col("firmware_version")
     )
-    counts = {
-        f"{column}_{side}": _total(column, side)
-        for side in ("before", "after")
-        for column in ("events", "critical")
-    }
+    ending = side("before", F.col("until").alias("since"))
+    changes = side("after", "since", *versions).join(ending, ["device_id", "since"])
+
     before, after = (F.try_divide(f"critical_{it}", f"events_{it}") for it in ("before", "after"))
-    return (
-        periods.select("*", F.inline(sides))
-        .dropna(subset=["old", "new"])
-        .groupBy(*versions)
-        .agg(*named(change_count=_total("starts", "after"), **counts))
-        .withColumn("rate_change", after - before)
+    is_paired = (after - before).isNotNull()
+    counts = ("events_before", "critical_before", "events_after", "critical_after")
+    return changes.groupBy("from_version", "to_version").agg(
+        *named(paired_changes=F.count_if(is_paired), unpaired_changes=F.count_if(~is_paired)),
+        *(F.sum(F.when(is_paired, F.col(it)).otherwise(0)).alias(it) for it in counts),
+        F.avg(after - before).alias("rate_change"),
     )

@@ -26,9 +26,10 @@ steps AS (
     WINDOW device AS (PARTITION BY device_id ORDER BY since NULLS FIRST)
     QUALIFY row_number() OVER device > 1
 )
-SELECT *,
-       critical_after / nullif(events_after, 0) - critical_before / nullif(events_before, 0)
-           AS rate_change
-FROM (SELECT from_version, to_version, count(*) AS change_count,
-             sum(COLUMNS('before|after'))::BIGINT
-      FROM steps GROUP BY from_version, to_version)
+SELECT from_version, to_version, count(change) AS paired_changes,
+       count(*) - count(change) AS unpaired_changes,
+       sum(if(change IS NULL, 0, COLUMNS('before|after')))::BIGINT, avg(change) AS rate_change
+FROM (SELECT *, critical_after / nullif(events_after, 0)
+                - critical_before / nullif(events_before, 0) AS change
+      FROM steps)
+GROUP BY from_version, to_version

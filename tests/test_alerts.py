@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sensorlake.crosscheck import with_shared_steps
 from sensorlake.plans.alerts import anomalies, grouping
 from sensorlake.plans.alerts.availability import daily_availability
-from sensorlake.plans.alerts.queries import site_alert_incidents
+from sensorlake.plans.alerts.queries import site_alert_incidents, site_daily_availability
 from sensorlake.plans.silver.registries import clean_devices
-from tests.building import at, cleaned, device, event, raw
+from tests.building import at, cleaned, device, event, raw, write_tables
 from tests.comparing import assert_same_rows, connected_sets, run_sql, tuples
 
 
@@ -38,9 +38,18 @@ def test_an_outage_lasts_until_a_time_without_any_offline_alert(flaky_device):
 
 def test_outages_are_spread_over_the_days_that_they_cover(spark, flaky_device):
     devices = clean_devices(raw(spark, "devices", [device("DEV_1"), device("DEV_2")]))
-    days = daily_availability(flaky_device, devices)
+    days = daily_availability(flaky_device, devices, F.expr("TIMESTAMP_NTZ '2025-03-03 18:00:00'"))
     found = days.select(F.day("date"), "outages_started", "availability")
-    assert_same_rows(found, [(1, 1, 1 - 6 / 48), (2, 0, 1 - 24 / 48), (3, 1, 1 - 18 / 48)])
+    assert_same_rows(found, [(1, 1, 1 - 6 / 48), (2, 0, 1 - 24 / 48), (3, 1, 1 - 12 / 48)])
+
+
+def test_days_without_any_event_count_and_an_open_outage_ends_with_the_feed(spark, tmp_path):
+    offline = [event(at(days=day, hours=12), alert_type="offline") for day in (0, 6)]
+    others = [event(at(days=3, hours=12)), event(at(days=8, hours=6), device_id="DEV_unlisted")]
+    data_dir = write_tables(tmp_path, sensor_events=offline + others, devices=[device()])
+    days = site_daily_availability(spark, data_dir)
+    expected = {1: 0.5, 2: 0.0, 3: 0.0, 4: 0.5, 7: 0.5, 8: 0.0, 9: 0.75}
+    assert_same_rows(days.select(F.day("date"), "availability"), expected.items())
 
 
 def test_the_trailing_week_is_seven_calendar_days_without_the_day_itself(spark):
