@@ -45,8 +45,20 @@ def keep_last(
     return _keep(F.max, rows, keys, order_by, aggregates)
 
 
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Each row of a stream once, however late its copies come.
+
+    The state holds a row's SHA-256 digest instead of its values, so 32 bytes whatever their size.
+    """
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), exact_times), 256))
+    return thin_out_repeats(rows).withColumn(
+        "digest", digest
+    ).dropDuplicates(["digest"]).drop("digest")
+
+
 def thin_out_repeats(rows: DataFrame) -> DataFrame:
-    """Drop those repeated rows that can be found without a shuffle. Works on a stream too.
+    """Drop those repeated rows that can be found without a shuffle.
 
     A batch ``dropDuplicates`` does this by itself, but a stream's sends every copy to one task.
     """

@@ -1,8 +1,8 @@
 """Joining rows among which one key may be hot with a table that holds one row per key.
 
 :func:`lookup` leaves the hot key to adaptive execution, which costs nothing extra. That doesn't
-help on a stream, or if the next step groups by the same key, because Spark then keeps the key in
-one task to save a shuffle. :func:`measured_lookup` is for those cases.
+help if the next step groups by the same key, because Spark then keeps the key in one task to save
+a shuffle. :func:`measured_lookup` is for that case.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,8 @@ from sensorlake.sources.scratch import materialise
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
+# A key is hot if it has more than this share of the rows, so at most a thousand are.
+HOT_SHARE = 0.001
 SALTS = 256
 
 
@@ -55,11 +57,18 @@ def salted_lookup(
     match_nulls: bool = False,
     salts: int = SALTS,
 ) -> DataFrame:
-    """Left-join a copy of ``table`` per salt, spreading each key's rows by their values' hash."""
-    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int"))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    """Left-join ``table``, spreading the rows of hot keys by the hash of their values.
+
+    One pass without a shuffle finds the hot keys. Only their rows of ``table`` are copied per salt.
+    """
+    key = F.xxhash64(*keys)
+    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    is_hot = key.isin(hot_keys)
+    salt = F.when(is_hot, F.pmod(F.xxhash64("*"), F.lit(salts))).otherwise(0).cast("int")
+    salted_rows = rows.withColumn("salt", salt)
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
     # Spark doesn't count the copies when it estimates a size, so it must not try to broadcast.
-    copies = copies.hint("merge")
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
     joined = join_on(salted_rows, copies, [*keys, "salt"], "left", match_nulls=match_nulls)
     return joined.drop("salt")
 

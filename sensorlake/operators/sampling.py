@@ -1,40 +1,23 @@
-"""A uniform random sample that depends only on the rows and a seed, not on their layout."""
+"""A uniform random sample that is the same however the rows are divided among tasks."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.ranking import top
 
-
-def _waiting_time(copy: Column) -> Column:
-    """The random time from one copy of a row to the next, when each copy waits exponentially."""
-    bits = F.shiftrightunsigned(F.xxhash64("row_hash", copy.cast("long")), 11)
-    uniform = (bits + 1) / float(2**53)
-    return -F.log(uniform) / (F.col("row_copies") - copy + 1)
+# What tells a row that was read from Parquet from all others, even from its copies.
+PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
 
 
-def repeatable_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+def repeatable_sample(
+    rows: DataFrame, size: int, seed: int, identity: Sequence[str] = PLACE_IN_FILE
+) -> DataFrame:
     """``size`` rows without replacement, with their ``position`` in a random order.
 
-    Every row draws a waiting time from the hash of its values and the earliest rows win. Equal
-    rows share a hash, so their times are drawn in ascending order from their number (Renyi's
-    representation), which gives each copy a full chance without listing the copies.
-
-    Only hashes are shuffled. The at most ``size`` that can win are broadcast to fetch their rows.
+    Every row draws a key from the hash of its values and its ``identity``, so equal rows each get
+    a full chance. The least keys win, and each task passes on only its own best.
     """
-    # The hash skips nulls, so it must also be told where they are.
-    missing = [F.col(name).isNull() for name in rows.columns]
-    hashed = rows.withColumn("row_hash", F.xxhash64(F.lit(seed), *rows.columns, *missing))
-    copies = F.count("*").alias("row_copies")
-    leading = hashed.groupBy("row_hash").agg(copies).orderBy(_waiting_time(F.lit(1)), "row_hash")
-    fetched = hashed.join(F.broadcast(leading.limit(size)), "row_hash", "left_semi")
-
-    copy_numbers = F.sequence(F.lit(1), F.least("row_copies", F.lit(size)))
-    by_copy = Window.partitionBy(*hashed.columns).orderBy("copy")
-    candidates = (
-        fetched.groupBy(*hashed.columns)
-        .agg(copies)
-        .withColumn("copy", F.explode(copy_numbers))
-        .withColumn("drawn_at", F.sum(_waiting_time(F.col("copy"))).over(by_copy))
-    )
-    return top(candidates, size, "drawn_at", *rows.columns).select("position", *rows.columns)
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *identity, *rows.columns))
+    return top(drawn, size, "draw", *rows.columns).select("position", *rows.columns)

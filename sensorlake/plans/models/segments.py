@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import named
 from sensorlake.sources.scratch import materialise
 
-_DEVICES_PER_TASK = 500_000
 _NOISE_DIGITS = 9
 
 
@@ -32,17 +31,18 @@ def _standardised(name: str, mean: float, deviation: float) -> Column:
     return F.zeroifnull(F.round((F.col(name) - mean) / deviation, _NOISE_DIGITS))
 
 
-def segment_devices(events: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+def segment_devices(
+    events: DataFrame, segments: int = 5, seed: int = 42, tasks: int = 64
+) -> DataFrame:
     """The device features with the k-means ``segment`` of their standardised values.
 
     The same events always give the same segments: summation noise is rounded off, and the rows
-    are laid out by device id before the seeded initialisation samples them.
+    are laid out by device id over a fixed number of ``tasks`` before the seeded initialisation
+    samples them. Like the seed, that number steers where k-means starts.
     """
     features = materialise(device_features(events), "device-features")
     names = features.columns[1:]
-    devices, *moments = features.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)
-    ).first()
+    moments = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
     varying = [
         _standardised(name, mean, deviation)
         for name, (mean, deviation) in zip(names, moments, strict=True)
@@ -52,7 +52,7 @@ def segment_devices(events: DataFrame, segments: int = 5, seed: int = 42) -> Dat
         return features.withColumn("segment", F.lit(0))
 
     points = features.withColumn("features", array_to_vector(F.array(*varying)))
-    laid_out = points.repartition(devices // _DEVICES_PER_TASK + 1, "device_id")
+    laid_out = points.repartition(tasks, "device_id")
     # The block solver fails if there are fewer distinct devices than segments.
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row")
     model = k_means.setPredictionCol("segment").fit(laid_out.sortWithinPartitions("device_id"))

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sensorlake.operators.ranking import numbered
 from sensorlake.operators.sampling import repeatable_sample
 from sensorlake.operators.sessions import sessions
 from sensorlake.operators.timelines import with_neighbours
+from sensorlake.sources.scratch import materialise
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, connected_sets, tuples
 
@@ -148,14 +151,17 @@ def test_neighbours_are_found_across_empty_slices(spark):
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = spark.range(5_000)
-    sample = tuples(repeatable_sample(rows, 50, seed=1))
+    sample = tuples(repeatable_sample(rows, 50, seed=1, identity=["id"]))
     assert [position for position, _ in sample] == list(range(1, 51))
-    assert sample == tuples(repeatable_sample(rows.repartition(7), 50, seed=1))
-    assert sample != tuples(repeatable_sample(rows, 50, seed=2))
+    assert sample == tuples(repeatable_sample(rows.repartition(7), 50, seed=1, identity=["id"]))
+    assert sample != tuples(repeatable_sample(rows, 50, seed=2, identity=["id"]))
 
 
-def test_every_copy_of_a_row_has_a_full_chance_to_be_sampled(spark):
-    rows = spark.range(30_000).selectExpr("if(id < 10000, NULL, id) AS x")
+def test_every_copy_of_a_row_has_a_full_chance_to_be_sampled(spark, tmp_path):
+    for part in range(2):
+        values = [None] * 5_000 + list(range(part, 20_000, 2))
+        pq.write_table(pa.table({"x": values}), tmp_path / f"{part}.parquet")
+    rows = spark.read.parquet(str(tmp_path))
     drawn = Counter(value for _, value in tuples(repeatable_sample(rows, 600, seed=1)))
     assert drawn.pop(None) == pytest.approx(200, abs=45)
     assert set(drawn.values()) == {1}
@@ -163,5 +169,5 @@ def test_every_copy_of_a_row_has_a_full_chance_to_be_sampled(spark):
 
 def test_a_sample_of_a_small_table_is_the_whole_table(spark):
     values = [(1, None), (1, None), (None, 1)]
-    sample = repeatable_sample(frame(spark, "a int, b int", values), 10, seed=1)
-    assert_same_rows(sample.drop("position"), values)
+    rows = materialise(frame(spark, "a int, b int", values), "rows")
+    assert_same_rows(repeatable_sample(rows, 10, seed=1).drop("position"), values)
