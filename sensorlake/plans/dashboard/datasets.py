@@ -1,30 +1,51 @@
 """The dashboard's data sets, each computed from silver frames.
 
+A data set takes *tallies*: rows that each stand for some number of events. So it can be computed
+from the events themselves, or from an aggregate that several charts share.
+
 Events are aggregated first and named afterwards. Unlike the gold views, the charts leave out
 events that lack the id they are grouped by, and round halves to even.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.functions.numbers import round_half_even
 from sensorlake.operators.ranking import numbered, numbered_few, top
+from sensorlake.sources.scratch import materialise
 
 TOP_COUNT = 5
 
 
+def as_tallies(events: DataFrame) -> DataFrame:
+    """Each event as a tally of one."""
+    level = F.col("battery_pct")
+    counts = {"events": F.lit(1), "levels": level.isNotNull().cast("int"), "level_sum": level}
+    return events.withColumns(counts)
+
+
+def shared_tallies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tallies by device and flag, and by date, site and alert type, from one scan of the events."""
+    by_device, by_site = ["device_id", "alert_flag"], ["event_date", "site_id", "alert_type"]
+    sums = [F.sum(name).alias(name) for name in ("events", "levels", "level_sum")]
+    groups = as_tallies(events).groupingSets([by_device, by_site], *by_device, *by_site)
+    both = materialise(groups.agg(F.grouping("device_id").alias("is_by_site"), *sums), "tallies")
+    return both.where("is_by_site = 0"), both.where("is_by_site = 1")
+
+
 def _with_site_name(rows: DataFrame, sites: DataFrame) -> DataFrame:
     names = sites.select("site_id", "site_name")
     return rows.join(names, "site_id", "left").select(*rows.columns, "site_name")
 
 
-def kpi_cards(events: DataFrame) -> DataFrame:
+def kpi_cards(tallies: DataFrame) -> DataFrame:
     """One row of headline figures. Devices count if they report, whatever their status."""
-    total, alerts = F.count("*"), F.count_if("alert_flag")
-    return events.agg(
+    total = F.zeroifnull(F.sum("events"))
+    alerts = F.zeroifnull(F.sum(F.when(F.col("alert_flag"), F.col("events"))))
+    return tallies.agg(
         *named(
             total_events=total,
             total_alerts=alerts,
@@ -34,10 +55,10 @@ def kpi_cards(events: DataFrame) -> DataFrame:
     )
 
 
-def top_devices(events: DataFrame, devices: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+def top_devices(tallies: DataFrame, devices: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The devices with the most alerts, with their registered type and site and a chart label."""
-    alerts = events.where(F.col("alert_flag") & F.isnotnull("device_id"))
-    totals = alerts.groupBy("device_id").agg(F.count("*").alias("alert_count"))
+    alerts = tallies.where(F.col("alert_flag") & F.isnotnull("device_id"))
+    totals = alerts.groupBy("device_id").agg(F.sum("events").alias("alert_count"))
     label = F.format_string("%s (%s)", "device_id", F.ifnull("device_type", F.lit("?")))
     return (
         top(totals, count, F.desc("alert_count"), "device_id")
@@ -47,10 +68,10 @@ def top_devices(events: DataFrame, devices: DataFrame, count: int = TOP_COUNT) -
     )
 
 
-def daily_trend(events: DataFrame, sites: DataFrame) -> DataFrame:
+def daily_trend(tallies: DataFrame, sites: DataFrame) -> DataFrame:
     """Events per date and site, with the site's name."""
-    by_site_day = events.where(F.isnotnull("site_id")).groupBy("event_date", "site_id")
-    return _with_site_name(by_site_day.agg(F.count("*").alias("event_count")), sites)
+    by_site_day = tallies.where(F.isnotnull("site_id")).groupBy("event_date", "site_id")
+    return _with_site_name(by_site_day.agg(F.sum("events").alias("event_count")), sites)
 
 
 def top_sites_trend(trend: DataFrame, count: int = TOP_COUNT) -> DataFrame:
@@ -78,35 +99,36 @@ def top_sites_trend(trend: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     )
 
 
-def alert_breakdown(events: DataFrame) -> DataFrame:
+def alert_breakdown(tallies: DataFrame) -> DataFrame:
     """The number of events of each alert type, largest first."""
-    counts = events.where(F.isnotnull("alert_type")).groupBy("alert_type").count()
+    counts = tallies.where(F.isnotnull("alert_type")).groupBy("alert_type")
+    counts = counts.agg(F.sum("events").alias("count"))
     return numbered_few(counts, F.desc("count"), "alert_type")
 
 
-def _mean_levels(rows: DataFrame, key: str, mean: Column) -> DataFrame:
+def _mean_levels(rows: DataFrame, key: str) -> DataFrame:
     """The rounded ``avg_battery_pct`` of each non-null key.
 
     The null key is dropped by its count. Spark would push a test of the key itself down to the
     scan, and events that are cleaned on the fly would be shuffled again for their fill values.
     """
+    mean = F.try_divide(F.sum("level_sum"), F.sum("levels"))
     means = named(avg_battery_pct=round_half_even(mean, 1), keyed=F.count(key))
     return rows.groupBy(key).agg(*means).where("keyed > 0").drop("keyed")
 
 
-def battery_by_type(events: DataFrame, devices: DataFrame) -> DataFrame:
+def battery_by_type(tallies: DataFrame, devices: DataFrame) -> DataFrame:
     """The mean battery level over the events of each device type, lowest first."""
-    by_device = events.groupBy("device_id").agg(
-        *named(level_sum=F.sum("battery_pct"), levels=F.count("battery_pct"))
+    by_device = tallies.groupBy("device_id").agg(
+        *named(level_sum=F.sum("level_sum"), levels=F.sum("levels"))
     )
-    mean = F.try_divide(F.sum("level_sum"), F.sum("levels"))
-    means = _mean_levels(by_device.join(devices, "device_id", "left"), "device_type", mean)
+    means = _mean_levels(by_device.join(devices, "device_id", "left"), "device_type")
     return numbered_few(means, F.asc_nulls_last("avg_battery_pct"), "device_type")
 
 
 def battery_by_site(
-    events: DataFrame, sites: DataFrame, number: Callable[..., DataFrame] = numbered
+    tallies: DataFrame, sites: DataFrame, number: Callable[..., DataFrame] = numbered
 ) -> DataFrame:
     """The mean battery level over the events of each site, lowest first."""
-    means = _mean_levels(events, "site_id", F.avg("battery_pct"))
+    means = _mean_levels(tallies, "site_id")
     return number(_with_site_name(means, sites), F.asc_nulls_last("avg_battery_pct"), "site_id")

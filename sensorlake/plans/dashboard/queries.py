@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.plans.dashboard import datasets
+from sensorlake.plans.dashboard.datasets import as_tallies
 from sensorlake.plans.dashboard.report import refresh_report
 from sensorlake.plans.silver.frames import open_silver, open_telemetry
 from sensorlake.sources.scratch import materialise, scratch_location
@@ -10,44 +11,46 @@ from sensorlake.sources.scratch import materialise, scratch_location
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: events, alerts, alert rate and reporting devices."""
-    return datasets.kpi_cards(open_telemetry(spark, data_dir).events())
+    return datasets.kpi_cards(as_tallies(open_telemetry(spark, data_dir).events()))
 
 
 def dashboard_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five devices with the most alerts, with type, site and chart label."""
     telemetry = open_telemetry(spark, data_dir)
-    return datasets.top_devices(telemetry.events(), telemetry.devices()).orderBy("position")
+    return datasets.top_devices(
+        as_tallies(telemetry.events()), telemetry.devices()
+    ).orderBy("position")
 
 
 def dashboard_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day and site, with the site's name, in date order."""
     telemetry = open_telemetry(spark, data_dir)
-    trend = datasets.daily_trend(telemetry.events(), telemetry.sites())
+    trend = datasets.daily_trend(as_tallies(telemetry.events()), telemetry.sites())
     return trend.orderBy("event_date", "site_id")
 
 
 def dashboard_top_sites_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily event series of the five busiest sites on a common date axis."""
     telemetry = open_telemetry(spark, data_dir)
-    trend = datasets.daily_trend(telemetry.events(), telemetry.sites())
+    trend = datasets.daily_trend(as_tallies(telemetry.events()), telemetry.sites())
     return datasets.top_sites_trend(materialise(trend, "daily-trend"))
 
 
 def dashboard_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events of each alert type, largest first."""
-    return datasets.alert_breakdown(open_telemetry(spark, data_dir).events())
+    return datasets.alert_breakdown(as_tallies(open_telemetry(spark, data_dir).events()))
 
 
 def dashboard_battery_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each device type, lowest first."""
     telemetry = open_telemetry(spark, data_dir)
-    return datasets.battery_by_type(telemetry.filled_events(), telemetry.devices())
+    return datasets.battery_by_type(as_tallies(telemetry.filled_events()), telemetry.devices())
 
 
 def dashboard_battery_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each site, lowest first."""
     telemetry = open_telemetry(spark, data_dir)
-    levels = datasets.battery_by_site(telemetry.filled_events(), telemetry.sites())
+    levels = datasets.battery_by_site(as_tallies(telemetry.filled_events()), telemetry.sites())
     return levels.orderBy("position")
 
 

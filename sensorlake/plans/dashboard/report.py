@@ -30,17 +30,19 @@ def _parallel_arrays(label: str, value: str, order_by: str = "position") -> list
     )
 
 
-def chart_series(events: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per line or set of bars on the dashboard."""
-    cards = datasets.kpi_cards(events)
-    trend = datasets.top_sites_trend(datasets.daily_trend(events, sites))
+def chart_series(
+    by_device: DataFrame, by_site: DataFrame, devices: DataFrame, sites: DataFrame
+) -> DataFrame:
+    """One row per line or set of bars on the dashboard, given the shared tallies."""
+    cards = datasets.kpi_cards(by_device)
+    trend = datasets.top_sites_trend(datasets.daily_trend(by_site, sites))
     lines = trend.groupBy(*named(series_no=F.col("position"), series=F.col("site_name")))
-    type_levels = datasets.battery_by_type(events, devices)
+    type_levels = datasets.battery_by_type(by_device, devices)
     # The bars end up in one row, so nothing is gained by numbering them across tasks.
-    site_levels = datasets.battery_by_site(events, sites, numbered_few)
+    site_levels = datasets.battery_by_site(by_site, sites, numbered_few)
     bar_charts = {
-        "top_devices": (datasets.top_devices(events, devices), "label", "alert_count"),
-        "alert_breakdown": (datasets.alert_breakdown(events), "alert_type", "count"),
+        "top_devices": (datasets.top_devices(by_device, devices), "label", "alert_count"),
+        "alert_breakdown": (datasets.alert_breakdown(by_site), "alert_type", "count"),
         "battery_by_type": (type_levels, "device_type", "avg_battery_pct"),
         "battery_by_site": (site_levels, "site_name", "avg_battery_pct"),
     }
@@ -59,12 +61,14 @@ def refresh_report(spark: SparkSession, silver_location: str, report_location: s
     Each line also holds the time of the report, as ``generated_at``.
     """
     silver, charts = SilverLayer(spark, silver_location), f"{report_location}/charts"
-    tables = {name: table.read() for name, table in silver.tables.items()}
-    sizes = stack("name", {name: rows.groupBy().count() for name, rows in tables.items()})
+    sites, devices = silver.sites.read(), silver.devices.read()
+    by_device, by_site = datasets.shared_tallies(silver.events.read())
+    counts = sites.groupBy().count(), devices.groupBy().count(), by_site.groupBy().sum("events")
+    sizes = stack("name", {name: it.toDF("count") for name, it in zip(silver.tables, counts)})
     for name, count in sizes.collect():
-        log.info("Reporting on %d rows of %s", count, name)
-    sites, devices, events = tables.values()
-    series = chart_series(events, devices, sites).withColumn("generated_at", F.current_timestamp())
+        log.info("Reporting on %d rows of %s", count or 0, name)
+    series = chart_series(by_device, by_site, devices, sites)
+    series = series.withColumn("generated_at", F.current_timestamp())
     # A dozen rows at most, and the page wants them in one file.
     series.repartition(1).write.json(charts, mode="overwrite", ignoreNullFields=False)
     return spark.read.schema(CHART_SERIES).json(charts)
