@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans.fleet import status, wear
+from sensorlake.plans.fleet import series, status, wear
 from sensorlake.plans.silver.frames import open_telemetry
 
 
@@ -36,3 +36,8 @@ def firmware_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firmware versions compared by their rate of critical alerts within each device type."""
     telemetry = open_telemetry(spark, data_dir)
     return wear.critical_rates_by_firmware(telemetry.events(), telemetry.devices())
+
+
+def device_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device's readings at each full hour, with gaps of up to a day bridged."""
+    return series.hourly_series(open_telemetry(spark, data_dir).events())
