@@ -7,9 +7,13 @@ from collections.abc import Callable, Sequence
 
 from sensorlake import catalogue
 from sensorlake.commands import COMMANDS, CommandError
+from sensorlake.plans.bronze.event_table import DeliveryError
 from sensorlake.plans.bronze.landing import MissingEntityError
 from sensorlake.plans.maintenance.schema_repair import RepairError
 from sensorlake.session import build_session
+from sensorlake.sources.tables import SchemaMismatchError
+
+_PLAIN_ERRORS = (CommandError, DeliveryError, MissingEntityError, RepairError, SchemaMismatchError)
 
 
 def _summary(function: Callable) -> str:
@@ -50,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sensorlake").setLevel(logging.INFO)
     try:
         rows = job(build_session(f"sensorlake {job.__name__}"), **options)
-    except (CommandError, MissingEntityError, RepairError) as error:
+    except _PLAIN_ERRORS as error:
         raise SystemExit(str(error)) from error
     if rows is not None:
         rows.show(truncate=60)

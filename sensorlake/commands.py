@@ -17,16 +17,22 @@ from sensorlake.plans.gold import catalog
 from sensorlake.plans.gold.extract import write_extract
 from sensorlake.plans.gold.views import ABNORMAL_ACTIVITY
 from sensorlake.plans.maintenance import backfill as dated_events
+from sensorlake.plans.maintenance import compaction
 from sensorlake.plans.maintenance.incremental_gold import IncrementalDailyCounts
 from sensorlake.plans.maintenance.incremental_silver import IncrementalSilver
+from sensorlake.plans.maintenance.restatement import restate_status
+from sensorlake.plans.maintenance.retention import TieredEvents
 from sensorlake.plans.maintenance.schema_repair import repair_event_table
 from sensorlake.plans.quality import reconciliation
+from sensorlake.plans.quality.reconciliation import Fills
 from sensorlake.plans.quality.validation import ValidatedEvents
-from sensorlake.plans.registry.upsert import CurrentDevices
+from sensorlake.plans.registry.upsert import CurrentDevices, current_devices
+from sensorlake.plans.silver.frames import silver_with_registries
 from sensorlake.plans.silver.from_files import build_silver_from_files
-from sensorlake.plans.silver.layer import SilverLayer, build_silver
+from sensorlake.plans.silver.layer import SilverLayer, build_silver, store
 from sensorlake.plans.silver.registries import clean_devices, standardise_devices
 from sensorlake.sources.csv_files import read_csv_lines
+from sensorlake.sources.csv_records import read_csv_records
 from sensorlake.sources.raw import read_raw
 from sensorlake.streaming.runner import StreamTarget
 
@@ -46,6 +52,7 @@ def _built_silver(spark: SparkSession, location: str) -> SilverLayer:
     silver = SilverLayer(spark, location)
     if not silver.is_built():
         raise CommandError(f"{location} holds no complete silver layer")
+    silver.events.require_schema()
     return silver
 
 
@@ -75,9 +82,21 @@ def quarantine(spark: SparkSession, raw: str, target: str) -> DataFrame:
     return parsing.quarantine(landing.read_raw_folders(spark, raw), target)
 
 
-def append(spark: SparkSession, csv_dir: str, table: str) -> None:
-    """Append the event files in CSV_DIR to the bronze TABLE, unless they are in it already."""
-    BronzeEvents(spark, table).append_delivery(read_csv_lines(spark, csv_dir))
+def append(spark: SparkSession, csv_dir: str, table: str, *, unit: str = "record") -> DataFrame:
+    """Append the event files in CSV_DIR to the bronze TABLE, unless they are in it already.
+
+    Deliveries that reuse file names go in subfolders named after their dates. A quoted field may
+    span lines, and nothing is added if a record is unreadable. For damaged files, set UNIT to
+    "line": each line of CSV_DIR's own files is then one record, and unreadable ones are left out.
+    """
+    bronze = BronzeEvents(spark, table)
+    if unit == "record":
+        bronze.append_delivery(read_csv_records(spark, csv_dir, "sensor_events"), strict=True)
+    elif unit == "line":
+        bronze.append_delivery(read_csv_lines(spark, csv_dir))
+    else:
+        raise CommandError('UNIT must be "record" or "line"')
+    return bronze.deliveries()
 
 
 def export(spark: SparkSession, data_dir: str, target: str) -> None:
@@ -86,35 +105,18 @@ def export(spark: SparkSession, data_dir: str, target: str) -> None:
 
 
 def clean_files(
-    spark: SparkSession,
-    raw: str,
-    silver: str,
-    *,
-    fallback: str | None = None,
-    database: str | None = None,
+    spark: SparkSession, raw: str, silver: str, *, fallback: str | None = None
 ) -> DataFrame:
     """Build the tables in SILVER from the landed or plain CSV files in RAW.
 
-    If RAW can't be reached or lacks an entity, the files in FALLBACK are read instead. Name the
-    DATABASE in which the tables are published, and its views show the new data.
+    If RAW can't be reached or lacks an entity, the files in FALLBACK are read instead.
     """
-    counters = build_silver_from_files(spark, raw, silver, fallback)
-    if database:
-        catalog.refresh(SilverLayer(spark, silver), database)
-    return counters
+    return build_silver_from_files(spark, raw, silver, fallback)
 
 
-def clean_tables(
-    spark: SparkSession, data_dir: str, silver: str, *, database: str | None = None
-) -> DataFrame:
-    """Build the tables in SILVER from the typed raw tables in DATA_DIR.
-
-    Name the DATABASE in which the tables are published, and its views show the new data.
-    """
-    counters = build_silver(spark, data_dir, silver)
-    if database:
-        catalog.refresh(SilverLayer(spark, silver), database)
-    return counters
+def clean_tables(spark: SparkSession, data_dir: str, silver: str) -> DataFrame:
+    """Build the tables in SILVER from the typed raw tables in DATA_DIR."""
+    return build_silver(spark, data_dir, silver)
 
 
 def publish(spark: SparkSession, silver: str, *, database: str = catalog.DEFAULT_DATABASE) -> None:
@@ -139,34 +141,38 @@ def validate(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     return validated.rule_report()
 
 
-def reconcile(spark: SparkSession, data_dir: str, silver: str) -> None:
-    """Fail unless SILVER holds exactly the raw events in DATA_DIR."""
-    raw, stored = read_raw(spark, data_dir, "sensor_events"), _built_silver(spark, silver).events
-    differing = reconciliation.reconcile(raw, stored.read()).where("NOT reconciled").collect()
-    if dates := sorted(str(row.event_date) for row in differing):
+def reconcile(spark: SparkSession, data_dir: str, silver: str, *, fills: str = "median") -> None:
+    """Fail unless SILVER holds exactly the raw events in DATA_DIR.
+
+    FILLS is what missing battery readings should hold: "median" after a full build, "none" after a
+    stream, or "any" for a table that several kinds of job have written.
+    """
+    raw, layer = read_raw(spark, data_dir, "sensor_events"), _built_silver(spark, silver)
+    found = reconciliation.reconcile(raw, layer.devices.read(), layer.events.read(), Fills(fills))
+    if dates := sorted(str(row.event_date) for row in found.where("NOT reconciled").collect()):
         raise CommandError(f"Silver differs from the raw events on {', '.join(dates)}")
 
 
 def load_events(
-    spark: SparkSession, data_dir: str, target: str, *, through: str | None = None
+    spark: SparkSession, data_dir: str, silver: str, *, through: str | None = None
 ) -> None:
-    """Add the daily deliveries in DATA_DIR that the event table under TARGET lacks.
+    """Add the daily deliveries in DATA_DIR that the event table in SILVER lacks.
 
     THROUGH is the last complete day, as yyyy-MM-dd; by default yesterday. Each day is loaded once.
     """
-    last_day = _last_complete_day(through)
-    IncrementalSilver(spark, target).load(read_raw(spark, data_dir, "sensor_events"), last_day)
+    job = IncrementalSilver(silver_with_registries(spark, data_dir, silver))
+    job.load(read_raw(spark, data_dir, "sensor_events"), _last_complete_day(through))
 
 
 def load_counts(
-    spark: SparkSession, data_dir: str, target: str, *, through: str | None = None
+    spark: SparkSession, data_dir: str, silver: str, *, through: str | None = None
 ) -> None:
-    """Apply the new daily deliveries in DATA_DIR to the daily site counts under TARGET.
+    """Apply the new daily deliveries in DATA_DIR to the daily counts in SILVER/site_days.
 
     THROUGH is the last complete day, as yyyy-MM-dd; by default yesterday. Each day is applied once.
     """
-    last_day = _last_complete_day(through)
-    IncrementalDailyCounts(spark, target).load(read_raw(spark, data_dir, "sensor_events"), last_day)
+    job = IncrementalDailyCounts(silver_with_registries(spark, data_dir, silver))
+    job.load(read_raw(spark, data_dir, "sensor_events"), _last_complete_day(through))
 
 
 def merge_devices(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -177,9 +183,34 @@ def merge_devices(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return current.read()
 
 
-def backfill(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Add the raw events in DATA_DIR to TABLE, replacing only the dates that gain some."""
-    dated_events.backfill(read_raw(spark, data_dir, "sensor_events"), table)
+def backfill(spark: SparkSession, data_dir: str, silver: str) -> None:
+    """Add the raw events in DATA_DIR to SILVER, replacing only the dates that gain some."""
+    layer = silver_with_registries(spark, data_dir, silver)
+    dated_events.backfill(read_raw(spark, data_dir, "sensor_events"), layer)
+
+
+def compact(spark: SparkSession, silver: str) -> DataFrame:
+    """Merge the small files in each date of the event table in SILVER."""
+    events = _built_silver(spark, silver).events
+    before = compaction.compact(events)
+    return before.join(compaction.files_by_date(events), "event_date").orderBy("event_date")
+
+
+def restate(spark: SparkSession, data_dir: str, silver: str) -> DataFrame:
+    """Bring the devices in SILVER, and the flag of their events, up to the updates in DATA_DIR."""
+    layer = _built_silver(spark, silver)
+    registry = (read_raw(spark, data_dir, name) for name in ("devices", "device_updates"))
+    return restate_status(layer.events, store(layer.devices, current_devices(*registry)))
+
+
+def expire(spark: SparkSession, silver: str, *, keep: str = "7") -> DataFrame:
+    """Roll all but the last KEEP days of the events in SILVER into SILVER/device_archive.
+
+    The files of expired dates are kept, in the event table's folder _expired.
+    """
+    tiers = TieredEvents(_built_silver(spark, silver).events, f"{silver}/device_archive")
+    tiers.expire(int(keep))
+    return tiers.site_days()
 
 
 def repair(spark: SparkSession, source: str, target: str) -> None:
@@ -199,20 +230,13 @@ def query(
 
 
 def stream(
-    spark: SparkSession,
-    name: str,
-    data_dir: str,
-    target: str,
-    *,
-    interval: str | None = None,
-    remember: str | None = None,
+    spark: SparkSession, name: str, data_dir: str, target: str, *, interval: str | None = None
 ) -> DataFrame:
     """Run the stream NAME from DATA_DIR, keeping its tables and checkpoints under TARGET.
 
     It catches up and ends, or with an INTERVAL such as "1 minute" runs until it is stopped.
-    REMEMBER, such as "7 days", limits how long it recognises the copies of an event.
     """
-    return _find_query(name, "Streams")(spark, data_dir, StreamTarget(target, interval, remember))
+    return _find_query(name, "Streams")(spark, data_dir, StreamTarget(target, interval))
 
 
 COMMANDS = (
@@ -232,6 +256,9 @@ COMMANDS = (
     load_counts,
     merge_devices,
     backfill,
+    compact,
+    restate,
+    expire,
     repair,
     query,
     stream,

@@ -6,19 +6,25 @@ may use the shared steps below, which expect the raw tables as views under their
 
 from importlib.resources import files
 
+_SOURCES = {
+    "raw": ("plans.silver", "raw_inputs"),
+    "delivery": ("plans.bronze", "delivered_inputs"),
+    "relay": ("plans.silver", "relayed_inputs"),
+}
+
 
 def _text(package: str, name: str) -> str:
     return (files(f"sensorlake.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def with_shared_steps(query: str, *, from_delivery: bool = False) -> str:
+def with_shared_steps(query: str, *, source: str = "raw") -> str:
     """``query`` preceded by the steps that parse, clean and aggregate the raw tables.
 
-    With ``from_delivery``, cleaning starts from the CSV lines instead of the typed raw tables.
+    Cleaning starts from the typed ``raw`` tables, the CSV ``delivery`` or the ``relay`` feed.
     """
     steps = [
         ("plans.bronze", "parsing_steps"),
-        ("plans.bronze", "delivered_inputs") if from_delivery else ("plans.silver", "raw_inputs"),
+        _SOURCES[source],
         ("plans.silver", "cleaning_steps"),
         ("plans.gold", "view_steps"),
         ("plans.dashboard", "dataset_steps"),
@@ -27,6 +33,6 @@ def with_shared_steps(query: str, *, from_delivery: bool = False) -> str:
     return f"WITH\n{shared}\nSELECT * FROM (\n{query})"
 
 
-def statement(package: str, name: str, *, from_delivery: bool = False) -> str:
+def statement(package: str, name: str, *, source: str = "raw") -> str:
     """A complete query, for instance ``statement("plans.gold", "site_daily_kpis")``."""
-    return with_shared_steps(_text(package, name), from_delivery=from_delivery)
+    return with_shared_steps(_text(package, name), source=source)

@@ -30,6 +30,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*names), "")
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns. Spark's skips nulls, so it is also told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns, each aliased to its keyword, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

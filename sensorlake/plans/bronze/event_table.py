@@ -1,23 +1,40 @@
 """The bronze event table: every event row ever delivered, typed but not cleaned."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sensorlake.functions.columns import named
+from sensorlake.plans.bronze.landing import lines_of
 from sensorlake.plans.bronze.parsing import file_headers, parse_entity
-from sensorlake.schemas import EVENT, INT, STRING, schema
+from sensorlake.schemas import BIGINT, EVENT, INT, STRING, schema
 from sensorlake.sources.csv_files import read_csv, write_csv
+from sensorlake.sources.csv_records import DAY
 from sensorlake.sources.filesystem import list_names, write_note
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
+_ENTITY = "sensor_events"
 _LOADED_ROWS = schema(EVENT, file_name=STRING)
+_LOADED_FILES = schema(file_name=STRING, checksum=STRING, records=BIGINT, left_out=BIGINT)
+
+
+class DeliveryError(ValueError):
+    """Appending a delivery would lose some of its content."""
+
+
+def _delivery_date() -> Column:
+    return F.regexp_extract("file_name", f"^({DAY})/", 1).try_cast("date").alias("delivery_date")
 
 
 @dataclass(frozen=True)
 class BronzeEvents:
-    """An append-only table with one partition per load.
+    """An append-only table with one partition per load, and a ledger of the files loaded.
 
     A load becomes visible once its number is noted. A stopped load therefore never shows half a
     file, and the next one takes its place.
@@ -27,26 +44,69 @@ class BronzeEvents:
     location: str
 
     def read(self) -> DataFrame:
-        """All rows with their ``load_no`` and, if they came from a file, its ``file_name``."""
-        loads = Table(self.spark, self.location, schema(_LOADED_ROWS, load_no=INT))
-        return loads.read_or_empty().where(F.col("load_no") <= self._last_load())
+        """All rows with their ``load_no``, and the ``file_name`` and ``delivery_date`` if known."""
+        return self._finished(self.location, _LOADED_ROWS).select("*", _delivery_date())
+
+    def deliveries(self) -> DataFrame:
+        """Per ``delivery_date``: its files, the records read and the unreadable ones left out."""
+        files = self._finished(self._ledger, _LOADED_FILES).groupBy(_delivery_date())
+        totals = named(files=F.count("*"), records=F.sum("records"), left_out=F.sum("left_out"))
+        return files.agg(*totals).orderBy("delivery_date")
 
     def append(self, rows: DataFrame) -> None:
         """Append typed event rows as they are, repeats included."""
-        self._load(rows.withColumn("file_name", F.lit(None)))
-
-    def append_delivery(self, lines: DataFrame) -> None:
-        """Append the readable event lines of those files whose names are not in the table yet."""
-        known_files = self.read().select("file_name").dropna().distinct()
-        headers = file_headers(lines, ["sensor_events"]).join(known_files, "file_name", "anti")
-        new_files = materialise(headers, "headers")
-        if not new_files.isEmpty():
-            self._load(parse_entity(lines, new_files, "sensor_events").where(F.isnull("reason")))
-
-    def _load(self, rows: DataFrame) -> None:
-        load_no = self._last_load() + 1
-        Table(self.spark, f"{self.location}/load_no={load_no}", _LOADED_ROWS).overwrite(rows)
-        write_note(self.spark, f"{self.location}/_loads/{load_no}", "complete")
+        self._next(self.location, _LOADED_ROWS).overwrite(rows.withColumn("file_name", F.lit(None)))
+        self._next(self._ledger, _LOADED_FILES).clear()
+        self._finish_load()
+
+    def append_delivery(self, lines: DataFrame, *, strict: bool = False) -> None:
+        """Append the readable event lines of the files that are not in the table yet.
+
+        Raises :class:`DeliveryError`, and adds nothing, if a file has the name of a loaded one but
+        other content. With ``strict`` it also does if any record is unreadable.
+        """
+        files = self._new_files(lines_of(lines, _ENTITY))
+        if files.isEmpty():
+            return
+        rows = self._next(self.location, _LOADED_ROWS)
+        rows.overwrite(parse_entity(lines, files, _ENTITY).where(F.isnull("reason")))
+
+        stored = rows.read().groupBy("file_name").agg(F.count("*").alias("records"))
+        counted = files.join(stored, "file_name", "left").fillna({"records": 0})
+        ledger = self._next(self._ledger, _LOADED_FILES)
+        ledger.overwrite(counted.withColumn("left_out", F.col("data_lines") - F.col("records")))
+        if strict and (file := ledger.read().where("left_out > 0").first()):
+            raise DeliveryError(f"{file.file_name} has {file.left_out} unreadable records")
+        self._finish_load()
+        for day, records in ledger.read().groupBy(_delivery_date()).sum("records").collect():
+            log.info("Read %d records of the delivery of %s", records, day or "no stated date")
+
+    def _new_files(self, lines: DataFrame) -> DataFrame:
+        checksum = F.sum(F.xxhash64("line").cast("decimal(20, 0)")).cast("string")
+        known = self._finished(self._ledger, _LOADED_FILES)
+        known = known.select("file_name", F.col("checksum").alias("known"))
+        offered = file_headers(lines, [_ENTITY], checksum=checksum)
+        files = materialise(offered.join(known, "file_name", "left"), "headers")
+        if changed := files.where("checksum != known").first():
+            raise DeliveryError(
+                f"{changed.file_name} was loaded before with other content."
+                " If this is a new delivery, put it in a folder named after its date."
+            )
+        return files.where("known IS NULL")
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.location}/_ledger/files"
+
+    def _finished(self, location: str, columns: StructType) -> DataFrame:
+        loads = Table(self.spark, location, schema(columns, load_no=INT))
+        return loads.read_or_empty().where(F.col("load_no") <= self._last_load())
+
+    def _next(self, location: str, columns: StructType) -> Table:
+        return Table(self.spark, f"{location}/load_no={self._last_load() + 1}", columns)
+
+    def _finish_load(self) -> None:
+        write_note(self.spark, f"{self.location}/_loads/{self._last_load() + 1}", "complete")
 
     def _last_load(self) -> int:
         return max(map(int, list_names(self.spark, f"{self.location}/_loads")), default=0)

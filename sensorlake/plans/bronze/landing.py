@@ -84,7 +84,8 @@ def _land_files(lines: DataFrame, folder: Table) -> DataFrame:
         return folder.read()
     folder.recover()
     # A file that has landed before is replaced where it lies, so no second copy is left.
-    earlier = materialise(folder.read().select("file_name", "landing").distinct(), "landed-files")
+    earlier = folder.read().groupBy("file_name").agg(F.max("landing").alias("landing"))
+    earlier = materialise(earlier, "landed-files")
     next_landing = earlier.agg(F.zeroifnull(F.max("landing")) + 1).first()[0]
     files = lines.select("file_name").distinct().join(earlier, "file_name", "left")
     files = materialise(files.fillna({"landing": next_landing}), "delivered-files")

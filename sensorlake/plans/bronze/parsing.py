@@ -25,13 +25,15 @@ log = logging.getLogger(__name__)
 QUARANTINE = schema(line_id=BIGINT, entity=STRING, file_name=STRING, reason=STRING, line=STRING)
 
 
-def file_headers(lines: DataFrame, entities: Collection[str] = tuple(ENTITIES)) -> DataFrame:
-    """Per file: ``header_id``, the column ``names`` and the number of ``data_lines``."""
+def file_headers(
+    lines: DataFrame, entities: Collection[str] = tuple(ENTITIES), **details: Column
+) -> DataFrame:
+    """Per file: ``header_id``, column ``names``, number of ``data_lines``, and other aggregates."""
     files = (
         lines.where(F.col("entity").isin(*entities))
         .groupBy("entity", "file_name")
         .agg(
-            *named(header_id=F.min("line_id"), header=F.min_by("line", "line_id")),
+            *named(header_id=F.min("line_id"), header=F.min_by("line", "line_id"), **details),
             F.count_if(F.col("line") != "").alias("filled_lines"),
         )
     )
@@ -43,6 +45,7 @@ def file_headers(lines: DataFrame, entities: Collection[str] = tuple(ENTITIES))
         "header_id",
         F.coalesce(names, F.array()).alias("names"),
         (F.col("filled_lines") - has_header.cast("int")).alias("data_lines"),
+        *details,
     )
 
 

@@ -10,8 +10,7 @@ from sensorlake.functions.columns import named
 from sensorlake.operators.reshape import stack
 from sensorlake.plans.gold.views import GOLD_VIEWS, SITE_DAILY_KPIS
 from sensorlake.plans.silver.layer import SilverLayer
-from sensorlake.sources.filesystem import qualified
-from sensorlake.sources.tables import Table
+from sensorlake.sources.registrations import location_clause
 
 DEFAULT_DATABASE = "telemetry"
 
@@ -28,12 +27,6 @@ def scratch_database() -> str:
     return f"{DEFAULT_DATABASE}_{uuid4().hex}"
 
 
-def _location_clause(spark: SparkSession, location: str) -> str:
-    """Spelled in full, since SQL would take a relative path to lie in the warehouse folder."""
-    escaped = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
-
-
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists.
 
@@ -41,51 +34,24 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"Not a plain database name: {database!r}")
-    own_folder = _location_clause(spark, f"{location}/{database}.db")
+    own_folder = location_clause(spark, f"{location}/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {own_folder}")
 
 
-def register_table(table: Table, name: str) -> None:
-    """Register a stored table unless it is known, and bring its list of files up to date."""
-    spark = table.spark
-    if spark.catalog.tableExists(name):
-        _require_location(table, name)
-    else:
-        columns = ", ".join(table.partition_by)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
-            " USING parquet OPTIONS (compression 'snappy')"
-            f" {f'PARTITIONED BY ({columns})' if columns else ''}"
-            f" {_location_clause(spark, table.location)}"
-        )
-    if table.partition_by:
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)
-
-
-def _require_location(table: Table, name: str) -> None:
-    spark = table.spark
-    registered = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-    if not registered or qualified(spark, registered.data_type) != qualified(spark, table.location):
-        raise ValueError(f"{name} already exists and does not read {table.location}")
-
-
 def publish(silver: SilverLayer, database: str = DEFAULT_DATABASE) -> None:
-    """Register the silver tables and create the gold views over them. Safe to repeat."""
+    """Register the silver tables and create the gold views over them. Safe to repeat.
+
+    From then on, whichever job changes a silver table also brings the views up to date.
+    """
     create_database(silver.spark, database, silver.location)
-    refresh(silver, database)
+    for name, table in silver.tables.items():
+        table.register(f"{database}.{name}")
     inputs = {placeholder: f"{database}.{name}" for placeholder, name in _VIEW_INPUTS.items()}
     for view in GOLD_VIEWS:
         query = view.query.format(**inputs)
         silver.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view.name} AS {query}")
 
 
-def refresh(silver: SilverLayer, database: str = DEFAULT_DATABASE) -> None:
-    """Tell the catalog about reloaded silver files. The views then show them as they are."""
-    for name, table in silver.tables.items():
-        register_table(table, f"{database}.{name}")
-
-
 def is_published(spark: SparkSession, database: str = DEFAULT_DATABASE) -> bool:
     """Whether this session's catalog has all the gold views."""
     return all(spark.catalog.tableExists(f"{database}.{view.name}") for view in GOLD_VIEWS)

@@ -1,58 +1,16 @@
-"""Telling new events from copies of those that a table holds already.
-
-Copies are equal before repair, while tables hold repaired rows. A stored event therefore keeps the
-values that its repair replaced in ``as_sent``. That column is null in all other rows, so it costs
-almost no space, and unlike a hash it makes the comparison exact.
-"""
+"""Telling new events from copies of those that the silver table holds already."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import is_one_of, named
+from sensorlake.functions.columns import is_one_of
 from sensorlake.operators.reshape import union_all
-from sensorlake.plans.silver.events import (
-    first_arrivals,
-    repair_readings,
-    timed_copies,
-    without_battery_fill,
-)
-from sensorlake.schemas import (
-    BOOLEAN,
-    DATE,
-    DOUBLE,
-    EVENT_COLUMNS,
-    INT,
-    STRING,
-    TIMED_EVENT,
-    schema,
-)
+from sensorlake.plans.silver.events import repair_reversibly, undo_repairs
+from sensorlake.schemas import EVENT_COLUMNS, LOAD_DATE
 
 # The most id hashes, of eight bytes each, that are broadcast to find the rivals of stray rows.
 MAX_STRAYS = 1_000_000
 
-_REPAIRABLE = schema(temperature_c=DOUBLE, signal_strength=DOUBLE, alert_type=STRING)
-
-STORED_EVENTS = schema(
-    TIMED_EVENT,
-    battery_pct_is_null=BOOLEAN,
-    signal_strength_is_invalid=BOOLEAN,
-    event_date=DATE,
-    event_hour=INT,
-    as_sent=_REPAIRABLE,
-)
-
-
-def _repair_reversibly(events: DataFrame) -> DataFrame:
-    values = F.struct(*_REPAIRABLE.names)
-    repaired = repair_readings(events.withColumn("as_sent", values))
-    return repaired.withColumn("as_sent", F.when(F.col("as_sent") != values, F.col("as_sent")))
-
-
-def _undo_repairs(stored: DataFrame) -> DataFrame:
-    sent = F.coalesce("as_sent", F.struct(*_REPAIRABLE.names))
-    restored = stored.withColumns({name: sent[name] for name in _REPAIRABLE.names})
-    return without_battery_fill(restored).select(*EVENT_COLUMNS)
-
 
 def _rivals(copies: DataFrame, stored: DataFrame, max_strays: int) -> DataFrame:
     """The stored events that some of the copies might repeat.
@@ -69,20 +27,21 @@ def _rivals(copies: DataFrame, stored: DataFrame, max_strays: int) -> DataFrame:
     return stored.where(is_one_of("event_date", offered.keys() - stray_dates)).union(by_id)
 
 
-def new_events(
-    raw_events: DataFrame, stored: DataFrame | None, max_strays: int = MAX_STRAYS
-) -> DataFrame:
-    """The events that are not among the stored ones, repaired, with their first ``received_at``.
+def offered_events(copies: DataFrame, stored: DataFrame, max_strays: int = MAX_STRAYS) -> DataFrame:
+    """The events among timed copies, repaired, each with its load date and whether it ``is_new``.
 
-    Stored events take part in the same shuffle that removes the repeats among the raw rows.
+    The load date is the stored one, or else the first on which a copy was received. Stored events
+    take part in the same shuffle that removes the repeats among the copies.
     """
-    if stored is None:
-        return _repair_reversibly(first_arrivals(raw_events))
-    copies = timed_copies(raw_events)
-    rivals = _undo_repairs(_rivals(copies, stored, max_strays))
-    events = (
-        union_all([copies, rivals.withColumn("is_stored", F.lit(True))])
-        .groupBy(*EVENT_COLUMNS)
-        .agg(*named(received_at=F.min("received_at"), times_stored=F.count("is_stored")))
-    )
-    return _repair_reversibly(events.where("times_stored = 0").drop("times_stored"))
+    rivals = undo_repairs(_rivals(copies, stored, max_strays)).select(*EVENT_COLUMNS, LOAD_DATE)
+    rivals = rivals.withColumns({"is_stored": F.lit(True), "received_at": F.lit(None)})
+    load_date = F.coalesce(F.min(LOAD_DATE), F.min("received_at").cast("date")).alias(LOAD_DATE)
+    is_new, is_offered = F.count("is_stored") == 0, F.count("is_stored") < F.count("*")
+    events = union_all([copies, rivals]).groupBy(*EVENT_COLUMNS)
+    events = events.agg(load_date, is_new.alias("is_new"), is_offered.alias("is_offered"))
+    return repair_reversibly(events.where("is_offered").drop("is_offered"))
+
+
+def new_events(copies: DataFrame, stored: DataFrame, max_strays: int = MAX_STRAYS) -> DataFrame:
+    """Those of the :func:`offered_events` that are not stored yet."""
+    return offered_events(copies, stored, max_strays).where("is_new").drop("is_new")

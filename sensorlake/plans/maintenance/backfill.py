@@ -1,27 +1,21 @@
-"""Adding late events to a date-partitioned table by replacing only the dates they belong to."""
+"""Adding late events to the silver table by replacing only the dates they belong to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from sensorlake.plans.maintenance.arrivals import STORED_EVENTS, new_events
+from sensorlake.plans.maintenance.arrivals import new_events
+from sensorlake.plans.silver.events import timed_copies
+from sensorlake.plans.silver.layer import SilverLayer
 from sensorlake.sources.scratch import materialise
-from sensorlake.sources.tables import Table
 
 
-def dated_event_table(spark: SparkSession, location: str) -> Table:
-    """Repaired events by date. Batteries aren't filled, so no date depends on another."""
-    return Table(spark, location, STORED_EVENTS, ("event_date",))
-
-
-def backfill(raw_events: DataFrame, location: str) -> DataFrame:
-    """Add the events that the table at ``location`` lacks, creating it if need be; return it.
+def backfill(raw_events: DataFrame, silver: SilverLayer) -> DataFrame:
+    """Add the events that the silver table lacks, creating it if need be, and return it.
 
     A date that gains events is replaced whole. The files of all other dates stay as they are, so
-    resends of stored events, or the same backfill again, change nothing.
+    resends of stored events, or the same backfill again, change nothing. Missing battery readings
+    of the added events are flagged but not filled, so no date depends on another.
     """
-    table = dated_event_table(raw_events.sparkSession, location)
-    if table.exists():
-        table.recover()
-        table.insert(materialise(new_events(raw_events, table.read()), "late-events"))
-    else:
-        table.replace_partitions(new_events(raw_events, stored=None))
-    return table.read_or_empty()
+    table = silver.open_for_events()
+    late = new_events(timed_copies(raw_events), table.read())
+    table.insert(materialise(silver.as_stored(late, "backfill"), "late-events"))
+    return table.read()

@@ -1,70 +1,74 @@
 """Loading events by daily delivery: all raw events that were received on one date."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import is_one_of
 from sensorlake.functions.times import falls_on
-from sensorlake.plans.maintenance.arrivals import STORED_EVENTS, new_events
-from sensorlake.schemas import DATE, schema
+from sensorlake.plans.maintenance.arrivals import offered_events
+from sensorlake.plans.silver.events import timed_copies
+from sensorlake.plans.silver.layer import SilverLayer
+from sensorlake.schemas import LOAD_DATE
 from sensorlake.sources.filesystem import list_names, write_note
-from sensorlake.sources.tables import Table, distinct_values
+from sensorlake.sources.scratch import materialise
+from sensorlake.sources.tables import distinct_values
 
 # A long backlog is loaded in steps, each recorded when done, so that a stop loses little work.
 DELIVERIES_PER_STEP = 31
 
 
-def _delivery_date() -> Column:
-    return F.col("received_at").cast("date")
-
-
 @dataclass(frozen=True)
-class LoadedEvents:
-    """A table of events, partitioned by ``load_date``, and its record of finished deliveries."""
+class Deliveries:
+    """The deliveries that one ``job`` has taken into a silver layer.
+
+    The record lies inside the event table's folder, so a full rebuild starts it afresh.
+    """
 
-    spark: SparkSession
-    location: str
+    silver: SilverLayer
+    job: str
 
     @property
-    def table(self) -> Table:
-        """All written events, including any that a stopped run left behind."""
-        columns = schema(STORED_EVENTS, load_date=DATE)
-        return Table(self.spark, f"{self.location}/events", columns, ("load_date",))
+    def location(self) -> str:
+        """Where the job keeps its record, and whatever else a rebuild should reset."""
+        return f"{self.silver.events.location}/_{self.job}"
 
     def finished(self) -> list[date]:
         """The deliveries recorded so far."""
-        return sorted(map(date.fromisoformat, list_names(self.spark, self._record)))
-
-    def write(self, events: DataFrame, deliveries: list[date]) -> None:
-        """Write the deliveries' partitions. A single one needs no shuffle to tell them apart."""
-        replace(self.table, presorted=len(deliveries) == 1).replace_partitions(events)
+        names = list_names(self.silver.spark, f"{self.location}/finished")
+        return sorted(map(date.fromisoformat, names))
 
     def record(self, deliveries: list[date]) -> None:
         """Record deliveries as finished, earliest first, so that a stop leaves no gap."""
         for delivery in sorted(deliveries):
-            write_note(self.spark, f"{self._record}/{delivery}", "loaded")
-
-    def read(self) -> DataFrame:
-        """The events of finished deliveries."""
-        return self.table.read_or_empty().where(is_one_of("load_date", self.finished()))
+            write_note(self.silver.spark, f"{self.location}/finished/{delivery}", "loaded")
 
-    def pending_steps(self, raw_events: DataFrame, through: date | None) -> list[list[date]]:
-        """The deliveries up to ``through`` that are not loaded yet, in date order, in steps."""
+    def brought_by(self, raw_events: DataFrame, deliveries: list[date]) -> DataFrame:
+        """The events whose first delivery is one of these. After a stop, not each ``is_new``."""
+        copies = timed_copies(raw_events.where(falls_on("received_at", deliveries)))
+        events = offered_events(copies, self.silver.events.read())
+        return events.where(is_one_of(LOAD_DATE, deliveries))
+
+    def store(self, brought: DataFrame) -> None:
+        """Append those of the brought events that are new. No stored file changes."""
+        self.silver.events.append(self.silver.as_stored(brought.where("is_new"), self.job))
+
+    def load(
+        self,
+        raw_events: DataFrame,
+        through: date | None,
+        take: Callable[[DataFrame, list[date]], None],
+    ) -> list[date]:
+        """Hand the unfinished deliveries up to ``through`` to ``take``, in date order, in steps."""
+        self.silver.open_for_events()
         unloaded = raw_events.where(~falls_on("received_at", self.finished()))
-        offered = distinct_values(unloaded, _delivery_date())
+        offered = distinct_values(unloaded, F.col("received_at").cast("date"))
         pending = [delivery for delivery in offered if through is None or delivery <= through]
-        starts = range(0, len(pending), DELIVERIES_PER_STEP)
-        return [pending[start : start + DELIVERIES_PER_STEP] for start in starts]
-
-    def brought_by(self, raw_events: DataFrame, deliveries: list[date]) -> DataFrame:
-        """The events that these deliveries bring for the first time, in the table's columns."""
-        arrived = raw_events.where(falls_on("received_at", deliveries))
-        events = new_events(arrived, self.read() if self.finished() else None)
-        return events.withColumn("load_date", _delivery_date()).select(*self.table.schema.names)
-
-    @property
-    def _record(self) -> str:
-        return f"{self.location}/deliveries"
+        for start in range(0, len(pending), DELIVERIES_PER_STEP):
+            step = pending[start : start + DELIVERIES_PER_STEP]
+            take(materialise(self.brought_by(raw_events, step), "arrivals"), step)
+            self.record(step)
+        return pending

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import is_one_of, named
 from sensorlake.operators.joins import measured_lookup
 from sensorlake.plans.gold.views import DAILY_COUNTS
-from sensorlake.plans.maintenance.deliveries import LoadedEvents
-from sensorlake.schemas import BIGINT, DATE, STRING, schema
+from sensorlake.plans.maintenance.deliveries import Deliveries
+from sensorlake.plans.silver.layer import SilverLayer
+from sensorlake.schemas import BIGINT, DATE, LOAD_DATE, STRING, schema
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table, distinct_values
 
@@ -28,13 +29,14 @@ _SITE_DAYS = schema(
 class IncrementalDailyCounts:
     """Counts per date and site, revised whenever a delivery brings that site day new events.
 
-    Distinct devices can't be added up across deliveries, so the counted events are kept, and a
-    revised site day is counted again from those of its date. That also makes a step safe to repeat.
+    Distinct devices can't be added up across deliveries, so the events go into the silver table,
+    unless they are there, and a revised site day is counted again from those of its date. That also
+    makes a step safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._counted = LoadedEvents(spark, location)
-        self._site_days = Table(spark, f"{location}/site_days", _SITE_DAYS, ("date",))
+    def __init__(self, silver: SilverLayer) -> None:
+        self._silver, self._applied = silver, Deliveries(silver, "daily_counts")
+        self._site_days = Table(silver.spark, f"{silver.location}/site_days", _SITE_DAYS, ("date",))
 
     def read(self) -> DataFrame:
         """One row per date and site."""
@@ -42,25 +44,19 @@ class IncrementalDailyCounts:
 
     def load(self, raw_events: DataFrame, through: date | None = None) -> list[date]:
         """Apply the deliveries up to ``through`` that are not applied yet; return their dates."""
-        applied = []
-        for deliveries in self._counted.pending_steps(raw_events, through):
-            self._counted.write(self._counted.brought_by(raw_events, deliveries), deliveries)
-            revised = materialise(self._revised_site_days(deliveries), "site-days")
-            self._site_days.upsert(revised, ["date", "site_id"])
-            self._counted.record(deliveries)
-            applied += deliveries
-        return applied
+        return self._applied.load(raw_events, through, self._store_and_count)
 
-    def _revised_site_days(self, deliveries: list[date]) -> DataFrame:
-        """Count again each site day to which the deliveries have added events."""
-        stored, site_day = self._counted.table.read_or_empty(), ["event_date", "site_id"]
-        added = stored.where(is_one_of("load_date", deliveries))
+    def _store_and_count(self, added: DataFrame, _: list[date]) -> None:
+        self._applied.store(added)
+        revised = materialise(self._revised_site_days(added), "site-days")
+        self._site_days.upsert(revised, ["date", "site_id"])
+
+    def _revised_site_days(self, added: DataFrame) -> DataFrame:
+        """Count again each site day that the added events belong to."""
+        site_day, dates = ["event_date", "site_id"], distinct_values(added, "event_date")
         revised = added.select(*site_day, F.lit(True).alias("is_revised")).distinct()
-        counted = stored.where(
-            is_one_of("load_date", self._counted.finished() + deliveries)
-            & is_one_of("event_date", distinct_values(added, "event_date"))
-        )
-        loads = named(delivery_count=F.count_distinct("load_date"), last_changed=F.max("load_date"))
+        counted = self._silver.events.read().where(is_one_of("event_date", dates))
+        loads = named(delivery_count=F.count_distinct(LOAD_DATE), last_changed=F.max(LOAD_DATE))
         return (
             measured_lookup(counted, revised, site_day, match_nulls=True)
             .where("is_revised")

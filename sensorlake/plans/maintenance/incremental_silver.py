@@ -1,13 +1,14 @@
-"""Loading each day's arrivals into a silver event table without rebuilding it."""
+"""Loading each day's arrivals into the silver event table without rebuilding it."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.medians import running_medians
-from sensorlake.plans.maintenance.deliveries import LoadedEvents
-from sensorlake.schemas import BIGINT, DATE, DOUBLE, EVENT_COLUMNS, STRING, schema
+from sensorlake.plans.maintenance.deliveries import Deliveries
+from sensorlake.plans.silver.layer import SilverLayer
+from sensorlake.schemas import BIGINT, DATE, DOUBLE, EVENT_COLUMNS, LOAD_DATE, STRING, schema
 from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import Table
 
@@ -15,37 +16,36 @@ _LEVELS = schema(site_id=STRING, value=DOUBLE, weight=BIGINT, load_date=DATE)
 
 
 class IncrementalSilver:
-    """A silver event table that grows by one partition per delivery. Loaded rows never change.
+    """Adds each delivery to the silver event table as new files. Loaded rows never change.
 
     A missing battery reading takes the median of what its site had measured by the day it was
     loaded. Each delivery's counts of battery levels are kept beside the events for that, so a
     load never reads old events to find a median.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._loaded = LoadedEvents(spark, location)
-        self._levels = Table(spark, f"{location}/battery_levels", _LEVELS, ("load_date",))
+    def __init__(self, silver: SilverLayer) -> None:
+        self._silver, self._loaded = silver, Deliveries(silver, "daily_load")
+        levels = f"{self._loaded.location}/battery_levels"
+        self._levels = Table(silver.spark, levels, _LEVELS, ("load_date",))
 
     def read(self) -> DataFrame:
-        """One row per loaded event."""
-        return self._loaded.read().select(*EVENT_COLUMNS, "battery_pct_is_null", "load_date")
+        """One row per stored event, with the date of the delivery that brought it."""
+        load_date = F.col(LOAD_DATE).alias("load_date")
+        return self._silver.events.read().select(*EVENT_COLUMNS, "battery_pct_is_null", load_date)
 
     def load(self, raw_events: DataFrame, through: date | None = None) -> list[date]:
         """Load the deliveries that are not loaded yet and return their dates.
 
         A delivery is loaded only once, so set ``through`` to the last day that is complete. It is
-        recorded after its partitions are written; a restart simply writes them again.
+        recorded after its events are written; a restart adds just those that are still missing.
         """
-        loaded = []
-        for deliveries in self._loaded.pending_steps(raw_events, through):
-            events = materialise(self._loaded.brought_by(raw_events, deliveries), "arrivals")
-            self._levels.replace_partitions(_measured_levels(events))
-            events = events.join(self._medians(deliveries), ["site_id", "load_date"], "left")
-            filled = events.withColumn("battery_pct", F.coalesce("battery_pct", "median"))
-            self._loaded.write(filled, deliveries)
-            self._loaded.record(deliveries)
-            loaded += deliveries
-        return loaded
+        return self._loaded.load(raw_events, through, self._fill_and_store)
+
+    def _fill_and_store(self, events: DataFrame, deliveries: list[date]) -> None:
+        events = events.withColumn("load_date", F.col(LOAD_DATE))
+        self._levels.replace_partitions(_measured_levels(events))
+        events = events.join(self._medians(deliveries), ["site_id", "load_date"], "left")
+        self._loaded.store(events.withColumn("battery_pct", F.coalesce("battery_pct", "median")))
 
     def _medians(self, deliveries: list[date]) -> DataFrame:
         """Each site's median battery level as it stands after each of the deliveries."""

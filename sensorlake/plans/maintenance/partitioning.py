@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
-from sensorlake.plans.gold.catalog import create_database, register_table
+from sensorlake.plans.gold.catalog import create_database
 from sensorlake.plans.silver.layer import SilverLayer, store
 
 _DATE_AND_HOUR = ("event_date", "event_hour")
@@ -16,7 +16,7 @@ def store_by_hour(events: DataFrame, silver_location: str, database: str) -> Dat
     table = SilverLayer(spark, silver_location, _DATE_AND_HOUR).events
     store(table, events)
     create_database(spark, database, silver_location)
-    register_table(table, name)
+    table.register(name)
     return spark.table(name)
 
 

@@ -1,29 +1,73 @@
-"""The maintenance jobs, run from a folder of raw tables into a fresh scratch location."""
+"""The maintenance jobs, run from a folder of raw tables into a fresh scratch location.
 
-from pyspark.sql import DataFrame, SparkSession
+Jobs that change a stored table are run on a copy of the folder's ``stored_events``.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sensorlake.plans.gold.catalog import scratch_database
+from sensorlake.plans.maintenance.compaction import compact, contents_by_date
 from sensorlake.plans.maintenance.incremental_gold import IncrementalDailyCounts
 from sensorlake.plans.maintenance.incremental_silver import IncrementalSilver
 from sensorlake.plans.maintenance.partitioning import partition_inventory, store_by_hour
+from sensorlake.plans.maintenance.restatement import restate_status
+from sensorlake.plans.maintenance.retention import TieredEvents
+from sensorlake.plans.maintenance.upkeep import run_upkeep
+from sensorlake.plans.registry.upsert import current_devices
 from sensorlake.plans.silver.events import clean_events
+from sensorlake.plans.silver.frames import silver_with_registries
+from sensorlake.plans.silver.layer import BY_DATE
 from sensorlake.plans.silver.registries import clean_devices
+from sensorlake.schemas import SILVER_EVENTS
 from sensorlake.sources.raw import read_raw
-from sensorlake.sources.scratch import scratch_location
+from sensorlake.sources.scratch import materialise, scratch_location
+from sensorlake.sources.tables import Table
+
+
+def _load_history_then_last_day(
+    spark: SparkSession, data_dir: str, job: type[IncrementalSilver | IncrementalDailyCounts]
+) -> DataFrame:
+    events = read_raw(spark, data_dir, "sensor_events")
+    table = job(silver_with_registries(spark, data_dir, scratch_location(spark, "silver")))
+    day_before_last = events.agg(F.max("received_at").cast("date") - 1).first()[0]
+    table.load(events, through=day_before_last)
+    table.load(events)
+    return table.read()
+
+
+def _scratch_event_table(spark: SparkSession) -> Table:
+    return Table(spark, scratch_location(spark, "stored-events"), SILVER_EVENTS, BY_DATE)
+
+
+def _copy_of_stored_events(spark: SparkSession, data_dir: str) -> Table:
+    table = _scratch_event_table(spark)
+    table.overwrite(read_raw(spark, data_dir, "stored_events"))
+    return table
+
+
+def _copy_of_stored_files(spark: SparkSession, data_dir: str) -> Table:
+    """The stored events as their stream left them: one file per date and batch."""
+    rows, table = read_raw(spark, data_dir, "stored_events"), _scratch_event_table(spark)
+    task = F.row_number().over(Window.partitionBy("event_date").orderBy("batch_no")) - 1
+    files = rows.select("event_date", "batch_no").distinct().withColumn("task", task)
+    files = materialise(files, "files")
+    tasks = (files.agg(F.max("task")).first()[0] or 0) + 1
+    by_file = rows.join(files, ["event_date", "batch_no"]).repartitionById(tasks, "task")
+    replace(table, presorted=True).overwrite(by_file)
+    return table
 
 
 def silver_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the events delivery by delivery, each once, and return the resulting table."""
-    silver = IncrementalSilver(spark, scratch_location(spark, "incremental-silver"))
-    silver.load(read_raw(spark, data_dir, "sensor_events"))
-    return silver.read()
+    """Load the backlog of deliveries, then the last one on top, and return the event table."""
+    return _load_history_then_last_day(spark, data_dir, IncrementalSilver)
 
 
 def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the deliveries to a stored table of daily site counts and return that table."""
-    counts = IncrementalDailyCounts(spark, scratch_location(spark, "incremental-gold"))
-    counts.load(read_raw(spark, data_dir, "sensor_events"))
-    return counts.read()
+    """Apply the backlog of deliveries, then the last one, and return the daily site counts."""
+    return _load_history_then_last_day(spark, data_dir, IncrementalDailyCounts)
 
 
 def silver_events_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +76,32 @@ def silver_events_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     events = clean_events(read_raw(spark, data_dir, "sensor_events"), devices)
     stored = store_by_hour(events, scratch_location(spark, "silver"), scratch_database())
     return partition_inventory(stored)
+
+
+def warehouse_upkeep_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published daily view after a build, daily loads, a stream and a backfill of one table."""
+    views = run_upkeep(spark, data_dir, scratch_location(spark, "lake"), scratch_database())
+    # Each writer fills missing battery readings in its own way, so their means don't compare.
+    return views.drop("region", "site_category", "avg_battery_pct")
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of each date of the stored events, and count what the dates hold."""
+    table = _copy_of_stored_files(spark, data_dir)
+    before = compact(table)
+    return before.join(contents_by_date(table), "event_date")
+
+
+def silver_status_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the stored events by their devices' present status and count the flags that changed."""
+    registry = (read_raw(spark, data_dir, name) for name in ("devices", "device_updates"))
+    return restate_status(_copy_of_stored_events(spark, data_dir), current_devices(*registry))
+
+
+def silver_retention(spark: SparkSession, data_dir: str, keep_days: int = 7) -> DataFrame:
+    """Archive all but the last week of stored events; give the daily site figures of both tiers."""
+    tiers = TieredEvents(
+        _copy_of_stored_events(spark, data_dir), scratch_location(spark, "archive")
+    )
+    tiers.expire(keep_days)
+    return tiers.site_days()

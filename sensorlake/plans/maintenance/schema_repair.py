@@ -1,24 +1,21 @@
 """Repairing a Parquet folder whose files were written with other types than the table declares."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sensorlake.operators.reshape import union_all
-from sensorlake.plans.silver.layer import LOAD_TIME
-from sensorlake.schemas import SILVER_EVENTS, schema
-from sensorlake.sources.filesystem import exists, is_inside
+from sensorlake.schemas import EVENT_NOTES, STORED_EVENTS
+from sensorlake.sources.filesystem import exists, is_inside, without_wildcards
 from sensorlake.sources.parquet_files import COPY_PREFIX, copy_into, file_layouts
-from sensorlake.sources.scratch import materialise
+from sensorlake.sources.scratch import materialise, transient_folder
 from sensorlake.sources.tables import Table, conform, no_rows
 
 log = logging.getLogger(__name__)
 
-_STORED_EVENTS = schema(SILVER_EVENTS, LOAD_TIME)
-
 
 class RepairError(RuntimeError):
     """The stored files can't be brought into the declared schema without loss."""
@@ -48,8 +45,16 @@ def _strict_cast(field: StructField) -> Column:
     return F.when(stored.isNotNull(), F.coalesce(stored.try_cast(field.dataType), lost))
 
 
-def _is_as_declared(rows: DataFrame, declared: StructType) -> bool:
-    return dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in declared}
+def _is_as_declared(stored: StructType, declared: StructType) -> bool:
+    return {it.simpleString() for it in stored} == {it.simpleString() for it in declared}
+
+
+def _columns_of(
+    spark: SparkSession, file: str, partitions: Sequence[str], declared: StructType
+) -> StructType:
+    """A file's own columns, and the declared ones that only its folders hold."""
+    own = spark.read.parquet(without_wildcards(file)).schema
+    return StructType([*own, *(it for it in declared if it.name in {*partitions} - {*own.names})])
 
 
 def repair_schema(
@@ -62,35 +67,51 @@ def repair_schema(
     """Create ``target`` as one table of the declared types from the files under ``source``.
 
     Files that differ are rewritten: a column that is absent or of another type is computed by its
-    ``derived`` expression, or else cast. The others are copied as they are. The source is left
-    alone, to be retired once its readers have moved. Returns the rows, marked if ``repaired``.
+    ``derived`` expression, or else cast. The others are copied as they are, and partition folders
+    are kept. The source is left alone, to be retired once its readers have moved. Returns the
+    rows, marked if ``repaired``.
     """
     if exists(spark, target) or is_inside(spark, target, source):
         raise RepairError("The repaired table needs a new location of its own")
     files = materialise(file_layouts(spark, source), "layouts")
-    sound_layouts, rewritten = [], [no_rows(spark, declared)]
-    for layout, example in files.groupBy("layout").agg(F.min("path")).collect():
-        if _is_as_declared(spark.read.parquet(example), declared):
-            sound_layouts.append(layout)
-            continue
-        paths = [path for (path,) in files.where(files.layout == layout).select("path").collect()]
-        rows = spark.read.option("basePath", source).parquet(*paths)
-        rewritten.append(_converted(rows, declared, derived or {}))
-
-    union_all(rewritten).write.parquet(target)
-    copy_into(files.where(F.col("layout").isin(sound_layouts)), target)
-
-    table = spark.read.option("mergeSchema", True).parquet(target)
-    source_rows = Table(spark, source, declared).read().count()
-    if not _is_as_declared(table, declared) or table.count() != source_rows:
+    layouts = files.groupBy("layout.columns", "layout.partitions").agg(F.min("path")).collect()
+    deepest = max((layout.partitions for layout in layouts), key=len, default=[])
+    partition_by = [name for name in deepest if name in declared.names]
+
+    sound, rewritten = files.limit(0), [no_rows(spark, declared)]
+    for columns, partitions, example in layouts:
+        own = files.where(F.col("layout.columns") == columns)
+        own = own.where(F.array_join("layout.partitions", "/") == "/".join(partitions))
+        stored = _columns_of(spark, example, partitions, declared)
+        if partitions == partition_by and _is_as_declared(stored, declared):
+            sound = sound.union(own)
+        else:
+            # Spark can't read files of conflicting types together, so tasks sort them apart.
+            folder = transient_folder(spark, "one-layout")
+            copy_into(own, folder)
+            rewritten.append(
+                _converted(Table(spark, folder, stored).read(), declared, derived or {})
+            )
+    union_all(rewritten).write.parquet(target, partitionBy=partition_by)
+    copy_into(sound, target)
+
+    table = Table(spark, target, declared).read()
+    all_files = spark.read.schema(declared).option("recursiveFileLookup", True)
+    # Counting a hash of all columns makes every value pass through its declared type.
+    readable = table.agg(F.count("*"), F.max(F.xxhash64("*"))).first()[0]
+    if readable != all_files.parquet(source).count():
         raise RepairError(f"{target} does not read back whole with the declared schema")
-    is_rewritten = ~F.col("_metadata.file_name").startswith(COPY_PREFIX)
-    return table.select(*declared.names, is_rewritten.alias("repaired"))
+    return table.withColumn("repaired", ~F.col("_metadata.file_name").startswith(COPY_PREFIX))
 
 
 def repair_event_table(
-    spark: SparkSession, source: str, target: str, declared: StructType = _STORED_EVENTS
+    spark: SparkSession, source: str, target: str, declared: StructType = STORED_EVENTS
 ) -> DataFrame:
-    """Repair a silver event folder, taking a wrongly stored date or hour from ``event_ts``."""
+    """Repair a silver event folder, taking a wrongly stored date or hour from ``event_ts``.
+
+    Notes on loading that a file lacks become null. Its events' values as sent are unknown then, so
+    a later resend of one that cleaning changed would be stored again.
+    """
     derived = {"event_date": F.col("event_ts").cast("date"), "event_hour": F.hour("event_ts")}
-    return repair_schema(spark, source, target, declared, derived)
+    notes = dict.fromkeys(EVENT_NOTES.names, F.lit(None))
+    return repair_schema(spark, source, target, declared, derived | notes)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.sampling import repeatable_sample
 from sensorlake.plans.quality import consistency, lateness, profile, recovery, repeats
-from sensorlake.plans.quality.reconciliation import reconcile
+from sensorlake.plans.quality.reconciliation import Fills, reconcile
 from sensorlake.plans.quality.validation import ValidatedEvents
 from sensorlake.plans.silver.events import distinct_events, first_arrivals
-from sensorlake.plans.silver.frames import open_silver, open_telemetry
+from sensorlake.plans.silver.frames import open_telemetry
 from sensorlake.sources.raw import read_raw, read_raw_entities
 from sensorlake.sources.scratch import scratch_location
 
@@ -81,6 +81,6 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the silver tables and check, date by date, that they hold exactly the raw events."""
-    silver = open_silver(spark, data_dir, event_partitions=())
-    return reconcile(read_raw(spark, data_dir, "sensor_events"), silver.events.read())
+    """Check, date by date, that the table a stream stored holds exactly the events of its feed."""
+    feed, stored = (read_raw(spark, data_dir, name) for name in ("relay_events", "stored_events"))
+    return reconcile(feed, open_telemetry(spark, data_dir).devices(), stored, Fills.NONE)

@@ -1,48 +1,67 @@
 """Proving that a stored silver table holds exactly the events of the raw feed."""
 
-from pyspark.sql import Column, DataFrame
+from enum import StrEnum
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import named
-from sensorlake.plans.silver.events import repair_readings, timed_copies, without_battery_fill
+from sensorlake.functions.columns import named, row_hash
+from sensorlake.plans.silver.battery import fill_battery, measure_variety
+from sensorlake.plans.silver.events import (
+    flag_inactive,
+    repair_readings,
+    timed_copies,
+    without_battery_fill,
+)
 from sensorlake.rules import DEFAULT_LIMITS, ReadingLimits
-from sensorlake.schemas import EVENT_COLUMNS
+from sensorlake.schemas import EVENT_COLUMNS, SILVER_EVENTS
+
+
+class Fills(StrEnum):
+    """What a table should hold where a battery reading was missing.
 
+    A full build stores the site's ``median``, a stream ``none``. A table of several writers holds
+    medians of different days, so it is checked with ``any``.
+    """
 
-def _checksum() -> Column:
-    """An aggregate of the events' values that doesn't depend on their order."""
-    # The hash skips nulls, so it must also be told where they are.
-    row_hash = F.xxhash64(*EVENT_COLUMNS, *map(F.isnull, EVENT_COLUMNS))
-    return F.sum(row_hash.cast("decimal(20, 0)"))
+    MEDIAN = "median"
+    NONE = "none"
+    ANY = "any"
 
 
 def reconcile(
-    raw_events: DataFrame, silver_events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS
+    raw_events: DataFrame,
+    devices: DataFrame,
+    silver_events: DataFrame,
+    fills: Fills = Fills.MEDIAN,
+    limits: ReadingLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Per event date: the raw rows, their repeats, the stored rows and whether all of it adds up.
+    """Per event date: the raw rows, their repeats, the stored rows and how the two sides differ.
 
-    Only counts and checksums of the two sides meet, never their rows. A date that is not
-    ``reconciled`` has lost, doubled or altered events, or has received more since the load.
+    Rows are compared by a hash of all 14 silver columns. ``missing_rows`` should be stored but are
+    not, and ``surplus_rows`` are stored but should not be, so an altered row is one of each.
     """
     distinct = timed_copies(raw_events).groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
-    expected = (
-        repair_readings(distinct, limits)
-        .groupBy("event_date")
-        .agg(*named(raw_rows=F.sum("copies"), events=F.count("*"), raw_checksum=_checksum()))
-    )
-    stored = (
-        without_battery_fill(silver_events)
-        .groupBy("event_date")
-        .agg(*named(silver_rows=F.count("*"), silver_checksum=_checksum()))
+    expected = repair_readings(distinct, limits)
+    if fills == Fills.MEDIAN:
+        expected = fill_battery(expected, measure_variety(raw_events))
+    elif fills == Fills.ANY:
+        silver_events = without_battery_fill(silver_events)
+
+    content = ("event_date", row_hash(*SILVER_EVENTS.names).alias("content"))
+    wanted = flag_inactive(expected, devices).select(*content, "copies", F.lit(1).alias("owed"))
+    stored = silver_events.select(*content, *named(copies=F.lit(0), owed=F.lit(-1)))
+    owed = F.col("owed")
+    contents = wanted.union(stored).groupBy("event_date", "content")
+    contents = contents.agg(
+        *named(copies=F.sum("copies"), events=F.count_if(owed > 0), owed=F.sum(owed))
     )
-    return (
-        expected.join(stored, "event_date", "full")
-        .fillna(0)
-        .selectExpr(
-            "event_date",
-            "raw_rows",
-            "raw_rows - events AS repeated_rows",
-            "silver_rows",
-            "events = silver_rows AND raw_checksum = silver_checksum AS reconciled",
-        )
+    counts = named(
+        raw_rows=F.sum("copies"),
+        repeated_rows=F.sum("copies") - F.sum("events"),
+        silver_rows=F.sum("events") - F.sum(owed),
+        missing_rows=F.sum(F.greatest(owed, F.lit(0))),
+        surplus_rows=F.sum(F.greatest(-owed, F.lit(0))),
+        reconciled=F.bool_and(owed == 0),
     )
+    return contents.groupBy("event_date").agg(*counts)

@@ -5,23 +5,29 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.dedup import keep_last
 from sensorlake.operators.reshape import union_all
+from sensorlake.plans.silver.registries import clean_devices, standardise_devices
 from sensorlake.schemas import BIGINT, SILVER_DEVICES, STRING, TIMESTAMP_NTZ, schema
-from sensorlake.sources.tables import SnapshotTable
+from sensorlake.sources.snapshots import LoggedTable
 
 CURRENT_DEVICES = schema(SILVER_DEVICES, update_no=BIGINT, updated_at=TIMESTAMP_NTZ, action=STRING)
 
 
-def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows of the current table after ``updates``.
+def _as_registered(devices: DataFrame) -> DataFrame:
+    return devices.where(F.isnotnull("device_id")).withColumn("action", F.lit("kept"))
+
+
+def _latest_rows(candidates: DataFrame) -> DataFrame:
+    """Each device's row in force, among its registered row and its updates in any order.
 
     Each row remembers which update it came from, so a late or repeated update never replaces a
     newer one. ``action`` tells how the row relates to the registry that the table started with:
     ``kept``, ``updated`` or ``inserted``.
     """
-    candidates = union_all([current, updates]).where(F.isnotnull("device_id"))
-    was_registered = F.bool_or(F.col("action") != "inserted")
     latest = keep_last(
-        candidates, ["device_id"], ["updated_at", "update_no"], was_registered=was_registered
+        candidates.where(F.isnotnull("device_id")),
+        ["device_id"],
+        ["updated_at", "update_no"],
+        was_registered=F.bool_or(F.col("action") != "inserted"),
     )
     action = (
         F.when(F.isnull("updated_at"), "kept")
@@ -31,11 +37,17 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.withColumn("action", action).select(*CURRENT_DEVICES.names)
 
 
+def current_devices(raw_devices: DataFrame, raw_updates: DataFrame) -> DataFrame:
+    """One cleaned row per device, as it stands after all the updates."""
+    registered = _as_registered(clean_devices(raw_devices))
+    return _latest_rows(union_all([registered, standardise_devices(raw_updates)]))
+
+
 class CurrentDevices:
-    """The stored device table. A merge that stops halfway leaves the old rows readable."""
+    """The stored device table. A merge writes only its updates, and a stopped one never shows."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = SnapshotTable(spark, location, CURRENT_DEVICES)
+        self._table = LoggedTable(spark, location, CURRENT_DEVICES, _latest_rows)
 
     def read(self) -> DataFrame:
         """One row per device."""
@@ -44,9 +56,8 @@ class CurrentDevices:
     def start_from(self, devices: DataFrame) -> None:
         """Fill the table with the silver devices, unless it has been started already."""
         if not self._table.version():
-            kept = devices.where(F.isnotnull("device_id")).withColumn("action", F.lit("kept"))
-            self._table.publish(union_all([self.read(), kept]))
+            self._table.publish(union_all([self.read(), _as_registered(devices)]))
 
     def upsert(self, updates: DataFrame) -> None:
-        """Merge updates into the table. Merging the same ones again changes nothing."""
-        self._table.publish(merge_updates(self.read(), updates))
+        """Merge updates into the table. Merging the same ones again changes no row."""
+        self._table.apply(updates.withColumn("action", F.lit(None)))

@@ -14,11 +14,11 @@ from sensorlake.functions.columns import computed_once
 from sensorlake.functions.numbers import clip, nan_to_null, within
 from sensorlake.functions.text import category
 from sensorlake.functions.times import parse_time
-from sensorlake.operators.joins import lookup, measured_lookup
+from sensorlake.operators.joins import lookup
 from sensorlake.plans.silver.battery import fill_battery, measure_variety
 from sensorlake.plans.silver.registries import inactive_devices
 from sensorlake.rules import ALERT_TYPES, DEFAULT_LIMITS, ReadingLimits
-from sensorlake.schemas import EVENT_COLUMNS, READING_COLUMNS, SILVER_EVENTS
+from sensorlake.schemas import AS_SENT, EVENT_COLUMNS, READING_COLUMNS, REPAIRABLE, SILVER_EVENTS
 
 
 def without_nans(raw_events: DataFrame) -> DataFrame:
@@ -76,6 +76,23 @@ def repair_readings(events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -
     )
 
 
+def repair_reversibly(events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Like :func:`repair_readings`, but an event that is changed also keeps its values as sent.
+
+    Copies are equal before repair, so this is what lets a later load recognise a stored event. The
+    column is null in all other rows, so it costs little, and unlike a hash it compares exactly.
+    """
+    values = F.struct(*REPAIRABLE.names)
+    repaired = repair_readings(events.withColumn(AS_SENT, values), limits)
+    return repaired.withColumn(AS_SENT, F.when(F.col(AS_SENT) != values, F.col(AS_SENT)))
+
+
+def undo_repairs(stored: DataFrame) -> DataFrame:
+    """Stored events with the values that they were sent with."""
+    sent = F.coalesce(AS_SENT, F.struct(*REPAIRABLE.names))
+    return without_battery_fill(stored.withColumns({name: sent[name] for name in REPAIRABLE.names}))
+
+
 def without_battery_fill(events: DataFrame) -> DataFrame:
     """Silver events in which filled battery readings are missing again."""
     measured = F.when(~F.col("battery_pct_is_null"), F.col("battery_pct"))
@@ -85,8 +102,7 @@ def without_battery_fill(events: DataFrame) -> DataFrame:
 def flag_inactive(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Add ``device_is_inactive``. It is false for a device that the registry doesn't know."""
     flags = inactive_devices(devices).select("device_id", F.lit(True).alias("device_is_inactive"))
-    join = measured_lookup if events.isStreaming else lookup
-    return join(events, flags, ["device_id"]).fillna({"device_is_inactive": False})
+    return lookup(events, flags, ["device_id"]).fillna({"device_is_inactive": False})
 
 
 def filled_events(raw_events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -99,4 +115,6 @@ def clean_events(
     raw_events: DataFrame, devices: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The rows of the silver event table, given the raw events and the cleaned devices."""
-    return flag_inactive(filled_events(raw_events, limits), devices).select(*SILVER_EVENTS.names)
+    events = repair_reversibly(distinct_events(raw_events), limits)
+    filled = fill_battery(events, measure_variety(raw_events))
+    return flag_inactive(filled, devices).select(*SILVER_EVENTS.names, AS_SENT)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorlake.plans.silver import events, registries
-from sensorlake.plans.silver.layer import BY_DATE, LOADED_AT, SilverLayer, write_silver
+from sensorlake.plans.silver.layer import BY_DATE, SilverLayer, read_data, store, write_silver
+from sensorlake.sources.filesystem import exists
 from sensorlake.sources.raw import read_raw, read_raw_entities
 from sensorlake.sources.scratch import scratch_location
 
@@ -60,11 +61,11 @@ class StoredTelemetry:
 
     def sites(self) -> DataFrame:
         """The silver sites."""
-        return self.silver.sites.read().drop(LOADED_AT)
+        return read_data(self.silver.sites)
 
     def devices(self) -> DataFrame:
         """The silver devices."""
-        return self.silver.devices.read().drop(LOADED_AT)
+        return read_data(self.silver.devices)
 
     def copies(self) -> DataFrame:
         """The same as :meth:`events`: the repeats are gone already."""
@@ -80,7 +81,7 @@ class StoredTelemetry:
 
     def filled_events(self) -> DataFrame:
         """The silver events."""
-        return self.silver.events.read().drop(LOADED_AT)
+        return read_data(self.silver.events)
 
 
 def open_telemetry(spark: SparkSession, data_dir: str) -> RawTelemetry | StoredTelemetry:
@@ -98,3 +99,14 @@ def open_silver(
         silver = SilverLayer(spark, scratch_location(spark, "silver"), event_partitions)
         write_silver(read_raw_entities(spark, data_dir), silver)
     return silver
+
+
+def silver_with_registries(spark: SparkSession, data_dir: str, location: str) -> SilverLayer:
+    """The layer at ``location``, given the sites and devices of ``data_dir`` if it has none."""
+    silver, raw = SilverLayer(spark, location), RawTelemetry(spark, data_dir)
+    silver.events.require_schema()
+    sources = {"site_master": (silver.sites, raw.sites), "devices": (silver.devices, raw.devices)}
+    for name, (table, cleaned) in sources.items():
+        if not table.exists() and exists(spark, f"{data_dir}/{name}.parquet"):
+            store(table, cleaned())
+    return silver

@@ -1,4 +1,7 @@
-"""The stored silver tables and the job that loads them."""
+"""The stored silver tables and the job that builds them.
+
+There is one event table. The full build replaces it; daily loads, streams and backfills add to it.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,17 +13,15 @@ from pyspark.sql.types import StructType
 from sensorlake import schemas
 from sensorlake.operators.reshape import stack
 from sensorlake.plans.silver.counters import event_counters, log_counters, registry_counters
-from sensorlake.plans.silver.events import clean_events
+from sensorlake.plans.silver.events import clean_events, flag_inactive
 from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.rules import DEFAULT_LIMITS, ReadingLimits
-from sensorlake.schemas import BIGINT, STRING, TIMESTAMP, schema
+from sensorlake.schemas import BIGINT, EVENT_NOTES, LOAD_TIME, LOADED_AT, LOADED_BY, STRING, schema
 from sensorlake.session import run_together
 from sensorlake.sources.filesystem import exists
 from sensorlake.sources.raw import read_raw_entities
 from sensorlake.sources.tables import Table
 
-LOADED_AT = "_silver_loaded_at"
-LOAD_TIME = schema(**{LOADED_AT: TIMESTAMP})
 BY_DATE = ("event_date",)
 
 
@@ -55,13 +56,13 @@ class SilverLayer:
     def tables(self) -> dict[str, Table]:
         """The three data tables by name."""
         layouts: dict[str, tuple[StructType, tuple[str, ...]]] = {
-            "silver_sites": (schemas.SILVER_SITES, ()),
-            "silver_devices": (schemas.SILVER_DEVICES, ()),
-            "silver_sensor_events": (schemas.SILVER_EVENTS, self.event_partitions),
+            "silver_sites": (schema(schemas.SILVER_SITES, LOAD_TIME), ()),
+            "silver_devices": (schema(schemas.SILVER_DEVICES, LOAD_TIME), ()),
+            "silver_sensor_events": (schemas.STORED_EVENTS, self.event_partitions),
         }
         return {
-            name: Table(self.spark, f"{self.location}/{name}", schema(columns, LOAD_TIME), parts)
-            for name, (columns, parts) in layouts.items()
+            name: Table(self.spark, f"{self.location}/{name}", *layout)
+            for name, layout in layouts.items()
         }
 
     @property
@@ -70,11 +71,39 @@ class SilverLayer:
         columns = schema(entity=STRING, metric=STRING, value=BIGINT)
         return Table(self.spark, f"{self.location}/load_counters", columns)
 
+    def open_for_events(self) -> Table:
+        """The event table, ready to be added to. Tables that don't exist yet are created empty.
+
+        A table of another schema is refused, and a change that was stopped is completed first.
+        """
+        self.events.require_schema()
+        for table in self.tables.values():
+            if not table.exists():
+                table.clear()
+        self.events.recover()
+        return self.events
+
+    def as_stored(self, events: DataFrame, loaded_by: str) -> DataFrame:
+        """Repaired events with all the table's columns, flagged by the layer's own devices."""
+        return _with_notes(flag_inactive(events, self.devices.read()), loaded_by)
+
+
+def _with_notes(rows: DataFrame, loaded_by: str) -> DataFrame:
+    unknown = {name: F.lit(None) for name in EVENT_NOTES.names if name not in rows.columns}
+    return rows.withColumns(
+        unknown | {LOADED_AT: F.current_timestamp(), LOADED_BY: F.lit(loaded_by)}
+    )
+
+
+def read_data(table: Table) -> DataFrame:
+    """The rows of a silver table, without the notes on how they were loaded."""
+    return table.read().drop(*EVENT_NOTES.names)
+
 
 def store(table: Table, rows: DataFrame) -> DataFrame:
-    """Replace a silver table, stamping the load time, and return what is stored without it."""
-    table.overwrite(rows.withColumn(LOADED_AT, F.current_timestamp()))
-    return table.read().drop(LOADED_AT)
+    """Replace a silver table, stamping the load time, and return the data that is stored."""
+    table.overwrite(_with_notes(rows, "build"))
+    return read_data(table)
 
 
 def write_silver(

@@ -8,7 +8,7 @@ from sensorlake.plans.silver.battery import battery_fill_values, measure_variety
 from sensorlake.plans.silver.counters import log_counters, registry_counters
 from sensorlake.plans.silver.events import clean_events, distinct_events
 from sensorlake.plans.silver.from_files import build_silver_from_files
-from sensorlake.plans.silver.layer import LOADED_AT, SilverLayer, build_silver, store
+from sensorlake.plans.silver.layer import SilverLayer, build_silver, read_data, store
 from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import scratch_location
@@ -51,7 +51,7 @@ def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     base, silver = scratch_location(spark, "bronze"), _fresh_layer(spark)
     land(read_raw(spark, data_dir, "csv_lines"), base)
     build_silver_from_files(spark, f"{base}/raw", silver.location)
-    return silver.events.read().drop(LOADED_AT)
+    return read_data(silver.events)
 
 
 def site_battery_medians(spark: SparkSession, data_dir: str) -> DataFrame:

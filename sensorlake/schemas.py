@@ -45,14 +45,6 @@ READING_COLUMNS = ("temperature_c", "battery_pct", "signal_strength")
 
 DELIVERED_LINES = schema(line_id=BIGINT, entity=STRING, file_name=STRING, line=STRING)
 
-RAW_TABLES = {
-    "site_master": schema(schema(line_no=BIGINT), SITE),
-    "devices": schema(schema(line_no=BIGINT), DEVICE),
-    "device_updates": schema(schema(update_no=BIGINT, updated_at=TIMESTAMP_NTZ), DEVICE),
-    "sensor_events": schema(EVENT, received_at=TIMESTAMP_NTZ),
-    "csv_lines": DELIVERED_LINES,
-}
-
 TIMED_EVENT = schema(
     **{field.name: TIMESTAMP_NTZ if field.name == "event_ts" else field.dataType for field in EVENT}
 )
@@ -69,3 +61,24 @@ SILVER_EVENTS = schema(
     event_hour=INT,
     device_is_inactive=BOOLEAN,
 )
+
+# What the stored silver tables note about each row, beside its data.
+LOADED_AT = "_silver_loaded_at"
+LOADED_BY = "_loaded_by"
+LOAD_DATE = "_load_date"
+AS_SENT = "_as_sent"
+
+LOAD_TIME = schema(**{LOADED_AT: TIMESTAMP})
+REPAIRABLE = schema(temperature_c=DOUBLE, signal_strength=DOUBLE, alert_type=STRING)
+EVENT_NOTES = schema(LOAD_TIME, **{LOADED_BY: STRING, LOAD_DATE: DATE, AS_SENT: REPAIRABLE})
+STORED_EVENTS = schema(SILVER_EVENTS, EVENT_NOTES)
+
+RAW_TABLES = {
+    "site_master": schema(schema(line_no=BIGINT), SITE),
+    "devices": schema(schema(line_no=BIGINT), DEVICE),
+    "device_updates": schema(schema(update_no=BIGINT, updated_at=TIMESTAMP_NTZ), DEVICE),
+    "sensor_events": schema(EVENT, received_at=TIMESTAMP_NTZ),
+    "relay_events": schema(EVENT, received_at=TIMESTAMP_NTZ),
+    "stored_events": schema(schema(row_id=BIGINT, batch_no=BIGINT), SILVER_EVENTS),
+    "csv_lines": DELIVERED_LINES,
+}

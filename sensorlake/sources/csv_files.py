@@ -1,6 +1,7 @@
 """Plain CSV files: deliveries coming in and exports going out."""
 
 import fnmatch
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,13 @@ _RFC_4180 = {
 }
 
 
-def _delivered_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
+def url_decoded(name: str) -> Column:
+    """A column of names as they stand in a URI, where a plus is not a space, as plain text."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def delivered_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
+    """What to read for an entity: the files ``<entity>*.csv`` and the folder ``<entity>``."""
     names = fnmatch.filter(list_names(spark, folder), f"{entity}*.csv")
     if has_match(spark, f"{folder}/{entity}/*.csv"):
         names.append(entity)
@@ -33,10 +40,8 @@ def _delivered_paths(spark: SparkSession, folder: str, entity: str) -> list[str]
 
 
 def _split_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Spark gives the name as it stands in a URI, where a plus is not a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(paths, pathGlobFilter="*.csv").select(
-        file_name.alias("file_name"),
+        url_decoded("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
         (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_in_task"),
@@ -53,7 +58,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     parts = [
         _split_lines(spark, paths).withColumn("entity", F.lit(entity))
         for entity in ENTITIES
-        if (paths := _delivered_paths(spark, folder, entity))
+        if (paths := delivered_paths(spark, folder, entity))
     ]
     if not parts:
         return no_rows(spark, DELIVERED_LINES)
@@ -74,12 +79,16 @@ def _exported(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def write_csv(rows: DataFrame, location: str, rows_per_file: int = 2_000_000) -> None:
+def write_csv(
+    rows: DataFrame, location: str, rows_per_file: int = 2_000_000, partition_by: Sequence[str] = ()
+) -> None:
     """Replace ``location`` with headered CSV files. Null, NaN and empty text are empty fields.
 
-    Values may hold line breaks, so readers can't split these files; hence the cap on their length.
+    Values may hold line breaks, so most readers can't split these files; hence the cap on length.
     """
-    writer = rows.select(*map(_exported, rows.schema)).write.mode("overwrite")
+    writer = rows.select(*map(_exported, rows.schema)).write.mode("overwrite").partitionBy(
+        [*partition_by]
+    )
     writer.options(**_RFC_4180, emptyValue="", maxRecordsPerFile=rows_per_file).csv(location)
 
 

@@ -76,6 +76,14 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location on the same storage. Nothing there is replaced."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Can't move {source} to {target}")
+
+
 def make_transient_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that is removed again when the application ends. It must be new."""
     filesystem, path = _locate(spark, location)

@@ -26,7 +26,11 @@ def _arrow_uri(path: Column) -> Column:
 
 
 def file_layouts(spark: SparkSession, location: str) -> DataFrame:
-    """Each file's ``path`` and ``layout``: the names and types of the columns in its footer."""
+    """Each file's ``path``, its ``folder`` below ``location``, and its ``layout``.
+
+    The layout is the names and types of the ``columns`` in its footer, and the names of the
+    ``partitions`` that its folder spells out.
+    """
 
     def footer_schemas(uris: pa.Array) -> pa.Array:
         layouts = []
@@ -39,20 +43,27 @@ def file_layouts(spark: SparkSession, location: str) -> DataFrame:
     listing = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    layout = F.arrow_udf(footer_schemas, STRING)(_arrow_uri(F.col("path")))
-    return listing.load(location).select("path", layout.alias("layout"))
+    below = F.substring("path", len(qualified(spark, location)) + 1, F.length("path"))
+    folder = F.regexp_replace(below, "/[^/]*$", "")
+    layout = F.struct(
+        F.arrow_udf(footer_schemas, STRING)(_arrow_uri(F.col("path"))).alias("columns"),
+        F.regexp_extract_all(folder, F.lit("/([^/=]+)="), 1).alias("partitions"),
+    )
+    return listing.load(location).select("path", folder.alias("folder"), layout.alias("layout"))
 
 
-def copy_into(files: DataFrame, folder: str) -> None:
-    """Copy the file at each ``path`` into an existing folder. A retry overwrites its own copies."""
+def copy_into(files: DataFrame, location: str) -> None:
+    """Copy each ``path`` to its ``folder`` below ``location``. A retry overwrites its copies."""
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
+                filesystem, target = FileSystem.from_uri(file["copy"])
+                filesystem.create_dir(target.rpartition("/")[0])
                 copy_files(file["source"], file["copy"])
             yield batch
 
-    start = F.lit(f"{qualified(files.sparkSession, folder)}/{COPY_PREFIX}")
-    new_path = F.concat(start, F.sha1("path"), F.lit(".parquet"))
+    base, name = F.lit(qualified(files.sparkSession, location)), F.sha1("path")
+    new_path = F.concat(base, "folder", F.lit(f"/{COPY_PREFIX}"), name, F.lit(".parquet"))
     pairs = files.select(_arrow_uri(F.col("path")), _arrow_uri(new_path)).toDF("source", "copy")
     pairs.mapInArrow(copy, pairs.schema).write.format("noop").mode("overwrite").save()

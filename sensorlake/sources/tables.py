@@ -4,9 +4,10 @@ Each table expects one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,7 +15,16 @@ from pyspark.sql.types import StructType
 
 from sensorlake.functions.columns import is_one_of
 from sensorlake.operators.joins import lookup
-from sensorlake.sources.filesystem import exists, read_note, write_note
+from sensorlake.schemas import BIGINT, schema
+from sensorlake.sources.filesystem import exists, list_names, move, read_note, write_note
+from sensorlake.sources.registrations import refresh_registrations, register
+
+# An optional column of rows to be swapped in: which of its partition's files each one goes to.
+FILE_NO = "_file_no"
+
+
+class SchemaMismatchError(ValueError):
+    """A stored table has other columns or partitions than the job would write."""
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
@@ -49,6 +59,8 @@ class Table:
     Rows are shuffled by partition before they are written, which gives few files per partition
     and still splits a large one over many tasks. ``presorted`` saves that shuffle for a table
     whose writes bring each task the rows of only a few partitions anyway.
+
+    Once the table is registered in the catalog, every change shows there at once.
     """
 
     spark: SparkSession
@@ -69,13 +81,53 @@ class Table:
         """The stored rows, or none before the first write."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
+    def partition_values(self) -> list[str]:
+        """The values of the first partition column, as its folders spell them."""
+        prefix, names = f"{self.partition_by[0]}=", list_names(self.spark, self.location)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def stored_schema(self) -> StructType | None:
+        """The columns of the first stored file and of its folders; None if there is no file."""
+        try:
+            return self.spark.read.parquet(self.location).schema if self.exists() else None
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
+    def require_schema(self) -> None:
+        """Raise :class:`SchemaMismatchError` if what is stored is laid out in another way."""
+        stored = self.stored_schema()
+        if stored is None:
+            return
+        found, declared = ({it.simpleString() for it in fields} for fields in (stored, self.schema))
+        if found != declared:
+            raise SchemaMismatchError(
+                f"{self.location} differs in {', '.join(sorted(found ^ declared))}"
+            )
+        if self.partition_by and not self.partition_values():
+            raise SchemaMismatchError(f"{self.location} is not split by {self.partition_by[0]}")
+
+    def register(self, name: str) -> None:
+        """Make the table known to SQL under that name. Safe to repeat."""
+        register(self.spark, name, self.location, self.schema, self.partition_by)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(rows, "overwrite", "static")
+
+    def clear(self) -> None:
+        """Make this a table without rows."""
+        self.overwrite(no_rows(self.spark, self.schema))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all other files alone."""
-        self._write(rows, "dynamic")
+        self._write(rows, "overwrite", "dynamic")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. A stop may leave some of them stored, each file whole."""
+        self.recover()
+        self._write(rows, "append", "static")
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows, which are read twice, rewriting only the partitions that they belong to."""
@@ -88,23 +140,49 @@ class Table:
             changes, keep=lambda stored: lookup(stored, changed, keys, "anti", match_nulls=True)
         )
 
+    def swap_partitions(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Like :meth:`replace_partitions`, for rows that are derived from the table itself.
+
+        Replacing partitions is not atomic, so the rows are staged first, which lets the next run
+        finish the work. ``check`` sees the staged rows, and may raise before anything is replaced.
+        """
+        self._staged.overwrite(
+            rows if FILE_NO in rows.columns else rows.withColumn(FILE_NO, F.lit(None))
+        )
+        if check:
+            check(self._staged.read().drop(FILE_NO))
+        write_note(self.spark, self._merge_state, "staged")
+        self.recover()
+
+    def set_aside(self, partition_values: Iterable, location: str) -> None:
+        """Take partitions out of the table, each in one step. Their files stay, in ``location``."""
+        for value in partition_values:
+            name = f"{self.partition_by[0]}={value}"
+            move(self.spark, f"{self.location}/{name}", f"{location}/{name}")
+        refresh_registrations(self.spark, self.location, is_partitioned=True)
+
     def recover(self) -> None:
-        """Complete an insert or upsert that was stopped while it replaced partitions."""
-        if read_note(self.spark, self._merge_state) == "staged":
-            self.replace_partitions(self._staged.read())
-            write_note(self.spark, self._merge_state, "applied")
-            self._staged.overwrite(no_rows(self.spark, self.schema))
+        """Complete a change that was stopped while it replaced partitions."""
+        if read_note(self.spark, self._merge_state) != "staged":
+            return
+        rows = self._staged.read()
+        if rows.where(F.isnotnull(FILE_NO)).isEmpty():
+            self.replace_partitions(rows)
+        else:
+            by_file = rows.repartition(*self.partition_by, FILE_NO)
+            replace(self, presorted=True).replace_partitions(by_file)
+        write_note(self.spark, self._merge_state, "applied")
+        self._staged.clear()
 
     def _merge(self, changes: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
         self.recover()
         stored = self._partitions_of(changes)
         if stored is None:
             self.replace_partitions(changes)
-            return
-        # Replacing partitions is not atomic. A staged copy lets the next run finish the work.
-        self._staged.overwrite(keep(stored).unionByName(conform(changes, self.schema)))
-        write_note(self.spark, self._merge_state, "staged")
-        self.recover()
+        else:
+            self.swap_partitions(keep(stored).unionByName(conform(changes, self.schema)))
 
     def _partitions_of(self, changes: DataFrame) -> DataFrame | None:
         """The stored rows of the partitions that ``changes`` belong to, if there are any."""
@@ -116,50 +194,19 @@ class Table:
 
     @property
     def _staged(self) -> "Table":
-        return Table(self.spark, f"{self.location}/_merge/rows", self.schema)
+        return Table(
+            self.spark, f"{self.location}/_merge/rows", schema(self.schema, **{FILE_NO: BIGINT})
+        )
 
     @property
     def _merge_state(self) -> str:
         return f"{self.location}/_merge/state"
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         rows = conform(rows, self.schema)
         if self.partition_by and not self.presorted:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.location, "overwrite", list(self.partition_by), compression="snappy"
+            self.location, mode, list(self.partition_by), compression="snappy"
         )
-
-
-@dataclass(frozen=True)
-class SnapshotTable:
-    """A table that is replaced whole and stays readable while that happens.
-
-    Snapshots alternate between two folders. A snapshot counts once its version note is written,
-    so a stopped write leaves the previous one in force.
-    """
-
-    spark: SparkSession
-    location: str
-    schema: StructType
-
-    def version(self) -> int:
-        """The number of snapshots published so far."""
-        return max(int(read_note(self.spark, self._version_note(slot)) or 0) for slot in (0, 1))
-
-    def read(self) -> DataFrame:
-        """The latest snapshot; no rows before the first."""
-        version = self.version()
-        return self._slot(version).read() if version else no_rows(self.spark, self.schema)
-
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from :meth:`read`, the latest snapshot."""
-        version = self.version() + 1
-        self._slot(version).overwrite(rows)
-        write_note(self.spark, self._version_note(version), str(version))
-
-    def _slot(self, version: int) -> Table:
-        return Table(self.spark, f"{self.location}/slot-{version % 2}", self.schema)
-
-    def _version_note(self, version: int) -> str:
-        return f"{self._slot(version).location}/_version"
+        refresh_registrations(self.spark, self.location, bool(self.partition_by))

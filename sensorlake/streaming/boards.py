@@ -1,36 +1,22 @@
 """Streams that keep a picture of the present: abnormal sites, silent devices and the registry."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import named
+from sensorlake.functions.columns import named, row_hash
 from sensorlake.plans.alerts.anomalies import daily_alert_counts, latest_day_grades
 from sensorlake.plans.fleet.status import last_seen, silent_devices
 from sensorlake.plans.registry.upsert import CurrentDevices
 from sensorlake.plans.silver.events import timed_copies
 from sensorlake.plans.silver.registries import standardise_devices
-from sensorlake.sources.scratch import materialise
-from sensorlake.sources.tables import SnapshotTable, no_rows
+from sensorlake.sources.snapshots import LoggedTable, SnapshotTable, latest_by
+from sensorlake.sources.tables import no_rows
 from sensorlake.streaming.feeds import event_stream
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
 
-def _start_board(
-    totals: DataFrame, name: str, draw: Callable[[DataFrame], DataFrame], target: StreamTarget
-) -> StreamJob:
-    """Redraw a board from all running totals after each batch.
-
-    Any event may move the stream's time on and so change every row, not only its own.
-    """
-    spark = totals.sparkSession
-    columns = draw(no_rows(spark, totals.schema)).schema
-    board = SnapshotTable(spark, f"{target.location}/{name}", columns)
-    query = target.on_changes(
-        totals, board.location, lambda current: board.publish(draw(current)), "complete"
-    )
-    return StreamJob([query], board.read)
+def _checksum(rows: DataFrame) -> int | None:
+    return rows.agg(F.bit_xor(row_hash(*rows.columns))).first()[0]
 
 
 def _site_grades(daily: DataFrame) -> DataFrame:
@@ -40,18 +26,35 @@ def _site_grades(daily: DataFrame) -> DataFrame:
 
 
 def start_anomaly_board(raw_events: DataFrame, target: StreamTarget) -> StreamJob:
-    """Keep the anomaly level of every site that has events on the stream's latest date."""
-    daily = daily_alert_counts(event_stream(raw_events, target), "site_id")
-    return _start_board(daily, "anomaly_board", _site_grades, target)
+    """Keep the anomaly level of every site that has events on the stream's latest date.
+
+    Any event may move that date on and so change every row. The board is redrawn after each batch.
+    """
+    spark, daily = raw_events.sparkSession, daily_alert_counts(event_stream(raw_events), "site_id")
+    columns = _site_grades(no_rows(spark, daily.schema)).schema
+    board = SnapshotTable(spark, f"{target.location}/anomaly_board", columns)
+    query = target.on_changes(
+        daily, board.location, lambda current: board.publish(_site_grades(current)), "complete"
+    )
+    return StreamJob([query], board.read)
 
 
 def start_silence_watch(
     raw_events: DataFrame, devices: DataFrame, target: StreamTarget
 ) -> StreamJob:
-    """Keep the list of active devices that are silent. Repeats can't change it, so they stay."""
-    registry = materialise(devices, "watched-devices")
-    seen = last_seen(timed_copies(raw_events))
-    return _start_board(seen, "silent_devices", lambda rows: silent_devices(rows, registry), target)
+    """Keep the list of active devices that are silent. Repeats can't change it, so they stay.
+
+    Every event lengthens all silences. So the list is stored as the watched devices and the time at
+    which each was last seen, and a batch writes only the times of the devices that are in it.
+    """
+    spark, times = raw_events.sparkSession, last_seen(timed_copies(raw_events))
+    location = f"{target.location}/silent_devices"
+    watched = SnapshotTable(spark, f"{location}/watched", devices.schema)
+    seen = LoggedTable(spark, f"{location}/last_seen", times.schema, latest_by("device_id"))
+    if not watched.version() or _checksum(watched.read()) != _checksum(devices):
+        watched.publish(devices)
+    query = target.on_changes(times, location, seen.apply)
+    return StreamJob([query], lambda: silent_devices(seen.read(), watched.read()))
 
 
 def start_device_upsert(

@@ -1,65 +1,123 @@
-"""Streams that append rows: landed lines, cleaned events and critical alerts."""
+"""Streams that append rows: landed lines, cleaned events and critical alerts.
+
+They write the same plain tables as the batch jobs, and join registries batch by batch, where
+adaptive execution broadcasts a small registry and splits a hot device against a large one.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorlake.functions.text import normalise
-from sensorlake.operators.joins import measured_lookup
+from sensorlake.operators.dedup import distinct_in_stream
+from sensorlake.operators.joins import lookup
 from sensorlake.plans.bronze import landing
-from sensorlake.plans.silver.events import (
-    flag_inactive,
-    has_bad_time,
-    repair_readings,
-    timed_copies,
-)
+from sensorlake.plans.maintenance.arrivals import new_events
+from sensorlake.plans.silver.events import has_bad_time, repair_readings, timed_copies
+from sensorlake.plans.silver.layer import SilverLayer
 from sensorlake.rules import CRITICAL_ALERT_TYPES
-from sensorlake.schemas import EVENT_COLUMNS, SILVER_EVENTS
+from sensorlake.schemas import (
+    BIGINT,
+    EVENT_COLUMNS,
+    LOADED_BY,
+    SILVER_EVENTS,
+    STRING,
+    TIMESTAMP_NTZ,
+    schema,
+)
+from sensorlake.session import run_together
+from sensorlake.sources.filesystem import read_note, write_note
+from sensorlake.sources.scratch import materialise
+from sensorlake.sources.tables import Table
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
+_ALERT_FEED = schema(
+    event_id=STRING,
+    event_ts=TIMESTAMP_NTZ,
+    **dict.fromkeys(("device_id", "site_id", "alert_type", "site_name", "device_type"), STRING),
+    batch_no=BIGINT,
+)
+
+
+def _each_event_once(raw_events: DataFrame) -> DataFrame:
+    return distinct_in_stream(timed_copies(raw_events).select(*EVENT_COLUMNS))
+
 
-def event_stream(raw_events: DataFrame, target: StreamTarget) -> DataFrame:
+def event_stream(raw_events: DataFrame) -> DataFrame:
     """Repaired events, each once. Batteries stay unfilled: a median needs all events."""
-    return repair_readings(target.distinct(timed_copies(raw_events).select(*EVENT_COLUMNS)))
+    return repair_readings(_each_event_once(raw_events))
 
 
-def critical_alert_stream(raw_events: DataFrame, target: StreamTarget) -> DataFrame:
+def critical_alert_stream(raw_events: DataFrame) -> DataFrame:
     """Critical alerts, each once. Filtering first keeps all other events out of the state."""
-    alerts = raw_events.where(normalise("alert_type").isin(*CRITICAL_ALERT_TYPES))
-    return event_stream(alerts, target)
+    return event_stream(raw_events.where(normalise("alert_type").isin(*CRITICAL_ALERT_TYPES)))
 
 
 def start_landing(lines: DataFrame, target: StreamTarget) -> StreamJob:
-    """Append delivered lines unchanged to ``raw/<entity>``, as the batch landing lays them out."""
+    """Append delivered lines unchanged to ``raw/<entity>``, as one landing among the batch ones."""
     spark, raw_location = lines.sparkSession, f"{target.location}/raw"
-    lines = landing.as_first_landing(lines)
-    queries = [
-        target.append(landing.lines_of(lines, entity).select(*folder.schema.names), folder)
-        for entity, folder in landing.raw_folders(spark, raw_location).items()
-    ]
-    return StreamJob(queries, lambda: landing.landed_lines(spark, raw_location))
+    folders, own_landing = landing.raw_folders(spark, raw_location), f"{target.location}/_landing"
+    if not read_note(spark, own_landing):
+        taken = [int(it) for folder in folders.values() for it in folder.partition_values()]
+        write_note(spark, own_landing, str(max(taken, default=0) + 1))
+    number = int(read_note(spark, own_landing))
+
+    def append(batch: DataFrame, entity: str, is_repeat: bool) -> None:
+        own = landing.lines_of(batch, entity).withColumn("landing", F.lit(number))
+        folders[entity].recover()
+        if is_repeat:
+            landed = folders[entity].read_or_empty().where(F.col("landing") == number)
+            own = own.join(landed, ["file_name", "line_id"], "anti")
+        folders[entity].append(own)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        is_repeat = target.begin_batch(spark, raw_location, batch_id)
+        run_together(spark, (partial(append, batch, entity, is_repeat) for entity in folders))
+
+    query = target.on_batches(lines, raw_location, land, "append")
+    return StreamJob([query], lambda: landing.landed_lines(spark, raw_location))
 
 
 def start_silver_events(
-    raw_events: DataFrame, devices: DataFrame, target: StreamTarget
+    raw_events: DataFrame, silver: SilverLayer, target: StreamTarget
 ) -> StreamJob:
-    """Append cleaned events to a silver table, and set aside the rows that have a bad time."""
-    events = flag_inactive(event_stream(raw_events, target), devices).select(*SILVER_EVENTS.names)
-    silver = target.table("silver_sensor_events", events, ("event_date",))
+    """Append cleaned events to the silver table, and set aside the rows that have a bad time.
+
+    The stream's state recognises the events that it has written itself. Those of other writers,
+    or of a batch that was stopped, are looked up in the table, whose own files are skipped then.
+    """
+    table = silver.open_for_events()
+
+    def append(events: DataFrame, batch_id: int) -> None:
+        stream = f"stream {target.query_id(silver.spark, table.location)}"
+        batch = f"{stream} {batch_id:012}"
+        not_in_state = (F.col(LOADED_BY) < stream) | (F.col(LOADED_BY) >= batch)
+        rivals = table.read().where(not_in_state | F.isnull(LOADED_BY))
+        table.append(silver.as_stored(new_events(events, rivals), batch))
+
     dropped = target.table("bad_timestamps", raw_events)
     queries = [
-        target.append(events, silver),
+        target.on_batches(_each_event_once(raw_events), table.location, append, "append"),
         target.append(raw_events.where(has_bad_time()), dropped),
     ]
-    return StreamJob(queries, silver.read_or_empty, dropped.read_or_empty)
+    return StreamJob(
+        queries, lambda: table.read().select(*SILVER_EVENTS.names), dropped.read_or_empty
+    )
 
 
 def start_critical_alerts(
     raw_events: DataFrame, devices: DataFrame, sites: DataFrame, target: StreamTarget
 ) -> StreamJob:
     """Append each critical alert to a feed, with its site's name and its device's type."""
-    names, types = sites.select("site_id", "site_name"), devices.select("device_id", "device_type")
-    alerts = measured_lookup(critical_alert_stream(raw_events, target), names, ["site_id"])
-    alerts = measured_lookup(alerts, types, ["device_id"]).select(
-        "event_id", "event_ts", "device_id", "site_id", "alert_type", "site_name", "device_type"
-    )
-    feed = target.table("critical_alerts", alerts)
-    return StreamJob([target.append(alerts, feed)], feed.read_or_empty)
+    names = materialise(sites.select("site_id", "site_name"), "site-names")
+    types = materialise(devices.select("device_id", "device_type"), "device-types")
+    location = f"{target.location}/critical_alerts"
+    feed = Table(raw_events.sparkSession, location, _ALERT_FEED, ("batch_no",), presorted=True)
+
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        detailed = lookup(lookup(alerts, names, ["site_id"]), types, ["device_id"])
+        feed.replace_partitions(detailed.withColumn("batch_no", F.lit(batch_id)))
+
+    query = target.on_batches(critical_alert_stream(raw_events), location, append, "append")
+    return StreamJob([query], lambda: feed.read_or_empty().drop("batch_no"))

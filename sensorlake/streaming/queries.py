@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans.bronze.landing import file_manifest
-from sensorlake.plans.silver.frames import open_telemetry
+from sensorlake.plans.silver.frames import open_telemetry, silver_with_registries
 from sensorlake.sources.raw import stream_raw
 from sensorlake.sources.scratch import scratch_location
 from sensorlake.streaming import boards, feeds, storms, totals, windows
@@ -33,13 +33,13 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str, target: Target = N
 
 
 def stream_silver_events(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
-    """Clean events into a silver table as they arrive, dropping repeats from any later batch."""
-    events = stream_raw(spark, data_dir, "sensor_events")
-    devices = open_telemetry(spark, data_dir).devices()
-    job = feeds.start_silver_events(events, devices, _or_scratch(spark, target))
-    silver = job.wait()
+    """Clean events into the silver table as they arrive, dropping repeats from any later batch."""
+    target = _or_scratch(spark, target)
+    silver = silver_with_registries(spark, data_dir, target.location)
+    job = feeds.start_silver_events(stream_raw(spark, data_dir, "sensor_events"), silver, target)
+    events = job.wait()
     log.info("Dropped %d rows for a bad event_ts", job.read_set_aside().count())
-    return silver
+    return events
 
 
 def stream_critical_alert_feed(

@@ -1,14 +1,14 @@
 """Starting streaming queries with checkpoints, and waiting for them."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.operators.dedup import thin_out_repeats
 from sensorlake.session import is_local, unless_configured
+from sensorlake.sources.filesystem import read_note, write_note
 from sensorlake.sources.tables import Table, no_rows
 
 # State that outgrows the heap lives on disk, and each batch uploads only its changes.
@@ -36,31 +36,17 @@ class StreamTarget:
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
     processes what has arrived and ends. Started on the same location again, it resumes.
-
-    A job remembers every event in order to recognise its copies, however late they come. If the
-    feed resends only within a known time, ``remember``, such as ``"7 days"``, bounds that state.
     """
 
     location: str
     interval: str | None = None
-    remember: str | None = None
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Each row of a stream once, for as long as the job remembers it."""
-        rows = thin_out_repeats(rows)
-        if self.remember is None:
-            return rows.dropDuplicates()
-        # The watermark follows the wall clock, so it clears state but never finds a row late.
-        seen = rows.withColumn("seen_at", F.current_timestamp())
-        expiring = seen.withWatermark("seen_at", self.remember)
-        return expiring.dropDuplicatesWithinWatermark(rows.columns).drop("seen_at")
 
     def table(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:
         """The job's table of that name, with the columns of ``rows``."""
         return Table(rows.sparkSession, f"{self.location}/{name}", rows.schema, partition_by)
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append each row to the table exactly once."""
+        """Append each row exactly once to a table that nothing else writes."""
         writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
         return self._start(rows.sparkSession, writer.option("path", table.location), table.location)
 
@@ -101,11 +87,25 @@ class StreamTarget:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(run_batch)
         return self._start(rows.sparkSession, writer, table_location)
 
+    def query_id(self, spark: SparkSession, table_location: str) -> str:
+        """The name of the running query that writes a table. It lasts as long as its state."""
+        return json.loads(read_note(spark, f"{self._checkpoint(table_location)}/metadata"))["id"]
+
+    def begin_batch(self, spark: SparkSession, table_location: str, batch_id: int) -> bool:
+        """Note that a batch is about to be written. Returns whether it may have been before."""
+        note = f"{self._checkpoint(table_location)}/last_begun"
+        is_repeat = read_note(spark, note) != str(batch_id - 1)
+        write_note(spark, note, str(batch_id))
+        return is_repeat
+
+    def _checkpoint(self, table_location: str) -> str:
+        return f"{self.location}/checkpoints/{table_location.rpartition('/')[2]}"
+
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, table_location: str
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.location}/checkpoints/{table_location.rpartition('/')[2]}"
+        checkpoint = self._checkpoint(table_location)
         with unless_configured(spark, _stream_settings(spark)):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 

@@ -2,66 +2,90 @@
 
 Spark's session windows need a watermark, which loses late alerts, and would gather a storm's
 devices in one task. This job keeps one *member* row per storm and device instead, however long the
-storm lasts, and after each batch regroups only the storms that the new alerts can reach.
+storm lasts. After each batch it regroups and writes only the storms that the new alerts can reach.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
-from sensorlake.functions.times import seconds_between
+from sensorlake.operators.joins import lookup
 from sensorlake.operators.sessions import label_sessions, slot_spans
 from sensorlake.schemas import BIGINT, STRING, TIMESTAMP_NTZ, schema
-from sensorlake.sources.tables import SnapshotTable
+from sensorlake.sources.scratch import transient_folder
+from sensorlake.sources.snapshots import CHANGE_NO, LoggedTable
+from sensorlake.sources.tables import Table
 from sensorlake.streaming.feeds import critical_alert_stream
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
-_PERIOD = schema(site_id=STRING, started_at=TIMESTAMP_NTZ, ended_at=TIMESTAMP_NTZ)
-STORMS = schema(_PERIOD, alert_count=BIGINT, device_count=BIGINT)
-# A storm is named by its start. A member's period runs from its own first to its own last alert.
-_MEMBERS = schema(_PERIOD, storm=TIMESTAMP_NTZ, device_id=STRING, events=BIGINT)
-_STORM = ["site_id", "storm"]
+# A storm is named by its start. A member's own period runs from its first to its last alert.
+_STORM = schema(site_id=STRING, storm=TIMESTAMP_NTZ, storm_end=TIMESTAMP_NTZ)
+_STORMS = schema(_STORM, alert_count=BIGINT, device_count=BIGINT)
+_MEMBERS = schema(
+    _STORM, device_id=STRING, started_at=TIMESTAMP_NTZ, ended_at=TIMESTAMP_NTZ, events=BIGINT
+)
 
 
-def _absorb(members: DataFrame, storms: DataFrame, alerts: DataFrame, gap: int) -> DataFrame:
-    """The members once new alerts have joined, started or bridged storms."""
-    earliest = alerts.groupBy("site_id").agg(F.min("event_ts").alias("earliest"))
-    reopened = (
-        storms.join(earliest, "site_id")
-        .where(seconds_between("ended_at", "earliest") <= gap)
-        .select("site_id", F.col("started_at").alias("storm"))
-    )
+def _not_regrouped_since(rows: DataFrame) -> DataFrame:
+    """A change holds all of a site's storms in some period, and replaces earlier rows in it."""
+    covered = named(since=F.min("storm"), until=F.max("storm_end"))
+    periods = rows.where(F.col(CHANGE_NO) > 0).groupBy("site_id", CHANGE_NO).agg(*covered)
+    periods = periods.withColumnsRenamed({"site_id": "changed_site", CHANGE_NO: "later_change"})
+    is_replaced = [
+        F.col("site_id") == F.col("changed_site"),
+        F.col(CHANGE_NO) < F.col("later_change"),
+        F.col("storm").between(F.col("since"), F.col("until")),
+    ]
+    return rows.join(periods, is_replaced, "anti")
+
+
+def _regrouped(members: DataFrame, alerts: DataFrame, gap: int) -> DataFrame:
+    """The members of the storms that new alerts join, start or bridge."""
+    margin = F.expr(f"INTERVAL {gap} SECONDS")
+    reach = named(since=F.min("event_ts") - margin, until=F.max("event_ts") + margin)
+    # As a constant, this bound lets the scan skip stored files that hold only older storms.
+    earliest = alerts.agg(F.min("event_ts").cast("string")).first()[0]
+    recent = members.where(F.col("storm_end") >= F.lit(earliest).cast(TIMESTAMP_NTZ) - margin)
+    reopened = lookup(recent, alerts.groupBy("site_id").agg(*reach), ["site_id"], "inner")
+    reopened = reopened.where("storm_end >= since AND storm <= until")
+
     new_spans = slot_spans(alerts, ["site_id", "device_id"], "event_ts", gap)
-    spans = members.join(reopened, _STORM, "semi").drop("storm").unionByName(new_spans)
+    spans = reopened.select(*new_spans.columns).union(new_spans)
     regrouped = (
         label_sessions(spans, ["site_id"], gap, label_from="started_at", name="storm")
-        .groupBy(*_STORM, "device_id")
+        .groupBy("site_id", "storm", "device_id")
         .agg(
             *named(started_at=F.min("started_at"), ended_at=F.max("ended_at")),
             F.sum("events").alias("events"),
         )
     )
-    return members.join(reopened, _STORM, "anti").unionByName(regrouped)
+    ends = regrouped.groupBy("site_id", "storm").agg(F.max("ended_at").alias("storm_end"))
+    return lookup(regrouped, ends, ["site_id", "storm"])
 
 
 def _storms_of(members: DataFrame) -> DataFrame:
-    return members.groupBy("site_id", F.col("storm").alias("started_at")).agg(
-        F.max("ended_at").alias("ended_at"),
-        *named(alert_count=F.sum("events"), device_count=F.count("device_id")),
-    )
+    counts = named(alert_count=F.sum("events"), device_count=F.count("device_id"))
+    return members.groupBy(*_STORM.names).agg(*counts)
 
 
 def start_storms(raw_events: DataFrame, target: StreamTarget, gap: int = 900) -> StreamJob:
     """Keep one row per storm. When a late alert bridges two storms, one row replaces both."""
     spark = raw_events.sparkSession
-    members = SnapshotTable(spark, f"{target.location}/storm_members", _MEMBERS)
-    storms = SnapshotTable(spark, f"{target.location}/storms", STORMS)
+    members = LoggedTable(spark, f"{target.location}/storm_members", _MEMBERS, _not_regrouped_since)
+    storms = LoggedTable(spark, f"{target.location}/storms", _STORMS, _not_regrouped_since)
+    staged = Table(spark, transient_folder(spark, "regrouped"), _MEMBERS)
 
     def merge(new_alerts: DataFrame, batch_id: int) -> None:
-        # Each batch publishes one snapshot, so the version tells if this one is a repeat.
-        if members.version() <= batch_id:
-            members.publish(_absorb(members.read(), storms.read(), new_alerts, gap))
-        storms.publish(_storms_of(members.read()))
+        # Each batch is one change to both tables, so their versions tell what a repeat has to do.
+        if members.version() > batch_id:
+            return
+        staged.overwrite(_regrouped(members.read(), new_alerts, gap))
+        if storms.version() <= batch_id:
+            storms.apply(_storms_of(staged.read()))
+        members.apply(staged.read())
+
+    def read() -> DataFrame:
+        return storms.read().withColumnsRenamed({"storm": "started_at", "storm_end": "ended_at"})
 
-    alerts = critical_alert_stream(raw_events.where(F.isnotnull("site_id")), target)
-    return StreamJob([target.on_batches(alerts, storms.location, merge)], storms.read)
+    alerts = critical_alert_stream(raw_events.where(F.isnotnull("site_id")))
+    return StreamJob([target.on_batches(alerts, storms.location, merge)], read)

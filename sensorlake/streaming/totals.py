@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.ranking import top
 from sensorlake.plans.dashboard.datasets import TOP_COUNT
 from sensorlake.plans.gold.views import DEVICE_COUNTS, HOUR_SQL, HOURLY_MEASURES
-from sensorlake.schemas import INT, schema
-from sensorlake.sources.tables import SnapshotTable
+from sensorlake.sources.snapshots import LoggedTable, latest_by
 from sensorlake.streaming.feeds import event_stream
 from sensorlake.streaming.runner import StreamJob, StreamTarget
 
@@ -19,7 +18,7 @@ from sensorlake.streaming.runner import StreamJob, StreamTarget
 def start_hourly_health(raw_events: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep one current row of events, alerts and mean readings per hour and site."""
     hourly = (
-        event_stream(raw_events, target)
+        event_stream(raw_events)
         .groupBy("event_date", F.expr(HOUR_SQL).alias("hour"), "site_id")
         .agg(*map(F.expr, HOURLY_MEASURES))
     )
@@ -30,20 +29,16 @@ def start_hourly_health(raw_events: DataFrame, target: StreamTarget) -> StreamJo
 
 def start_device_totals(raw_events: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep every device's event and alert totals, with ``top_position`` for the top list."""
-    events = event_stream(raw_events.where(F.isnotnull("device_id")), target)
+    events = event_stream(raw_events.where(F.isnotnull("device_id")))
     totals = events.groupBy("device_id").agg(*map(F.expr, DEVICE_COUNTS))
-    table = SnapshotTable(
-        raw_events.sparkSession,
-        f"{target.location}/device_alert_totals",
-        schema(totals.schema, top_position=INT),
-    )
+    location = f"{target.location}/device_alert_totals"
+    table = LoggedTable(raw_events.sparkSession, location, totals.schema, latest_by("device_id"))
 
-    def merge(changed: DataFrame) -> None:
-        unchanged = table.read().drop("top_position").join(changed, "device_id", "left_anti")
-        current = unchanged.unionByName(changed)
+    def ranked() -> DataFrame:
+        current = table.read()
         alerting = current.where("total_alerts > 0")
         leaders = top(alerting, TOP_COUNT, F.desc("total_alerts"), "device_id")
         positions = leaders.select("device_id", F.col("position").alias("top_position"))
-        table.publish(current.join(F.broadcast(positions), "device_id", "left"))
+        return current.join(F.broadcast(positions), "device_id", "left")
 
-    return StreamJob([target.on_changes(totals, table.location, merge)], table.read)
+    return StreamJob([target.on_changes(totals, location, table.apply)], ranked)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.alerts import IS_CRITICAL_SQL
 from sensorlake.functions.columns import named
+from sensorlake.operators.dedup import distinct_in_stream
 from sensorlake.plans.gold.views import HOUR_SQL
 from sensorlake.plans.silver.events import repair_readings, timed_copies
 from sensorlake.schemas import EVENT_COLUMNS
@@ -57,7 +58,7 @@ def start_sliding_day_counts(
     is_late = F.col("received_at") > F.col("event_ts") + F.lit(allowed_delay)
     on_time = copies.where(~is_late & F.isnotnull("site_id")).select(*EVENT_COLUMNS)
     hourly_counts = (
-        repair_readings(target.distinct(on_time))
+        repair_readings(distinct_in_stream(on_time))
         .groupBy("event_date", F.expr(HOUR_SQL).alias("hour"), "site_id")
         .agg(*(F.expr(count).alias(name) for name, count in _COUNTS.items()))
     )

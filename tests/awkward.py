@@ -11,7 +11,7 @@ from datetime import timedelta
 from random import Random
 
 from sensorlake.schemas import ENTITIES
-from tests.building import HEADERS, at, delivered, device, event, site, update
+from tests.building import HEADERS, at, delivered, device, event, site, stored_event, update
 
 # These two sort differently by code point than by UTF-16 unit.
 _WIDE_IDS = ["\uff5e", "\U0001f4e1"]
@@ -113,6 +113,15 @@ def _events(random: Random) -> list[dict]:
     return rows
 
 
+def _stored_events(random: Random) -> list[dict]:
+    """Rows of a damaged silver table, some of them stored several times."""
+    placing = {"device_id": _DEVICES, "site_id": _SITES, "device_is_inactive": [True, False, None]}
+    values = _EVENT_VALUES | placing | {"battery_pct": [None, math.nan, math.inf, 10.1, 50.0]}
+    rows = [stored_event(_time(random), **_draw(random, values)) for _ in range(250)]
+    rows += random.choices(rows[:10], k=60)
+    return [row | {"row_id": n, "batch_no": random.randrange(4)} for n, row in enumerate(rows)]
+
+
 def _csv(rows: list[dict], columns: list[str], quoting: int = csv.QUOTE_MINIMAL) -> list[str]:
     text = io.StringIO()
     writer = csv.DictWriter(text, columns, extrasaction="ignore", quoting=quoting)
@@ -163,5 +172,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "site_master": sites,
         "device_updates": updates,
         "csv_lines": _lines(events, devices, sites),
+        "relay_events": events[:200],
+        "stored_events": _stored_events(Random(seed)),
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -41,6 +41,15 @@ def event(time: datetime = START, **values) -> dict:
     } | values
 
 
+def stored_event(time: datetime = START, **values) -> dict:
+    """A sound row of a silver table, as a stream's first batch would have stored it."""
+    flags = dict.fromkeys(
+        ("battery_pct_is_null", "signal_strength_is_invalid", "device_is_inactive"), False
+    )
+    place = {"row_id": next(_numbers), "batch_no": 0, "event_date": time.date()}
+    return event(time) | flags | place | {"event_ts": time, "event_hour": time.hour} | values
+
+
 def device(device_id: str | None = "DEV_1", **values) -> dict:
     """A registry line that comes after all those built before."""
     return {

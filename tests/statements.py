@@ -29,7 +29,7 @@ STATED = {
     silver.silver_devices: statement("plans.silver", "clean_devices"),
     silver.silver_events: statement("plans.silver", "clean_events"),
     silver.silver_build: statement("plans.silver", "load_counters"),
-    silver.csv_to_silver: statement("plans.silver", "clean_events", from_delivery=True),
+    silver.csv_to_silver: statement("plans.silver", "clean_events", source="delivery"),
     silver.site_battery_medians: statement("plans.silver", "battery_fill_values"),
     gold.gold_site_hourly_health: statement("plans.gold", "site_hourly_health"),
     gold.gold_device_alert_summary: statement("plans.gold", "device_alert_summary"),
@@ -46,7 +46,7 @@ STATED = {
     dashboard.dashboard_alert_breakdown: statement("plans.dashboard", "alert_breakdown"),
     dashboard.dashboard_battery_by_type: statement("plans.dashboard", "battery_by_type"),
     dashboard.dashboard_battery_by_site: statement("plans.dashboard", "battery_by_site"),
-    full_run.csv_to_gold_run: statement("plans.gold", "site_daily_kpis", from_delivery=True),
+    full_run.csv_to_gold_run: statement("plans.gold", "site_daily_kpis", source="delivery"),
     quality.raw_quality_summary: statement("plans.quality", "defect_summary"),
     quality.raw_column_profile: statement("plans.quality", "column_profile"),
     quality.unlisted_values: statement("plans.quality", "unlisted_values"),
@@ -58,12 +58,16 @@ STATED = {
     quality.event_site_recovery: statement("plans.quality", "recovered_sites"),
     quality.site_daily_data_quality: statement("plans.quality", "daily_repairs"),
     quality.late_arrival_report: statement("plans.quality", "arrival_delays"),
-    quality.silver_reconciliation: statement("plans.quality", "reconciled_dates"),
+    quality.silver_reconciliation: statement("plans.quality", "reconciled_dates", source="relay"),
     maintenance.silver_events_incremental: statement(
         "plans.maintenance", "incrementally_loaded_events"
     ),
     maintenance.gold_daily_incremental: statement("plans.maintenance", "incremental_daily_counts"),
     maintenance.silver_events_partitioned: statement("plans.maintenance", "partition_inventory"),
+    maintenance.warehouse_upkeep_run: statement("plans.maintenance", "daily_view_by_stage"),
+    maintenance.silver_compaction: statement("plans.maintenance", "compacted_dates"),
+    maintenance.silver_status_restate: statement("plans.maintenance", "restated_flags"),
+    maintenance.silver_retention: statement("plans.maintenance", "tiered_site_days"),
     registry.device_registry_upsert: statement("plans.registry", "current_devices"),
     registry.device_history: statement("plans.registry", "validity_periods"),
     registry.events_by_status_at_time: statement("plans.registry", "events_by_status"),
@@ -71,6 +75,7 @@ STATED = {
     fleet.device_latest_state: statement("plans.fleet", "latest_state"),
     fleet.device_reporting_gaps: statement("plans.fleet", "reporting_gaps"),
     fleet.site_fleet_coverage: statement("plans.fleet", "fleet_coverage"),
+    fleet.device_hourly_series: statement("plans.fleet", "hourly_series"),
     fleet.battery_drain: statement("plans.fleet", "battery_outlook"),
     fleet.device_temperature_baseline: statement("plans.fleet", "temperature_baselines"),
     fleet.firmware_reliability: statement("plans.fleet", "critical_rates_by_firmware"),

@@ -66,11 +66,49 @@ def test_loads_and_streams_keep_their_tables_under_the_target(sensorlake, tmp_pa
 
 
 def test_an_export_can_be_appended_to_a_bronze_table(spark, sensorlake, tmp_path):
-    data_dir = write_tables(tmp_path, sensor_events=[event(), event(alert_type='a "b", c')])
+    data_dir = write_tables(tmp_path, sensor_events=[event(), event(alert_type='a "b",\r\nc')])
     sensorlake("export", data_dir, tmp_path / "csv")
     sensorlake("append", tmp_path / "csv", tmp_path / "bronze")
     stored = spark.read.parquet(f"{tmp_path}/bronze")
-    assert {row.alert_type for row in stored.collect()} == {None, 'a "b", c'}
+    assert {row.alert_type for row in stored.collect()} == {None, 'a "b",\r\nc'}
+
+
+def test_a_reused_file_name_needs_a_dated_folder_and_damage_needs_lines(sensorlake, tmp_path):
+    def deliver(folder, *lines):
+        (tmp_path / folder).mkdir(parents=True)
+        text = "\n".join([HEADERS["sensor_events"], *lines])
+        (tmp_path / folder / "sensor_events.csv").write_text(text)
+        return tmp_path / folder.split("/")[0], tmp_path / "bronze"
+
+    sensorlake("append", *deliver("first", "EVT_1,,,,,,,,"))
+    with pytest.raises(SystemExit, match="loaded before with other content"):
+        sensorlake("append", *deliver("second", "EVT_2,,,,,,,,"))
+    deliver("daily/2025-03-01", "EVT_2,,,,,,,,")
+    daily = deliver("daily/2025-03-02", "EVT_2,,,,,,,,", "EVT_3,,,,,,,,")
+    sensorlake("append", *daily)
+    assert re.search(r"2025-03-02\| +1\| +2\| +0", sensorlake("append", *daily))
+
+    damaged, _ = deliver("damaged", '"open', "EVT_4,,,,,,,,")
+    with pytest.raises(SystemExit, match="1 unreadable"):
+        sensorlake("append", damaged, tmp_path / "other")
+    assert re.search(
+        r"1\| +1\| +1", sensorlake("append", damaged, tmp_path / "other", "--unit", "line")
+    )
+
+
+def test_every_writer_and_upkeep_job_shares_one_silver_layer(sensorlake, tmp_path):
+    updates = [update(at(days=1), status="inactive")]
+    data_dir, silver = write_tables(tmp_path, device_updates=updates), tmp_path / "silver"
+    writers = [["load-events"], ["stream", "stream_silver_events"], ["backfill"]]
+    for day, writer in enumerate(writers):
+        add_file(data_dir, "sensor_events", [event(at(days=0)), event(at(days=day))])
+        sensorlake(*writer, data_dir, silver)
+    sensorlake("reconcile", data_dir, silver)
+    assert "files_before" in sensorlake("compact", silver)
+    assert "newly_flagged" in sensorlake("restate", data_dir, silver)
+    sensorlake("reconcile", data_dir, silver)
+    assert "archive" in sensorlake("expire", silver, "--keep", "1")
+    assert re.search(r"\n\| +1\|", sensorlake("query", "dashboard_kpi_cards", silver))
 
 
 def test_updates_are_merged_into_a_device_table(sensorlake, tmp_path):

@@ -75,7 +75,6 @@ def test_published_views_show_reloaded_data_without_being_redefined(spark, tmp_p
     assert tuples(spark.sql(daily)) == [(date(2025, 3, 1), 1)]
 
     store_silver(spark, silver.location, [event(at(days=1)), event(at(days=1))])
-    catalog.refresh(silver, database)
     assert tuples(spark.sql(daily)) == [(date(2025, 3, 2), 2)]
     (event_file,) = tmp_path.rglob("event_date=*/*.parquet")
     assert pq.read_metadata(event_file).row_group(0).column(0).compression == "SNAPPY"

@@ -12,7 +12,7 @@ from sensorlake.crosscheck import statement
 from sensorlake.plans.gold.catalog import scratch_database
 from sensorlake.plans.maintenance.arrivals import new_events
 from sensorlake.plans.maintenance.backfill import backfill
-from sensorlake.plans.maintenance.deliveries import LoadedEvents
+from sensorlake.plans.maintenance.deliveries import Deliveries
 from sensorlake.plans.maintenance.incremental_gold import IncrementalDailyCounts
 from sensorlake.plans.maintenance.incremental_silver import IncrementalSilver
 from sensorlake.plans.maintenance.partitioning import store_by_hour
@@ -21,6 +21,8 @@ from sensorlake.plans.maintenance.schema_repair import (
     repair_event_table,
     repair_schema,
 )
+from sensorlake.plans.silver.events import timed_copies
+from sensorlake.plans.silver.layer import SilverLayer
 from sensorlake.schemas import BIGINT, DATE, INT, TIMESTAMP_NTZ, schema
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.tables import Table
@@ -29,11 +31,17 @@ from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.stopping import stopped_at
 
 
+@pytest.fixture
+def silver(spark, tmp_path):
+    return SilverLayer(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("max_strays", [0, 2, 100], ids=["by date", "mixed", "by id"])
-def test_resends_are_recognised_on_busy_and_on_stray_dates(spark, max_strays):
+def test_resends_are_recognised_on_busy_and_on_stray_dates(spark, silver, max_strays):
     old, recent, unseen = event(at(days=0)), event(at(days=9)), event(at(days=9))
-    stored = new_events(raw(spark, "sensor_events", [old, event(at(days=0)), recent]), None)
-    found = new_events(raw(spark, "sensor_events", [old, recent, unseen]), stored, max_strays)
+    stored = backfill(raw(spark, "sensor_events", [old, event(at(days=0)), recent]), silver)
+    copies = timed_copies(raw(spark, "sensor_events", [old, recent, unseen]))
+    found = new_events(copies, stored, max_strays)
     assert [row.event_id for row in found.collect()] == [unseen["event_id"]]
 
 
@@ -45,11 +53,11 @@ def test_resends_are_recognised_on_busy_and_on_stray_dates(spark, max_strays):
     ],
 )
 def test_deliveries_give_the_same_table_however_runs_group_them_or_stop(
-    spark, awkward_dir, tmp_path, job, expected
+    spark, awkward_dir, tmp_path, silver, job, expected
 ):
-    events, table = read_raw(spark, awkward_dir, "sensor_events"), job(spark, str(tmp_path))
+    events, table = read_raw(spark, awkward_dir, "sensor_events"), job(silver)
     assert table.load(events, through=date(2025, 3, 1)) == [date(2025, 2, 28), date(2025, 3, 1)]
-    with stopped_at(LoadedEvents, "record"):
+    with stopped_at(Deliveries, "record"):
         table.load(events, through=date(2025, 3, 9))
     assert table.load(events, through=date(2025, 3, 2)) == [date(2025, 3, 2)]
     table.load(events)
@@ -59,8 +67,8 @@ def test_deliveries_give_the_same_table_however_runs_group_them_or_stop(
     assert_matches_sql(table.read(), statement("plans.maintenance", expected), awkward_dir)
 
 
-def test_late_events_revise_only_their_own_site_days(spark, tmp_path):
-    counts, resent = IncrementalDailyCounts(spark, str(tmp_path)), event(at(days=1))
+def test_late_events_revise_only_their_own_site_days(spark, tmp_path, silver):
+    counts, resent = IncrementalDailyCounts(silver), event(at(days=1))
     on_time = [event(START), event(START, site_id="SITE_2"), resent]
     counts.load(raw(spark, "sensor_events", on_time))
     second_day = data_files(tmp_path / "site_days" / "date=2025-03-02")
@@ -74,23 +82,23 @@ def test_late_events_revise_only_their_own_site_days(spark, tmp_path):
     assert_same_rows(counts.read().select(*columns), expected)
 
 
-def test_a_backfill_replaces_only_the_dates_that_gain_events(spark, tmp_path):
-    location = f"{tmp_path}/events"
+def test_a_backfill_replaces_only_the_dates_that_gain_events(spark, silver):
+    location = silver.events.location
     repaired = {"temperature_c": 655.35, "signal_strength": 999.0, "alert_type": "OFFLINE"}
     first, second = event(at(days=0), **repaired), event(at(days=1), **repaired)
-    backfill(raw(spark, "sensor_events", [first, second]), location)
+    backfill(raw(spark, "sensor_events", [first, second]), silver)
     first_day = data_files(f"{location}/event_date=2025-03-01")
 
     # The other version differs only in a value that the repair replaces.
     late = raw(spark, "sensor_events", [first, second, second | {"signal_strength": -999.0}])
     with stopped_at(Table, "replace_partitions"):
-        backfill(late, location)
-    table = backfill(late, location)
+        backfill(late, silver)
+    table = backfill(late, silver)
 
     assert_same_rows(table.groupBy(F.day("event_date")).count(), [(1, 1), (2, 2)])
     assert data_files(f"{location}/event_date=2025-03-01") == first_day
     files = data_files(location)
-    backfill(late, location)
+    backfill(late, silver)
     assert data_files(location) == files
 
 
@@ -135,6 +143,20 @@ def test_files_of_another_layout_are_rewritten_in_the_declared_types(spark, tmp_
     assert sound_file in [path.read_bytes() for path in target.glob("*.parquet")]
 
 
+def test_a_repair_keeps_partitions_and_marks_only_the_files_that_differ(spark, tmp_path, silver):
+    stored = backfill(raw(spark, "sensor_events", [event(at(days=n)) for n in range(3)]), silver)
+    healthy = repair_event_table(spark, silver.events.location, f"{tmp_path}/healthy")
+    assert_same_rows(healthy, stored.withColumn("repaired", F.lit(False)))
+
+    outdated = stored.where("event_date = '2025-03-02'").drop("event_hour", "_as_sent")
+    outdated.write.parquet(silver.events.location, "append", ["event_date"])
+    renewed = SilverLayer(spark, f"{tmp_path}/renewed")
+    repaired = repair_event_table(spark, silver.events.location, renewed.events.location)
+    found = repaired.select(F.day("event_date"), "event_hour", "repaired")
+    assert_same_rows(found, [(1, 0, False), (2, 0, False), (2, 0, True), (3, 0, False)])
+    assert renewed.open_for_events().partition_values() == silver.events.partition_values()
+
+
 def test_a_repair_refuses_to_lose_values_or_to_replace_anything(spark, tmp_path):
     source = write_files(tmp_path / "mixed", old={"n": "many"})
     with pytest.raises(PySparkException, match="is no bigint"):

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from sensorlake import catalogue
 from sensorlake.functions.text import WHITE_SPACE
-from sensorlake.operators.joins import lookup, measured_lookup
+from sensorlake.operators.joins import lookup, measured_lookup, salted_lookup
 from sensorlake.plans.bronze.parsing import file_headers, parse_entity
 from sensorlake.plans.dashboard import queries as dashboard
 from sensorlake.plans.fleet import queries as fleet
 from sensorlake.plans.gold import views
+from sensorlake.plans.maintenance.deliveries import Deliveries
+from sensorlake.plans.quality.queries import event_sample
 from sensorlake.plans.silver.frames import open_silver
 from sensorlake.schemas import EVENT_COLUMNS
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import materialise
+from tests.building import START, event, raw
 
 STORING_JOBS = ("gold_catalog_publish", "bi_extract", "dashboard_refresh")
 REPORTS = [
@@ -115,3 +118,24 @@ def test_a_measured_lookup_spreads_a_hot_key_by_itself(new_session, broadcast_li
     task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 8_000
     assert max(task_sizes) < 2_000
+
+
+def test_salting_copies_only_the_rows_of_hot_keys(spark):
+    rows = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = salted_lookup(rows, spark.range(2_000_000).selectExpr("id AS key"), ["key"])
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and re.search(r"CASE WHEN .* THEN 255 ELSE 0", plan)
+
+
+def test_a_daily_load_opens_only_the_dates_that_it_is_offered(session, small_dir):
+    deliveries = Deliveries(open_silver(session, small_dir), "daily_load")
+    arrived = raw(session, "sensor_events", [event()])
+    steps = executed_steps(deliveries.brought_by(arrived, [START.date()]))
+    scans = [step for step in steps if "silver_sensor_events" in step]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*= 2025-03-01", it) for it in scans)
+
+
+def test_a_sample_shuffles_nothing(session, small_dir):
+    steps = executed_steps(event_sample(session, small_dir))
+    assert not [step for step in steps if step.startswith("Exchange")]

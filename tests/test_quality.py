@@ -6,12 +6,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.plans.quality.queries import event_sample
-from sensorlake.plans.quality.reconciliation import reconcile
+from sensorlake.plans.quality.queries import event_sample, silver_reconciliation
+from sensorlake.plans.quality.reconciliation import Fills, reconcile
 from sensorlake.plans.quality.recovery import recovered_sites
 from sensorlake.plans.quality.validation import ValidatedEvents
+from sensorlake.plans.silver.events import clean_events
 from sensorlake.plans.silver.registries import clean_devices, clean_sites
 from sensorlake.sources.raw import read_raw
+from sensorlake.sources.scratch import materialise
 from tests.building import at, cleaned, device, event, raw, site
 from tests.comparing import assert_same_rows, tuples
 
@@ -29,25 +31,61 @@ def test_every_row_is_stored_unchanged_in_exactly_one_table(spark, awkward_dir,
     assert validated.quarantined().first().failed_rules == ["missing_site", "battery_range"]
 
 
+def silver_of(spark, events):
+    """The raw events, an empty registry, and the silver rows of a full build."""
+    sent, devices = raw(spark, "sensor_events", events), clean_devices(raw(spark, "devices", []))
+    return sent, devices, materialise(clean_events(sent, devices), "silver")
+
+
 def test_reconciliation_finds_lost_doubled_altered_and_foreign_events(spark):
     intact, lost, doubled, altered, foreign = (event(at(days=day)) for day in range(5))
     sent = raw(spark, "sensor_events", [intact, intact, lost, doubled, altered])
-    stored = cleaned(spark, [intact, doubled, altered | {"temperature_c": 20.01}, foreign])
-    report = reconcile(sent, stored.union(cleaned(spark, [doubled]))).orderBy("event_date")
-    expected = [(2, 1, 1), (1, 0, 0), (1, 0, 2), (1, 0, 1), (0, 0, 1)]
-    assert tuples(report.select("raw_rows", "repeated_rows", "silver_rows")) == expected
-    assert tuples(report.where("NOT reconciled").select(F.day("event_date"))) == [
-        (day,) for day in (2, 3, 4, 5)
+    _, devices, stored = silver_of(
+        spark, [intact, doubled, altered | {"temperature_c": 20.01}, foreign]
+    )
+    report = reconcile(sent, devices, stored.union(stored.where("day(event_date) = 3")))
+    assert tuples(report.orderBy("event_date").drop("event_date")) == [
+        (2, 1, 1, 0, 0, True),
+        (1, 0, 0, 1, 0, False),
+        (1, 0, 2, 0, 1, False),
+        (1, 0, 1, 1, 1, False),
+        (0, 0, 1, 0, 1, False),
     ]
 
 
+def test_reconciliation_covers_derived_columns_and_filled_values(spark):
+    sent, devices, stored = silver_of(spark, [event(at(hours=5)), event(battery_pct=None)])
+
+    def is_reconciled(column, value, fills=Fills.MEDIAN):
+        return reconcile(
+            sent, devices, stored.withColumn(column, F.expr(value)), fills
+        ).first().reconciled
+
+    other_fill = ("battery_pct", "if(battery_pct_is_null, -5, battery_pct)")
+    assert is_reconciled("event_hour", "event_hour")
+    assert not is_reconciled("event_hour", "0")
+    assert not is_reconciled("device_is_inactive", "NOT device_is_inactive")
+    assert not is_reconciled(*other_fill)
+    assert not is_reconciled(*other_fill, Fills.NONE)
+    assert is_reconciled(*other_fill, Fills.ANY)
+
+
+def test_the_stored_sample_table_has_sound_and_damaged_dates(spark, small_dir):
+    assert {
+        row.reconciled for row in silver_reconciliation(spark, small_dir).collect()
+    } == {True, False}
+
+
 def test_a_site_is_recovered_by_its_spelling_first_and_never_from_an_ambiguous_one(spark):
     sites = clean_sites(raw(spark, "site_master", [site(it) for it in ("A", "B", "Twin", "TWIN")]))
-    devices = clean_devices(raw(spark, "devices", [device("DEV_1", site_id="B")]))
+    registry = [device("DEV_1", site_id="B"), device("DEV_2", site_id="Unlisted")]
+    devices = clean_devices(raw(spark, "devices", registry))
     cases = {
         ("DEV_1", " a"): ("A", "spelling"),
         ("DEV_1", None): ("B", "registry"),
         ("dev_1", "twin"): ("B", "registry"),
+        ("DEV_2", "Unlisted"): (None, "missing_from_site_file"),
+        ("DEV_2", "Other"): (None, None),
         (None, "C"): (None, None),
     }
     pairs = [("DEV_1", "A"), *cases]

@@ -6,7 +6,7 @@ from sensorlake.plans.registry.firmware import firmware_changes
 from sensorlake.plans.registry.history import events_by_status, validity_periods
 from sensorlake.plans.registry.upsert import CurrentDevices
 from sensorlake.plans.silver.registries import clean_devices, standardise_devices
-from sensorlake.sources import tables
+from sensorlake.sources import snapshots
 from tests.building import at, cleaned, device, event, raw, update
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
@@ -31,7 +31,7 @@ def test_late_repeated_and_stopped_merges_never_undo_a_newer_update(
     current.upsert(newer)
     current.upsert(newer.union(updates(update(at(days=1), firmware_version="late"))))
     current.start_from(devices)
-    with stopped_at(tables, "write_note"):
+    with stopped_at(snapshots, "write_note"):
         current.upsert(updates(update(at(days=3), firmware_version="unfinished")))
     assert_same_rows(
         current.read().select("device_id", "firmware_version", "action"),
@@ -75,5 +75,14 @@ def test_a_firmware_period_counts_after_one_change_and_before_the_next(spark, de
         update(at(days=2), firmware_version="v2", status="inactive"),
         update(at(days=3), firmware_version=None),
     )
-    expected = [("v1", "v2", 1, 1, 0, 2, 1, 0.5), ("v2", None, 1, 2, 1, 0, 0, None)]
+    expected = [("v1", "v2", 1, 0, 1, 0, 2, 1, 0.5), ("v2", None, 0, 1, 0, 0, 0, 0, None)]
     assert_same_rows(firmware_changes(cleaned(spark, events), devices, changes), expected)
+
+
+def test_a_device_seen_on_one_side_of_a_change_does_not_move_its_rate(spark, devices, updates):
+    quiet = [event(at(days=0)), event(at(days=2))]
+    events = cleaned(spark, [*quiet, event(at(days=2), device_id="DEV_2", alert_type="offline")])
+    changes = updates(*(update(at(days=1), it, firmware_version="v2") for it in ("DEV_1", "DEV_2")))
+    assert_same_rows(
+        firmware_changes(events, devices, changes), [("v1", "v2", 1, 1, 1, 0, 1, 0, 0.0)]
+    )

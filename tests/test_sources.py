@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.schemas import EVENT, INT, STRING, schema
 from sensorlake.sources.csv_files import read_csv, read_csv_lines, write_csv
+from sensorlake.sources.csv_records import read_csv_records
 from sensorlake.sources.scratch import materialise, scratch_location
-from sensorlake.sources.tables import SnapshotTable, Table
+from sensorlake.sources.snapshots import LoggedTable, SnapshotTable, latest_by
+from sensorlake.sources.tables import Table
 from tests.building import HEADERS, data_files, event, frame, raw
 from tests.comparing import assert_same_rows, tuples
 from tests.stopping import stopped_at
@@ -63,6 +65,27 @@ def test_a_failed_snapshot_leaves_the_previous_one_in_force(spark, tmp_path, row
     assert tuples(snapshots.read()) == [("a", 3, 0)]
 
 
+def test_a_logged_table_writes_only_changes_until_it_folds_them_in(spark, tmp_path, rows):
+    table = LoggedTable(spark, str(tmp_path), COLUMNS, latest_by("key"), max_changes=2)
+    table.publish(rows(("a", 0, 0), ("b", 0, 0)))
+    snapshot = data_files(tmp_path)
+    for value in (5, 4, 3, 2, 1):
+        table.apply(rows(("a", value, 0)))
+        assert_same_rows(table.read(), [("a", value, 0), ("b", 0, 0)])
+        assert (snapshot <= data_files(tmp_path)) == (value > 2)
+    assert table.version() == 6
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_span_lines_and_the_splits_of_a_file(new_session, tmp_path, line_end):
+    fields = ["plain", '"a\nb"', '"say ""x""\r\n\n,"', '""', '"' + "long\n" * 300 + '"', '"\r"']
+    records = [f"{n},{fields[n % len(fields)]}" for n in range(40)]
+    (tmp_path / "devices.csv").write_bytes((line_end.join(records) + line_end).encode())
+    session = new_session({"spark.sql.files.maxPartitionBytes": "600"})
+    read = read_csv_records(session, str(tmp_path), "devices")
+    assert sorted(tuples(read.select("line_id", "line"))) == list(enumerate(records))
+
+
 def test_lines_keep_their_order_when_many_tasks_read_a_file(new_session, tmp_path):
     files = {
         "devices 1+2.csv": [f"line {n}, ü" if n % 7 else "" for n in range(900)],
