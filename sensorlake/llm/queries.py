@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
 from sensorlake.llm.documents import tokenizer_file
-from sensorlake.llm.language_id import identify_languages
-from sensorlake.llm.language_model import TextModel
+from sensorlake.llm.language.clues import document_clues, page_clues
+from sensorlake.llm.language.fusion import identify_languages
+from sensorlake.llm.language.text_model import TextModel
 from sensorlake.llm.minhash.dedup import near_duplicate_groups
 from sensorlake.llm.minhash.sketches import Similarity
 from sensorlake.llm.packing import pack_documents
@@ -22,6 +23,7 @@ from sensorlake.llm.substrings.dedup import find_repeats
 from sensorlake.llm.vectors.index import PivotIndex
 from sensorlake.llm.warc.archives import read_archives, split_into_chunks, write_archives
 from sensorlake.llm.warc.pages import archived_pages, page_records
+from sensorlake.operators.reshape import union_all
 from sensorlake.sources.scratch import transient_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -39,9 +41,15 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's language, with the text model counted from the labelled documents."""
-    model = TextModel.fit(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+    """The language of every page and document, by a text model counted from labelled documents.
+
+    A row has either a ``doc_id`` or a ``page_id``.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    model = TextModel.fit(docs)
+    of_docs = identify_languages(document_clues(docs), "doc_id", model)
+    of_pages = identify_languages(page_clues(pages), "page_id", model)
+    return union_all([of_docs, of_pages]).select("doc_id", *of_pages.columns)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

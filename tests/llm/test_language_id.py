@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import queries
-from sensorlake.llm.language_id import identify_languages
-from sensorlake.llm.language_model import TextModel
-from tests.comparing import assert_same_rows, tuples
+from sensorlake.llm.language.clues import document_clues, page_clues
+from sensorlake.llm.language.fusion import identify_languages
+from sensorlake.llm.language.text_model import TextModel
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, frame, sample_table, with_clashing_columns
 
 ENGLISH = "the weather is fine and they walk through the old town with their children"
@@ -25,19 +26,20 @@ def model(spark):
 def pages(spark, rows, ids=None):
     urls, htmls = (pa.array([row[n] for row in rows], pa.string()) for n in range(2))
     ids = pa.array(range(len(rows)) if ids is None else ids, pa.int64())
-    return with_clashing_columns(frame(spark, page_id=ids, url=urls, html=htmls))
+    return page_clues(with_clashing_columns(frame(spark, page_id=ids, url=urls, html=htmls)))
 
 
 def identified(spark, model, rows):
-    return identify_languages(pages(spark, rows), model).orderBy("page_id").collect()
+    return identify_languages(pages(spark, rows), "page_id", model).orderBy("page_id").collect()
 
 
 def test_held_out_texts_are_recognised_without_other_evidence(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     is_held_out = F.xxhash64("text") % 3 == 0
-    held_out = docs.where(is_held_out).selectExpr("doc_id page_id", "'' url", "text html", "lang")
-    found = identify_languages(held_out, TextModel.fit(docs.where(~is_held_out)))
-    assert found.join(held_out, "page_id").selectExpr("avg(int(language = lang))").first()[0] > 0.98
+    held_out = docs.where(is_held_out).withColumn("source", F.lit(None).cast("string"))
+    model = TextModel.fit(docs.where(~is_held_out))
+    found = identify_languages(document_clues(held_out), "doc_id", model).join(docs, "doc_id")
+    assert found.selectExpr("avg(int(language = lang))").first()[0] > 0.98
 
 
 def test_pages_without_text_follow_host_then_domain_then_suffix(spark, model):
@@ -70,7 +72,7 @@ def test_visible_text_outweighs_wrong_markup_and_host(spark, model):
 
 def test_pages_without_any_evidence_are_undetermined(spark, model):
     rows = [(None, None), ("", ""), (None, '<html lang="xx">'), (None, GERMAN), (None, GERMAN)]
-    found = identify_languages(pages(spark, rows, [1, 2, 3, None, None]), model)
+    found = identify_languages(pages(spark, rows, [1, 2, 3, None, None]), "page_id", model)
     expected = [(1, "und", True), (2, "und", True), (3, "und", True), *[(None, "de", False)] * 2]
     assert_same_rows(found.select("page_id", "language", F.isnull("probability")), expected)
 
@@ -81,7 +83,7 @@ def test_a_tie_goes_to_the_first_language(spark, model):
 
 
 def test_empty_tables(spark, model):
-    assert identify_languages(pages(spark, []), model).count() == 0
+    assert identify_languages(pages(spark, []), "page_id", model).count() == 0
     untrained = TextModel.fit(documents(spark, [], lang=[]))
     assert identified(spark, untrained, [("http://a.de/", GERMAN)])[0].language == "und"
 
@@ -89,6 +91,8 @@ def test_empty_tables(spark, model):
 def test_the_query_agrees_with_the_language_in_each_address(spark, medium_dir):
     table = sample_table(medium_dir, "pages").to_pydict()
     truth = {it: re.search(r"/(\w\w)/", url)[1] for it, url in zip(table["page_id"], table["url"])}
-    found = dict(tuples(queries.language_id(spark, medium_dir).select("page_id", "language")))
+    rows = queries.language_id(spark, medium_dir).collect()
+    assert len(rows) == len(truth) + len(sample_table(medium_dir, "documents"))
+    found = {row.page_id: row.language for row in rows if row.doc_id is None}
     assert found.keys() == truth.keys()
     assert sum(found[it] == truth[it] for it in truth) > 0.98 * len(truth)
