@@ -1,14 +1,23 @@
 """The dashboard's data sets and the report job, run from a folder of raw or silver tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.plans.dashboard import datasets
 from sensorlake.plans.dashboard.datasets import as_tallies
 from sensorlake.plans.dashboard.report import refresh_report
-from sensorlake.plans.silver.frames import open_silver, open_telemetry
+from sensorlake.plans.silver.battery import BATTERY_TOTALS_SQL
+from sensorlake.plans.silver.frames import Telemetry, open_silver, open_telemetry
 from sensorlake.sources.scratch import materialise, scratch_location
 
 
+def _battery_tallies(telemetry: Telemetry, *keys: str) -> DataFrame:
+    def summarise(events: DataFrame) -> DataFrame:
+        return events.groupBy("site_id", *keys).agg(F.expr(BATTERY_TOTALS_SQL).alias("battery"))
+
+    return telemetry.with_fills(summarise, "battery").select("site_id", *keys, "battery.*")
+
+
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: events, alerts, alert rate and reporting devices."""
     return datasets.kpi_cards(as_tallies(open_telemetry(spark, data_dir).events()))
@@ -44,13 +53,13 @@ def dashboard_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_battery_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each device type, lowest first."""
     telemetry = open_telemetry(spark, data_dir)
-    return datasets.battery_by_type(as_tallies(telemetry.filled_events()), telemetry.devices())
+    return datasets.battery_by_type(_battery_tallies(telemetry, "device_id"), telemetry.devices())
 
 
 def dashboard_battery_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level of each site, lowest first."""
     telemetry = open_telemetry(spark, data_dir)
-    levels = datasets.battery_by_site(as_tallies(telemetry.filled_events()), telemetry.sites())
+    levels = datasets.battery_by_site(_battery_tallies(telemetry), telemetry.sites())
     return levels.orderBy("position")
 
 

@@ -1,39 +1,52 @@
 """The gold views and their publication, run from a folder of raw or silver tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake.functions.numbers import round_half_away_sql
 from sensorlake.plans.gold import catalog, extract, previews, views
+from sensorlake.plans.silver.battery import BATTERY_TOTALS_SQL
 from sensorlake.plans.silver.frames import open_silver, open_telemetry
 from sensorlake.schemas import SILVER_DEVICES, SILVER_SITES
 from sensorlake.sources.scratch import scratch_location
 from sensorlake.sources.tables import no_rows
 
 
+def _rows_of(view: views.GoldView, spark: SparkSession, data_dir: str, registry: str) -> DataFrame:
+    """A view over the events and ``sites`` or ``devices``. Batteries are filled group by group."""
+    telemetry, mean = open_telemetry(spark, data_dir), "avg_battery_pct"
+    names = {registry: telemetry.sites() if registry == "sites" else telemetry.devices()}
+    with_totals = replace(
+        view, query=view.query.replace(views.BATTERY_MEAN_SQL, BATTERY_TOTALS_SQL)
+    )
+    rows = telemetry.with_fills(lambda events: with_totals.over(events=events, **names), mean)
+    rows = rows.withColumn(mean, F.try_divide(f"{mean}.level_sum", f"{mean}.levels"))
+    return rows.withColumn(mean, F.expr(round_half_away_sql(mean, 2)))
+
+
 def gold_site_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts and mean readings per hour and site, the latest and busiest first."""
-    telemetry = open_telemetry(spark, data_dir)
-    hourly = views.site_hourly_health(telemetry.filled_events(), telemetry.sites())
-    return views.SITE_HOURLY_HEALTH.offer(hourly)
+    view = views.SITE_HOURLY_HEALTH
+    return view.offer(_rows_of(view, spark, data_dir, "sites"))
 
 
 def gold_device_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts of each type and mean readings per device and site, most alerts first."""
-    telemetry = open_telemetry(spark, data_dir)
-    summary = views.device_alert_summary(telemetry.filled_events(), telemetry.devices())
-    return views.DEVICE_ALERT_SUMMARY.offer(summary)
+    view = views.DEVICE_ALERT_SUMMARY
+    return view.offer(_rows_of(view, spark, data_dir, "devices"))
 
 
 def gold_site_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, devices, alerts and mean readings per day and site, the latest and busiest first."""
-    telemetry = open_telemetry(spark, data_dir)
-    daily = views.site_daily_kpis(telemetry.filled_events(), telemetry.sites())
-    return views.SITE_DAILY_KPIS.offer(daily)
+    view = views.SITE_DAILY_KPIS
+    return view.offer(_rows_of(view, spark, data_dir, "sites"))
 
 
 def gold_abnormal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest day graded against its own daily mean, the largest spike first."""
-    telemetry = open_telemetry(spark, data_dir)
-    daily = views.site_daily_kpis(telemetry.filled_events(), telemetry.sites())
+    daily = _rows_of(views.SITE_DAILY_KPIS, spark, data_dir, "sites")
     return views.ABNORMAL_ACTIVITY.offer(views.abnormal_activity(daily))
 
 

@@ -16,12 +16,13 @@ from sensorlake.rules import ALERT_TYPES
 
 # Built from the date and the hour because date_trunc would pass through the session's time zone.
 HOUR_SQL = "timestampadd(HOUR, event_hour, CAST(event_date AS TIMESTAMP_NTZ))"
+BATTERY_MEAN_SQL = rounded_mean_sql("battery_pct")
 
 HOURLY_MEASURES = (
     "count(*) AS event_count",
     "count_if(alert_flag) AS alert_count",
     f"{rounded_mean_sql('temperature_c')} AS avg_temperature_c",
-    f"{rounded_mean_sql('battery_pct')} AS avg_battery_pct",
+    f"{BATTERY_MEAN_SQL} AS avg_battery_pct",
     f"{rounded_mean_sql('signal_strength')} AS avg_signal_strength_dbm",
 )
 
@@ -89,7 +90,7 @@ DEVICE_ALERT_SUMMARY = GoldView(
         WITH device_sites AS (
             SELECT device_id, site_id, {", ".join(DEVICE_COUNTS)},
                    {rounded_mean_sql("temperature_c")} AS avg_temperature_c,
-                   {rounded_mean_sql("battery_pct")} AS avg_battery_pct
+                   {BATTERY_MEAN_SQL} AS avg_battery_pct
             FROM {{events}}
             GROUP BY device_id, site_id
         ), registry AS (
@@ -111,7 +112,7 @@ SITE_DAILY_KPIS = GoldView(
             SELECT event_date AS date, site_id, {", ".join(DAILY_COUNTS)},
                    {rounded_mean_sql("signal_strength")} AS avg_signal_strength_dbm,
                    {rounded_mean_sql("temperature_c")} AS avg_temperature_c,
-                   {rounded_mean_sql("battery_pct")} AS avg_battery_pct
+                   {BATTERY_MEAN_SQL} AS avg_battery_pct
             FROM {{events}}
             GROUP BY event_date, site_id
         )

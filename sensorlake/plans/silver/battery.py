@@ -15,6 +15,11 @@ from sensorlake.operators.joins import (
 from sensorlake.operators.medians import MAX_GROUP_VALUES, fold_tails, weighted_median
 from sensorlake.sources.scratch import materialise
 
+# What a group of events must keep so that its mean battery level can be completed afterwards.
+BATTERY_TOTALS_SQL = (
+    "struct(sum(battery_pct) AS level_sum, count(battery_pct) AS levels, count(*) AS events)"
+)
+
 
 @dataclass(frozen=True)
 class Variety:
@@ -70,13 +75,29 @@ def battery_fill_values(events: DataFrame, variety: Variety) -> DataFrame:
     return sites.select("*", *named(fill_value=fill_value)).withColumn("fill_source", source)
 
 
-def fill_battery(events: DataFrame, variety: Variety) -> DataFrame:
-    """Replace each missing ``battery_pct`` by its site's fill value."""
+def _with_fill_value(rows: DataFrame, events: DataFrame, variety: Variety) -> DataFrame:
     needed = battery_fill_values(events, variety).where("missing_count > 0")
     values = needed.select("site_id", "fill_value")
     if variety.few_sites:
-        joined = join_on(events, F.broadcast(values), ["site_id"], "left", match_nulls=True)
-    else:
-        joined = salted_lookup(events, values, ["site_id"], match_nulls=True)
-    filled = joined.withColumn("battery_pct", F.coalesce("battery_pct", "fill_value"))
-    return filled.drop("fill_value")
+        return join_on(rows, F.broadcast(values), ["site_id"], "left", match_nulls=True)
+    return salted_lookup(rows, values, ["site_id"], match_nulls=True)
+
+
+def fill_battery(events: DataFrame, variety: Variety) -> DataFrame:
+    """Replace each missing ``battery_pct`` by its site's fill value."""
+    level = F.coalesce("battery_pct", "fill_value")
+    return _with_fill_value(
+        events, events, variety
+    ).withColumn("battery_pct", level).drop("fill_value")
+
+
+def fill_totals(groups: DataFrame, totals: str, events: DataFrame, variety: Variety) -> DataFrame:
+    """Make the battery ``totals`` of groups of one site's events include the fill values.
+
+    That gives the means of filled events, but joins a row per group instead of every event.
+    """
+    own, fill = F.col(totals), F.col("fill_value")
+    level_sum = F.zeroifnull(own["level_sum"]) + (own["events"] - own["levels"]) * fill
+    filled = own.withField("level_sum", level_sum).withField("levels", own["events"])
+    complete = F.when(fill.isNotNull() & (own["levels"] < own["events"]), filled).otherwise(own)
+    return _with_fill_value(groups, events, variety).withColumn(totals, complete).drop("fill_value")

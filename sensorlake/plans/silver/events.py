@@ -105,12 +105,6 @@ def flag_inactive(events: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup(events, flags, ["device_id"]).fillna({"device_is_inactive": False})
 
 
-def filled_events(raw_events: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Repaired events in which missing battery readings have taken their site's median."""
-    events = repair_readings(distinct_events(raw_events), limits)
-    return fill_battery(events, measure_variety(raw_events))
-
-
 def clean_events(
     raw_events: DataFrame, devices: DataFrame, limits: ReadingLimits = DEFAULT_LIMITS
 ) -> DataFrame:

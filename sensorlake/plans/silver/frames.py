@@ -5,11 +5,13 @@ report that is pointed at a stored silver layer instead skips that work and read
 that it needs. Both give the same result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorlake.plans.silver import events, registries
+from sensorlake.plans.silver.battery import fill_totals, measure_variety
 from sensorlake.plans.silver.layer import BY_DATE, SilverLayer, read_data, store, write_silver
 from sensorlake.sources.filesystem import exists
 from sensorlake.sources.raw import read_raw, read_raw_entities
@@ -45,9 +47,10 @@ class RawTelemetry:
         others = self.copies().where(~counted).drop("received_at")
         return self.events().where(counted).unionByName(others)
 
-    def filled_events(self) -> DataFrame:
-        """Repaired events without repeats and with missing battery readings filled."""
-        return events.filled_events(self._raw("sensor_events"))
+    def with_fills(self, summarise: Callable[[DataFrame], DataFrame], totals: str) -> DataFrame:
+        """A summary of the events whose battery ``totals`` count missing readings as filled."""
+        variety, measured = measure_variety(self._raw("sensor_events")), self.events()
+        return fill_totals(summarise(measured), totals, measured, variety)
 
     def _raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -73,18 +76,21 @@ class StoredTelemetry:
 
     def events(self) -> DataFrame:
         """The silver events with only those battery readings that were measured."""
-        return events.without_battery_fill(self.filled_events())
+        return events.without_battery_fill(read_data(self.silver.events))
 
     def counting_only(self, counted: Column) -> DataFrame:
         """The same as :meth:`events`, whichever are ``counted``."""
         return self.events()
 
-    def filled_events(self) -> DataFrame:
-        """The silver events."""
-        return read_data(self.silver.events)
+    def with_fills(self, summarise: Callable[[DataFrame], DataFrame], totals: str) -> DataFrame:
+        """A summary of the silver events, whose ``totals`` include the stored fill values."""
+        return summarise(read_data(self.silver.events))
 
 
-def open_telemetry(spark: SparkSession, data_dir: str) -> RawTelemetry | StoredTelemetry:
+Telemetry = RawTelemetry | StoredTelemetry
+
+
+def open_telemetry(spark: SparkSession, data_dir: str) -> Telemetry:
     """The silver layer in ``data_dir`` if there is one, else the raw tables there."""
     silver = SilverLayer(spark, data_dir)
     return StoredTelemetry(silver) if silver.is_built() else RawTelemetry(spark, data_dir)
