@@ -8,33 +8,51 @@ import pyarrow.compute as pc
 
 from sensorlake.llm.arrays import dense_codes
 
-LONGEST_REMEMBERED_BYTES = 96
+_OFFSET_BYTES = 8
+_KEPT_SHARE = 0.7
 
 
 class WordMemo:
-    """Maps columns of words to results, remembering the ``capacity`` most used short words.
+    """Maps columns of words to results, remembering the most used within ``budget`` bytes.
 
     ``compute`` takes a list of new words as bytes and returns a column with one result for each.
     What is remembered changes only the time taken, never a result.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array], budget: int = 24 * 2**20):
         self._compute = compute
-        self._capacity = capacity
+        self._budget = budget
         self._words = pa.array([], pa.large_binary())
         self._results = compute([])
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        codes, distinct = dense_codes(pa.concat_arrays([self._words, words]))
-        new_words = distinct[known:].to_numpy(zero_copy_only=False).tolist()
-        results = pa.concat_arrays([self._results, self._compute(new_words)])
-
-        uses = np.bincount(codes[known:], minlength=len(distinct))
-        uses[:known] += self._uses
-        kept = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= LONGEST_REMEMBERED_BYTES)
-        if len(kept) > self._capacity:
-            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
-        self._words, self._results, self._uses = distinct.take(kept), results.take(kept), uses[kept]
-        return results.take(codes[known:])
+        codes, distinct = dense_codes(words)
+        # Looking the remembered words up among these needs a much smaller table than the reverse.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._remember(distinct.take(new))
+        self._uses[places] += np.bincount(codes)
+        results = self._results.take(places[codes])
+        self._forget_least_used()
+        return results
+
+    def _remember(self, words: pa.Array) -> None:
+        results = self._compute(words.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, words])
+        self._results = pa.concat_arrays([self._results, results])
+        self._uses = np.pad(self._uses, (0, len(words)))
+
+    def _forget_least_used(self) -> None:
+        if self._words.nbytes + self._results.nbytes <= self._budget:
+            return
+        sizes = pc.binary_length(self._words).to_numpy() + _OFFSET_BYTES
+        by_worth = np.argsort(-self._uses / sizes, kind="stable")
+        share = _KEPT_SHARE * self._budget / (self._words.nbytes + self._results.nbytes)
+        kept = by_worth[np.cumsum(sizes[by_worth]) <= share * sizes.sum()]
+        self._words, self._results = self._words.take(kept), self._results.take(kept)
+        self._uses = self._uses[kept]

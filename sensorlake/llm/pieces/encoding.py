@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import named
 from sensorlake.llm.pieces.lattice import IDS, Chunk, lattice_of
 from sensorlake.llm.pieces.scan import boundary_states
-from sensorlake.llm.tasks import SLICE_BYTES, ship_library, text_slices, text_udf
+from sensorlake.llm.tasks import ship_library, text_slices, text_udf
 from sensorlake.sources.scratch import materialise
 
 _CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
@@ -48,7 +48,7 @@ def encode_documents(
         )
 
     is_short = F.octet_length("text") <= chunk_chars
-    ids = text_udf(whole, IDS, 2 * SLICE_BYTES)("text").alias("ids")
+    ids = text_udf(whole, IDS)("text").alias("ids")
     short = rows.where(is_short).select("doc_id", ids, "text_crc32")
     return short.unionByName(_encode_in_chunks(rows.where(~is_short), content, chunk_chars, fan_in))
 
@@ -66,18 +66,20 @@ def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_chars: int, fan_in: i
         matrices = (lattice_of(model).transfer_matrix(Chunk(**it.as_py())) for it in chunks)
         return pa.array([matrix.tolist() for matrix in matrices], pa.list_(pa.list_(pa.float64())))
 
-    numbered = rows.withColumn("document", F.monotonically_increasing_id())
+    # Named by its content, a document keeps its name in any retry. Its copies are encoded once.
+    name = F.sha2(F.format_string("%s:%s", "doc_id", F.sha2("text", 256)), 256).alias("document")
     cut = F.posexplode(text_udf(split, pa.list_(_CHUNK))("text")).alias("node", "chunk")
-    # Storing the chunks fixes the documents' numbers before anything is shuffled by them.
-    chunks = materialise(numbered.select("document", "doc_id", "text_crc32", cut), "chunks")
+    chunks = rows.select("*", name).select("document", "doc_id", "text_crc32", cut)
+    chunks = materialise(chunks.groupBy(*chunks.columns).count(), "chunks")
     most_chunks = (chunks.agg(F.max("node")).first()[0] or 0) + 1
-    spread = chunks.repartition("document", "node")
-    matrices = spread.select("document", "node", matrix_of("chunk").alias("matrix"))
-    decided = spread.join(boundary_states(matrices, most_chunks, fan_in), ["document", "node"])
+    matrices = chunks.select("document", "node", matrix_of("chunk").alias("matrix"))
+    decided = chunks.join(boundary_states(matrices, most_chunks, fan_in), ["document", "node"])
 
     in_order = F.sort_array(F.collect_list(F.struct("node", "ids")))["ids"]
-    documents = _backtrace(decided, model).groupBy("document", "doc_id", "text_crc32")
-    return documents.agg(F.flatten(in_order).alias("ids")).drop("document")
+    documents = _backtrace(decided, model).groupBy("document", "doc_id", "text_crc32", "count")
+    copy = F.explode(F.sequence(F.lit(1), "count"))
+    encoded = documents.agg(F.flatten(in_order).alias("ids")).withColumn("copy", copy)
+    return encoded.select("doc_id", "ids", "text_crc32")
 
 
 def _backtrace(chunks: DataFrame, model: bytes) -> DataFrame:

@@ -6,6 +6,7 @@ piece, so both list the same states in the same order without asking each other.
 """
 
 from functools import lru_cache
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 
 from sensorlake.llm.arrays import binary_rows, offsets_of
 from sensorlake.llm.memo import WordMemo
-from sensorlake.llm.pieces.vocabulary import Vocabulary, code_points
+from sensorlake.llm.pieces.vocabulary import Vocabulary
 
 IDS = pa.list_(pa.int32())
 
@@ -57,29 +58,30 @@ class Lattice:
 
     def _advance(self, text: str, entry: State, stop: int) -> dict[int, list[Path]]:
         """The best path from ``entry`` to each state at ``stop``, listed by where it ends."""
-        pieces_at, can_follow = self.vocabulary.pieces_at, self.vocabulary.can_follow
-        ending = {entry[0]: [(0.0, entry[1], None)]}
-        for at in range(entry[0], stop):
-            arrivals = ending.pop(at, ())
-            for piece, score in pieces_at(text, at) if arrivals else ():
-                best = None
-                for path in arrivals:
-                    if (best is None or path[0] > best[0]) and can_follow(path[1], piece):
-                        best = path
-                if best is not None:
-                    ending.setdefault(at + len(piece), []).append((best[0] + score, piece, best))
+        vocabulary, (start, last_piece) = self.vocabulary, entry
+        ending, settled = {start: [(0.0, last_piece, None)]}, -1
+        for last, (piece, score) in vocabulary.pieces_in(text[start : stop + vocabulary.longest]):
+            if last == settled:
+                continue
+            end, best = start + last + 1, None
+            for path in ending.get(at, ()) if (at := end - len(piece)) < stop else ():
+                if (best is None or path[0] > best[0]) and vocabulary.can_follow(path[1], piece):
+                    best = path
+            if best is not None:
+                ending.setdefault(end, []).append((best[0] + score, piece, best))
+                if vocabulary.has_single_paths:
+                    settled = last
         return ending
 
     def _path_to_cut(self, text: str, entry: State, cut: int) -> Path | None:
         """The best path to a position that no piece spans."""
-        return max(self._advance(text, entry, cut).get(cut, ()), key=lambda it: it[0], default=None)
+        return max(self._advance(text, entry, cut).get(cut, ()), key=itemgetter(0), default=None)
 
     def _states(self, text: str, boundary: int) -> list[State]:
-        starts = range(max(boundary - self.vocabulary.longest, 0), boundary)
-        found = (
-            (at + len(it), it) for at in starts for it, _ in self.vocabulary.pieces_at(text, at)
-        )
-        return [state for state in found if state[0] >= boundary] or [(0, "")]
+        start = max(boundary - self.vocabulary.longest, 0)
+        nearby = self.vocabulary.pieces_in(text[start : boundary + self.vocabulary.longest])
+        found = sorted((start + last + 1, piece) for last, (piece, _) in nearby)
+        return [(end, it) for end, it in found if end - len(it) < boundary <= end] or [(0, "")]
 
     def _paths_to_exits(self, chunk: Chunk, entry: State) -> list[Path | None]:
         """The best path to each state at the chunk's end. A document's end has a single state."""
@@ -90,7 +92,7 @@ class Lattice:
         return [reached.get(state) for state in self._states(chunk.text, chunk.stop)]
 
     def _forced_cuts(self, chunk: Chunk) -> list[int]:
-        own = code_points(chunk.text[chunk.start : chunk.stop])
+        own = chunk.text[chunk.start : chunk.stop]
         return (chunk.start + self.vocabulary.forced_cuts(own)).tolist()
 
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
@@ -121,17 +123,18 @@ class Lattice:
 
     def encode_closed(self, texts: list[str]) -> pa.ListArray:
         """The ids of texts that begin and end at cuts. Equal stretches are searched only once."""
-        characters, offsets = code_points("".join(texts)), offsets_of([*map(len, texts)])
-        is_cut = np.zeros(len(characters) + 1, bool)
-        is_cut[self.vocabulary.forced_cuts(characters)] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = self._memo(binary_rows(characters, cuts))
+        joined, offsets = "".join(texts), offsets_of([*map(len, texts)])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[self.vocabulary.forced_cuts(joined)] = is_cut[offsets] = True
+        cuts, data = np.flatnonzero(is_cut), np.frombuffer(joined.encode(), np.uint8)
+        character_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        stretches = self._memo(binary_rows(data, character_starts[cuts]))
         return pa.ListArray.from_arrays(
             stretches.offsets.take(cuts.searchsorted(offsets)), stretches.values
         )
 
     def _encode_stretches(self, stretches: list[bytes]) -> pa.Array:
-        texts = (stretch.decode("utf-32-le") for stretch in stretches)
+        texts = map(bytes.decode, stretches)
         paths = (self._path_to_cut(text, (0, ""), len(text)) for text in texts)
         return pa.array([self.vocabulary.ids_of(_pieces(path)) for path in paths], IDS)
 

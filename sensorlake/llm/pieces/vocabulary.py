@@ -6,11 +6,13 @@ own, stay the same two pieces (Berglund and van der Merwe, 2023). Forbidding all
 makes it a best path too, so one search serves both kinds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from io import BytesIO
 from itertools import pairwise
+from sys import intern
 
+import ahocorasick
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
@@ -42,16 +44,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, stream.read({1: 8, 5: 4}.get(wire_type) or _varint(stream))
 
 
-def _pair_buckets(code_points: np.ndarray) -> np.ndarray:
+def _pair_buckets(text: str) -> np.ndarray:
+    code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     mixed = code_points[:-1] * np.uint32(0x9E3779B1) + code_points[1:] * np.uint32(0x85EBCA6B)
     return mixed >> (32 - _PAIR_BITS)
 
 
-def code_points(text: str) -> np.ndarray:
-    """A text as an array with one number per character."""
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
 class Vocabulary:
     """A unigram or BPE model with byte fallback, and without user-defined or unused pieces."""
 
@@ -74,28 +72,28 @@ class Vocabulary:
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._scores = {piece: processor.get_score(n) for piece, n in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._histories = {it: self._history(it) for it in self._ids} if kind == _BPE else None
+        self._histories = {it: self._history(it) for it in self._ids if kind == _BPE}
+        # With merges, only one path reaches each position, so a search can stop at the first.
+        self.has_single_paths = kind == _BPE
         usable = [it for it in self._ids if kind == _UNIGRAM or self._histories[it][-1][1] == it]
         self.longest = max(map(len, usable))
-        # Every beginning of a piece, with its score if it is a whole one.
-        self._beginnings = {piece[:end]: None for piece in usable for end in range(1, len(piece))}
-        self._beginnings |= {piece: self._scores[piece] for piece in usable}
+        self._characters = {piece for piece in usable if len(piece) == 1}
+        self._matcher = ahocorasick.Automaton()
+        for piece in usable:
+            self._matcher.add_word(piece, (piece, self._scores[piece]))
+        self._matcher.make_automaton()
         self._is_inner_pair = np.zeros(1 << _PAIR_BITS, bool)
         inner_pairs = "".join({"".join(pair) for piece in self._ids for pair in pairwise(piece)})
-        self._is_inner_pair[_pair_buckets(code_points(inner_pairs))[::2]] = True
+        self._is_inner_pair[_pair_buckets(inner_pairs)[::2]] = True
         self.can_follow = lru_cache(maxsize=2**17)(self._can_follow)
 
-    def pieces_at(self, text: str, start: int) -> list[tuple[str, float]]:
-        """The pieces that start there, with their scores. An unknown character is one itself."""
-        character = text[start]
-        found = [(character, self._scores.get(character, self._unknown_score))]
-        for end in range(start + 2, len(text) + 1):
-            score = self._beginnings.get(piece := text[start:end], _NEVER)
-            if score is _NEVER:
-                break
-            if score is not None:
-                found.append((piece, score))
-        return found
+    def pieces_in(self, text: str) -> Iterable[tuple[int, tuple[str, float]]]:
+        """Each piece or unknown character with its score, by the place of its last character."""
+        found = self._matcher.iter(text)
+        if self._characters.issuperset(text):
+            return found
+        unknown = (at for at, character in enumerate(text) if character not in self._characters)
+        return sorted([*found, *((at, (text[at], self._unknown_score)) for at in unknown)])
 
     def ids_of(self, pieces: list[str]) -> list[int]:
         """The ids of pieces. An unknown character gives those of its UTF-8 bytes."""
@@ -105,9 +103,9 @@ class Vocabulary:
             ids += [self._byte_ids[byte] for byte in piece.encode()] if known is None else [known]
         return ids
 
-    def forced_cuts(self, characters: np.ndarray) -> np.ndarray:
+    def forced_cuts(self, text: str) -> np.ndarray:
         """Positions that every path passes, as no piece holds the characters on both sides."""
-        return np.flatnonzero(~self._is_inner_pair[_pair_buckets(characters)]) + 1
+        return np.flatnonzero(~self._is_inner_pair[_pair_buckets(text)]) + 1
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
         """Each stage of merging a piece alone: the next merge's score, first and last symbol."""
@@ -115,7 +113,7 @@ class Vocabulary:
         while True:
             scores = [self._scores.get(left + right, _NEVER) for left, right in pairwise(symbols)]
             best = max(scores, default=_NEVER)
-            stages.append((best, symbols[0], symbols[-1]))
+            stages.append((best, intern(symbols[0]), intern(symbols[-1])))
             if best == _NEVER:
                 return stages
             at = scores.index(best)
@@ -123,7 +121,7 @@ class Vocabulary:
 
     def _can_follow(self, left: str, right: str) -> bool:
         """Whether both pieces form, side by side, before any merge across their seam is due."""
-        if self._histories is None or left not in self._histories or right not in self._histories:
+        if left not in self._histories or right not in self._histories:
             return True
         left_stages, right_stages = iter(self._histories[left]), iter(self._histories[right])
         (left_next, _, left_edge), (

@@ -33,7 +33,7 @@ def test_the_memo_keeps_only_its_most_used_words():
         computed.extend(words)
         return pa.array(map(len, words), pa.int64())
 
-    memo = WordMemo(lengths, capacity=1)
+    memo = WordMemo(lengths, budget=30)
     for _ in range(2):
         assert memo(pa.array([b"a", b"bb", b"bb"], pa.large_binary())).to_pylist() == [1, 2, 2]
     assert computed == [b"a", b"bb", b"a"]
