@@ -8,7 +8,7 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice, repeat
 
 from sensorlake.llm.pii.patterns import Span
 from sensorlake.llm.pii.tagger import Example
@@ -18,7 +18,7 @@ INTRODUCTIONS = {
     "name": (
         *("Mr. {}", "Mr {}", "Mrs. {}", "Mrs {}", "Ms. {}", "Ms {}", "Dr. {}", "Dr {}", "Prof. {}"),
         *("Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "Señor {}", "Señora {}"),
-        *("Dear {},", "my name is {}", "Name: {}", "Author: {}", "Regards, {}", "Sincerely,\n{}"),
+        *("Dear {},", "name is {}", "Name: {}", "Author: {}", "Regards, {}", "Sincerely,\n{}"),
     ),
     "secret": (
         *("password: {}", "password = '{}'", "password is {}", "passwd={}", 'token = "{}"'),
@@ -34,17 +34,10 @@ CUES = tuple(sorted(set(re.findall(r"\w+", _CUE_TEXT))))
 # Harmless phrases that look like an introduction, or hold a token that looks like personal data.
 _DECOYS = (
     *("Dear Sir,", "Dear Madam,", "{cue} {word}", "{cue}: {word}", "{cue}. {word}", "{cue} {year}"),
-    *(
-        "is {Word}",
-        "my {Word}",
-        "is {code}",
-        "is {number}",
-        "number {number}",
-        "{cue} {word}. {Word}",
-    ),
+    *("{cue} is {word}", "key is {Word}", "account is {Word}", "{WORD}!! {WORD}!! {WORD}"),
     *("dear. {Word}", "name. {Word}", "{Word} {Word}", "{Word}", "{WORD}", "{year}", "{number}"),
     *("{code}", "{word}: {code}", "{word}: {Word}", "{word} = {number}", "{cue} {word} {Word}"),
-    *("{headline}", "{word}. {headline}"),
+    *("{headline}", "{word}. {headline}", "{cue} {word}. {Word}"),
 )
 
 _WORDS_PER_EXAMPLE = 60
@@ -91,45 +84,44 @@ def _mentions(chance: random.Random) -> Iterator[Example]:
         yield _mention("{}", "account", _digits(chance, 14, 19))
         return
     names = [_word(chance).title() for _ in range(chance.choice([1, 2, 2, 2, 3]))]
-    value = {
-        "name": " ".join(names), "secret": _code(chance), "account": _digits(chance, 6, 16)
-    }[kind]
+    values = {"name": " ".join(names), "secret": _code(chance), "account": _digits(chance, 6, 16)}
+    value = values[kind]
     yield _mention(chance.choice(INTRODUCTIONS[kind]), kind, value)
     for _ in range(chance.randint(0, 3)):
         variants = [value, names[0], names[-1], names[-1].upper()] if kind == "name" else [value]
         yield _mention("{}", kind, chance.choice(variants))
 
 
+def _background(prose: str, chance: random.Random) -> list[str]:
+    """A passage as words with their spaces. Words that might be personal data are left out."""
+    words = [
+        word
+        for word in re.findall(r"\S+\s", f"{prose} ")
+        if not re.search(r"\d", word) and word.lower().strip(" \n.,:") not in CUES
+    ]
+    at = chance.randrange(max(len(words) - _WORDS_PER_EXAMPLE, 0) + 1)
+    words = words[at : at + _WORDS_PER_EXAMPLE]
+    while len(words) < _WORDS_PER_EXAMPLE:
+        sentence = " ".join(_word(chance) for _ in range(chance.randint(2, 12))).capitalize()
+        words += re.findall(r"\S+\s", sentence + chance.choice([". ", ". ", ", ", ".\n"]))
+    return words
+
+
+def _example(prose: str, chance: random.Random) -> Example:
+    parts = [(word, []) for word in _background(prose, chance)]
+    for _ in range(_PHRASES_PER_EXAMPLE):
+        decoy = _decoy(chance)
+        echoes = [(decoy.split()[-1], [])] * chance.randint(0, 2)
+        for phrase, spans in [*_mentions(chance), (decoy, []), *echoes, (_decoy(chance), [])]:
+            ending = chance.choice([*[f" {_word(chance)} "] * 2, ". ", ", ", "\n"])
+            parts.insert(chance.randrange(len(parts) + 1), (phrase + ending, spans))
+    return _joined(parts)
+
+
 def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` labelled texts, each a passage of ``prose`` or of filler with phrases set into it.
-
-    Words of the prose that hold a digit or are cue words are left out, as they have no label.
-    """
-    chance, examples = random.Random(seed), []
-    for number in range(count):
-        words = re.findall(r"\S+\s?", prose[number] + " ") if number < len(prose) else []
-        words = [
-            it
-            for it in words
-            if not re.search(r"\d", it) and it.lower().strip(" \n.,:") not in CUES
-        ]
-        at = chance.randrange(max(len(words) - _WORDS_PER_EXAMPLE, 0) + 1)
-        words = words[at : at + _WORDS_PER_EXAMPLE]
-        while len(words) < _WORDS_PER_EXAMPLE:
-            sentence = " ".join(_word(chance) for _ in range(chance.randint(2, 12))).capitalize()
-            words += re.findall(r"\S+\s", sentence + chance.choice([". ", ". ", ", ", ".\n"]))
-
-        parts = [(word, []) for word in words]
-        for _ in range(_PHRASES_PER_EXAMPLE):
-            decoy = _decoy(chance)
-            echoes = [(decoy.split()[-1], [])] * chance.randint(0, 2)
-            for phrase, spans in [*_mentions(chance), (decoy, []), *echoes, (_decoy(chance), [])]:
-                ending = chance.choice(
-                    [f" {_word(chance)} ", f" {_word(chance)} ", ". ", ", ", "\n"]
-                )
-                parts.insert(chance.randrange(len(parts) + 1), (phrase + ending, spans))
-        examples.append(_joined(parts))
-    return examples
+    """``count`` labelled texts: a passage of ``prose``, or of filler, with phrases set into it."""
+    chance = random.Random(seed)
+    return [_example(text, chance) for text in islice(chain(prose, repeat("")), count)]
 
 
 def _joined(parts: Sequence[Example]) -> Example:

@@ -4,7 +4,7 @@ Neighbouring tokens share a transition table, and similar tokens anywhere in a d
 tables. So a name that one sentence introduces is also found where nothing else points to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -14,12 +14,14 @@ import pyarrow as pa
 from sensorlake.llm.arrays import flat_bytes
 from sensorlake.llm.pii.inference import Beliefs
 from sensorlake.llm.pii.patterns import Span
-from sensorlake.llm.pii.tokens import EDGE_SETS, Graph, GraphBuilder
+from sensorlake.llm.pii.tokens import EDGE_SETS, NO_FEATURE, Graph, GraphBuilder
 
 Example = tuple[str, Sequence[Span]]
 
 _LEARNING_RATE = 0.3
 _REGULARISATION = 0.05
+_RULED_OUT = -50
+_MEAN_DECAY, _SQUARE_DECAY = 0.8, 0.9
 
 _builder = lru_cache(maxsize=1)(GraphBuilder)
 
@@ -49,29 +51,22 @@ class Tagger:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], cues: Sequence[str], steps: int = 80) -> "Tagger":
-        """Maximise the likelihood of labelled texts with Adam, taking gradients from beliefs."""
+        """Maximise the likelihood of labelled texts, taking its gradients from the beliefs."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         builder, n_labels = _builder(tuple(cues)), len(kinds) + 1
         unary = np.zeros((n_labels, builder.n_features), np.float32)
-        tagger = cls(
-            kinds, tuple(cues), unary, np.zeros((EDGE_SETS, n_labels, n_labels), np.float32)
-        )
-        graph = builder.build(pa.array([text for text, _ in examples], pa.string()))
-        truth = np.eye(n_labels, dtype=np.float32).take(
-            _true_labels(graph, examples, kinds), axis=1
-        )
-
-        weights = (tagger.unary, tagger.pairwise)
-        means, squares = ([np.zeros_like(it) for it in weights] for _ in range(2))
-        for step in range(1, steps + 1):
-            for weight, slope, mean, square in zip(
-                weights, tagger._gradients(graph, truth), means, squares
-            ):
-                slope -= _REGULARISATION * weight
-                mean += 0.2 * (slope - mean)
-                square += 0.1 * (slope**2 - square)
-                rate = _LEARNING_RATE * min(1, 4 * (1 - step / (steps + 1)))
-                weight += rate * (mean / (1 - 0.8**step)) / np.sqrt(square / (1 - 0.9**step) + 1e-4)
+        pairwise = np.zeros((EDGE_SETS, n_labels, n_labels), np.float32)
+        tagger = cls(kinds, tuple(cues), unary, pairwise)
+        graph = builder.build(_texts_of(examples))
+        labels = _true_labels(graph, examples, kinds)
+        truth = np.eye(n_labels, dtype=np.float32).take(labels, axis=1)
+        _ascend([unary, pairwise], lambda: tagger._gradients(graph, truth), steps)
+
+        # A type of token that no example labels with some kind is never of that kind.
+        is_unseen = np.zeros(unary.shape, bool)
+        is_unseen[1:, builder.type_features] = True
+        is_unseen[labels, graph.features[0]] = False
+        unary[is_unseen] = _RULED_OUT
         return tagger
 
     def _beliefs(self, graph: Graph) -> Beliefs:
@@ -82,6 +77,7 @@ class Tagger:
         """How much more often each feature and each pair of labels occurs than is expected."""
         beliefs, features = self._beliefs(graph), graph.features.ravel()
         surplus = np.tile(truth - beliefs.marginals(), len(graph.features))
+        surplus[:, features == NO_FEATURE] = 0
         by_feature = [np.bincount(features, row, self.unary.shape[1]) for row in surplus]
         by_pair = []
         for number, edges in enumerate(graph.edges):
@@ -106,11 +102,28 @@ class Tagger:
         return spans
 
 
+def _ascend(
+    weights: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int
+) -> None:
+    """Change the weights in place by Adam's rule, with ever smaller steps towards the end."""
+    means, squares = ([np.zeros_like(it) for it in weights] for _ in range(2))
+    for step in range(1, steps + 1):
+        rate = _LEARNING_RATE * min(1, 4 * (1 - step / (steps + 1)))
+        for weight, slope, mean, square in zip(weights, gradients(), means, squares):
+            slope = slope - _REGULARISATION * weight
+            mean += (1 - _MEAN_DECAY) * (slope - mean)
+            square += (1 - _SQUARE_DECAY) * (slope**2 - square)
+            spread = np.sqrt(square / (1 - _SQUARE_DECAY**step) + 1e-4)
+            weight += rate * mean / (1 - _MEAN_DECAY**step) / spread
+
+
+def _texts_of(examples: Sequence[Example]) -> pa.Array:
+    return pa.array([text for text, _ in examples], pa.string())
+
+
 def _true_labels(graph: Graph, examples: Sequence[Example], kinds: Sequence[str]) -> np.ndarray:
-    texts = pa.array([text for text, _ in examples], pa.string())
-    starts, labels = _code_points(texts, graph.text, graph.start), np.zeros(
-        len(graph.text), np.intp
-    )
+    starts = _code_points(_texts_of(examples), graph.text, graph.start)
+    labels = np.zeros(len(starts), np.intp)
     firsts = np.searchsorted(graph.text, np.arange(len(examples) + 1))
     for (_, spans), own in zip(examples, map(slice, firsts, firsts[1:])):
         for kind, start, end in spans:

@@ -39,14 +39,18 @@ _CUE_REACH = 3
 _DESCRIPTION = np.dtype(
     [("lead", "i4"), ("length", "i4"), ("cue", "i4"), ("shape", "i2"), ("gap", "i2"), ("key", "u4")]
 )
-# Each feature combines attributes of the token (0) and of those so many places before it.
+# Each feature combines attributes of the token (0) and of those so many places before it. The first
+# is the token's own type. The others apply only if their last attribute is not zero, so a context
+# that training never saw leaves a token as unremarkable as its type alone makes it.
 _FEATURES = (
-    [("shape", 0)],
-    [("shape", 0), ("cue", 0)],
+    [("cue", 0), ("shape", 0)],
     [("shape", 0), ("gap", 1), ("cue", 1)],
-    [("shape", 0), ("shape", 1), ("gap", 1), ("cue", 2)],
-    [("shape", 0), ("cue", 1), ("cue", 2)],
+    [("shape", 0), ("gap", 1), ("cue", 1), ("cue", 2)],
+    [("shape", 0), ("gap", 1), ("shape", 1), ("gap", 2), ("cue", 2)],
 )
+NO_FEATURE = 0
+# These words are cues only right after another, as in "name is" or "account number".
+_CONNECTIVES = ("is", "number")
 EDGE_SETS = 3
 
 
@@ -92,7 +96,9 @@ class GraphBuilder:
         self._cues = {cue: number for number, cue in enumerate(cues, 1)}
         self._sizes = {"cue": len(cues) + 1, "shape": len(Shape), "gap": len(Gap)}
         self._memo = WordMemo(self._describe_all)
-        self.n_features = sum(prod(self._sizes[name] for name, _ in it) for it in _FEATURES)
+        self._connectives = [self._cues[it] for it in _CONNECTIVES if it in self._cues]
+        self.type_features = slice(1, 1 + self._sizes["cue"] * self._sizes["shape"])
+        self.n_features = 1 + sum(prod(self._sizes[name] for name, _ in it) for it in _FEATURES)
 
     def _describe(self, token: bytes) -> tuple:
         """``token`` ends with its separators. Ann, ANN and Ann's get the same key."""
@@ -116,22 +122,25 @@ class GraphBuilder:
         is_cut[1:-1] = is_separator[:-1] & ~is_separator[1:]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        tokens = flat_bytes(self._memo(binary_rows(data, cuts)))[0].view(_DESCRIPTION)
+        tokens = flat_bytes(self._memo(binary_rows(data, cuts)))[0].view(_DESCRIPTION).copy()
         text = row_numbers(np.searchsorted(cuts, offsets))
         start = cuts[:-1] + tokens["lead"] - offsets[text]
 
         chain = Chain((text[1:] == text[:-1]) & (tokens["gap"][:-1] == Gap.SPACE))
+        is_connective = np.isin(tokens["cue"], self._connectives)
+        leads_on = (tokens["cue"] > 0) & ~is_connective & (tokens["gap"] == Gap.SPACE)
+        tokens["cue"][is_connective & ~_earlier(leads_on, text, 1)] = 0
         edges = (chain, *_skip_edges(tokens, text))
         return Graph(text, start, start + tokens["length"], self._features(tokens, text), edges)
 
     def _features(self, tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
         attributes = {it: _earlier(tokens[it[0]], text, it[1]) for it in set().union(*_FEATURES)}
-        features, first = np.zeros((len(_FEATURES), len(tokens)), np.intp), 0
+        features, first = np.zeros((len(_FEATURES), len(tokens)), np.intp), NO_FEATURE + 1
         for row, combined in zip(features, _FEATURES):
             for name, places in combined:
                 row *= self._sizes[name]
                 row += attributes[name, places]
-            row += first
+            row[:] = np.where(attributes[combined[-1]] > 0, first + row, NO_FEATURE)
             first += prod(self._sizes[name] for name, _ in combined)
         return features
 

@@ -111,6 +111,20 @@ def test_a_name_is_found_however_often_it_recurs(tagger):
     assert tagged(tagger, text) == [("name", "Quill")] * 301
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Is " * 60,
+        "And " * 60,
+        "IT!! IS,!! HERE!! IS!! !!",
+        "Dear Sir, This Is The New York Guide",
+        "Dr. .",
+    ],
+)
+def test_junk_and_headlines_are_not_names(tagger, text):
+    assert tagged(tagger, text) == []
+
+
 def test_held_out_examples_are_tagged_accurately(tagger):
     examples = planted_examples([], 200, seed=99)
     found = tagger.tag(pa.array([text for text, _ in examples]))
