@@ -54,9 +54,8 @@ class Packing:
         while rest:
             size_class = self.capacity // rest
             fits = size_class > 0 and self.capacity // size_class - rest <= self.slack * length
-            piece = (
-                rest if fits or size_class >= self.classes else self.capacity // (size_class + 1)
-            )
+            stays_whole = fits or size_class >= self.classes
+            piece = rest if stays_whole else self.capacity // (size_class + 1)
             yield piece
             rest -= piece
 

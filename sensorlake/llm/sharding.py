@@ -34,6 +34,15 @@ def document_size(text: Column | str) -> Column:
     return F.zeroifnull(F.octet_length(text)).cast("long") + 1
 
 
+def _readable(uri: str) -> str:
+    return without_wildcards(unquote(uri))
+
+
+def _preceding(amount: str, within: str, order_by: str) -> Column:
+    """The sum of ``amount`` over the earlier rows of the group."""
+    return F.sum(amount).over(Window.partitionBy(within).orderBy(order_by)) - F.col(amount)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The ``files`` of each shard, as the URIs that Spark lists, and the ``schema`` of the rows."""
@@ -44,9 +53,12 @@ class Layout:
 
     @classmethod
     def of_table(cls, spark: SparkSession, location: str) -> "Layout":
-        """A Parquet table without partition folders, with each file as a shard, in name order."""
+        """A Parquet table, with each file as a shard, in name order."""
         table = spark.read.parquet(location)
-        return cls(spark, table.schema, [[file] for file in sorted(table.inputFiles())])
+        files = sorted(table.inputFiles())
+        if spark.read.parquet(_readable(files[0])).columns != table.columns:
+            raise ValueError("Columns that only partition folders hold would be lost.")
+        return cls(spark, table.schema, [[file] for file in files])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Layout":
@@ -65,8 +77,7 @@ class Layout:
         if not files:
             place = named(file=F.lit(""), row=F.lit(0).cast("long"))
             return no_rows(self.spark, self.schema).select(F.struct("*").alias("doc"), *place)
-        paths = (without_wildcards(unquote(file)) for file in files)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*map(_readable, files))
         place = named(file=F.input_file_name(), row=rows.metadataColumn("_metadata")["row_index"])
         return rows.select(F.struct("*").alias("doc"), *place)
 
@@ -85,13 +96,11 @@ class Layout:
         These two replace stored columns of the same names. Only the files' row counts are shuffled.
         """
         counts = self.scan().groupBy("file").count().join(self.listing(), "file")
-        through_file = F.sum("count").over(Window.partitionBy("shard").orderBy("place"))
-        starts = counts.select("file", "shard", (through_file - F.col("count")).alias("first_slot"))
+        starts = counts.withColumn("first_slot", _preceding("count", "shard", "place"))
         slot = F.col("first_slot") + F.col("row")
         doc = F.col("doc").withField("shard", F.col("shard")).withField("slot", slot)
-        return measured_lookup(
-            self.scan(), starts, ["file"]
-        ).select(doc.alias("doc")).select("doc.*")
+        placed = measured_lookup(self.scan(), starts, ["file"])
+        return placed.select(doc.alias("doc")).select("doc.*")
 
 
 def plan_blocks(
@@ -104,11 +113,10 @@ def plan_blocks(
     """
     if min(weights, default=-1) < 0 or not sum(weights):
         raise ValueError("Weights must not be negative, and one must be positive.")
-    stretch = F.floor(F.col("row") / _ROWS_PER_STRETCH)
-    sizes = layout.scan().select(
-        "file", "row", *named(stretch=stretch, size=document_size("doc.text"))
+    measures = named(
+        stretch=F.floor(F.col("row") / _ROWS_PER_STRETCH), size=document_size("doc.text")
     )
-    rows = materialise(sizes, "sizes")
+    rows = materialise(layout.scan().select("file", "row", *measures), "sizes")
     stretches = _positioned_stretches(rows, layout)
 
     totals = dict(stretches.groupBy("shard").agg(F.sum("stretch_size")).collect())
@@ -156,16 +164,14 @@ def reshard(
 
 def _positioned_stretches(rows: DataFrame, layout: Layout) -> DataFrame:
     """The size of each bounded stretch of rows, and the byte of its shard at which it starts."""
-    size = F.col("stretch_size")
     stretches = rows.groupBy("file", "stretch").agg(F.sum("size").alias("stretch_size"))
-    files = stretches.groupBy("file").agg(F.sum(size).alias("file_size")).join(
-        layout.listing(), "file"
-    )
-    through_file = F.sum("file_size").over(Window.partitionBy("shard").orderBy("place"))
-    files = files.select("file", "shard", (through_file - F.col("file_size")).alias("file_start"))
-    start = (
-        F.col("file_start") + F.sum(size).over(Window.partitionBy("file").orderBy("stretch")) - size
+    files = (
+        stretches.groupBy("file")
+        .agg(F.sum("stretch_size").alias("file_size"))
+        .join(layout.listing(), "file")
+        .withColumn("file_start", _preceding("file_size", "shard", "place"))
     )
+    start = F.col("file_start") + _preceding("stretch_size", "file", "stretch")
     return stretches.join(files, "file").withColumn("stretch_start", start)
 
 
@@ -185,7 +191,5 @@ def _rewrite(rows: DataFrame, folder: str) -> list[tuple[int, str]]:
     new_shard = F.filter("blocks", lambda block: block["last_row"] >= F.col("row"))[0]["new_shard"]
     moved = rows.withColumn(_FOLDER_COLUMN, new_shard).select("doc.*", _FOLDER_COLUMN)
     moved.write.partitionBy(_FOLDER_COLUMN).parquet(folder)
-    files = rows.sparkSession.read.schema(moved.schema).parquet(
-        without_wildcards(folder)
-    ).inputFiles()
-    return sorted((int(file.split("/")[-2].partition("=")[2]), file) for file in files)
+    stored = rows.sparkSession.read.schema(moved.schema).parquet(without_wildcards(folder))
+    return sorted((int(it.split("/")[-2].partition("=")[2]), it) for it in stored.inputFiles())

@@ -26,9 +26,8 @@ class HashedSuffixes:
         filled = 1
         while filled < len(self._powers):
             block = self._powers[filled : 2 * filled]
-            block[:] = self._reduce(
-                self._powers[: len(block)] * np.uint64(pow(base, filled, modulus))
-            )
+            factor = np.uint64(pow(base, filled, modulus))
+            block[:] = self._reduce(self._powers[: len(block)] * factor)
             filled *= 2
         self._prefixes = np.zeros(len(text) + 1, np.uint64)
         np.multiply(text, self._powers[:-1], out=self._prefixes[1:], dtype=np.uint64)
@@ -78,9 +77,8 @@ class HashedSuffixes:
         """Whether, byte by byte, all pairs are in order and share exactly that many bytes."""
         left, right = (self._text[ranges(self._starts[it], shared)] for it in (first, second))
         next_left, next_right = self._byte_at(first, shared), self._byte_at(second, shared)
-        return (
-            np.array_equal(left, right) and bool(np.all((next_left < next_right) | (next_left < 0)))
-        )
+        parts_in_order = (next_left < next_right) | (next_left < 0)
+        return np.array_equal(left, right) and bool(parts_in_order.all())
 
 
 def _mergesort(suffixes: HashedSuffixes, place: np.ndarray) -> np.ndarray:

@@ -3,12 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,15 +19,19 @@ from sensorlake.sources.scratch import transient_folder
 # Working arrays are some tens of times larger than the text they come from.
 SLICE_BYTES = 2**20
 
+_supplied_applications: set[str] = set()
+
 
 def ship_library(rows: DataFrame) -> DataFrame:
     """Let the executors import this library even if it is not installed there. Returns ``rows``."""
-    _ship_once(rows.sparkSession.sparkContext)
+    spark = rows.sparkSession
+    if spark.sparkContext.applicationId not in _supplied_applications:
+        _ship_sources(spark)
+        _supplied_applications.add(spark.sparkContext.applicationId)
     return rows
 
 
-@cache
-def _ship_once(context: SparkContext) -> None:
+def _ship_sources(spark: SparkSession) -> None:
     package = Path(sensorlake.__file__).parent
     if not package.is_dir():
         # It was imported from an archive, which spark-submit has distributed already.
@@ -38,11 +40,10 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as sources:
         for source in package.rglob("*.py"):
             sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
     folder = transient_folder(spark, "library")
     location = f"{folder}/{folder.rpartition('/')[2]}.zip"
     write_bytes(spark, location, archive.getvalue())
-    context.addPyFile(location)
+    spark.sparkContext.addPyFile(location)
 
 
 def text_slices(

@@ -37,15 +37,14 @@ def split_into_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
     """The chunk rows of records with header fields, an ``http_head`` and a whole ``payload``."""
     size, number = F.octet_length("payload").cast("long"), F.col("chunk_no")
     last = F.greatest(F.ceil(size / chunk_bytes) - 1, F.lit(0))
+    data = F.substring("payload", (number * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes))
     return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
         *FIELDS,
         "http_head",
         size.alias("payload_bytes"),
         number,
         (number == last).alias("is_last"),
-        F.substring(
-            "payload", (number * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)
-        ).alias("data"),
+        data.alias("data"),
     )
 
 

@@ -99,6 +99,12 @@ def test_odd_rows_and_columns_survive(spark, tmp_path):
     assert_same_rows(new.drop("shard", "slot"), docs.drop("shard"))
 
 
+def test_a_table_with_partition_folders_is_refused(spark, tmp_path):
+    documents(spark, ["a"], lang=["en"]).write.parquet(str(tmp_path / "old"), partitionBy="lang")
+    with pytest.raises(ValueError, match="partition folders"):
+        Layout.of_table(spark, str(tmp_path / "old"))
+
+
 def test_no_documents_give_empty_shards(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(queries.min_cost_resharding(spark, str(tmp_path))) == []
