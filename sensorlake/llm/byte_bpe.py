@@ -1,6 +1,7 @@
 """Encoding many texts with a ``tokenizers`` vocabulary, each distinct word only once."""
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from sensorlake.llm.arrays import binary_rows, flat_bytes
 from sensorlake.llm.memo import WordMemo
 
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_SPACES, _STOPS = " \t\n\v\f\r", ".,"
 _WORDS_PER_CALL = 10_000
 
 
@@ -23,21 +24,25 @@ def _splits_at_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or set(token["content"]) & set(_SPACES + _STOPS)
             for token in definition["added_tokens"]
         )
     )
 
 
+def _places_of(characters: str, data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.any([data == byte for byte in characters.encode()], axis=0))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows a character that is surely not white space."""
-    spaces = np.flatnonzero(_IS_SPACE[data])
+    """Where a stop follows an ASCII letter, or ASCII white space follows a visible character."""
+    stops, spaces = _places_of(_STOPS, data), _places_of(_SPACES, data)
+    lowered = data.take(stops - 1, mode="clip") | 0x20
     last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    may_be_space = (
-        (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    )
-    return spaces[~may_be_space]
+    may_be_wide = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    after_letters = stops[(lowered >= ord("a")) & (lowered <= ord("z"))]
+    return np.concatenate([after_letters, spaces[(last > 0x20) & ~may_be_wide]])
 
 
 class TextEncoder:
@@ -76,4 +81,6 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
     """The encoder for a tokenizer's JSON text. A worker keeps it from one task to the next."""
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)

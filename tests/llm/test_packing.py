@@ -26,7 +26,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.test_retries import failing_once
 
-AWKWARD = [*"ab1.é日🙂 \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+AWKWARD = [*"ab1.,é日🙂 \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
