@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.pii.examples import CUES, planted_examples
 from sensorlake.llm.pii.patterns import Span, pattern_spans
 from sensorlake.llm.pii.tagger import Tagger
+from sensorlake.llm.samples import bounded_sample
 from sensorlake.llm.tasks import ship_library, text_udf
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -27,7 +28,7 @@ def fit_tagger(docs: DataFrame, sample_size: int = 400, seed: int = 0) -> Tagger
     20,000 bytes. With labelled texts, use :meth:`Tagger.fit` instead.
     """
     texts = docs.where(F.octet_length("text").between(1, _LONGEST_SAMPLED_BYTES))
-    drawn = texts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "text").limit(sample_size)
+    drawn = bounded_sample(texts.select("doc_id", "text"), "doc_id", sample_size, seed)
     prose = [text for (text,) in drawn.select(F.make_valid_utf8("text")).collect()]
     return Tagger.fit(planted_examples(prose, sample_size, seed), CUES)
 

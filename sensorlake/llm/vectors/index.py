@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sensorlake.functions.columns import computed_once, named
+from sensorlake.llm.samples import bounded_sample
 from sensorlake.llm.tasks import ship_library
 from sensorlake.llm.vectors.annuli import (
     as_matrix,
@@ -79,7 +80,7 @@ class PivotIndex:
             raise ValueError(f"n_pivots must be from 1 to {MAX_PIVOTS}.")
         rows = _usable(ship_library(vectors), "vec_id")
         dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-        drawn = rows.orderBy(F.xxhash64("vec_id")).limit(n_pivots * _SAMPLE_PER_PIVOT)
+        drawn = bounded_sample(rows, "vec_id", n_pivots * _SAMPLE_PER_PIVOT)
         sample = as_matrix(drawn.toArrow()["vector"], dimensions)
         pivots = choose_pivots(sample, n_pivots) if len(sample) else np.zeros((1, dimensions))
 
