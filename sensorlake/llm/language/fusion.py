@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import computed_once, named
 from sensorlake.llm.language.clues import address_levels
 from sensorlake.llm.language.text_model import TextModel
-from sensorlake.llm.tasks import ship_library, text_udf
+from sensorlake.llm.tasks import prepare_workers, text_udf
 from sensorlake.operators.joins import lookup
 from sensorlake.sources.scratch import materialise
 
@@ -99,7 +99,7 @@ def _with_shares(rows: DataFrame, name: str, weights: Column) -> DataFrame:
 
 def _votes(rows: DataFrame, model: TextModel) -> DataFrame:
     """Each row's address levels, its ``declared`` language, and its text's ``vote``."""
-    shared = ship_library(rows).sparkSession.sparkContext.broadcast(model)
+    shared = prepare_workers(rows).sparkSession.sparkContext.broadcast(model)
     score = text_udf(lambda texts: shared.value.evidence(texts), pa.list_(pa.float64()))
     scored = rows.select("key", "declared", *named(**address_levels("host"), vote=score("text")))
     return _with_shares(scored, "vote", F.transform("vote", lambda it: F.exp(it)))

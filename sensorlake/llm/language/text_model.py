@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import flat_bytes
-from sensorlake.llm.tasks import ship_library, text_slices
+from sensorlake.llm.tasks import prepare_workers, text_slices
 
 # Together these bound a model, which is broadcast, to 64 MiB.
 MAX_LANGUAGES = 256
@@ -43,7 +43,7 @@ class TextModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "TextModel":
         """Count the trigrams of every whole ``text`` that has a ``lang``, such as ``de``."""
-        labelled = ship_library(docs).select(
+        labelled = prepare_workers(docs).select(
             F.lower("lang").alias("lang"), "text"
         ).dropna(subset="lang")
         found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()

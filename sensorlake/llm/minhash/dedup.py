@@ -22,7 +22,7 @@ from sensorlake.llm.arrays import binary_rows
 from sensorlake.llm.documents import boxed, unboxed
 from sensorlake.llm.minhash.comparing import LINKS, link_tile, sets_are_similar, signatures_agree
 from sensorlake.llm.minhash.sketches import MINIMUM, SKETCH, Similarity, shingle_sets, sketch
-from sensorlake.llm.tasks import ship_library, text_udf
+from sensorlake.llm.tasks import prepare_workers, text_udf
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.joins import lookup
 from sensorlake.sources.scratch import materialise
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     used whole. Rows that share an id are one document, linked wherever one of its texts is. A row
     without an id is kept, with a null component. Other columns are ignored; no rows give no rows.
     """
-    docs = ship_library(docs).select(F.col("doc_id").cast("long"), "text")
+    docs = prepare_workers(docs).select(F.col("doc_id").cast("long"), "text")
     sketch_of = text_udf(partial(sketch, similarity=similarity), SKETCH, _SKETCH_SLICE_BYTES)
     sketched = docs.select("doc_id", sketch_of("text").alias("sketch"))
     sketches = materialise(sketched.select("doc_id", "sketch.*"), "sketches")

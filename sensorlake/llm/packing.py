@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.llm.byte_bpe import TextEncoder, text_encoder
-from sensorlake.llm.tasks import ship_library, text_slices
+from sensorlake.llm.tasks import prepare_workers, text_slices
 
 TOKEN = np.dtype("<u4")
 PIECES = pa.schema(
@@ -150,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: Path, packing: Packing = Packing(
         while batch := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(zip(*batch)), PIECES)
 
-    rows = ship_library(docs).select(F.col("doc_id").cast("long"), "text")
+    rows = prepare_workers(docs).select(F.col("doc_id").cast("long"), "text")
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(PIECES))
 
 

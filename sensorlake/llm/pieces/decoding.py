@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sensorlake.llm.arrays import flat_bytes, offsets_of, sized_slices
-from sensorlake.llm.tasks import SLICE_BYTES, ship_library
+from sensorlake.llm.tasks import SLICE_BYTES, prepare_workers
 
 _WORD_START = "▁"
 # A control id is silent but ends an unfinished character, as does this byte, which UTF-8 never has.
@@ -82,4 +82,4 @@ def decode_documents(encoded: DataFrame, model: Path) -> DataFrame:
     def decode(rows: pa.Array) -> pa.Array:
         return _decode(rows, content)
 
-    return ship_library(encoded).withColumn("text", F.arrow_udf(decode, "string")("ids"))
+    return prepare_workers(encoded).withColumn("text", F.arrow_udf(decode, "string")("ids"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import named
 from sensorlake.llm.pieces.lattice import IDS, Chunk, lattice_of
 from sensorlake.llm.pieces.scan import boundary_states
-from sensorlake.llm.tasks import ship_library, text_slices, text_udf
+from sensorlake.llm.tasks import prepare_workers, text_slices, text_udf
 from sensorlake.sources.scratch import materialise
 
 _CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
@@ -39,7 +39,7 @@ def encode_documents(
         raise ValueError("chunk_chars must be at least 1, and fan_in at least 2.")
     content = Path(model).read_bytes()
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    rows = ship_library(docs).select("doc_id", *named(text=text, text_crc32=F.crc32(text)))
+    rows = prepare_workers(docs).select("doc_id", *named(text=text, text_crc32=F.crc32(text)))
 
     def whole(texts: pa.Array) -> pa.Array:
         lattice = lattice_of(content)

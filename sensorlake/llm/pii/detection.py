@@ -15,7 +15,7 @@ from sensorlake.llm.pii.examples import CUES, planted_examples
 from sensorlake.llm.pii.patterns import Span, pattern_spans
 from sensorlake.llm.pii.tagger import Tagger
 from sensorlake.llm.samples import bounded_sample
-from sensorlake.llm.tasks import ship_library, text_udf
+from sensorlake.llm.tasks import prepare_workers, text_udf
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _LONGEST_SAMPLED_BYTES = 20_000
@@ -60,7 +60,7 @@ def _per_text(
     ], result: pa.DataType
 ) -> Column:
     # A tagger's size depends only on its cue words and kinds.
-    shared = ship_library(docs).sparkSession.sparkContext.broadcast(tagger)
+    shared = prepare_workers(docs).sparkSession.sparkContext.broadcast(tagger)
 
     def outcomes(texts: pa.Array) -> pa.Array:
         tagged = zip(texts.to_pylist(), shared.value.tag(texts))

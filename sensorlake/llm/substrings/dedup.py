@@ -26,7 +26,7 @@ from sensorlake.llm.substrings import buckets
 from sensorlake.llm.substrings.anchors import SHORTEST_WINDOW
 from sensorlake.llm.substrings.blocks import FINDINGS, Block
 from sensorlake.llm.substrings.packets import ANSWERS
-from sensorlake.llm.tasks import ship_library
+from sensorlake.llm.tasks import prepare_workers
 from sensorlake.sources.scratch import materialise
 
 
@@ -72,7 +72,7 @@ def _cut(docs: DataFrame, window: int, sizes: WorkSizes, whole_characters: bool)
     """The findings, beside the row as the struct ``doc``, whose text is emptied unless null."""
     if window < SHORTEST_WINDOW:
         raise ValueError(f"window must be at least {SHORTEST_WINDOW} bytes.")
-    total = ship_library(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    total = prepare_workers(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 1
     anchor_buckets = math.ceil(total / sizes.per_anchor_bucket)
     sort_buckets = math.ceil(total / sizes.per_sort_bucket)
     cores = docs.sparkSession.sparkContext.defaultParallelism

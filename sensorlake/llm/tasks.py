@@ -18,13 +18,21 @@ from sensorlake.sources.scratch import transient_folder
 
 # Working arrays are some tens of times larger than the text they come from.
 SLICE_BYTES = 2**20
+_BATCH_BYTES = 2**23
+_BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 
 
-def ship_library(rows: DataFrame) -> DataFrame:
-    """Let the executors import this library even if it is not installed there. Returns ``rows``."""
+def prepare_workers(rows: DataFrame) -> DataFrame:
+    """Ready the session of ``rows`` for this package's tasks, and return ``rows``.
+
+    Executors get this library even if it is not installed there. Unless the session says otherwise,
+    batches for Python are bounded more tightly than by Spark, as each is held several times over.
+    """
     spark = rows.sparkSession
+    if spark.conf.get(_BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(_BATCH_LIMIT_SETTING, _BATCH_BYTES)
     if spark.sparkContext.applicationId not in _supplied_applications:
         _ship_sources(spark)
         _supplied_applications.add(spark.sparkContext.applicationId)
@@ -46,6 +54,12 @@ def _ship_sources(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(location)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -53,6 +67,7 @@ def text_slices(
     for batch in batches:
         for part in sized_slices(pc.binary_length(batch["text"]), size):
             yield batch[part]
+        _release_memory()
 
 
 def text_udf(
@@ -63,6 +78,7 @@ def text_udf(
     def sliced(texts: pa.Array) -> pa.Array:
         parts = sized_slices(pc.binary_length(texts), size)
         results = [function(texts[part]).cast(result) for part in parts]
+        _release_memory()
         return pa.chunked_array(results, result).combine_chunks()
 
     return F.arrow_udf(sliced, from_arrow_type(result))

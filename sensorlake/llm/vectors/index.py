@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType
 
 from sensorlake.functions.columns import computed_once, named
 from sensorlake.llm.samples import bounded_sample
-from sensorlake.llm.tasks import ship_library
+from sensorlake.llm.tasks import prepare_workers
 from sensorlake.llm.vectors.annuli import (
     as_matrix,
     choose_pivots,
@@ -78,7 +78,7 @@ class PivotIndex:
         """
         if not 0 < n_pivots <= MAX_PIVOTS:
             raise ValueError(f"n_pivots must be from 1 to {MAX_PIVOTS}.")
-        rows = _usable(ship_library(vectors), "vec_id")
+        rows = _usable(prepare_workers(vectors), "vec_id")
         dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 1
         drawn = bounded_sample(rows, "vec_id", n_pivots * _SAMPLE_PER_PIVOT)
         sample = as_matrix(drawn.toArrow()["vector"], dimensions)

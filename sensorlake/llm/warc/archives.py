@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.llm.tasks import ship_library
+from sensorlake.llm.tasks import prepare_workers
 from sensorlake.llm.warc.streams import CHUNKS, FIELDS, read_chunks, write_record
 from sensorlake.sources.filesystem import exists, qualified, without_wildcards
 
@@ -75,7 +75,9 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
                 entry = {"file_name": name, "records": records, "stored_bytes": stream.tell()}
             yield pa.RecordBatch.from_pylist([entry])
 
-    columns = ship_library(chunks).select(*FIELDS, "http_head", "payload_bytes", "chunk_no", "data")
+    columns = prepare_workers(chunks).select(
+        *FIELDS, "http_head", "payload_bytes", "chunk_no", "data"
+    )
     columns.mapInArrow(write, _MANIFEST_COLUMNS).write.parquet(f"{folder}/{_MANIFEST}", "append")
 
 
@@ -93,7 +95,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
                 error.add_note(f"While reading {location}")
                 raise
 
-    files = ship_library(_archive_files(spark, qualified(spark, folder)))
+    files = prepare_workers(_archive_files(spark, qualified(spark, folder)))
     return files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(CHUNKS))
 
 
