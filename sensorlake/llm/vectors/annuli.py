@@ -7,24 +7,26 @@ import pyarrow.compute as pc
 _REFINEMENTS = 8
 # Bounds are loosened by this share of the squared lengths, which far exceeds rounding errors.
 _BOUND_SLACK = 1e-6
+_EXACT_IN_FLOATS = 2**52
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The vectors as rows, cut or filled up with zeros to the index's dimensions."""
     vectors = pc.list_slice(vectors, 0, dimensions)
-    values, lengths = np.asarray(pc.list_flatten(vectors)), np.asarray(
-        pc.list_value_length(vectors)
-    )
+    values = np.asarray(pc.list_flatten(vectors))
+    lengths = np.asarray(pc.list_value_length(vectors))
     matrix = np.zeros((len(vectors), dimensions), values.dtype)
     matrix[np.arange(dimensions) < lengths[:, None]] = values
     return matrix
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Each row's inner product with itself."""
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
 def distances_to(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The Euclidean distance from each vector to each pivot."""
     squared = squared_lengths(vectors)[:, None] - 2 * (vectors @ pivots.T) + squared_lengths(pivots)
     return np.sqrt(squared.clip(0))
 
@@ -55,6 +57,20 @@ def score_bounds(
     return np.minimum(by_gap, by_pivot) + slack
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All scores. Those of integers are exact, or the nearest that 64 bits hold."""
+    estimates = queries.astype(np.float64) @ vectors.astype(np.float64).T
+    if np.result_type(queries, vectors).kind == "f":
+        return estimates
+    largest = np.sqrt(squared_lengths(queries).max(initial=0) * squared_lengths(vectors).max())
+    if largest < _EXACT_IN_FLOATS:
+        return estimates.astype(np.int64)
+    wrapped, limit = queries @ vectors.T, np.iinfo(np.int64).max - 1
+    return np.where(
+        abs(estimates - wrapped) < 2.0**63, wrapped, np.where(estimates > 0, limit, -limit)
+    )
+
+
 class Leaders:
     """Each query's best ``k`` matches so far, best first, and the score that it has to reach."""
 
@@ -68,6 +84,7 @@ class Leaders:
     def offer(
         self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, skip_own: bool
     ) -> None:
+        """Let the vectors with these ids and scores compete for the numbered queries."""
         if skip_own:
             scores[self._query_ids[queries, None] == ids] = self._no_score
         gains = scores.max(axis=1) >= self.to_reach[queries]
@@ -80,6 +97,7 @@ class Leaders:
         self.to_reach[queries] = np.maximum(self.to_reach[queries], self._scores[queries, -1])
 
     def table(self) -> pa.Table:
+        """One row per query and match."""
         found = self._scores > self._no_score
         query_ids = np.repeat(self._query_ids, found.sum(axis=1))
         return pa.table(
@@ -107,5 +125,6 @@ def search_part(
     for number, is_due in outwards + inwards:
         active = np.flatnonzero(is_due & (bounds[:, number] >= leaders.to_reach))
         members = slice(starts[number], starts[number] + annulus)
-        leaders.offer(active, ids[members], queries[active] @ vectors[members].T, skip_own)
+        scores = inner_products(queries[active], vectors[members])
+        leaders.offer(active, ids[members], scores, skip_own)
     return leaders.table()

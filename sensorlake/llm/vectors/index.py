@@ -48,13 +48,10 @@ def _usable(rows: DataFrame, id_name: str) -> DataFrame:
     """The id and the 64-bit ``vector`` of the rows that take part."""
     is_integral = isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
     vector = F.col("embedding").cast("array<long>" if is_integral else "array<double>")
-    typed = rows.select(
-        F.col("vec_id").cast("long").alias(id_name), computed_once(vector).alias("vector")
-    )
-    # Null or NaN anywhere carries through the sum, and neither is less than the limit.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    limit = 2.0**63 if is_integral else 1e300
-    return typed.where(F.col(id_name).isNotNull() & (squared_length < limit))
+    typed = rows.select(F.col("vec_id").cast("long"), computed_once(vector)).toDF(id_name, "vector")
+    # Neither null nor NaN is less than the limit, beyond which squares would not be finite.
+    is_finite = F.forall("vector", lambda component: F.abs(component.cast("double")) < 1e150)
+    return typed.where(F.isnotnull(id_name) & is_finite)
 
 
 @dataclass(frozen=True)
@@ -73,8 +70,8 @@ class PivotIndex:
         """Index all rows of ``vec_id`` and ``embedding``. Pivots come from 64 sampled rows each.
 
         Integer vectors get exact integer scores. A row takes no part if its id or vector is null,
-        a component is null or not finite, or the vector's score against itself would overflow.
-        Shorter vectors count as filled up with zeros. Other columns are ignored.
+        or if a component is null, not finite or beyond 1e150. Shorter vectors count as filled up
+        with zeros. Other columns are ignored, and no rows give an index that matches nothing.
         """
         if not 0 < n_pivots <= MAX_PIVOTS:
             raise ValueError(f"n_pivots must be from 1 to {MAX_PIVOTS}.")
@@ -108,20 +105,15 @@ class PivotIndex:
         Ties go to the smaller ``vec_id``, and there are fewer rows if there are fewer candidates.
         Repeated rows of the index all count; of queries that share an id, the least vector does.
         """
-        queries = _usable(queries, "query_id").groupBy("query_id").agg(
-            F.min("vector").alias("vector")
-        )
-        queries = materialise(queries, "queries")
+        by_id = _usable(queries, "query_id").groupBy("query_id")
+        queries = materialise(by_id.agg(F.min("vector").alias("vector")), "queries")
         blocks = math.ceil(max(queries.count(), 1) / sizes.queries)
 
         def best(visits: DataFrame) -> DataFrame:
             matches = self._matches(visits, blocks, k, skip_own, sizes)
-            rank = F.row_number().over(
-                Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-            )
-            return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(
-                F.col("rank") <= k
-            )
+            best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            ranked = matches.withColumn("rank", F.row_number().over(best_first))
+            return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
         unbounded = F.lit(-math.inf)
         probes = self._visits(queries.withColumn("to_reach", unbounded), nearest_only=True)
@@ -134,9 +126,8 @@ class PivotIndex:
     def _parts(self, sizes: TaskSizes) -> Column:
         """The number of parts that a row's ``pivot`` is dealt into."""
         parts = np.ones(len(self.pivots), np.int64)
-        parts[self.cells["pivot"].to_numpy()] = np.ceil(
-            self.cells["size"].to_numpy() / sizes.vectors
-        )
+        numbers, counts = (self.cells[name].to_numpy() for name in ("pivot", "size"))
+        parts[numbers] = np.ceil(counts / sizes.vectors)
         return F.lit(parts)[F.col("pivot").cast("int")]
 
     def _visits(self, queries: DataFrame, nearest_only: bool) -> DataFrame:

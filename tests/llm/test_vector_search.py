@@ -77,6 +77,12 @@ def test_odd_rows_take_no_part_and_short_vectors_are_filled_up(spark):
     assert_same_rows(found, [*first, (1, 1, 0, 3.0), (1, 2, 2, 0.0)])
 
 
+def test_huge_integers_score_exactly_or_at_the_limit(spark):
+    rows = vectors(spark, [[2**40, 1], [2**20, 1], [2**20, 2], [2**40, 0], [-(2**40), 0]])
+    found = PivotIndex.build(rows).search(rows.where("vec_id = 0"), 4).select("vec_id", "score")
+    assert_same_rows(found, [(3, 2**63 - 2), (2, 2**60 + 2), (1, 2**60 + 1), (4, 2 - 2**63)])
+
+
 def test_an_empty_index_or_query_set_gives_no_rows(spark):
     some, none = vectors(spark, [[1, 2]]), vectors(spark, [])
     assert PivotIndex.build(none).search(some, 5).count() == 0
