@@ -9,7 +9,6 @@ chunk has only one state at either end, so it is traced back where it is read, w
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +42,7 @@ def encode_documents(
 
     def whole(texts: pa.Array) -> pa.Array:
         lattice = lattice_of(content)
-        return lattice.encode_closed(
-            [*map(lattice.vocabulary.processor.normalize, texts.to_pylist())]
-        )
+        return lattice.encode_closed([*map(lattice.normalise, texts.to_pylist())])
 
     is_short = F.octet_length("text") <= chunk_chars
     ids = text_udf(whole, IDS)("text").alias("ids")
@@ -56,10 +53,8 @@ def encode_documents(
 def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_chars: int, fan_in: int) -> DataFrame:
     def split(texts: pa.Array) -> pa.Array:
         lattice = lattice_of(model)
-        normalised = map(lattice.vocabulary.processor.normalize, texts.to_pylist())
-        return pa.array(
-            [lattice.chunks(text, chunk_chars) for text in normalised], pa.list_(_CHUNK)
-        )
+        chunks = [lattice.chunks(lattice.normalise(it), chunk_chars) for it in texts.to_pylist()]
+        return pa.array(chunks, pa.list_(_CHUNK))
 
     @F.arrow_udf("array<array<double>>")
     def matrix_of(chunks: pa.Array) -> pa.Array:
@@ -89,18 +84,9 @@ def _backtrace(chunks: DataFrame, model: bytes) -> DataFrame:
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            lattice, columns = lattice_of(model), rows.select([*Chunk._fields, "entry", "exit"])
-            described = zip(*columns.to_pydict().values())
-            traced = [
-                lattice.backtrace(Chunk(*chunk), entry, exit) for *chunk, entry, exit in described
-            ]
-            heads, middles, tails = zip(*traced)
-            inner = lattice.encode_closed(middles).to_numpy(zero_copy_only=False)
-            ids = [
-                np.concatenate(it, dtype=np.int32, casting="unsafe")
-                for it in zip(heads, inner, tails)
-            ]
-            yield rows.select(kept).append_column("ids", pa.array(ids, IDS))
+            described = zip(*rows.select([*Chunk._fields, "entry", "exit"]).to_pydict().values())
+            decided = [(Chunk(*chunk), entry, exit) for *chunk, entry, exit in described]
+            yield rows.select(kept).append_column("ids", lattice_of(model).backtrace(decided))
 
     result = others.withColumn("ids", F.lit(None).cast("array<int>")).schema
     return chunks.select(*kept, "chunk.*", "entry", "exit").mapInArrow(trace, result)

@@ -6,6 +6,7 @@ piece, so both list the same states in the same order without asking each other.
 """
 
 from functools import lru_cache
+from itertools import starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -46,6 +47,12 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._memo = WordMemo(self._encode_stretches)
+        # Chunks without any cut are costly, but mostly come from long runs and so repeat.
+        self.transfer_matrix = lru_cache(maxsize=32)(self._transfer_matrix)
+
+    def normalise(self, text: str) -> str:
+        """The text as the model sees it, with its mark for spaces."""
+        return self.vocabulary.processor.normalize(text)
 
     def chunks(self, text: str, size: int) -> list[Chunk]:
         """The text cut every ``size`` characters, with the overlap that the states need."""
@@ -59,18 +66,19 @@ class Lattice:
     def _advance(self, text: str, entry: State, stop: int) -> dict[int, list[Path]]:
         """The best path from ``entry`` to each state at ``stop``, listed by where it ends."""
         vocabulary, (start, last_piece) = self.vocabulary, entry
-        ending, settled = {start: [(0.0, last_piece, None)]}, -1
+        ending, reached = {start: [(0.0, last_piece, None)]}, start
         for last, (piece, score) in vocabulary.pieces_in(text[start : stop + vocabulary.longest]):
-            if last == settled:
-                continue
             end, best = start + last + 1, None
+            if end == reached and vocabulary.has_single_paths:
+                continue
+            if end > reached + vocabulary.longest:
+                break
             for path in ending.get(at, ()) if (at := end - len(piece)) < stop else ():
                 if (best is None or path[0] > best[0]) and vocabulary.can_follow(path[1], piece):
                     best = path
             if best is not None:
                 ending.setdefault(end, []).append((best[0] + score, piece, best))
-                if vocabulary.has_single_paths:
-                    settled = last
+                reached = end
         return ending
 
     def _path_to_cut(self, text: str, entry: State, cut: int) -> Path | None:
@@ -95,7 +103,7 @@ class Lattice:
         own = chunk.text[chunk.start : chunk.stop]
         return (chunk.start + self.vocabulary.forced_cuts(own)).tolist()
 
-    def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
+    def _transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The best score from each entry state to each exit state, up to a common constant.
 
         If all paths pass through some cuts, the text between the first and the last of them adds
@@ -111,7 +119,16 @@ class Lattice:
         heads = [self._path_to_cut(chunk.text, entry, cuts[0]) for entry in entries]
         return np.add.outer(scores(heads), scores(self._paths_to_exits(chunk, (cuts[-1], ""))))
 
-    def backtrace(self, chunk: Chunk, entry: int, exit: int) -> tuple[list[int], str, list[int]]:
+    def backtrace(self, decided: list[tuple[Chunk, int, int]]) -> pa.ListArray:
+        """The ids of each chunk, given the numbers of its entry and exit state."""
+        heads, middles, tails = zip(*starmap(self._trace_ends, decided))
+        inner = self.encode_closed(middles).to_numpy(zero_copy_only=False)
+        ids = (
+            np.concatenate([np.int32(a), b, np.int32(c)]) for a, b, c in zip(heads, inner, tails)
+        )
+        return pa.array(ids, IDS)
+
+    def _trace_ends(self, chunk: Chunk, entry: int, exit: int) -> tuple[list[int], str, list[int]]:
         """The best path between two states: its first ids, a text between cuts, its last ids."""
         ids_of, cuts = self.vocabulary.ids_of, self._forced_cuts(chunk)
         state = self._states(chunk.text, chunk.start)[entry]

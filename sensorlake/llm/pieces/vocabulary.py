@@ -44,6 +44,21 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, stream.read({1: 8, 5: 4}.get(wire_type) or _varint(stream))
 
 
+def _model_and_piece_types(model: bytes) -> tuple[int, list[int]]:
+    types, trainer = [], {}
+    for number, value in _fields(model):
+        if number == _PIECE_FIELD:
+            types.append(dict(_fields(value)).get(_TYPE_FIELD, _NORMAL))
+        elif number == _TRAINER_FIELD:
+            trainer = dict(_fields(value))
+    kind = trainer.get(_TYPE_FIELD, _UNIGRAM)
+    if kind not in (_UNIGRAM, _BPE) or not trainer.get(_BYTE_FALLBACK_FIELD):
+        raise ValueError("Only unigram and BPE models with byte fallback are supported.")
+    if _USER_DEFINED in types or _UNUSED in types:
+        raise ValueError("Models with user-defined or unused pieces are not supported.")
+    return kind, types
+
+
 def _pair_buckets(text: str) -> np.ndarray:
     code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     mixed = code_points[:-1] * np.uint32(0x9E3779B1) + code_points[1:] * np.uint32(0x85EBCA6B)
@@ -55,19 +70,7 @@ class Vocabulary:
 
     def __init__(self, model: bytes):
         self.processor = processor = SentencePieceProcessor(model_proto=model)
-        parts = [
-            (number, dict(_fields(value)))
-            for number, value in _fields(model)
-            if number <= _TRAINER_FIELD
-        ]
-        types = [it.get(_TYPE_FIELD, _NORMAL) for number, it in parts if number == _PIECE_FIELD]
-        trainer = dict(parts).get(_TRAINER_FIELD, {})
-        kind = trainer.get(_TYPE_FIELD, _UNIGRAM)
-        if kind > _BPE or not trainer.get(_BYTE_FALLBACK_FIELD) or {
-            _USER_DEFINED, _UNUSED
-        } & {*types}:
-            raise ValueError(f"Unsupported model. Expected: {self.__doc__}")
-
+        kind, types = _model_and_piece_types(model)
         self._ids = {processor.id_to_piece(n): n for n, it in enumerate(types) if it == _NORMAL}
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._scores = {piece: processor.get_score(n) for piece, n in self._ids.items()}

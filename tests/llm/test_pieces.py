@@ -56,10 +56,10 @@ def unigram_model(scores, byte_fallback=True):
 
 
 def encode_by_scan(lattice, text, size):
-    chunks = lattice.chunks(lattice.vocabulary.processor.normalize(text), size)
+    chunks = lattice.chunks(lattice.normalise(text), size)
     states = states_between([*map(lattice.transfer_matrix, chunks)], 0, 0)
-    traced = [lattice.backtrace(chunk, *pair) for chunk, pair in zip(chunks, states)]
-    return [it for a, text, b in traced for it in a + lattice.encode_closed([text])[0].as_py() + b]
+    decided = [(chunk, *pair) for chunk, pair in zip(chunks, states)]
+    return lattice.backtrace(decided).flatten().to_pylist()
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -68,6 +68,11 @@ def test_any_chunking_gives_the_librarys_ids(lattice, library, text, size):
     assert encode_by_scan(lattice, text, size) == library.encode(text)
 
 
+@pytest.mark.parametrize("run", [" ", "a", "=", "ab"])
+def test_long_runs_without_any_cut(lattice, library, run):
+    assert encode_by_scan(lattice, run * 30_001, 2_000) == library.encode(run * 30_001)
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 100])
 def test_a_unigram_model_gets_a_path_of_the_best_score(size):
     chance = random.Random(size)
