@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import catalogue
 from sensorlake.functions.text import WHITE_SPACE
+from sensorlake.operators import joins
 from sensorlake.operators.joins import lookup, measured_lookup, salted_lookup
 from sensorlake.plans.bronze.parsing import file_headers, parse_entity
 from sensorlake.plans.dashboard import queries as dashboard
@@ -120,12 +121,18 @@ def test_a_measured_lookup_spreads_a_hot_key_by_itself(new_session, broadcast_li
     assert max(task_sizes) < 2_000
 
 
-def test_salting_copies_only_the_rows_of_hot_keys(spark):
+def test_salting_copies_only_the_rows_of_hot_keys(spark, monkeypatch):
+    shuffled, join_on = [], joins.join_on
+
+    def recorded(rows, copies, *arguments, **options):
+        shuffled.append(dict(copies.groupBy(F.col("key") == 0).count().collect()))
+        return join_on(rows, copies, *arguments, **options)
+
+    monkeypatch.setattr(joins, "join_on", recorded)
     rows = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    joined = salted_lookup(rows, spark.range(2_000_000).selectExpr("id AS key"), ["key"])
-    joined.collect()
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and re.search(r"CASE WHEN .* THEN 255 ELSE 0", plan)
+    salted_lookup(rows, spark.range(2_000_000).selectExpr("id AS key"), ["key"])
+    (copies,) = shuffled
+    assert copies[True] == joins.SALTS and copies[False] < 1.2 * 2_000_000
 
 
 def test_a_daily_load_opens_only_the_dates_that_it_is_offered(session, small_dir):
