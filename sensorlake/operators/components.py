@@ -13,17 +13,20 @@ from sensorlake.operators.joins import lookup
 from sensorlake.sources.scratch import materialise
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, left: str, right: str, files: int | None = None
+) -> DataFrame:
     """Map each ``node`` to the lowest node of its ``component``.
 
-    That lowest node, like any node without edges, has no row: it stands for itself.
+    That lowest node, like any node without edges, has no row: it stands for itself. The links
+    are stored after each pass, in so many ``files`` if that is given.
     """
     links = edges.where(F.col(left) != F.col(right)).select(
         *named(high=F.greatest(left, right), low=F.least(left, right))
     )
-    links = materialise(links.distinct(), "links")
+    links = materialise(links.distinct(), "links", files)
     while not _only_stars(links):
-        links = materialise(_small_star(_large_star(links)), "links")
+        links = materialise(_small_star(_large_star(links)), "links", files)
     return links.toDF("node", "component")
 
 

@@ -39,12 +39,14 @@ def transient_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, files: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
     Unlike a cache, the table outlives lost executors. Unlike a checkpoint, later steps can prune
-    its columns and Spark knows its true size when it chooses a join strategy.
+    its columns and Spark knows its true size when it chooses a join strategy. ``files`` deals
+    the rows evenly into that many files, instead of one for each task that has any.
     """
+    rows = rows.repartition(files) if files else rows
     spark = rows.sparkSession
     folder = transient_folder(spark, label)
     with unless_configured(spark, _RELEASE_SHUFFLES):

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from sensorlake.crosscheck import with_shared_steps
@@ -65,6 +66,18 @@ def test_segments_are_compact_and_do_not_depend_on_the_layout(events, exact):
     assert_same_rows(again, found.segment.items())
 
 
+def test_segments_are_fitted_over_many_tasks_however_few_the_devices(spark, monkeypatch):
+    tasks, fit = [], KMeans.fit
+
+    def recorded(k_means, points):
+        tasks.append(points.rdd.getNumPartitions())
+        return fit(k_means, points)
+
+    monkeypatch.setattr(KMeans, "fit", recorded)
+    segment_devices(cleaned(spark, [event(), event(device_id="DEV_2", battery_pct=9.0)]))
+    assert tasks == [64]
+
+
 def test_fewer_devices_than_segments_are_still_segmented(spark):
     alone = cleaned(spark, [event(temperature_c=None)])
     assert tuples(segment_devices(alone)) == [("DEV_1", 0.0, None, 50.0, -60.0, 0)]
