@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sensorlake.llm.arrays import dense_codes, flat_values, offsets_of, ranges
 from sensorlake.llm.minhash.sketches import MINIMUM, Similarity
@@ -22,8 +23,8 @@ def signatures_agree(left: pa.Array, right: pa.Array, similarity: Similarity) ->
 def sets_are_similar(left: pa.Array, right: pa.Array, similarity: Similarity) -> pa.Array:
     """Whether each pair of shingle sets reaches the similarity."""
 
-    def is_similar(*pair: pa.BinaryScalar) -> bool:
-        both = np.concatenate([np.frombuffer(it.as_buffer(), np.uint64) for it in pair])
+    def is_similar(*pair: pa.ListScalar) -> bool:
+        both = np.concatenate([it.values.to_numpy() for it in pair])
         both.sort(kind="stable")
         return similarity.holds(np.count_nonzero(both[1:] == both[:-1]), len(both))
 
@@ -34,10 +35,10 @@ class _Sets:
     """The shingle sets of a tile, for intersecting one of them with many others at once."""
 
     def __init__(self, column: pa.ChunkedArray):
-        shingles, self._offsets = flat_values(column, np.uint64)
-        self._codes, distinct = dense_codes(shingles)
+        self.sizes = pc.list_value_length(column).to_numpy().astype(np.int64)
+        self._offsets = offsets_of(self.sizes)
+        self._codes, distinct = dense_codes(pc.list_flatten(column).to_numpy())
         self._marked = np.zeros(len(distinct), bool)
-        self.sizes = np.diff(self._offsets)
 
     def shared(self, one: int, others: np.ndarray) -> np.ndarray:
         own = self._codes[self._offsets[one] : self._offsets[one + 1]]

@@ -4,8 +4,10 @@
 2. Signatures are cut into bands, and documents that agree on a band share a bucket.
 3. Each member is tested against its bucket's first member: on signatures, then on full sets. This
    takes linear work and connects nearly all of a group of near copies, however large it is.
-4. A bucket whose other members still lie in several components is finished exactly, in tiles of
-   bounded size. Members of its largest component are never compared with each other.
+4. A bucket whose other members still lie in several components is finished exactly. Members that
+   share too few shingles with all other components together drop out, which dissolves the buckets
+   that boilerplate causes. The rest are compared in tiles of bounded size, but the members of the
+   largest component never with each other.
 5. Components come from alternating large-star and small-star steps.
 """
 
@@ -18,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.functions.columns import computed_once, named
-from sensorlake.llm.arrays import binary_rows
 from sensorlake.llm.documents import boxed, unboxed
 from sensorlake.llm.minhash.comparing import LINKS, link_tile, sets_are_similar, signatures_agree
-from sensorlake.llm.minhash.sketches import MINIMUM, SKETCH, Similarity, shingle_sets, sketch
+from sensorlake.llm.minhash.sketches import MINIMUM, SKETCH, Similarity, shingle_lists, sketch
 from sensorlake.llm.tasks import prepare_workers, text_udf
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.joins import lookup
@@ -31,6 +32,7 @@ from sensorlake.sources.scratch import materialise
 _SKETCH_SLICE_BYTES = 2**18
 # A member of a tile counts as at least this many shingles, which also bounds a tile's pairs.
 _LEAST_WEIGHT = 2_000
+_INPUT_SPLITS_PER_FILE = 8
 
 
 def near_duplicate_groups(
@@ -52,17 +54,24 @@ def near_duplicate_groups(
     sketched = docs.select("doc_id", sketch_of("text").alias("sketch"))
     sketches = materialise(sketched.select("doc_id", "sketch.*"), "sketches")
 
+    # Tables of ids are far smaller than the corpus, and get fewer files.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    files = max(len(sketches.inputFiles()) // _INPUT_SPLITS_PER_FILE, cores)
+    store = partial(materialise, files=files)
+
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = materialise(_equal_set_links(linkable), "copies")
+    copies = store(_equal_set_links(linkable), "copies")
     originals = linkable.join(copies, ["doc_id", "set_digest"], "anti")
-    members = materialise(_bucket_members(originals, similarity), "buckets")
+    members = store(_bucket_members(originals, similarity), "buckets")
     profiles = materialise(_profiles(docs, members, sketch_of, similarity), "profiles")
 
     links = copies.select(*LINKS.names).union(_links_to_first(members, profiles, similarity))
-    components = connected_components(links, *LINKS.names)
-    tiles = _tiles(_with_component(members.where("doc_id != first_id"), components), tile_shingles)
-    late_links = _links_in_tiles(tiles, profiles, similarity)
-    components = connected_components(late_links.union(components), *LINKS.names)
+    components = connected_components(links, *LINKS.names, files)
+    others = store(_with_component(members.where("doc_id != first_id"), components), "labelled")
+    unsettled = store(_spanning_components(others, "bucket"), "unsettled")
+    rivals = store(_within_reach(unsettled, profiles, similarity), "rivals")
+    late_links = _links_in_tiles(_tiles(rivals, tile_shingles), profiles, similarity)
+    components = connected_components(late_links.union(components), *LINKS.names, files)
 
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), components)
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
@@ -112,9 +121,7 @@ def _profiles(
     docs: DataFrame, members: DataFrame, sketch_of: Callable[[str], Column], similarity: Similarity
 ) -> DataFrame:
     """The ``signature`` and the full set of ``shingles`` of each document that is a candidate."""
-    set_of = text_udf(
-        lambda texts: binary_rows(*shingle_sets(texts, similarity.shingle_words)), pa.binary()
-    )
+    set_of = text_udf(partial(shingle_lists, similarity=similarity), pa.list_(pa.int64()))
     candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "semi").distinct()
     columns = named(signature=sketch_of("text")["signature"], shingles=set_of("text"))
     return candidates.select("doc_id", *columns)
@@ -137,6 +144,22 @@ def _links_to_first(members: DataFrame, profiles: DataFrame, similarity: Similar
     return passing(plausible, "shingles", sets_are_similar)
 
 
+def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component."""
+    spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
+    return lookup(rows, spans.where("spans"), [key], "semi")
+
+
+def _within_reach(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of which other components hold enough shingles for a link to be possible."""
+    documents = members.select("doc_id", "component").distinct().join(profiles, "doc_id")
+    shingle = named(size=F.size("shingles"), shingle=F.explode("shingles"))
+    shared = _spanning_components(documents.select("doc_id", "component", *shingle), "shingle")
+    is_enough = 100 * F.count("*") >= similarity.percent * F.min("size").cast("long")
+    able = shared.groupBy("doc_id").agg(is_enough.alias("is_enough")).where("is_enough")
+    return members.join(able, "doc_id", "semi")
+
+
 def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal each bucket that spans several components into parts, and pair the parts up.
 

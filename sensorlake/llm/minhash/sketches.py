@@ -104,6 +104,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
+def shingle_lists(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
+    """The :func:`shingle_sets` as a column."""
+    shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+    return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+
 def _signatures(shingles: np.ndarray, offsets: np.ndarray, hashes: int) -> np.ndarray:
     """Per set, its minimum under each universal hash ``(a * x + b) >> 32`` of 32-bit keys."""
     filled = np.flatnonzero(np.diff(offsets))

@@ -79,6 +79,19 @@ def test_tiles_alone_lose_no_link(spark, monkeypatch):
     assert_same_rows(found, brute_force(texts, 85))
 
 
+def test_documents_that_share_only_boilerplate_are_never_paired(spark, monkeypatch):
+    tiled, tiles = [], dedup._tiles
+
+    def recorded(members, tile_shingles):
+        tiled.append(members.count())
+        return tiles(members, tile_shingles)
+
+    monkeypatch.setattr(dedup, "_tiles", recorded)
+    texts = [f"{prose(70)} {prose(30, seed)}" for seed in range(1, 400)]
+    assert near_duplicate_groups(documents(spark, texts)).where("NOT kept").isEmpty()
+    assert tiled == [0]
+
+
 def test_the_limit_is_inclusive_and_long_texts_count_whole(spark):
     base, other, long = words(104), words(104, 1), words(60_000, 2)
     parts = [base, base[:89], other, other[:88], long, long[:30_000] + words(30_000, 3), long[10:]]
