@@ -52,7 +52,6 @@ def _built_silver(spark: SparkSession, location: str) -> SilverLayer:
     silver = SilverLayer(spark, location)
     if not silver.is_built():
         raise CommandError(f"{location} holds no complete silver layer")
-    silver.events.require_schema()
     return silver
 
 

@@ -2,6 +2,7 @@
 
 Expired dates leave the event table, but their files are kept, under its folder ``_expired``.
 Nothing here deletes them: whether and when to free that space is for the table's owner to decide.
+A resend of an archived event can't be recognised, so keep more days than the feed resends.
 """
 
 from dataclasses import dataclass
@@ -67,6 +68,7 @@ class TieredEvents:
         if keep_days < 1:
             raise ValueError("At least one day must be kept.")
         spark, runs = self.events.spark, f"{self.archive_location}/_finished"
+        self.events.require_schema()
         self.events.recover()
         dates = [*map(date.fromisoformat, self.events.partition_values())]
         expired = [day for day in dates if (max(dates) - day).days >= keep_days]

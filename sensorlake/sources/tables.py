@@ -5,10 +5,11 @@ Each table expects one writer at a time.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from secrets import randbelow
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +48,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with a working folder of its own.
+
+    By default all writes to a table share one, and an append would also commit whatever files a
+    killed application had left there.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**30))
+
+
 def distinct_values(rows: DataFrame, value: Column | str) -> list:
     """The sorted non-null values of a column that has few of them, such as a partition column."""
     return sorted(rows.agg(F.collect_set(value)).first()[0])
@@ -105,8 +115,10 @@ class Table:
             raise SchemaMismatchError(
                 f"{self.location} differs in {', '.join(sorted(found ^ declared))}"
             )
-        if self.partition_by and not self.partition_values():
-            raise SchemaMismatchError(f"{self.location} is not split by {self.partition_by[0]}")
+        # Spark lists the columns that come from folders last.
+        from_folders = tuple(stored.names[-len(self.partition_by) :])
+        if self.partition_by and (from_folders != self.partition_by or not self.partition_values()):
+            raise SchemaMismatchError(f"{self.location} is not split by just {self.partition_by}")
 
     def register(self, name: str) -> None:
         """Make the table known to SQL under that name. Safe to repeat."""
@@ -206,7 +218,7 @@ class Table:
         rows = conform(rows, self.schema)
         if self.partition_by and not self.presorted:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
+        isolated_writer(rows).option("partitionOverwriteMode", overwrite_mode).parquet(
             self.location, mode, list(self.partition_by), compression="snappy"
         )
         refresh_registrations(self.spark, self.location, bool(self.partition_by))

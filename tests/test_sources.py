@@ -1,6 +1,8 @@
 """Tables, CSV files and scratch space. All file contents are made up."""
 
 import math
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +15,7 @@ from sensorlake.sources.csv_files import read_csv, read_csv_lines, write_csv
 from sensorlake.sources.csv_records import read_csv_records
 from sensorlake.sources.scratch import materialise, scratch_location
 from sensorlake.sources.snapshots import LoggedTable, SnapshotTable, latest_by
-from sensorlake.sources.tables import Table
+from sensorlake.sources.tables import SchemaMismatchError, Table
 from tests.building import HEADERS, data_files, event, frame, raw
 from tests.comparing import assert_same_rows, tuples
 from tests.stopping import stopped_at
@@ -65,6 +67,19 @@ def test_a_failed_snapshot_leaves_the_previous_one_in_force(spark, tmp_path, row
     assert tuples(snapshots.read()) == [("a", 3, 0)]
 
 
+def test_an_append_ignores_the_files_that_a_killed_write_left_behind(table, rows, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202503010000_0001_m_000000"
+    shutil.copytree(tmp_path / "part=2", finished_task / "part=9")
+    table.append(rows(("d", 4, 3)))
+    assert table.partition_values() == ["1", "2", "3"]
+
+
+def test_a_table_with_other_partitions_is_refused(table):
+    table.require_schema()
+    with pytest.raises(SchemaMismatchError, match="not split by"):
+        replace(table, partition_by=("value",)).require_schema()
+
+
 def test_a_logged_table_writes_only_changes_until_it_folds_them_in(spark, tmp_path, rows):
     table = LoggedTable(spark, str(tmp_path), COLUMNS, latest_by("key"), max_changes=2)
     table.publish(rows(("a", 0, 0), ("b", 0, 0)))
