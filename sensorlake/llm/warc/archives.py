@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sensorlake.llm.tasks import prepare_workers
 from sensorlake.llm.warc.streams import CHUNKS, FIELDS, read_chunks, write_record
 from sensorlake.sources.filesystem import exists, qualified, without_wildcards
+from sensorlake.sources.tables import isolated_writer
 
 CHUNK_BYTES = 2**16
 FILE_BYTES = 2**28
@@ -78,7 +79,8 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     columns = prepare_workers(chunks).select(
         *FIELDS, "http_head", "payload_bytes", "chunk_no", "data"
     )
-    columns.mapInArrow(write, _MANIFEST_COLUMNS).write.parquet(f"{folder}/{_MANIFEST}", "append")
+    written = columns.mapInArrow(write, _MANIFEST_COLUMNS)
+    isolated_writer(written).parquet(f"{folder}/{_MANIFEST}", "append")
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
