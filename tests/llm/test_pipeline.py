@@ -44,6 +44,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(60), prose(60), prose(60, 1)]])
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, texts):
     docs = with_clashing_columns(corpus(spark, texts, [None, 1][: len(texts)] * (len(texts) // 2)))
+    docs = docs.selectExpr("*", "map('a', array(1.5)) tags", "now() seen", "struct(1 text) nested")
+    docs = materialise(docs, "documents")
     *cleaning, (_, packing) = corpus_pipeline.STAGES
     for name, stage in cleaning:
         cleaned = materialise(stage(spark, docs, ""), name)
