@@ -114,7 +114,7 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     banded = sketches.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     minima = F.substring("signature", F.col("band") * width + 1, F.lit(width))
     bucket = F.xxhash64("band", minima).alias("bucket")
-    return _with_first_id(banded.select("doc_id", "n_shingles", "band", bucket), "bucket")
+    return _with_first_id(banded.select("doc_id", "band", bucket), "bucket")
 
 
 def _profiles(
@@ -135,7 +135,7 @@ def _links_to_first(members: DataFrame, profiles: DataFrame, similarity: Similar
             return test(own, other, similarity)
 
         for end, name in {"doc_id": "own", "other_id": "other"}.items():
-            pairs = lookup(pairs, profiles.select("doc_id", column).toDF(end, name), [end], "inner")
+            pairs = pairs.join(profiles.select("doc_id", column).toDF(end, name), end)
         verdict = computed_once(F.arrow_udf(passes, "boolean")("own", "other")).alias("passes")
         return pairs.select(*LINKS.names, verdict).where("passes").select(*LINKS.names)
 
@@ -153,11 +153,11 @@ def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
 def _within_reach(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of which other components hold enough shingles for a link to be possible."""
     documents = members.select("doc_id", "component").distinct().join(profiles, "doc_id")
-    shingle = named(size=F.size("shingles"), shingle=F.explode("shingles"))
+    shingle = named(size=F.size("shingles").cast("long"), shingle=F.explode("shingles"))
     shared = _spanning_components(documents.select("doc_id", "component", *shingle), "shingle")
-    is_enough = 100 * F.count("*") >= similarity.percent * F.min("size").cast("long")
-    able = shared.groupBy("doc_id").agg(is_enough.alias("is_enough")).where("is_enough")
-    return members.join(able, "doc_id", "semi")
+    counts = shared.groupBy("doc_id").agg(*named(shared=F.count("*"), n_shingles=F.min("size")))
+    able = counts.where(100 * F.col("shared") >= similarity.percent * F.col("n_shingles"))
+    return members.join(able.drop("shared"), "doc_id")
 
 
 def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -192,7 +192,7 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _links_in_tiles(tiles: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    filled = lookup(tiles, profiles, ["doc_id"], "inner")
+    filled = tiles.join(profiles, "doc_id")
     return filled.groupBy("bucket", "band", "low_part", "high_part").applyInArrow(
         lambda tile: link_tile(tile, similarity), from_arrow_schema(LINKS)
     )
