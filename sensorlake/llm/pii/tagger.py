@@ -23,6 +23,7 @@ _REGULARISATION = 0.05
 _RULED_OUT = -50
 _MEAN_DECAY, _SQUARE_DECAY = 0.8, 0.9
 
+# A worker keeps its builder, and the tokens that this remembers, from one task to the next.
 _builder = lru_cache(maxsize=1)(GraphBuilder)
 
 
@@ -53,7 +54,7 @@ class Tagger:
     def fit(cls, examples: Sequence[Example], cues: Sequence[str], steps: int = 80) -> "Tagger":
         """Maximise the likelihood of labelled texts, taking its gradients from the beliefs."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-        builder, n_labels = _builder(tuple(cues)), len(kinds) + 1
+        builder, n_labels = GraphBuilder(cues), len(kinds) + 1
         unary = np.zeros((n_labels, builder.n_features), np.float32)
         pairwise = np.zeros((EDGE_SETS, n_labels, n_labels), np.float32)
         tagger = cls(kinds, tuple(cues), unary, pairwise)
