@@ -52,9 +52,8 @@ def distinct_in_stream(rows: DataFrame) -> DataFrame:
     """
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     digest = F.unhex(F.sha2(F.to_json(F.struct("*"), exact_times), 256))
-    return thin_out_repeats(rows).withColumn(
-        "digest", digest
-    ).dropDuplicates(["digest"]).drop("digest")
+    digested = thin_out_repeats(rows).withColumn("digest", digest)
+    return digested.dropDuplicates(["digest"]).drop("digest")
 
 
 def thin_out_repeats(rows: DataFrame) -> DataFrame:

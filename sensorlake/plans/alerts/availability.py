@@ -58,6 +58,7 @@ def _offline_days(site_days: DataFrame) -> DataFrame:
     still_open, is_own_day = F.col("still_open"), F.col("days_on") == 0
     covered = F.when(still_open > 0, F.datediff("next_date", "date") - 1).otherwise(0)
     own_seconds = (still_open - F.col("change")) * SECONDS_PER_DAY + F.col("seconds")
+    whole_day = still_open * SECONDS_PER_DAY
     return (
         site_days.withColumn("still_open", F.sum("change").over(in_order))
         .withColumn("next_date", F.lead("date").over(in_order))
@@ -67,9 +68,7 @@ def _offline_days(site_days: DataFrame) -> DataFrame:
             *named(
                 date=F.date_add("date", "days_on"),
                 outages_started=F.when(is_own_day, F.col("outages_started")).otherwise(0),
-                offline_seconds=F.when(is_own_day, own_seconds).otherwise(
-                    still_open * SECONDS_PER_DAY
-                ),
+                offline_seconds=F.when(is_own_day, own_seconds).otherwise(whole_day),
             ),
         )
     )

@@ -26,9 +26,8 @@ def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five devices with the most alerts, with type, site and chart label."""
     telemetry = open_telemetry(spark, data_dir)
-    return datasets.top_devices(
-        as_tallies(telemetry.events()), telemetry.devices()
-    ).orderBy("position")
+    leaders = datasets.top_devices(as_tallies(telemetry.events()), telemetry.devices())
+    return leaders.orderBy("position")
 
 
 def dashboard_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

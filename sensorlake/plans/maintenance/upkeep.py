@@ -56,8 +56,7 @@ def run_upkeep(spark: SparkSession, data_dir: str, lake: str, database: str) ->
     for name, stage in stages.items():
         if not exists(spark, f"{copies[name]}/_SUCCESS"):
             stage()
-            spark.table(f"{database}.{SITE_DAILY_KPIS.name}").write.parquet(
-                copies[name], "overwrite"
-            )
+            daily = spark.table(f"{database}.{SITE_DAILY_KPIS.name}")
+            daily.write.parquet(copies[name], "overwrite")
     refresh_report(spark, silver.location, f"{lake}/report")
     return stack("stage", {name: spark.read.parquet(copy) for name, copy in copies.items()})

@@ -86,9 +86,8 @@ def write_csv(
 
     Values may hold line breaks, so most readers can't split these files; hence the cap on length.
     """
-    writer = rows.select(*map(_exported, rows.schema)).write.mode("overwrite").partitionBy(
-        [*partition_by]
-    )
+    exported = rows.select(*map(_exported, rows.schema))
+    writer = exported.write.mode("overwrite").partitionBy([*partition_by])
     writer.options(**_RFC_4180, emptyValue="", maxRecordsPerFile=rows_per_file).csv(location)
 
 

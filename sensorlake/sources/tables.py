@@ -160,9 +160,9 @@ class Table:
         Replacing partitions is not atomic, so the rows are staged first, which lets the next run
         finish the work. ``check`` sees the staged rows, and may raise before anything is replaced.
         """
-        self._staged.overwrite(
-            rows if FILE_NO in rows.columns else rows.withColumn(FILE_NO, F.lit(None))
-        )
+        if FILE_NO not in rows.columns:
+            rows = rows.withColumn(FILE_NO, F.lit(None))
+        self._staged.overwrite(rows)
         if check:
             check(self._staged.read().drop(FILE_NO))
         write_note(self.spark, self._merge_state, "staged")
