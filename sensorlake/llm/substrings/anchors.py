@@ -126,12 +126,11 @@ class Section:
         return self._ids[np.searchsorted(self._offsets, positions, "right") - 1]
 
     def contexts(self, standing: np.ndarray) -> Contexts:
-        """The contexts worth sorting, given the ``standing`` of each distinct key, in key order.
+        """The contexts worth sorting, given the ``standing`` of each run's anchor.
 
         A crowded anchor would gather too many different contexts in one place. Its windows go
         singly instead, keyed by all their bytes.
         """
-        standing = standing[np.unique(self.runs.key, return_inverse=True)[1]]
         crowded = self.runs[standing == CROWDED]
         singles = ranges(crowded.start, crowded.windows)
         one = np.ones(len(singles), np.uint8)

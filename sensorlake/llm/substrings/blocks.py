@@ -1,14 +1,15 @@
 """What a block of whole documents sends to the buckets, and what it makes of their answers."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from sensorlake.llm.arrays import binary_rows, flat_bytes, offsets_of
-from sensorlake.llm.substrings.anchors import LAST_ID, WINDOW_BITS, Section
+from sensorlake.llm.substrings.anchors import LAST_ID, WINDOW_BITS, Contexts, Section
 from sensorlake.llm.substrings.buckets import ANCHOR_PACKETS, CONTEXT_PACKETS, MOST_REPEATS
-from sensorlake.llm.substrings.packets import answers_for, ask
+from sensorlake.llm.substrings.packets import Replies, ask, bundled
 
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 FINDINGS = pa.schema(
@@ -21,51 +22,70 @@ FINDINGS = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Plan:
+    """What all blocks agree on: the bytes of a ``window`` and a ``section``, and where keys go."""
+
+    window: int
+    section: int
+    anchor_buckets: int
+    sort_buckets: int
+
+
 class Block:
     """Documents in a fixed order, so that each pass and each retry derives the same sections."""
 
-    def __init__(self, docs: pa.Table, window: int, section_bytes: int):
+    def __init__(self, docs: pa.Table, plan: Plan):
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self._number = docs["block"][0].as_py()
         self._ids = self.docs["doc_id"].fill_null(LAST_ID).to_numpy()
         self._data, self._offsets = flat_bytes(self.docs["text"])
-        self._window, self._section_bytes = window, section_bytes
+        self._plan = plan
 
     def _sections(self) -> Iterator[tuple[int, Section]]:
         """Overlapping stretches, each with its position, that hold every window exactly once."""
-        for at in range(0, len(self._data) - self._window + 1, self._section_bytes):
-            data = self._data[at : at + self._section_bytes + self._window - 1]
-            yield at, Section(data, self._offsets - at, self._ids, self._window)
+        window, length = self._plan.window, self._plan.section
+        for at in range(0, len(self._data) - window + 1, length):
+            data = self._data[at : at + length + window - 1]
+            yield at, Section(data, self._offsets - at, self._ids, window)
 
-    def anchor_packets(self, buckets: int) -> pa.Table:
-        """Each section's distinct anchors, with how often it repeats them."""
-        packets = [ANCHOR_PACKETS.empty_table()]
+    def _contexts(self, standings: pa.Table) -> Iterator[tuple[int, Section, Contexts]]:
+        """The sections again, each with its distinct contexts around anchors that aren't unique."""
+        replies = Replies(standings, self._plan.anchor_buckets, np.uint8)
         for at, section in self._sections():
+            keys, numbers = np.unique(section.runs.key, return_inverse=True)
+            yield at, section, section.contexts(replies.take(keys)[numbers])
+
+    def anchor_packets(self) -> pa.Table:
+        """Each section's distinct anchors, with how often it repeats them."""
+
+        def question(section: Section) -> pa.Table:
             keys, counts = np.unique(section.runs.key, return_counts=True)
             repeats = np.minimum(counts - 1, MOST_REPEATS).astype(np.uint8)
-            packets.append(ask(self._number, at, keys, buckets, repeats=repeats))
-        return pa.concat_tables(packets)
+            return ask(self._number, keys, self._plan.anchor_buckets, repeats=repeats)
 
-    def context_packets(self, standings: pa.Table, buckets: int) -> pa.Table:
-        """Each section's distinct contexts around anchors that are not unique."""
-        packets = [CONTEXT_PACKETS.empty_table()]
-        for at, section in self._sections():
-            contexts = section.contexts(answers_for(standings, at, np.uint8))
+        return bundled((question(section) for _, section in self._sections()), ANCHOR_PACKETS)
+
+    def context_packets(self, standings: pa.Table) -> pa.Table:
+        """Each section's contexts, given the answers about its anchors."""
+
+        def question(contexts: Contexts) -> pa.Table:
             fields = {
                 "first_ids": contexts.first_id,
                 "windows": contexts.sample.windows,
                 "leads": contexts.sample.lead,
                 "texts": contexts.text,
             }
-            packets.append(ask(self._number, at, contexts.sample.key, buckets, **fields))
-        return pa.concat_tables(packets)
+            return ask(self._number, contexts.sample.key, self._plan.sort_buckets, **fields)
+
+        return bundled((question(it) for *_, it in self._contexts(standings)), CONTEXT_PACKETS)
 
     def repeated_bytes(self, standings: pa.Table, verdicts: pa.Table) -> np.ndarray:
         """For each byte of the block, whether a repeated window covers it."""
+        replies = Replies(verdicts, self._plan.sort_buckets, WINDOW_BITS)
         repeated = np.zeros(len(self._data), bool)
-        for at, section in self._sections():
-            contexts = section.contexts(answers_for(standings, at, np.uint8))
-            found = section.repeated_bytes(contexts, answers_for(verdicts, at, WINDOW_BITS))
+        for at, section, contexts in self._contexts(standings):
+            found = section.repeated_bytes(contexts, replies.take(contexts.sample.key))
             repeated[at : at + len(found)] |= found
         return repeated
 

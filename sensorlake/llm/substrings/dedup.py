@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sensorlake.llm.documents import boxed, unboxed
 from sensorlake.llm.substrings import buckets
 from sensorlake.llm.substrings.anchors import SHORTEST_WINDOW
-from sensorlake.llm.substrings.blocks import FINDINGS, Block
+from sensorlake.llm.substrings.blocks import FINDINGS, Block, Plan
 from sensorlake.llm.substrings.packets import ANSWERS
 from sensorlake.llm.tasks import prepare_workers
 from sensorlake.sources.scratch import materialise
@@ -75,17 +75,18 @@ def _cut(docs: DataFrame, window: int, sizes: WorkSizes, whole_characters: bool)
     total = prepare_workers(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 1
     anchor_buckets = math.ceil(total / sizes.per_anchor_bucket)
     sort_buckets = math.ceil(total / sizes.per_sort_bucket)
+    plan = Plan(window, sizes.section, anchor_buckets, sort_buckets)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / sizes.block), min(cores, total // sizes.section))
 
     def anchors(rows: pa.Table) -> pa.Table:
-        return Block(rows, window, sizes.section).anchor_packets(anchor_buckets)
+        return Block(rows, plan).anchor_packets()
 
     def contexts(rows: pa.Table, standings: pa.Table) -> pa.Table:
-        return Block(rows, window, sizes.section).context_packets(standings, sort_buckets)
+        return Block(rows, plan).context_packets(standings)
 
     def findings(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, is_verdict = Block(rows, window, sizes.section), answers["is_verdict"]
+        block, is_verdict = Block(rows, plan), answers["is_verdict"]
         standings, verdicts = answers.filter(pc.invert(is_verdict)), answers.filter(is_verdict)
         removed = block.repeated_bytes(standings, verdicts)
         if whole_characters:
@@ -99,7 +100,7 @@ def _cut(docs: DataFrame, window: int, sizes: WorkSizes, whole_characters: bool)
     )
     standings = materialise(graded, "anchors")
 
-    informed = _blocks(docs, n_blocks).cogroup(standings.groupBy("block"))
+    informed = _blocks(docs, n_blocks).cogroup(standings.groupBy("sender"))
     asked = informed.applyInArrow(contexts, from_arrow_schema(buckets.CONTEXT_PACKETS))
     verdicts = asked.groupBy("bucket").applyInArrow(
         lambda packets: buckets.find_repeated_windows(packets, window), answers
@@ -109,7 +110,7 @@ def _cut(docs: DataFrame, window: int, sizes: WorkSizes, whole_characters: bool)
         standings.withColumn("is_verdict", F.lit(False))
     )
     result = from_arrow_schema(FINDINGS).add("doc", _without_text(docs).schema["doc"].dataType)
-    return _blocks(docs, n_blocks).cogroup(replies.groupBy("block")).applyInArrow(findings, result)
+    return _blocks(docs, n_blocks).cogroup(replies.groupBy("sender")).applyInArrow(findings, result)
 
 
 def _without_text(docs: DataFrame) -> DataFrame:

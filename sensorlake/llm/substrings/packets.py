@@ -1,40 +1,55 @@
-"""Questions from sections to buckets of keys, and their answers, packed many to a shuffled row.
+"""Questions from blocks to buckets of keys, and their answers, packed many to a shuffled row.
 
-A section lists its entries in order of key, and each bucket takes a range of keys. Answers come
+A sender lists its entries in order of key, and each bucket takes a range of keys. Answers come
 back in the order of the questions, so no entry has to carry a position.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from sensorlake.llm.arrays import binary_rows, flat_bytes, flat_values, run_offsets
+from sensorlake.llm.arrays import binary_rows, flat_bytes, flat_values, ranges, run_offsets
 
-_ADDRESS = {"block": pa.int64(), "section": pa.int64(), "bucket": pa.int64()}
+_ADDRESS = {"sender": pa.int64(), "bucket": pa.int64()}
 ANSWERS = pa.schema(_ADDRESS | {"answers": pa.binary()})
 
+Field = np.ndarray | pa.Array | pa.ChunkedArray
+
 
 def question_schema(*fields: str) -> pa.Schema:
     """The schema of packets that carry a tag and these fields for each entry."""
     return pa.schema(_ADDRESS | dict.fromkeys(("tags", *fields), pa.binary()))
 
 
-def ask(
-    block: int, section: int, keys: np.ndarray, buckets: int, **fields: np.ndarray | pa.Array
-) -> pa.Table:
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (((keys >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
+
+
+def _joined(values: Field, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two cuts."""
+    if isinstance(values, np.ndarray):
+        return binary_rows(values, cuts)
+    data, offsets = flat_bytes(values)
+    return binary_rows(data, offsets[cuts])
+
+
+def ask(sender: int, keys: np.ndarray, buckets: int, **fields: Field) -> pa.Table:
     """One packet per bucket. The upper half of a key picks the bucket; the lower is its tag."""
-    bucket = ((keys >> 32) * np.uint64(buckets)) >> 32
+    bucket = _bucket_of(keys, buckets)
     cuts = run_offsets(bucket)
+    address = np.full(len(cuts) - 1, sender), bucket[cuts[:-1]]
+    contents = (_joined(it, cuts) for it in (keys.astype(np.uint32), *fields.values()))
+    return pa.table([*address, *contents], question_schema(*fields))
 
-    def packed(values: np.ndarray | pa.Array) -> pa.Array:
-        if isinstance(values, np.ndarray):
-            return binary_rows(values, cuts)
-        data, offsets = flat_bytes(values)
-        return binary_rows(data, offsets[cuts])
 
-    address = np.broadcast_arrays(block, section, bucket[cuts[:-1]].astype(np.int64))
-    contents = map(packed, (keys.astype(np.uint32), *fields.values()))
-    return pa.table([*map(np.array, address), *contents], question_schema(*fields))
+def bundled(questions: Iterable[pa.Table], schema: pa.Schema) -> pa.Table:
+    """All questions of one sender, in one packet per bucket and in the order of asking."""
+    packets = pa.concat_tables([schema.empty_table(), *questions]).sort_by("bucket")
+    cuts = run_offsets(packets["bucket"].to_numpy())
+    address = packets.select([*_ADDRESS]).take(cuts[:-1]).columns
+    contents = (_joined(it, cuts) for it in packets.drop_columns([*_ADDRESS]).columns)
+    return pa.table([*address, *contents], schema)
 
 
 def entries(packets: pa.Table, field: str, dtype: type) -> np.ndarray:
@@ -48,7 +63,20 @@ def answer(packets: pa.Table, answers: np.ndarray) -> pa.Table:
     return pa.table([*packets.select([*_ADDRESS]).columns, binary_rows(answers, offsets)], ANSWERS)
 
 
-def answers_for(packets: pa.Table, section: int, dtype: type) -> np.ndarray:
-    """The answers to a section's questions, in the order in which it asked them."""
-    own = packets.filter(pc.equal(packets["section"], section))
-    return entries(own.sort_by("bucket"), "answers", dtype)
+class Replies:
+    """The answers that one sender got, to be taken in the order of asking."""
+
+    def __init__(self, packets: pa.Table, buckets: int, dtype: type):
+        packets = packets.sort_by("bucket")
+        self._answers, offsets = flat_values(packets["answers"], dtype)
+        self._unread = offsets[:-1]
+        self._answering, self._buckets = packets["bucket"].to_numpy(), buckets
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The answers to the next question, which was about these keys."""
+        bucket = _bucket_of(keys, self._buckets)
+        cuts = run_offsets(bucket)
+        packet, counts = np.searchsorted(self._answering, bucket[cuts[:-1]]), np.diff(cuts)
+        taken = self._answers[ranges(self._unread[packet], counts)]
+        self._unread[packet] += counts
+        return taken
