@@ -23,6 +23,7 @@ from sensorlake.llm.arrays import (
 
 # A run's windows are told apart by the bits of one such number.
 WINDOW_BITS = np.dtype(np.uint32)
+ALL_WINDOWS = np.iinfo(WINDOW_BITS).max
 LAST_ID = np.iinfo(np.int64).max
 SHORTEST_WINDOW = 16
 UNIQUE, SHARED, CROWDED = range(3)
@@ -63,6 +64,20 @@ def _anchor_positions(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return (least & _POSITION_MASK).astype(np.int32)
 
 
+def first_holders(codes: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` codes, the smallest of the ids that have it."""
+    first_id = np.full(count, LAST_ID)
+    np.minimum.at(first_id, codes, ids)
+    return first_id
+
+
+def samples_of(codes: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` codes, one of the places that have it."""
+    sample = np.zeros(count, np.int64)
+    sample[codes] = np.arange(len(codes))
+    return sample
+
+
 @dataclass(frozen=True)
 class Runs:
     """Per run: its first window, its number of windows, the bytes before its anchor, and a key."""
@@ -139,10 +154,8 @@ class Section:
         runs = runs[np.argsort(runs.key, kind="stable")]
 
         codes, text = dense_codes(self._bytes_of(runs))
-        sample, first_id = np.zeros(len(text), np.int64), np.full(len(text), LAST_ID)
-        sample[codes] = np.arange(len(codes))
-        np.minimum.at(first_id, codes, self._ids_at(runs.start))
-        return Contexts(runs, codes, runs[sample], text, first_id)
+        first_id = first_holders(codes, self._ids_at(runs.start), len(text))
+        return Contexts(runs, codes, runs[samples_of(codes, len(text))], text, first_id)
 
     def _bytes_of(self, runs: Runs) -> pa.Array:
         lengths = runs.windows.astype(np.int32) + self._window - 1
@@ -159,7 +172,7 @@ class Section:
         """Which bytes lie in a repeated window, given those of each context's first holder."""
         runs, codes = contexts.runs, contexts.codes
         is_later_holder = self._ids_at(runs.start) > contexts.first_id[codes]
-        bits = np.where(is_later_holder, np.iinfo(WINDOW_BITS).max, repeated[codes])
+        bits = np.where(is_later_holder, ALL_WINDOWS, repeated[codes])
         starts = ranges(runs.start, runs.windows)
         place_in_run = starts - np.repeat(runs.start, runs.windows)
         starts = starts[(np.repeat(bits, runs.windows) >> place_in_run) & 1 > 0]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from sensorlake.llm.arrays import binary_rows, flat_bytes, offsets_of
 from sensorlake.llm.substrings.anchors import LAST_ID, WINDOW_BITS, Contexts, Section
 from sensorlake.llm.substrings.buckets import ANCHOR_PACKETS, CONTEXT_PACKETS, MOST_REPEATS
-from sensorlake.llm.substrings.packets import Replies, ask, bundled
+from sensorlake.llm.substrings.packets import Replies, Route, ask, bundled
 
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 FINDINGS = pa.schema(
@@ -28,8 +28,8 @@ class Plan:
 
     window: int
     section: int
-    anchor_buckets: int
-    sort_buckets: int
+    anchor_route: Route
+    context_route: Route
 
 
 class Block:
@@ -51,7 +51,7 @@ class Block:
 
     def _contexts(self, standings: pa.Table) -> Iterator[tuple[int, Section, Contexts]]:
         """The sections again, each with its distinct contexts around anchors that aren't unique."""
-        replies = Replies(standings, self._plan.anchor_buckets, np.uint8)
+        replies = Replies(standings, self._plan.anchor_route, np.uint8)
         for at, section in self._sections():
             keys, numbers = np.unique(section.runs.key, return_inverse=True)
             yield at, section, section.contexts(replies.take(keys)[numbers])
@@ -62,7 +62,7 @@ class Block:
         def question(section: Section) -> pa.Table:
             keys, counts = np.unique(section.runs.key, return_counts=True)
             repeats = np.minimum(counts - 1, MOST_REPEATS).astype(np.uint8)
-            return ask(self._number, keys, self._plan.anchor_buckets, repeats=repeats)
+            return ask(self._number, keys, self._plan.anchor_route, repeats=repeats)
 
         return bundled((question(section) for _, section in self._sections()), ANCHOR_PACKETS)
 
@@ -76,13 +76,13 @@ class Block:
                 "leads": contexts.sample.lead,
                 "texts": contexts.text,
             }
-            return ask(self._number, contexts.sample.key, self._plan.sort_buckets, **fields)
+            return ask(self._number, contexts.sample.key, self._plan.context_route, **fields)
 
         return bundled((question(it) for *_, it in self._contexts(standings)), CONTEXT_PACKETS)
 
     def repeated_bytes(self, standings: pa.Table, verdicts: pa.Table) -> np.ndarray:
         """For each byte of the block, whether a repeated window covers it."""
-        replies = Replies(verdicts, self._plan.sort_buckets, WINDOW_BITS)
+        replies = Replies(verdicts, self._plan.context_route, WINDOW_BITS)
         repeated = np.zeros(len(self._data), bool)
         for at, section, contexts in self._contexts(standings):
             found = section.repeated_bytes(contexts, replies.take(contexts.sample.key))

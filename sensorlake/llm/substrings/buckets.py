@@ -1,11 +1,27 @@
-"""What a bucket of keys works out from the packets that all sections send it."""
+"""What a bucket of keys works out from its packets, and how a relay merges them on the way."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from sensorlake.llm.arrays import dense_codes, offsets_of, run_offsets
-from sensorlake.llm.substrings.anchors import CROWDED, LAST_ID, SHARED, UNIQUE, WINDOW_BITS
-from sensorlake.llm.substrings.packets import answer, entries, question_schema
+from sensorlake.llm.arrays import binary_rows, dense_codes, offsets_of, run_offsets
+from sensorlake.llm.substrings.anchors import (
+    ALL_WINDOWS,
+    CROWDED,
+    SHARED,
+    UNIQUE,
+    WINDOW_BITS,
+    first_holders,
+    samples_of,
+)
+from sensorlake.llm.substrings.exchange import Merged
+from sensorlake.llm.substrings.packets import (
+    LOWER_HALF,
+    WHOLE_KEY,
+    answer,
+    entries,
+    question_schema,
+)
 from sensorlake.llm.substrings.suffix_sort import sort_suffixes
 
 ANCHOR_PACKETS = question_schema("repeats")
@@ -19,7 +35,7 @@ def grade_anchors(packets: pa.Table, crowd: int) -> pa.Table:
 
     So an anchor that is merely shared has fewer than ``crowd`` contexts beyond one per section.
     """
-    codes, _ = dense_codes(entries(packets, "tags", np.uint32))
+    codes, _ = dense_codes(entries(packets, "tags", LOWER_HALF))
     reported = entries(packets, "repeats", np.uint8)
     repeats = np.bincount(codes, reported)
     standing = np.full(len(repeats), UNIQUE, np.uint8)
@@ -29,6 +45,35 @@ def grade_anchors(packets: pa.Table, crowd: int) -> pa.Table:
     return answer(packets, standing[codes])
 
 
+def merge_anchors(packets: pa.Table) -> Merged:
+    """Each anchor once, with all its repeats. One that several sections hold has at least one."""
+    keys, codes = np.unique(entries(packets, "tags", WHOLE_KEY), return_inverse=True)
+    summed = np.bincount(codes, entries(packets, "repeats", np.uint8))
+    repeats = summed.clip(np.bincount(codes) > 1, MOST_REPEATS).astype(np.uint8)
+    return Merged(keys, {"repeats": repeats}, codes, settled=np.zeros(len(codes), np.uint8))
+
+
+def merge_contexts(packets: pa.Table, window: int) -> Merged:
+    """Each context once, for its first holder. For the later ones, all its windows are repeats."""
+    keys, ids = entries(packets, "tags", WHOLE_KEY), entries(packets, "first_ids", np.int64)
+    windows, leads = entries(packets, "windows", np.uint8), entries(packets, "leads", np.uint8)
+    offsets = offsets_of(windows.astype(np.int64) + window - 1)
+    codes, texts = dense_codes(binary_rows(entries(packets, "texts", np.uint8), offsets))
+    first_ids, sample = first_holders(codes, ids, len(texts)), samples_of(codes, len(texts))
+    settled = np.where(ids > first_ids[codes], ALL_WINDOWS, 0).astype(WINDOW_BITS)
+
+    # Ties go by text, so that asking and answering agree in whatever order the packets arrive.
+    listed = pa.table({"key": keys[sample], "text": texts})
+    by_key = pc.sort_indices(listed, [("key", "ascending"), ("text", "ascending")]).to_numpy()
+    fields = {
+        "first_ids": first_ids[by_key],
+        "windows": windows[sample[by_key]],
+        "leads": leads[sample[by_key]],
+        "texts": texts.take(by_key),
+    }
+    return Merged(keys[sample[by_key]], fields, np.argsort(by_key)[codes], settled)
+
+
 def _classes(order: np.ndarray, shared: np.ndarray, depth: int) -> np.ndarray:
     """Number sorted suffixes alike exactly if they agree on their first ``depth`` bytes."""
     classes = np.empty_like(order)
@@ -42,7 +87,7 @@ def find_repeated_windows(packets: pa.Table, window: int) -> pa.Table:
     The suffixes that start at the anchors are sorted, and so is the text before the anchors, read
     backwards. Two windows are equal if they fall in the same interval of both suffix arrays.
     """
-    text, tags = entries(packets, "texts", np.uint8), entries(packets, "tags", np.uint32)
+    text, tags = entries(packets, "texts", np.uint8), entries(packets, "tags", LOWER_HALF)
     windows = entries(packets, "windows", np.uint8).astype(np.int64)
     offsets = offsets_of(windows + window - 1)
 
@@ -59,8 +104,7 @@ def find_repeated_windows(packets: pa.Table, window: int) -> pa.Table:
         holders = np.flatnonzero((lead - windows < before) & (before <= lead))
         left, right = _classes(*backwards, before), _classes(*forwards, window - before)
         codes, distinct = dense_codes(left[holders] * (len(tags) + 1) + right[holders])
-        first_id = np.full(len(distinct), LAST_ID)
-        np.minimum.at(first_id, codes, ids[holders])
+        first_id = first_holders(codes, ids[holders], len(distinct))
         later = holders[ids[holders] > first_id[codes]]
         repeated[by_tag[later]] |= 1 << (lead[later] - before)
     return answer(packets, repeated.astype(WINDOW_BITS))

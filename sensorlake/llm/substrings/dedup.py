@@ -9,7 +9,8 @@ anchor are needed to find every repeated window, and only if the anchor occurs m
 3. The blocks cut those windows out.
 
 Hashes only decide where bytes meet. Whether they are equal is always verified, so the result is
-exact. Each section of a block sends equal contexts once, which disarms large groups of copies.
+exact. Each section of a block sends equal contexts once, and so does each region of blocks (see
+:mod:`.exchange`), which disarms large groups of copies.
 """
 
 import math
@@ -25,7 +26,7 @@ from sensorlake.llm.documents import boxed, unboxed
 from sensorlake.llm.substrings import buckets
 from sensorlake.llm.substrings.anchors import SHORTEST_WINDOW
 from sensorlake.llm.substrings.blocks import FINDINGS, Block, Plan
-from sensorlake.llm.substrings.packets import ANSWERS
+from sensorlake.llm.substrings.exchange import Exchange
 from sensorlake.llm.tasks import prepare_workers
 from sensorlake.sources.scratch import materialise
 
@@ -37,6 +38,7 @@ class WorkSizes:
     ``crowd`` is the number of repeats from which an anchor's windows are spread out.
     """
 
+    region: int = 2**36
     block: int = 2**23
     section: int = 2**20
     per_anchor_bucket: int = 2**24
@@ -73,9 +75,10 @@ def _cut(docs: DataFrame, window: int, sizes: WorkSizes, whole_characters: bool)
     if window < SHORTEST_WINDOW:
         raise ValueError(f"window must be at least {SHORTEST_WINDOW} bytes.")
     total = prepare_workers(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    anchor_buckets = math.ceil(total / sizes.per_anchor_bucket)
-    sort_buckets = math.ceil(total / sizes.per_sort_bucket)
-    plan = Plan(window, sizes.section, anchor_buckets, sort_buckets)
+    regions = math.ceil(total / sizes.region)
+    grading = Exchange(math.ceil(total / sizes.per_anchor_bucket), regions)
+    sorting = Exchange(math.ceil(total / sizes.per_sort_bucket), regions)
+    plan = Plan(window, sizes.section, grading.route, sorting.route)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / sizes.block), min(cores, total // sizes.section))
 
@@ -93,17 +96,20 @@ def _cut(docs: DataFrame, window: int, sizes: WorkSizes, whole_characters: bool)
             removed = block.widened_to_characters(removed)
         return block.findings(removed).append_column("doc", block.docs["doc"])
 
-    answers = from_arrow_schema(ANSWERS)
     asked = _blocks(docs, n_blocks).applyInArrow(anchors, from_arrow_schema(buckets.ANCHOR_PACKETS))
-    graded = asked.groupBy("bucket").applyInArrow(
-        lambda packets: buckets.grade_anchors(packets, sizes.crowd), answers
+    graded = grading.answers(
+        asked,
+        resolve=lambda packets: buckets.grade_anchors(packets, sizes.crowd),
+        merge=buckets.merge_anchors,
     )
     standings = materialise(graded, "anchors")
 
     informed = _blocks(docs, n_blocks).cogroup(standings.groupBy("sender"))
     asked = informed.applyInArrow(contexts, from_arrow_schema(buckets.CONTEXT_PACKETS))
-    verdicts = asked.groupBy("bucket").applyInArrow(
-        lambda packets: buckets.find_repeated_windows(packets, window), answers
+    verdicts = sorting.answers(
+        asked,
+        resolve=lambda packets: buckets.find_repeated_windows(packets, window),
+        merge=lambda packets: buckets.merge_contexts(packets, window),
     )
 
     replies = verdicts.withColumn("is_verdict", F.lit(True)).union(

@@ -5,6 +5,7 @@ back in the order of the questions, so no entry has to carry a position.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +14,28 @@ from sensorlake.llm.arrays import binary_rows, flat_bytes, flat_values, ranges,
 
 _ADDRESS = {"sender": pa.int64(), "bucket": pa.int64()}
 ANSWERS = pa.schema(_ADDRESS | {"answers": pa.binary()})
+LOWER_HALF, WHOLE_KEY = np.uint32, np.uint64
 
 Field = np.ndarray | pa.Array | pa.ChunkedArray
 
 
+@dataclass(frozen=True)
+class Route:
+    """The number of ``buckets`` that a sender writes to, and how much of a key is its ``tag``."""
+
+    buckets: int
+    tag: type = LOWER_HALF
+
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        """The bucket that the upper half of each key picks."""
+        return (((keys >> 32) * np.uint64(self.buckets)) >> 32).astype(np.int64)
+
+
 def question_schema(*fields: str) -> pa.Schema:
     """The schema of packets that carry a tag and these fields for each entry."""
     return pa.schema(_ADDRESS | dict.fromkeys(("tags", *fields), pa.binary()))
 
 
-def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (((keys >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
-
-
 def _joined(values: Field, cuts: np.ndarray) -> pa.Array:
     """The bytes of the values between each two cuts."""
     if isinstance(values, np.ndarray):
@@ -34,12 +44,12 @@ def _joined(values: Field, cuts: np.ndarray) -> pa.Array:
     return binary_rows(data, offsets[cuts])
 
 
-def ask(sender: int, keys: np.ndarray, buckets: int, **fields: Field) -> pa.Table:
-    """One packet per bucket. The upper half of a key picks the bucket; the lower is its tag."""
-    bucket = _bucket_of(keys, buckets)
+def ask(sender: int, keys: np.ndarray, route: Route, **fields: Field) -> pa.Table:
+    """One packet for each bucket that any of the sorted keys go to."""
+    bucket = route.bucket_of(keys)
     cuts = run_offsets(bucket)
     address = np.full(len(cuts) - 1, sender), bucket[cuts[:-1]]
-    contents = (_joined(it, cuts) for it in (keys.astype(np.uint32), *fields.values()))
+    contents = (_joined(it, cuts) for it in (keys.astype(route.tag), *fields.values()))
     return pa.table([*address, *contents], question_schema(*fields))
 
 
@@ -57,24 +67,24 @@ def entries(packets: pa.Table, field: str, dtype: type) -> np.ndarray:
     return flat_values(packets[field], dtype)[0]
 
 
-def answer(packets: pa.Table, answers: np.ndarray) -> pa.Table:
+def answer(packets: pa.Table, answers: np.ndarray, tag: type = LOWER_HALF) -> pa.Table:
     """The packets that take one answer per entry back to the senders."""
-    offsets = flat_values(packets["tags"], np.uint32)[1]
+    offsets = flat_values(packets["tags"], tag)[1]
     return pa.table([*packets.select([*_ADDRESS]).columns, binary_rows(answers, offsets)], ANSWERS)
 
 
 class Replies:
     """The answers that one sender got, to be taken in the order of asking."""
 
-    def __init__(self, packets: pa.Table, buckets: int, dtype: type):
+    def __init__(self, packets: pa.Table, route: Route, dtype: type):
         packets = packets.sort_by("bucket")
         self._answers, offsets = flat_values(packets["answers"], dtype)
         self._unread = offsets[:-1]
-        self._answering, self._buckets = packets["bucket"].to_numpy(), buckets
+        self._answering, self._route = packets["bucket"].to_numpy(), route
 
     def take(self, keys: np.ndarray) -> np.ndarray:
         """The answers to the next question, which was about these keys."""
-        bucket = _bucket_of(keys, self._buckets)
+        bucket = self._route.bucket_of(keys)
         cuts = run_offsets(bucket)
         packet, counts = np.searchsorted(self._answering, bucket[cuts[:-1]]), np.diff(cuts)
         taken = self._answers[ranges(self._unread[packet], counts)]

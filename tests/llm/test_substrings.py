@@ -4,12 +4,17 @@ import hashlib
 import os
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import queries
+from sensorlake.llm.substrings.anchors import ALL_WINDOWS
+from sensorlake.llm.substrings.buckets import merge_contexts
 from sensorlake.llm.substrings.dedup import WorkSizes, find_repeats, remove_repeats
+from sensorlake.llm.substrings.packets import WHOLE_KEY, Route, ask
 from sensorlake.llm.substrings.suffix_sort import HashedSuffixes, sort_suffixes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
@@ -24,6 +29,7 @@ from tests.llm.corpus import (
 TINY = WorkSizes(
     block=9_000, section=2_000, per_anchor_bucket=20_000, per_sort_bucket=9_000, crowd=3
 )
+RELAYED = replace(TINY, region=15_000, block=4_000, section=700, per_anchor_bucket=5_000)
 
 
 def brute_force(ids, texts, window):
@@ -87,7 +93,11 @@ def test_collisions_are_caught_and_the_sort_is_repeated(monkeypatch):
     assert False in verdicts
 
 
-@pytest.mark.parametrize("window, sizes", [(50, WorkSizes()), (50, TINY), (17, TINY), (90, TINY)])
+@pytest.mark.parametrize(
+    "window, sizes",
+    [(50, WorkSizes()), (50, TINY), (17, TINY), (90, TINY)]
+    + [(50, RELAYED), (17, RELAYED), (50, replace(RELAYED, crowd=2_000))],
+)
 def test_removals_are_those_of_a_table_of_all_windows(spark, window, sizes):
     texts = patchwork()
     ids = random.Random(3).sample(range(-500, 500), len(texts))
@@ -95,6 +105,21 @@ def test_removals_are_those_of_a_table_of_all_windows(spark, window, sizes):
     assert_same_rows(found, brute_force(ids, texts, window))
 
 
+def test_a_relay_passes_on_a_common_context_once_in_any_order_of_arrival():
+    def question(doc_id, text):
+        one = np.ones(1, np.uint8)
+        fields = {"first_ids": np.array([doc_id]), "windows": one, "leads": one - 1}
+        key = np.array([7], WHOLE_KEY)
+        return ask(doc_id, key, Route(1, WHOLE_KEY), **fields, texts=pa.array([text]))
+
+    packets = [question(doc_id, b"b" * 50) for doc_id in range(5, 500)] + [question(9, b"a" * 50)]
+    for arrived in (packets, packets[::-1]):
+        merged = merge_contexts(pa.concat_tables(arrived), 50)
+        assert merged.fields["texts"].to_pylist() == [b"a" * 50, b"b" * 50]
+        assert merged.fields["first_ids"].tolist() == [9, 5]
+        assert np.count_nonzero(merged.settled == ALL_WINDOWS) == len(packets) - 2
+
+
 def test_a_text_of_many_sections_is_judged_to_its_end(spark):
     passage, filler = prose(20, 1), prose(400_000, 2)
     docs = documents(spark, [passage, f"{filler}#{passage}", "z" * 1_500_000, "z" * 60])
