@@ -4,10 +4,12 @@ The table has a row for each ``record_id`` and ``chunk_no``. Every row repeats t
 fields and holds a bounded part of its payload as ``data``. A row that was read also has the
 ``running_digest``, the SHA-256 of the payload up to its end. So a record of any size streams
 through a task, and a query on the last chunks alone knows every record's size and digest.
+Header fields without a column of their own are kept as the lines of ``other_fields``.
 """
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.llm.tasks import prepare_workers
-from sensorlake.llm.warc.streams import CHUNKS, FIELDS, read_chunks, write_record
+from sensorlake.llm.warc.streams import CHUNKS, FIELDS, DamagedArchive, read_chunks, write_record
 from sensorlake.sources.filesystem import exists, qualified, without_wildcards
+from sensorlake.sources.scratch import materialise
 from sensorlake.sources.tables import isolated_writer
 
 CHUNK_BYTES = 2**16
@@ -32,6 +35,8 @@ _MANIFEST = "manifest"
 _MANIFEST_COLUMNS = "file_name string, records long, stored_bytes long"
 _BATCH_BYTES = 2**22
 _ROW_OVERHEAD_BYTES = 1_000
+_INSPECTIONS = pa.schema({"path": pa.string(), "sound_records": pa.int64(), "damage": pa.string()})
+_DAMAGE = (DamagedArchive, gzip.BadGzipFile, zlib.error, EOFError)
 
 
 def split_into_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -41,6 +46,7 @@ def split_into_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
     data = F.substring("payload", (number * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes))
     return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
         *FIELDS,
+        F.array().cast("array<string>").alias("other_fields"),
         "http_head",
         size.alias("payload_bytes"),
         number,
@@ -77,7 +83,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
             yield pa.RecordBatch.from_pylist([entry])
 
     columns = prepare_workers(chunks).select(
-        *FIELDS, "http_head", "payload_bytes", "chunk_no", "data"
+        *FIELDS, "other_fields", "http_head", "payload_bytes", "chunk_no", "data"
     )
     written = columns.mapInArrow(write, _MANIFEST_COLUMNS)
     isolated_writer(written).parquet(f"{folder}/{_MANIFEST}", "append")
@@ -88,21 +94,47 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     A damaged record fails the job, naming its file. A folder without archives gives no rows.
     """
+    return read_files(archive_files(spark, folder), chunk_bytes)
+
+
+def read_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like :func:`read_archives`, for the archive at each ``path``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for location in (it for batch in batches for it in batch["path"].to_pylist()):
+        for location in _paths(batches):
             try:
                 yield from _batched(_chunks_of_file(location, chunk_bytes))
             except Exception as error:
                 error.add_note(f"While reading {location}")
                 raise
 
-    files = prepare_workers(_archive_files(spark, qualified(spark, folder)))
-    return files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(CHUNKS))
+    return _one_per_task(files).mapInArrow(read, from_arrow_schema(CHUNKS))
+
+
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Per ``path``: the first ``damage`` in it, or null, and the ``sound_records`` before that.
 
+    The rows without damage can be passed to :func:`read_files`, so that a few bad files don't hold
+    up a whole crawl. A failure of the storage is no damage, and fails the task as usual.
+    """
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in _paths(batches):
+            found = {"path": location, "sound_records": 0, "damage": None}
+            try:
+                for chunk in _chunks_of_file(location, CHUNK_BYTES):
+                    found["sound_records"] += chunk["is_last"]
+            except _DAMAGE as error:
+                found["damage"] = str(error)
+            yield pa.RecordBatch.from_pylist([found], _INSPECTIONS)
 
-def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    inspections = _one_per_task(files).mapInArrow(inspect, from_arrow_schema(_INSPECTIONS))
+    return materialise(inspections, "inspections")
+
+
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file in the manifest or, in a folder without one, of every archive."""
+    folder = qualified(spark, folder)
     pattern = without_wildcards(folder)
     if exists(spark, f"{folder}/{_MANIFEST}"):
         manifest = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{pattern}/{_MANIFEST}")
@@ -111,6 +143,14 @@ def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.format("binaryFile").load(pattern).select("path")
 
 
+def _one_per_task(files: DataFrame) -> DataFrame:
+    return prepare_workers(files).select("path").repartition(max(files.count(), 1))
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
 def _locate(location: str) -> tuple[FileSystem, str]:
     """Arrow's access to a location that is spelled as Hadoop does."""
     return FileSystem.from_uri(quote(location.replace("s3a:", "s3:", 1), safe="/:@"))

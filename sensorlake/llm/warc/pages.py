@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import named
-from sensorlake.llm.warc.streams import DIGEST_LABEL
+from sensorlake.llm.warc.digests import DIGEST_LABEL
 from sensorlake.operators.joins import lookup
 from sensorlake.sources.scratch import materialise
 

@@ -1,12 +1,14 @@
 """Turning one archive's bytes into chunk rows and back, never holding more than a chunk."""
 
-import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 
+from sensorlake.llm.warc.digests import RunningDigest
+
 # A record's columns that are header fields, with the names that the standard gives these.
 FIELDS = {
     "record_id": "WARC-Record-ID",
@@ -21,6 +23,7 @@ FIELDS = {
 CHUNKS = pa.schema(
     dict.fromkeys(FIELDS, pa.string())
     | {
+        "other_fields": pa.list_(pa.string()),
         "http_head": pa.binary(),
         "payload_bytes": pa.int64(),
         "chunk_no": pa.int64(),
@@ -29,8 +32,10 @@ CHUNKS = pa.schema(
         "running_digest": pa.string(),
     }
 )
-DIGEST_LABEL = "sha256:"
 
+_COLUMNS = {name.lower(): column for column, name in FIELDS.items()}
+_PARTIAL_PAYLOAD = ("warc-truncated:", "warc-segment-number:")
+_TRANSFER_CODING = re.compile(rb"(?i)\ntransfer-encoding:")
 _LONGEST_HEAD = 2**18
 _GZIP_MEMBER = 31
 _COMPRESSION_LEVEL = 3
@@ -40,11 +45,16 @@ class DamagedArchive(ValueError):
     """A record is cut short, malformed, or not what its header declares."""
 
 
-def _check_digest(record: dict, found: str) -> None:
-    """Only hexadecimal SHA-256 is checked. A revisit declares the digest of another record."""
-    declared, expected = record["declared_digest"] or "", DIGEST_LABEL + found
-    is_comparable = declared.startswith(DIGEST_LABEL) and len(declared) == len(expected)
-    if is_comparable and record["record_type"] != "revisit" and declared.lower() != expected:
+def _digest_of(record: dict) -> RunningDigest:
+    """A revisit, or a payload that is partial or coded, declares the digest of other bytes."""
+    is_partial = any(it.lower().startswith(_PARTIAL_PAYLOAD) for it in record["other_fields"])
+    is_coded = _TRANSFER_CODING.search(record["http_head"])
+    is_comparable = not (record["record_type"] == "revisit" or is_partial or is_coded)
+    return RunningDigest(record["declared_digest"] if is_comparable else None)
+
+
+def _check_digest(record: dict, digest: RunningDigest) -> None:
+    if digest.contradicts_declared():
         raise DamagedArchive(f"The payload of {record['record_id']} doesn't match its digest.")
 
 
@@ -58,29 +68,35 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
     return bytes(head)
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str] | None:
-    """The next record's header fields by lower-case name, or None at the end of the archive."""
+def _read_header(stream: BinaryIO) -> tuple[dict, int] | None:
+    """The next record's header columns and content length, or None at the end of the archive."""
     while (version := stream.readline(_LONGEST_HEAD)).isspace():
         continue
     if not version:
         return None
     unfolded = _read_head(stream, _LONGEST_HEAD).replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
-    lines = (line.decode(errors="replace").partition(":") for line in unfolded.splitlines())
-    fields = {name.lower(): value.strip() for name, _, value in lines}
-    if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
+    record, length = dict.fromkeys(FIELDS) | {"other_fields": []}, ""
+    for line in filter(None, unfolded.splitlines()):
+        name, _, value = line.decode(errors="replace").partition(":")
+        if name.lower() == "content-length":
+            length = value.strip()
+        elif column := _COLUMNS.get(name.lower()):
+            record[column] = value.strip()
+        else:
+            record["other_fields"].append(f"{name}: {value.strip()}")
+    if not version.startswith(b"WARC/") or not length.isdecimal():
         raise DamagedArchive(f"No valid record header starts at {version[:40]!r}.")
-    return fields
+    return record, int(length)
 
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of all records of an uncompressed stream. An empty payload has one chunk."""
-    while fields := _read_fields(stream):
-        record = {column: fields.get(name.lower()) for column, name in FIELDS.items()}
-        length = int(fields["content-length"])
+    while header := _read_header(stream):
+        record, length = header
         is_http = (record["content_type"] or "").startswith("application/http")
         record["http_head"] = _read_head(stream, min(length, _LONGEST_HEAD)) if is_http else b""
         record["payload_bytes"] = left = length - len(record["http_head"])
-        digest = hashlib.sha256()
+        digest = _digest_of(record)
         for number in range(max(-(-left // chunk_bytes), 1)):
             data = stream.read(min(left, chunk_bytes))
             if len(data) < min(left, chunk_bytes):
@@ -88,23 +104,23 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             left -= len(data)
             digest.update(data)
             if not left:
-                _check_digest(record, digest.hexdigest())
+                _check_digest(record, digest)
             place = {"chunk_no": number, "is_last": not left}
-            yield record | place | {"data": data, "running_digest": digest.hexdigest()}
+            yield record | place | {"data": data, "running_digest": digest.sha256()}
 
 
 def _header(record: dict) -> bytes:
-    fields = {name: record[column] for column, name in FIELDS.items() if record[column] is not None}
-    if any(character in value for value in fields.values() for character in "\r\n"):
+    lines = [f"{name}: {record[it]}" for it, name in FIELDS.items() if record[it] is not None]
+    lines += record["other_fields"]
+    if any(character in line for line in lines for character in "\r\n"):
         raise ValueError(f"A header field of {record['record_id']!r} holds a line break.")
-    fields["Content-Length"] = len(record["http_head"]) + record["payload_bytes"]
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items()), "", ""]
-    return "\r\n".join(lines).encode()
+    length = len(record["http_head"]) + record["payload_bytes"]
+    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {length}", "", ""]).encode()
 
 
 def write_record(stream: BinaryIO, first: dict, following: Iterable[dict]) -> None:
     """Write, as one gzip member, the record whose other chunks are the next of ``following``."""
-    member, digest = zlib.compressobj(_COMPRESSION_LEVEL, wbits=_GZIP_MEMBER), hashlib.sha256()
+    member, digest = zlib.compressobj(_COMPRESSION_LEVEL, wbits=_GZIP_MEMBER), _digest_of(first)
     stream.write(member.compress(_header(first) + first["http_head"]))
     chunk, number, written = first, 0, 0
     while chunk and (chunk["record_id"], chunk["chunk_no"]) == (first["record_id"], number):
@@ -112,7 +128,7 @@ def write_record(stream: BinaryIO, first: dict, following: Iterable[dict]) -> No
         digest.update(chunk["data"])
         number, written = number + 1, written + len(chunk["data"])
         if written == first["payload_bytes"]:
-            _check_digest(first, digest.hexdigest())
+            _check_digest(first, digest)
             stream.write(member.compress(b"\r\n\r\n") + member.flush())
             return
         chunk = next(iter(following), None)

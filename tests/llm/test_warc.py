@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import tracemalloc
+from base64 import b32encode
 
 import pyarrow as pa
 import pytest
@@ -11,8 +12,11 @@ import pytest
 from sensorlake.llm import queries
 from sensorlake.llm.crosscheck import ARCHIVED_PAGES_SQL
 from sensorlake.llm.warc.archives import (
+    archive_files,
     in_record_order,
+    inspect_files,
     read_archives,
+    read_files,
     split_into_chunks,
     write_archives,
 )
@@ -43,6 +47,11 @@ def records(spark, htmls, ids=None, url="http://example.com/"):
     return page_records(with_clashing_columns(frame(spark, page_id=ids, url=urls, html=htmls)), NOW)
 
 
+def raw_record(content, *fields):
+    lines = ["WARC/1.1", "WARC-Record-ID: <urn:x:1>", *fields, f"Content-Length: {len(content)}"]
+    return "\r\n".join([*lines, "", ""]).encode() + content + b"\r\n\r\n"
+
+
 def test_the_bytes_of_a_record(spark, tmp_path):
     write_archives(split_into_chunks(records(spark, ["é"], url="http://a/b c\r\n")), str(tmp_path))
     (file,) = tmp_path.glob("*.warc.gz")
@@ -66,9 +75,8 @@ def test_chunks_come_back_in_bounded_rows_with_running_digests(spark, tmp_path):
     assert b"".join(chunk.data for chunk in chunks) == payload.encode()
     assert [chunk.is_last for chunk in chunks] == [False] * 4 + [True]
     for number, chunk in enumerate(chunks, 1):
-        assert chunk.running_digest == hashlib.sha256(
-            payload.encode()[: number * 50_000]
-        ).hexdigest()
+        so_far = payload.encode()[: number * 50_000]
+        assert chunk.running_digest == hashlib.sha256(so_far).hexdigest()
 
 
 def test_repeated_payloads_become_revisits_and_failed_attempts_leave_no_trace(spark, tmp_path):
@@ -109,6 +117,52 @@ def test_damage_is_reported(damaged):
         list(read_chunks(io.BytesIO(damaged), 100))
 
 
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "SHA-1", "sha256", "sha512"])
+@pytest.mark.parametrize("spell", [bytes.hex, lambda raw: b32encode(raw).decode()])
+def test_digests_of_other_tools_are_verified_across_chunks(algorithm, spell):
+    found = hashlib.new(algorithm.replace("-", "").lower(), b"payload").digest()
+    field = f"WARC-Payload-Digest: {algorithm}:{spell(found)}"
+    *_, last = read_chunks(io.BytesIO(raw_record(b"payload", field)), 2)
+    assert last["running_digest"] == digest("payload")
+    with pytest.raises(DamagedArchive):
+        # Corrupted on purpose.
+        list(read_chunks(io.BytesIO(raw_record(b"paylord", field)), 2))
+
+
+@pytest.mark.parametrize(
+    "content, field",
+    [
+        (b"pay", "WARC-Truncated: length"),
+        (b"pay", "WARC-Segment-Number: 1"),
+        (b"HTTP/1.1 200\r\nTransfer-Encoding: chunked\r\n\r\n0", "Content-Type: application/http"),
+    ],
+)
+def test_a_digest_of_other_bytes_than_those_stored_is_no_damage(content, field):
+    stored = raw_record(content, field, f"WARC-Payload-Digest: sha256:{digest('payload')}")
+    assert len(list(read_chunks(io.BytesIO(stored), 100))) == 1
+
+
+def test_a_copy_keeps_every_header_field(spark, tmp_path):
+    others = ["WARC-Concurrent-To: <urn:x:2>", "WARC-Concurrent-To: <urn:x:3>", "X-Note: a: é"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "crawl.warc").write_bytes(raw_record(b"payload", *others))
+    write_archives(read_archives(spark, str(tmp_path / "in"), 3), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    assert gzip.decompress(file.read_bytes()) == raw_record(b"payload", *others)
+
+
+def test_damaged_files_can_be_found_and_left_out(spark, tmp_path):
+    packed = gzip.compress(FOREIGN)
+    # All but the first are corrupted on purpose.
+    files = {"a.warc.gz": packed, "b.warc": FOREIGN[:-7], "c.warc.gz": packed[:20]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = inspect_files(archive_files(spark, str(tmp_path)))
+    outcomes = found.orderBy("path").selectExpr("sound_records", "damage IS NULL")
+    assert tuples(outcomes) == [(2, True), (1, False), (0, False)]
+    assert read_files(found.where("damage IS NULL")).count() == 2
+
+
 def test_chunks_out_of_order_are_refused():
     first, second, third, *_ = read_chunks(io.BytesIO(FOREIGN), 2)
     with pytest.raises(ValueError, match="out of order"):
