@@ -8,6 +8,7 @@ _REFINEMENTS = 8
 # Bounds are loosened by this share of the squared lengths, which far exceeds rounding errors.
 _BOUND_SLACK = 1e-6
 _EXACT_IN_FLOATS = 2**52
+_DISTANCES_AT_ONCE = 2**21
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -31,12 +32,23 @@ def distances_to(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(squared.clip(0))
 
 
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each vector's nearest pivot, and the distance to it."""
+    nearest, distance = np.empty(len(vectors), np.int64), np.empty(len(vectors))
+    step = _DISTANCES_AT_ONCE // len(pivots)
+    for at in range(0, len(vectors), step):
+        some = slice(at, at + step)
+        distances = distances_to(vectors[some], pivots)
+        nearest[some], distance[some] = distances.argmin(axis=1), distances.min(axis=1)
+    return nearest, distance
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Distinct vectors of the sample, moved a few times to the mean of their nearest ones."""
     first_seen = np.sort(np.unique(sample, axis=0, return_index=True)[1])
     pivots = sample[first_seen[:count]].astype(np.float64)
     for _ in range(_REFINEMENTS):
-        nearest = distances_to(sample, pivots).argmin(axis=1)
+        nearest, _ = nearest_pivots(sample, pivots)
         pivots = np.stack([sample[nearest == it].mean(axis=0) for it in np.unique(nearest)])
     return pivots
 

@@ -25,6 +25,7 @@ from sensorlake.llm.vectors.annuli import (
     as_matrix,
     choose_pivots,
     distances_to,
+    nearest_pivots,
     score_bounds,
     search_part,
     squared_lengths,
@@ -33,6 +34,8 @@ from sensorlake.sources.scratch import materialise
 
 MAX_PIVOTS = 1024
 _SAMPLE_PER_PIVOT = 64
+# The most components that are gathered to choose the pivots from, which is 32 MiB.
+_SAMPLE_COMPONENTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,11 @@ class TaskSizes:
     annulus: int = 256
 
 
+def pivots_for(n_vectors: int) -> int:
+    """Half the square root, which balances the pivots to rank against the vectors behind each."""
+    return min(math.isqrt(n_vectors) // 2 + 1, MAX_PIVOTS)
+
+
 def _usable(rows: DataFrame, id_name: str) -> DataFrame:
     """The id and the 64-bit ``vector`` of the rows that take part."""
     is_integral = isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
@@ -66,26 +74,30 @@ class PivotIndex:
     cells: pa.Table
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = 64) -> "PivotIndex":
-        """Index all rows of ``vec_id`` and ``embedding``. Pivots come from 64 sampled rows each.
+    def build(cls, vectors: DataFrame, n_pivots: int | None = None) -> "PivotIndex":
+        """Index all rows of ``vec_id`` and ``embedding``.
+
+        Unless it is given, the number of pivots grows with the rows. They are fitted on a sample
+        of at most 64 rows each and 32 MiB in all, and decide only how much a search can skip.
 
         Integer vectors get exact integer scores. A row takes no part if its id or vector is null,
         or if a component is null, not finite or beyond 1e150. Shorter vectors count as filled up
         with zeros. Other columns are ignored, and no rows give an index that matches nothing.
         """
-        if not 0 < n_pivots <= MAX_PIVOTS:
+        if n_pivots is not None and not 0 < n_pivots <= MAX_PIVOTS:
             raise ValueError(f"n_pivots must be from 1 to {MAX_PIVOTS}.")
         rows = _usable(prepare_workers(vectors), "vec_id")
-        dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-        drawn = bounded_sample(rows, "vec_id", n_pivots * _SAMPLE_PER_PIVOT)
+        count, widest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+        n_pivots, dimensions = n_pivots or pivots_for(count), widest or 1
+        sample_size = min(n_pivots * _SAMPLE_PER_PIVOT, _SAMPLE_COMPONENTS // dimensions)
+        drawn = bounded_sample(rows, "vec_id", sample_size)
         sample = as_matrix(drawn.toArrow()["vector"], dimensions)
         pivots = choose_pivots(sample, n_pivots) if len(sample) else np.zeros((1, dimensions))
 
         @F.arrow_udf("pivot long, distance double, squared_length double")
         def key_of(column: pa.Array) -> pa.Array:
             matrix = as_matrix(column, dimensions)
-            distances = distances_to(matrix, pivots)
-            key = [distances.argmin(axis=1), distances.min(axis=1), squared_lengths(matrix)]
+            key = [*nearest_pivots(matrix, pivots), squared_lengths(matrix)]
             return pa.StructArray.from_arrays(key, ["pivot", "distance", "squared_length"])
 
         keyed = rows.withColumn("key", key_of("vector")).select("key.*", *rows.columns)

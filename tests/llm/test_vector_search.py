@@ -8,8 +8,8 @@ import pytest
 
 from sensorlake.llm import queries
 from sensorlake.llm.crosscheck import BEST_INNER_PRODUCTS_SQL
-from sensorlake.llm.vectors.annuli import Leaders, search_part
-from sensorlake.llm.vectors.index import PivotIndex, TaskSizes
+from sensorlake.llm.vectors.annuli import Leaders, nearest_pivots, search_part
+from sensorlake.llm.vectors.index import MAX_PIVOTS, PivotIndex, TaskSizes, pivots_for
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_statement, frame, with_clashing_columns
 
@@ -50,6 +50,18 @@ def test_fractional_vectors_get_fractional_scores(spark):
     assert_same_rows(found, brute_force(matrix, range(0, 200, 20), 3))
 
 
+def test_pivots_grow_with_the_table_up_to_their_bound():
+    assert [pivots_for(it) for it in (0, 10**4, 10**6, 10**10)] == [1, 51, 501, MAX_PIVOTS]
+
+
+def test_nearest_pivots_are_found_a_slice_at_a_time():
+    pivots = np.arange(MAX_PIVOTS, dtype=float)[:, None]
+    expected = np.arange(5_000) % MAX_PIVOTS
+    nearest, distance = nearest_pivots(pivots[expected] + 0.25, pivots)
+    assert nearest.tolist() == expected.tolist()
+    assert distance == pytest.approx(0.25)
+
+
 def test_annuli_that_cannot_win_are_not_scored(monkeypatch):
     scored, offer = [], Leaders.offer
 
