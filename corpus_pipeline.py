@@ -2,18 +2,25 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
 Each result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+``python corpus_pipeline.py DATA_DIR FOLDER`` keeps these tables, and resumes if it was stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.documents import tokenizer_file
 from sensorlake.llm.minhash.dedup import drop_near_duplicates
-from sensorlake.llm.packing import pack_documents
+from sensorlake.llm.packing import assemble_sequences, pack_documents
 from sensorlake.llm.pii.detection import fit_tagger, redact_personal_data
 from sensorlake.llm.quality_rules import filter_documents
 from sensorlake.llm.queries import BYTE_BPE, read_table
+from sensorlake.llm.stages import store_stages
 from sensorlake.llm.substrings.dedup import remove_repeats
+from sensorlake.session import build_session
+from sensorlake.sources.filesystem import without_wildcards
 from sensorlake.sources.scratch import materialise
 
 
@@ -64,3 +71,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store every stage's result and the padded training sequences, and say where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of documents.parquet")
+    parser.add_argument("folder", metavar="FOLDER", help="where the results are kept")
+    options = parser.parse_args(arguments)
+
+    spark = build_session("sensorlake corpus pipeline")
+    docs = read_table(spark, options.data_dir, "documents")
+    stages = [*STAGES, ("sequences", lambda spark, pieces, sf_dir: assemble_sequences(pieces))]
+    for name, location in store_stages(docs, stages, options.data_dir, options.folder).items():
+        rows = spark.read.parquet(without_wildcards(location)).count()
+        print(f"{name:<20} {rows:>14} rows in {location}")
+
+
+if __name__ == "__main__":
+    main()
