@@ -43,9 +43,8 @@ class TextModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "TextModel":
         """Count the trigrams of every whole ``text`` that has a ``lang``, such as ``de``."""
-        labelled = prepare_workers(docs).select(
-            F.lower("lang").alias("lang"), "text"
-        ).dropna(subset="lang")
+        labelled = prepare_workers(docs).where("lang IS NOT NULL")
+        labelled = labelled.select(F.lower("lang").alias("lang"), "text")
         found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart.")

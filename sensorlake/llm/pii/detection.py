@@ -55,9 +55,10 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def _per_text(
-    docs: DataFrame, tagger: Tagger, outcome: Callable[
-        [str, list[Span]], object
-    ], result: pa.DataType
+    docs: DataFrame,
+    tagger: Tagger,
+    outcome: Callable[[str, list[Span]], object],
+    result: pa.DataType,
 ) -> Column:
     # A tagger's size depends only on its cue words and kinds.
     shared = prepare_workers(docs).sparkSession.sparkContext.broadcast(tagger)

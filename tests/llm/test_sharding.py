@@ -92,9 +92,8 @@ def test_odd_rows_and_columns_survive(spark, tmp_path):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "x" * 1_000_000]
     docs = with_clashing_columns(documents(spark, texts, [1, None, 2] * 5, shard=["old"] * 15))
     docs.write.parquet(str(tmp_path / "old"))
-    new = reshard(
-        Layout.of_table(spark, str(tmp_path / "old")), [1] * 5, str(tmp_path / "new")
-    ).read()
+    old = Layout.of_table(spark, str(tmp_path / "old"))
+    new = reshard(old, [1] * 5, str(tmp_path / "new")).read()
     assert sum(shard_sizes(new.collect()).values()) == 15
     assert_same_rows(new.drop("shard", "slot"), docs.drop("shard"))
 
