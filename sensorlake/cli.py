@@ -11,9 +11,17 @@ from sensorlake.plans.bronze.event_table import DeliveryError
 from sensorlake.plans.bronze.landing import MissingEntityError
 from sensorlake.plans.maintenance.schema_repair import RepairError
 from sensorlake.session import build_session
+from sensorlake.sources.csv_records import OpenQuoteError
 from sensorlake.sources.tables import SchemaMismatchError
 
-_PLAIN_ERRORS = (CommandError, DeliveryError, MissingEntityError, RepairError, SchemaMismatchError)
+_PLAIN_ERRORS = (
+    CommandError,
+    DeliveryError,
+    MissingEntityError,
+    OpenQuoteError,
+    RepairError,
+    SchemaMismatchError,
+)
 
 
 def _summary(function: Callable) -> str:

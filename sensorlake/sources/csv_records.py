@@ -19,14 +19,24 @@ from sensorlake.sources.tables import conform, no_rows
 
 # The name of a folder that holds one day's delivery ends with the date.
 DAY = r"\d{4}-\d\d-\d\d"
+LONGEST_RECORD_BYTES = 2**26
 _SPLIT = ["file_name", "split_start"]
 
 
-def read_csv_records(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+class OpenQuoteError(ValueError):
+    """A quote stays open for so long that one task could not be expected to hold its record."""
+
+
+def read_csv_records(
+    spark: SparkSession, folder: str, entity: str, longest_record: int = LONGEST_RECORD_BYTES
+) -> DataFrame:
     """The records of an entity's files as delivered lines, which are numbered within each file.
 
     The files lie in ``folder`` or in one subfolder per day, such as ``2025-03-01``. As days may
     reuse file names, the ``file_name`` of such a file starts with its date and a slash.
+
+    A stray quote can make one record of the rest of its file. :class:`OpenQuoteError` is raised,
+    before any lines are gathered, if those of a record exceed ``longest_record`` bytes.
     """
     days = [f"{folder}/{it}" for it in list_names(spark, folder) if re.search(f"{DAY}$", it)]
     day = F.regexp_extract("_metadata.file_path", f"({DAY}/)(?:{entity}/)?[^/]+$", 1)
@@ -37,7 +47,7 @@ def read_csv_records(spark: SparkSession, folder: str, entity: str) -> DataFrame
     ]
     if not parts:
         return no_rows(spark, DELIVERED_LINES)
-    records = _joined_into_records(union_all(parts))
+    records = _joined_into_records(union_all(parts), longest_record)
     return conform(records.withColumn("entity", F.lit(entity)), DELIVERED_LINES)
 
 
@@ -49,7 +59,7 @@ def _physical_lines(spark: SparkSession, paths: list[str], prefix: Column) -> Da
     )
 
 
-def _joined_into_records(lines: DataFrame) -> DataFrame:
+def _joined_into_records(lines: DataFrame, longest_record: int) -> DataFrame:
     """One row per record, with its number in the file as ``line_id``."""
     along_split = Window.partitionBy(*_SPLIT).orderBy("row")
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
@@ -75,6 +85,12 @@ def _joined_into_records(lines: DataFrame) -> DataFrame:
     is_whole = is_end & (F.col("flips") == 0)
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "row", "line")))["line"]
     fragments = numbered.where(~is_whole).groupBy("file_name", "line_id")
+    sizes = fragments.agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    if found := sizes.where(F.col("size") > longest_record).first():
+        raise OpenQuoteError(
+            f"A quote in record {found.line_id + 1} of {found.file_name}"
+            f" stays open over {found.size} bytes."
+        )
     joined = fragments.agg(F.array_join(in_order, "\n").alias("line"))
     records = numbered.where(is_whole).select(*joined.columns).union(joined)
     return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.schemas import EVENT, INT, STRING, schema
 from sensorlake.sources.csv_files import read_csv, read_csv_lines, write_csv
-from sensorlake.sources.csv_records import read_csv_records
+from sensorlake.sources.csv_records import OpenQuoteError, read_csv_records
 from sensorlake.sources.scratch import materialise, scratch_location
 from sensorlake.sources.snapshots import LoggedTable, SnapshotTable, latest_by
 from sensorlake.sources.tables import SchemaMismatchError, Table
@@ -101,6 +101,14 @@ def test_records_span_lines_and_the_splits_of_a_file(new_session, tmp_path, line
     assert sorted(tuples(read.select("line_id", "line"))) == list(enumerate(records))
 
 
+def test_a_stray_quote_is_reported_before_it_gathers_the_rest_of_its_file(spark, tmp_path):
+    # Corrupted on purpose: the quote of the second record is never closed.
+    lines = ["header", '1,"open', *(f"{n},plain" for n in range(2, 500))]
+    (tmp_path / "devices.csv").write_text("\n".join(lines))
+    with pytest.raises(OpenQuoteError, match="record 2 of devices.csv"):
+        read_csv_records(spark, str(tmp_path), "devices", longest_record=1_000)
+
+
 def test_lines_keep_their_order_when_many_tasks_read_a_file(new_session, tmp_path):
     files = {
         "devices 1+2.csv": [f"line {n}, ü" if n % 7 else "" for n in range(900)],
