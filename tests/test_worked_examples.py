@@ -161,9 +161,8 @@ def test_abnormal_sites_are_shown_by_falling_spike(spark, tmp_path):
     events = [
         event(at(days=n), site_id=it, alert_flag=flags[it][n]) for it in flags for n in (0, 1)
     ]
-    found = gold.gold_abnormal_activity(
-        spark, write_tables(tmp_path, sensor_events=events)
-    ).collect()
+    data_dir = write_tables(tmp_path, sensor_events=events)
+    found = gold.gold_abnormal_activity(spark, data_dir).collect()
     assert [(row.site_id, row.alert_spike_pct) for row in found] == [
         ("B", 100), ("A", 0), ("C", -100)
     ]
