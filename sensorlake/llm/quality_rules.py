@@ -18,6 +18,7 @@ from sensorlake.sources.scratch import materialise
 
 SYMBOLS = "#*$%&|<>"
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
+_LINE_KEY = ["host_hash", "line_hash"]
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,11 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line goes if more than ``line_documents`` distinct documents of its host hold it, and these
-    are more than ``line_percent`` of the host's. A document is rejected with fewer than
-    ``min_words``, with more than ``repeat_percent`` of its words in repeated three-word windows,
-    or with more than ``removed_percent`` of them in lines that go.
+    are more than ``line_percent`` of the host's or, on a host of any size, more than
+    ``line_ceiling``. A document is rejected with fewer than ``min_words``, with more than
+    ``repeat_percent`` of its words in repeated three-word windows, or with more than
+    ``removed_percent`` of them in lines that go. With ``copy_percent`` of its words in shared
+    lines, it may be a near copy: see :func:`judge_documents`.
     """
 
     line_documents: int = 10
@@ -35,6 +38,8 @@ class QualityLimits:
     min_words: int = 50
     repeat_percent: int = 50
     removed_percent: int = 50
+    line_ceiling: int = 20
+    copy_percent: int = 80
 
 
 def judge_documents(
@@ -53,6 +58,11 @@ def judge_documents(
     Equal texts of a host count as one document, so copies don't turn each other into boilerplate.
     A null or empty text has no words and is rejected. Null hosts form one host. Ids may be null or
     repeat, texts of any length are used whole, other columns are ignored, and no rows give none.
+
+    The ceiling alone would reject a large group of near copies whole. So a line within the host's
+    ``line_percent`` is a group's text if most of its holders consist mostly of shared lines. The
+    first of these keeps all such lines. The near copies among them keep the line too, unless the
+    holders that have a text of their own pass the ceiling by themselves.
     """
     return _verdicts(docs, host, limits).drop("content")
 
@@ -148,39 +158,79 @@ def _measure(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
-def _boilerplate(measured: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Per ``content`` that has any: its ``removed_lines`` and ``n_removed_words``."""
-    contents = measured.select("content", "host_hash", "lines").distinct()
+def _is_depleted(removed_words: Column, limits: QualityLimits) -> Column:
+    return 100 * removed_words > limits.removed_percent * F.col("n_words")
+
+
+def _shared_lines(measured: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per ``content`` that has any: the ``lines`` that more than ``line_documents`` hold."""
+    described = ["content", "host_hash", "n_words", "base_failed"]
+    contents = measured.groupBy(*described, "lines").agg(F.min("doc_id").alias("doc_id"))
     line_hashes = F.array_remove(F.array_distinct("lines.line_hash"), F.xxhash64(F.lit("")))
     held = contents.select("host_hash", F.explode(line_hashes).alias("line_hash"))
-    holders = held.groupBy("host_hash", "line_hash").agg(F.count("*").alias("holders"))
+    holders = held.groupBy(*_LINE_KEY).agg(F.count("*").alias("holders"))
     hosts = contents.groupBy("host_hash").agg(F.count("*").alias("documents"))
     frequent = lookup(holders.where(F.col("holders") > limits.line_documents), hosts, ["host_hash"])
-    frequent = frequent.where(100 * F.col("holders") > limits.line_percent * F.col("documents"))
-
-    lines = contents.select("content", "host_hash", F.posexplode("lines").alias("number", "line"))
-    lines = lines.select("content", "host_hash", "number", "line.*")
+    is_host_wide = 100 * F.col("holders") > limits.line_percent * F.col("documents")
+    is_over_limit = is_host_wide | (F.col("holders") > limits.line_ceiling)
+    frequent = frequent.select(*_LINE_KEY, *named(host_wide=is_host_wide, over_limit=is_over_limit))
+
+    lines = contents.select(*described, "doc_id", F.posexplode("lines").alias("number", "line"))
+    lines = lines.select(*described, "doc_id", "number", "line.*")
+    line = F.struct("number", "line_hash", "line_words", "host_wide", "over_limit")
+    sums = named(
+        shared_words=F.sum("line_words"),
+        host_wide_words=F.sum(F.when(F.col("host_wide"), F.col("line_words")).otherwise(0)),
+    )
     return (
-        lookup(lines, frequent, ["host_hash", "line_hash"], "semi")
-        .groupBy("content")
-        .agg(
-            F.sort_array(F.collect_list("number")).alias("removed_lines"),
-            F.sum("line_words").alias("n_removed_words"),
-        )
+        lookup(lines, frequent, _LINE_KEY, "inner")
+        .groupBy(*described, "doc_id")
+        .agg(F.collect_list(line).alias("lines"), *sums)
+    )
+
+
+def _group_lines(shared: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The lines that are a group's text, with its ``first`` content and their other holders."""
+    viable = shared.where(~F.col("base_failed") & ~_is_depleted(F.col("host_wide_words"), limits))
+    line_hashes = F.array_distinct(F.filter("lines", lambda line: ~line["host_wide"])["line_hash"])
+    is_member = _is_depleted(F.col("shared_words"), limits)
+    summary = named(
+        members=F.count_if(is_member),
+        outsiders=F.count_if(~is_member),
+        first=F.min(F.when(is_member, F.struct("doc_id", "content")))["content"],
     )
+    held = viable.withColumn("line_hash", F.explode(line_hashes))
+    return held.groupBy(*_LINE_KEY).agg(*summary).where("members > outsiders")
+
+
+def _boilerplate(measured: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per ``content`` with shared lines: its ``removed_lines`` and ``n_removed_words``."""
+    shared = materialise(_shared_lines(measured, limits), "shared_lines")
+    lines = shared.select("content", "host_hash", "n_words", "shared_words", F.inline("lines"))
+    lines = lookup(lines.where("over_limit"), _group_lines(shared, limits), _LINE_KEY)
+    of_group = F.col("first").isNotNull()
+    is_near_copy = 100 * F.col("shared_words") >= limits.copy_percent * F.col("n_words")
+    is_copied = of_group & is_near_copy & (F.col("outsiders") <= limits.line_ceiling)
+    is_first = F.bool_or(F.col("first").eqNullSafe(F.col("content")))
+
+    def all_but(stays: Column) -> Column:
+        numbers = F.sort_array(F.collect_list(F.when(~stays, F.col("number"))))
+        words = F.sum(F.when(~stays, F.col("line_words")))
+        return F.struct(*named(removed_lines=numbers, n_removed_words=words))
+
+    removed = F.when(is_first, all_but(of_group)).otherwise(all_but(is_copied))
+    return lines.groupBy("content").agg(removed.alias("removed")).select("content", "removed.*")
 
 
 def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
-    measured = materialise(_measure(docs, host), "measures")
-    measures = measured.drop("host_hash", "lines")
     words, removed_words = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     is_repetitive = 100 * F.col("n_repeat_words") > limits.repeat_percent * words
-    base_failed = (words < limits.min_words) | is_repetitive
-    is_depleted = 100 * removed_words > limits.removed_percent * words
+    measured = materialise(_measure(docs, host), "measures")
+    measured = measured.withColumn("base_failed", (words < limits.min_words) | is_repetitive)
+    measures = measured.drop("host_hash", "lines")
     return lookup(measures, _boilerplate(measured, limits), ["content"]).select(
         *measures.columns,
-        base_failed.alias("base_failed"),
-        (~base_failed & ~is_depleted).alias("kept"),
+        (~F.col("base_failed") & ~_is_depleted(removed_words, limits)).alias("kept"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
         removed_words.alias("n_removed_words"),
     )

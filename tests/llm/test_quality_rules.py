@@ -1,5 +1,8 @@
 """The quality rules on cases worked out by hand."""
 
+import pyarrow.parquet as pq
+import pytest
+
 from sensorlake.llm import queries
 from sensorlake.llm.crosscheck import QUALITY_VERDICTS_SQL
 from sensorlake.llm.quality_rules import QualityLimits, filter_documents, judge_documents
@@ -14,6 +17,42 @@ from tests.llm.corpus import (
 
 STRICT = QualityLimits(line_documents=2, line_percent=10, min_words=5)
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+FOOTER = prose(12, "footer")
+
+
+@pytest.fixture(scope="module")
+def hot_host(spark):
+    """Made-up documents of one host, so many that no line reaches 2% of them."""
+    notice, template = prose(60, "notice"), prose(60, "template")
+
+    def edited(name, lines, n):
+        body = [prose(20, f"{name} {at}") for at in range(lines)]
+        body[n % lines] += " " + prose(1, f"edit {n}")
+        return "\n".join(body)
+
+    kinds = {
+        "footed": [f"{prose(60, f'footed {n}')}\n{FOOTER}" for n in range(50)],
+        "near copy": [f"{edited('story', 10, n)}\n{FOOTER}" for n in range(40)],
+        "loose copy": [edited("report", 3, n) for n in range(60)],
+        "few copies": [edited("letter", 10, n) for n in range(23)],
+        "noticed": [f"{prose(70, f'noticed {n}')}\n{notice}" for n in range(21)],
+        "stub": [f"{prose(3, f'stub {n}')}\n{notice}" for n in range(15)],
+        "templated": [f"{prose(30, f'templated {n}')}\n{template}" for n in range(30)],
+        "over": [f"{prose(60, f'over {n}')}\nread more" for n in range(21)],
+        "at": [f"{prose(60, f'at {n}')}\nthank you" for n in range(20)] * 2,
+        "plain": [prose(5, n) for n in range(5_000)],
+    }
+    kind, texts = zip(*((kind, text) for kind, texts in kinds.items() for text in texts))
+    return documents(spark, texts, source=["a"] * len(texts), kind=kind)
+
+
+@pytest.fixture(scope="module")
+def hot_verdicts(hot_host):
+    """Per kind of document, in order of id: whether each is kept, and its removed lines."""
+    verdicts = {}
+    for row in judge_documents(hot_host).join(hot_host, "doc_id").orderBy("doc_id").collect():
+        verdicts.setdefault(row.kind, []).append((row.kept, row.removed_lines))
+    return verdicts
 
 
 def test_the_measures_of_single_texts(spark):
@@ -60,6 +99,29 @@ def test_a_line_that_is_rare_on_a_large_host_stays(spark):
     assert verdicts.where("n_removed_words > 0").count() == 0
 
 
+def test_a_line_above_the_ceiling_goes_however_large_the_host(hot_verdicts):
+    assert hot_verdicts["footed"] == [(True, [1])] * 50
+    assert hot_verdicts["over"] == hot_verdicts["noticed"] == [(True, [1])] * 21
+    assert hot_verdicts["at"] == [(True, [])] * 40
+
+
+def test_documents_made_of_lines_above_the_ceiling_are_rejected(hot_verdicts):
+    assert hot_verdicts["stub"] == [(False, [1])] * 15
+    assert hot_verdicts["templated"] == [(True, [])] + [(False, [1])] * 29
+
+
+def test_the_ceiling_does_not_reject_whole_groups_of_near_copies(hot_verdicts):
+    assert hot_verdicts["near copy"] == [(True, [10])] * 40
+    assert hot_verdicts["few copies"] == [(True, [])] * 23
+    assert hot_verdicts["loose copy"][0] == (True, [])
+
+
+def test_the_query_matches_its_statement_on_a_hot_host(spark, hot_host, tmp_path):
+    pq.write_table(hot_host.toArrow(), tmp_path / "documents.parquet")
+    result = queries.quality_rules(spark, str(tmp_path))
+    assert_matches_statement(result, QUALITY_VERDICTS_SQL, tmp_path)
+
+
 def test_filtering_passes_on_odd_ids_and_other_columns(spark):
     good = prose(60) + "\n\n"
     ids, texts = [1, 1, 1, None, None], [good, good, "too short", good, None]
