@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.pii.examples import CUES, planted_examples
+from sensorlake.llm.pii.examples import CUES, NAME_CUES, planted_examples
 from sensorlake.llm.pii.patterns import Span, pattern_spans
 from sensorlake.llm.pii.tagger import Tagger
 from sensorlake.llm.samples import bounded_sample
@@ -30,7 +30,7 @@ def fit_tagger(docs: DataFrame, sample_size: int = 400, seed: int = 0) -> Tagger
     texts = docs.where(F.octet_length("text").between(1, _LONGEST_SAMPLED_BYTES))
     drawn = bounded_sample(texts.select("doc_id", "text"), "doc_id", sample_size, seed)
     prose = [text for (text,) in drawn.select(F.make_valid_utf8("text")).collect()]
-    return Tagger.fit(planted_examples(prose, sample_size, seed), CUES)
+    return Tagger.fit(planted_examples(prose, sample_size, seed), CUES, name_cues=NAME_CUES)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -31,6 +31,8 @@ INTRODUCTIONS = {
 }
 _CUE_TEXT = " ".join(["sir", "madam", *chain(*INTRODUCTIONS.values())]).lower()
 CUES = tuple(sorted(set(re.findall(r"\w+", _CUE_TEXT))))
+_NAME_CUE_TEXT = " ".join(["sir", "madam", *INTRODUCTIONS["name"]]).lower()
+NAME_CUES = tuple(sorted(set(re.findall(r"\w+", _NAME_CUE_TEXT))))
 # Harmless phrases that look like an introduction, or hold a token that looks like personal data.
 _DECOYS = (
     *("Dear Sir,", "Dear Madam,", "{cue} {word}", "{cue}: {word}", "{cue}. {word}", "{cue} {year}"),

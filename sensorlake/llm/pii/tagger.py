@@ -49,15 +49,22 @@ class Tagger:
     cues: tuple[str, ...]
     unary: np.ndarray
     pairwise: np.ndarray
+    name_cues: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], cues: Sequence[str], steps: int = 80) -> "Tagger":
+    def fit(
+        cls,
+        examples: Sequence[Example],
+        cues: Sequence[str],
+        steps: int = 80,
+        name_cues: Sequence[str] = (),
+    ) -> "Tagger":
         """Maximise the likelihood of labelled texts, taking its gradients from the beliefs."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-        builder, n_labels = GraphBuilder(cues), len(kinds) + 1
+        builder, n_labels = GraphBuilder(cues, name_cues), len(kinds) + 1
         unary = np.zeros((n_labels, builder.n_features), np.float32)
         pairwise = np.zeros((EDGE_SETS, n_labels, n_labels), np.float32)
-        tagger = cls(kinds, tuple(cues), unary, pairwise)
+        tagger = cls(kinds, tuple(cues), unary, pairwise, tuple(name_cues))
         graph = builder.build(_texts_of(examples))
         labels = _true_labels(graph, examples, kinds)
         truth = np.eye(n_labels, dtype=np.float32).take(labels, axis=1)
@@ -88,7 +95,7 @@ class Tagger:
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """Per text, the runs of tokens whose likeliest label is one kind of personal data."""
-        graph = _builder(self.cues).build(texts)
+        graph = _builder(self.cues, self.name_cues).build(texts)
         labels = self._beliefs(graph).scores.argmax(axis=0)
         continues = np.zeros(len(labels) + 1, bool)
         continues[1:-1] = graph.edges[0].joined & (labels[1:] == labels[:-1])

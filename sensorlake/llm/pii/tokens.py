@@ -90,10 +90,14 @@ class Graph:
 
 
 class GraphBuilder:
-    """Builds graphs in which the lower-case ``cues``, such as ``mrs``, are features."""
+    """Builds graphs in which the lower-case ``cues``, such as ``mrs``, are features.
 
-    def __init__(self, cues: Sequence[str]):
+    ``name_cues`` are those of them that introduce a name. If none are given, any cue may.
+    """
+
+    def __init__(self, cues: Sequence[str], name_cues: Sequence[str] = ()):
         self._cues = {cue: number for number, cue in enumerate(cues, 1)}
+        self._name_cues = [self._cues[it] for it in name_cues or cues]
         self._sizes = {"cue": len(cues) + 1, "shape": len(Shape), "gap": len(Gap)}
         self._memo = WordMemo(self._describe_all)
         self._connectives = [self._cues[it] for it in _CONNECTIVES if it in self._cues]
@@ -130,7 +134,9 @@ class GraphBuilder:
         is_connective = np.isin(tokens["cue"], self._connectives)
         leads_on = (tokens["cue"] > 0) & ~is_connective & (tokens["gap"] == Gap.SPACE)
         tokens["cue"][is_connective & ~_earlier(leads_on, text, 1)] = 0
-        edges = (chain, *_skip_edges(tokens, text))
+        opener = np.where(is_connective, _earlier(tokens["cue"] * leads_on, text, 1), tokens["cue"])
+        is_introduced = _introduced(tokens, text, np.isin(opener, self._name_cues))
+        edges = (chain, *_skip_edges(tokens, text, is_introduced))
         return Graph(text, start, start + tokens["length"], self._features(tokens, text), edges)
 
     def _features(self, tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -152,19 +158,35 @@ def _earlier(values: np.ndarray, text: np.ndarray, places: int) -> np.ndarray:
     return shifted
 
 
-def _skip_edges(tokens: np.ndarray, text: np.ndarray) -> tuple[Skips, Skips]:
+def _introduced(tokens: np.ndarray, text: np.ndarray, is_cue: np.ndarray) -> np.ndarray:
+    """Which tokens are in a run of capitalised words right after a cue, as in "Mr. Al Brown"."""
+    is_capitalised = np.isin(tokens["shape"], (Shape.CAPITALISED, Shape.UPPER))
+    is_introduced = is_capitalised & _earlier(is_cue, text, 1)
+    for _ in range(_CUE_REACH - 1):
+        goes_on = is_introduced & (tokens["gap"] == Gap.SPACE)
+        is_introduced |= is_capitalised & _earlier(goes_on, text, 1)
+    return is_introduced
+
+
+def _skip_edges(
+    tokens: np.ndarray, text: np.ndarray, is_introduced: np.ndarray
+) -> tuple[Skips, Skips]:
     """Join the similar tokens of a text that could be a name or number, with one edge each.
 
     Where one of them follows a cue word, the others are joined to it, however far away. Otherwise
-    each is joined to the one before. A word that the text also has in lower case is left out.
+    each is joined to the one before. A word that the text also has in lower case is joined only
+    if it is introduced as a name somewhere, and its lower-case occurrences never are.
     """
     keys = text << 32 | tokens["key"]
     codes, distinct = dense_codes(keys)
     is_common = np.zeros(len(distinct), bool)
     is_common[codes[tokens["shape"] == Shape.LOWER]] = True
-    is_candidate = (tokens["shape"] >= Shape.CAPITALISED) & (tokens["cue"] == 0) & ~is_common[codes]
+    is_joined = ~is_common
+    is_joined[codes[is_introduced]] = True
+    is_candidate = (tokens["shape"] >= Shape.CAPITALISED) & (tokens["cue"] == 0) & is_joined[codes]
     reach = range(1, _CUE_REACH + 1)
-    is_cued = np.any([_earlier(tokens["cue"], text, places) for places in reach], axis=0)
+    is_near_cue = np.any([_earlier(tokens["cue"], text, places) for places in reach], axis=0)
+    is_cued = np.where(is_common[codes], is_introduced, is_near_cue)
 
     members = np.flatnonzero(is_candidate)
     members = members[np.lexsort((~is_cued[members], codes[members]))]

@@ -101,6 +101,23 @@ def test_skip_edges_carry_a_label_across_the_document(tagger):
     assert not {("name", "Örsted"), ("name", "ÖRSTED")} & set(tagged(chain_only, text))
 
 
+@pytest.mark.parametrize("cue", ["ask Mr.", "my name is"])
+@pytest.mark.parametrize("name", ["Brown", "Alex Brown"])
+def test_a_name_that_is_also_a_common_word_is_found_again(tagger, cue, name):
+    text = f"{cue} {name} in a brown coat {prose(500)} then Brown left with BROWN's hat"
+    assert tagged(tagger, text) == [("name", it) for it in (name, "Brown", "BROWN")]
+
+
+def test_an_earlier_cue_of_another_kind_does_not_hide_such_a_name(tagger):
+    text = "the key: Brown and Mr. Brown has a brown coat and then Brown left"
+    assert tagged(tagger, text) == [("name", "Brown")] * 3
+
+
+@pytest.mark.parametrize("opening", ["we saw", "ask Dr. who saw", "the key is", "my account"])
+def test_a_common_word_that_no_cue_introduces_as_a_name_is_none(tagger, opening):
+    assert tagged(tagger, f"{opening} Brown and a brown coat. Brown shoes, then Brown hats") == []
+
+
 def test_labels_stay_within_their_document(tagger):
     found = tagger.tag(pa.array(["ask Mrs. Quill now", "ask Mrs.", "Quill and ink"]))
     assert [len(spans) for spans in found] == [1, 0, 0]
