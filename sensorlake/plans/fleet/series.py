@@ -1,11 +1,11 @@
 """Resampling each device's irregular readings to full hours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import named
 from sensorlake.functions.numbers import round_half_away_sql, within
 from sensorlake.functions.times import SECONDS_PER_HOUR, epoch_seconds
+from sensorlake.operators.timelines import nearest_preceding
 from sensorlake.rules import DEFAULT_LIMITS, SILENCE_SECONDS
 from sensorlake.schemas import READING_COLUMNS
 
@@ -16,7 +16,8 @@ def hourly_series(events: DataFrame, longest_gap: int = SILENCE_SECONDS) -> Data
     A value is the reading at that very time, or else the straight line between the readings on
     either side if they are at most ``longest_gap`` seconds apart. Simultaneous values count as
     their mean. Only each hour's first and last reading can matter, so what a task sorts for a
-    device is bounded by the calendar, however much the device sends.
+    device is bounded by the calendar, however much the device sends. The measures travel in one
+    row, and the hours, which may far outnumber the readings, are made after the last shuffle.
     """
     battery = F.col("battery_pct")
     readings = (
@@ -24,26 +25,55 @@ def hourly_series(events: DataFrame, longest_gap: int = SILENCE_SECONDS) -> Data
         .withColumn("battery_pct", F.when(within(battery, DEFAULT_LIMITS.battery_pct), battery))
         .groupBy("device_id", epoch_seconds("event_ts").alias("time"))
         .agg(*(F.avg(name).alias(name) for name in READING_COLUMNS))
-        .unpivot(["device_id", "time"], None, "measure", "value")
-        .where(F.isnotnull("value"))
     )
-    reading, slot = F.struct("time", "value"), F.floor(F.col("time") / SECONDS_PER_HOUR)
-    slots = readings.groupBy("device_id", "measure", slot.alias("slot"))
-    slots = slots.agg(*named(first=F.min(reading), last=F.max(reading)))
-
-    in_order = Window.partitionBy("device_id", "measure").orderBy("slot")
-    slots = slots.withColumn("before", F.lag(F.struct("slot", "last.*")).over(in_order))
-    first, before, slot = F.col("first"), F.col("before"), F.col("slot")
-    gap, lead = first["time"] - before["time"], first["time"] - F.col("mark") * SECONDS_PER_HOUR
-    bridged = F.when(gap <= longest_gap, F.sequence(before["slot"] + 1, slot))
-    marks = bridged.when(first["time"] == slot * SECONDS_PER_HOUR, F.array(slot))
-    between = first["value"] - (first["value"] - before["value"]) * lead / gap
-    value = F.when(lead == 0, first["value"]).otherwise(between)
-
-    points = slots.withColumn("mark", F.explode(marks)).groupBy("device_id", "mark")
-    values = (F.max(F.when(F.col("measure") == it, value)).alias(it) for it in READING_COLUMNS)
-    return points.agg(*values).selectExpr(
+    hours = _hours_with_neighbours(_outermost_of_each_hour(readings), longest_gap)
+    points = hours.withColumns({name: _value(name, longest_gap) for name in READING_COLUMNS})
+    return points.where(F.coalesce(*READING_COLUMNS).isNotNull()).selectExpr(
         "device_id",
         "TIMESTAMP_NTZ '1970-01-01' + mark * INTERVAL 1 HOUR AS hour",
         *(f"{round_half_away_sql(name, 2)} AS {name}" for name in READING_COLUMNS),
     )
+
+
+def _slot(time: Column) -> Column:
+    return F.floor(time / SECONDS_PER_HOUR)
+
+
+def _outermost_of_each_hour(readings: DataFrame) -> DataFrame:
+    """The rows with a device's first or last value of any measure in an hour.
+
+    ``readings`` has one row per device and second, so a window holds 3,600 rows at most.
+    """
+    time = F.col("time")
+    in_hour = Window.partitionBy("device_id", "slot")
+    measured_at = [F.when(F.isnotnull(name), time) for name in READING_COLUMNS]
+    ends = [end(it).over(in_hour) for it in measured_at for end in (F.min, F.max)]
+    marked = readings.withColumn("slot", _slot(time)).withColumn("is_outermost", time.isin(ends))
+    return marked.where("is_outermost").select(*readings.columns)
+
+
+def _hours_with_neighbours(readings: DataFrame, longest_gap: int) -> DataFrame:
+    """One row per full hour, its ``mark``, with each measure's nearest reading on either side.
+
+    An hour comes from the device's first row at or after it, so none is made twice.
+    """
+    time, in_order = F.col("time"), Window.partitionBy("device_id").orderBy("time")
+    timed, neighbours = {}, {"previous": F.lag(time).over(in_order)}
+    for name in READING_COLUMNS:
+        timed[name] = F.when(F.isnotnull(name), F.struct(time, F.col(name).alias("value")))
+        neighbours[f"{name}_before"] = nearest_preceding(name, in_order)
+        following = F.expr(f"lead({name}) IGNORE NULLS").over(in_order)
+        neighbours[f"{name}_after"] = F.coalesce(name, following)
+
+    previous, slot = F.col("previous"), _slot(time)
+    is_bridged = (time - previous <= longest_gap) & (_slot(previous) < slot)
+    bridged = F.when(is_bridged, F.sequence(_slot(previous) + 1, slot))
+    marks = bridged.when(time == slot * SECONDS_PER_HOUR, F.array(slot))
+    return readings.withColumns(timed).withColumns(neighbours).withColumn("mark", F.explode(marks))
+
+
+def _value(measure: str, longest_gap: int) -> Column:
+    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    gap, lead = after["time"] - before["time"], after["time"] - F.col("mark") * SECONDS_PER_HOUR
+    between = after["value"] - (after["value"] - before["value"]) * lead / gap
+    return F.when(lead == 0, after["value"]).when(gap <= longest_gap, between)

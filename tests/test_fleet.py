@@ -1,8 +1,13 @@
 """The fleet reports on cases worked out by hand."""
 
+from datetime import datetime, timedelta
+from random import Random
+
+from sensorlake.crosscheck import statement
 from sensorlake.plans.fleet import status, wear
-from tests.building import at, cleaned, event
-from tests.comparing import assert_same_rows, tuples
+from sensorlake.plans.fleet.queries import device_hourly_series
+from tests.building import at, cleaned, event, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 
 def test_each_column_of_the_latest_state_may_come_from_another_event(spark):
@@ -35,3 +40,22 @@ def test_drain_is_measured_from_the_last_battery_change(spark):
 def test_a_glitch_does_not_shape_the_temperature_baseline(spark):
     events = cleaned(spark, [event(temperature_c=it) for it in [20.1] * 30 + [655.35, None]])
     assert tuples(wear.temperature_baselines(events)) == [("DEV_1", 31, 30, 1, 20.1, 0.0)]
+
+
+def test_hourly_values_follow_each_measure_through_bursts_and_silences(spark, tmp_path):
+    random, events = Random(7), []
+    ranges = {"temperature_c": (-60, 110), "battery_pct": (-5, 105), "signal_strength": (-125, -15)}
+    pauses = [0, 1, 599, 600, 1_800, 3_600, 7_200] * 3 + [86_399, 86_400, 86_401]
+    for device_id, share, count in [("BUSY", 0.8, 6_000), ("PATCHY", 0.2, 600), (None, 1, 9)]:
+        time = datetime(1969, 12, 1)
+        for _ in range(count):
+            time += timedelta(seconds=random.choice(pauses))
+            time = time.replace(minute=0, second=0) if random.random() < 0.1 else time
+            values = {
+                name: random.uniform(*limits) if random.random() < share else None
+                for name, limits in ranges.items()
+            }
+            events += [event(time, device_id=device_id, **values)] * random.choice([1, 1, 2])
+    data_dir = write_tables(tmp_path, sensor_events=events)
+    expected = statement("plans.fleet", "hourly_series")
+    assert_matches_sql(device_hourly_series(spark, data_dir), expected, data_dir)

@@ -1,6 +1,7 @@
 """The properties of the physical plans that let the jobs scale."""
 
 import re
+from itertools import dropwhile
 from operator import attrgetter
 
 import pytest
@@ -13,6 +14,7 @@ from sensorlake.operators.joins import lookup, measured_lookup, salted_lookup
 from sensorlake.plans.bronze.parsing import file_headers, parse_entity
 from sensorlake.plans.dashboard import queries as dashboard
 from sensorlake.plans.fleet import queries as fleet
+from sensorlake.plans.fleet.series import hourly_series
 from sensorlake.plans.gold import views
 from sensorlake.plans.maintenance.deliveries import Deliveries
 from sensorlake.plans.quality.queries import event_sample
@@ -20,7 +22,7 @@ from sensorlake.plans.silver.frames import open_silver
 from sensorlake.schemas import EVENT_COLUMNS
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import materialise
-from tests.building import START, event, raw
+from tests.building import START, at, cleaned, event, raw
 
 STORING_JOBS = ("gold_catalog_publish", "bi_extract", "dashboard_refresh")
 REPORTS = [
@@ -146,3 +148,11 @@ def test_a_daily_load_opens_only_the_dates_that_it_is_offered(session, small_dir
 def test_a_sample_shuffles_nothing(session, small_dir):
     steps = executed_steps(event_sample(session, small_dir))
     assert not [step for step in steps if step.startswith("Exchange")]
+
+
+def test_an_hourly_series_multiplies_its_rows_only_after_the_last_shuffle(session):
+    events = materialise(cleaned(session, [event(at(days=day)) for day in range(3)]), "events")
+    series = hourly_series(events)
+    shuffled = list(dropwhile(lambda step: "Exchange" not in step, executed_steps(series)))
+    assert shuffled and not re.search("Generate|Expand", "\n".join(shuffled))
+    assert series.count() == 49
