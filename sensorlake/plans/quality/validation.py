@@ -12,10 +12,15 @@ from sensorlake.functions.text import category
 from sensorlake.plans.silver.events import has_bad_time
 from sensorlake.rules import ALERT_TYPES, DEFAULT_LIMITS, ReadingLimits
 from sensorlake.schemas import RAW_TABLES, READING_COLUMNS, STRING, schema
+from sensorlake.session import unless_configured
 from sensorlake.sources.tables import Table
 
 _RAW_EVENTS = RAW_TABLES["sensor_events"]
 
+# With a file open for each outcome, a task need not hold its rows to sort them by outcome. Spark
+# goes back to sorting as soon as this many files are open, so it is one more than the outcomes.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def failure_conditions(limits: ReadingLimits = DEFAULT_LIMITS) -> dict[str, Column]:
     """For each rule, the condition under which a raw event row breaks it."""
@@ -47,7 +52,8 @@ class ValidatedEvents:
         outcome = F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined")
         checked = raw_events.withColumn("failed_rules", failed_rules).withColumn("outcome", outcome)
         writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("outcome").parquet(self._folder)
+        with unless_configured(raw_events.sparkSession, _WRITE_UNSORTED):
+            writer.partitionBy("outcome").parquet(self._folder)
 
     def accepted(self) -> DataFrame:
         """The rows that break no rule."""

@@ -1,5 +1,6 @@
 """What the quality jobs store and find, beyond the reports that SQL can state."""
 
+import time
 from collections import Counter
 
 import pandas as pd
@@ -31,6 +32,22 @@ def test_every_row_is_stored_unchanged_in_exactly_one_table(spark, awkward_dir,
     assert validated.quarantined().first().failed_rules == ["missing_site", "battery_range"]
 
 
+def test_validation_writes_both_tables_before_a_task_has_read_all_its_rows(spark, tmp_path):
+    def end_once_both_are_begun(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len({path.parent.name for path in tmp_path.rglob("*.parquet")}) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its rows back")
+            time.sleep(0.05)
+
+    events = raw(spark, "sensor_events", [event(), event(site_id=None)] * 15_000).coalesce(1)
+    validated = ValidatedEvents(spark, str(tmp_path))
+    validated.write(events.mapInArrow(end_once_both_are_begun, events.schema))
+    assert validated.accepted().count() == validated.quarantined().count() == 15_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def silver_of(spark, events):
     """The raw events, an empty registry, and the silver rows of a full build."""
     sent, devices = raw(spark, "sensor_events", events), clean_devices(raw(spark, "devices", []))
