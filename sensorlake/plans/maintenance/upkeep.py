@@ -1,10 +1,12 @@
 """Replaying a feed into one published silver table through every kind of writer in turn."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import is_one_of
 from sensorlake.operators.reshape import stack
 from sensorlake.plans.dashboard.report import refresh_report
 from sensorlake.plans.gold.catalog import publish
@@ -15,10 +17,22 @@ from sensorlake.plans.silver.events import timed_copies
 from sensorlake.plans.silver.layer import SilverLayer, write_silver
 from sensorlake.sources.filesystem import exists
 from sensorlake.sources.raw import read_raw_entities, stream_raw
+from sensorlake.sources.scratch import materialise
 from sensorlake.streaming.feeds import start_silver_events
 from sensorlake.streaming.runner import StreamTarget
 
 
+def _up_to_date(copy: DataFrame, daily: DataFrame, changed_files: set[str]) -> DataFrame:
+    """The daily view's rows, given an earlier copy and the event files added or removed since.
+
+    A date's rows depend on no other date's events, so only the changed dates are read again.
+    """
+    folders = {file.split("/")[-2] for file in changed_files}
+    dates = (date.fromisoformat(folder.removeprefix("event_date=")) for folder in folders)
+    has_changed = is_one_of("date", dates)
+    return daily.where(has_changed).unionByName(copy.where(~has_changed))
+
+
 def run_upkeep(spark: SparkSession, data_dir: str, lake: str, database: str) -> DataFrame:
     """Build silver from the old rows, then add the newer ones by daily loads, stream and backfill.
 
@@ -38,25 +52,39 @@ def run_upkeep(spark: SparkSession, data_dir: str, lake: str, database: str) ->
         write_silver(raw | {"sensor_events": events.where(age > 6)}, silver)
         publish(silver, database)
 
+    # Loads and backfills go over their rows several times, so these are taken from the feed once.
+    def load_daily() -> None:
+        IncrementalSilver(silver).load(materialise(events.where(age.between(3, 6)), "daily-rows"))
+
+    def load_late() -> None:
+        backfill(materialise(events.where(age < 0), "late-rows"), silver)
+
     def stream() -> None:
         arriving = stream_raw(spark, data_dir, "sensor_events").where(age.between(0, 2))
         start_silver_events(arriving, silver, StreamTarget(f"{lake}/stream")).wait()
 
     stages: dict[str, Callable[[], object]] = {
         "build": build,
-        "incremental": lambda: IncrementalSilver(silver).load(events.where(age.between(3, 6))),
+        "incremental": load_daily,
         "stream": stream,
-        "backfill": lambda: backfill(events.where(age < 0), silver),
+        "backfill": load_late,
     }
     silver.events.require_schema()
     if silver.is_built():
         # Without a metastore, the catalog ends with the session that published to it.
         publish(silver, database)
-    copies = {name: f"{lake}/daily_view_after/{name}" for name in stages}
+    copies, last_stage, last_files = {}, None, set()
     for name, stage in stages.items():
-        if not exists(spark, f"{copies[name]}/_SUCCESS"):
+        location = f"{lake}/daily_view_after/{name}"
+        if not exists(spark, f"{location}/_SUCCESS"):
             stage()
             daily = spark.table(f"{database}.{SITE_DAILY_KPIS.name}")
-            daily.write.parquet(copies[name], "overwrite")
+            files = set(daily.inputFiles())
+            # Only a copy from this run is built on: the table may have changed during a stop.
+            if last_stage:
+                daily = _up_to_date(copies[last_stage], daily, files ^ last_files)
+            daily.write.parquet(location, "overwrite")
+            last_stage, last_files = name, files
+        copies[name] = spark.read.parquet(location)
     refresh_report(spark, silver.location, f"{lake}/report")
-    return stack("stage", {name: spark.read.parquet(copy) for name, copy in copies.items()})
+    return stack("stage", copies)

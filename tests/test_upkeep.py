@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.crosscheck import statement
 from sensorlake.plans.gold import catalog
+from sensorlake.plans.maintenance import upkeep
 from sensorlake.plans.maintenance.backfill import backfill
 from sensorlake.plans.maintenance.compaction import CompactionError, compact, files_by_date
 from sensorlake.plans.maintenance.deliveries import Deliveries
@@ -23,8 +24,9 @@ from sensorlake.sources.raw import stream_raw
 from sensorlake.sources.tables import SchemaMismatchError, Table
 from sensorlake.streaming.feeds import start_silver_events
 from sensorlake.streaming.runner import StreamTarget
-from tests.building import at, data_files, device, event, raw, stored_event
+from tests.building import at, data_files, device, event, raw, stored_event, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.counting import counted
 from tests.stopping import stopped_at
 
 
@@ -56,6 +58,38 @@ def test_the_writers_resume_after_stops_without_losing_or_doubling_events(
     assert list((tmp_path / "report" / "charts").glob("*.json"))
 
 
+def test_later_stages_read_the_feed_once_and_only_the_dates_that_change(spark, tmp_path):
+    # Made-up rows with repeats, a shared id, missing keys and a bad time. The stream's is a resend.
+    resent, nameless = event(at(days=5)), event(at(days=2), site_id=None, device_id=None)
+    feed = [
+        *(nameless, nameless, event(at(days=1)), resent, resent | {"battery_pct": None}),
+        event(at(days=1), received_at=at(days=5), site_id=None),
+        event(at(days=5), event_ts=None),
+        *(resent | {"received_at": at(days=day)} for day in (9, 11)),
+        *(event(at(days=day), received_at=at(days=11)) for day in (1, 10)),
+        event(at(days=11), event_ts="0001-01-01 00:00:00"),
+    ]
+    data_dir = write_tables(tmp_path / "raw", sensor_events=feed)
+    entities = upkeep.read_raw_entities(spark, data_dir)
+    entities["sensor_events"], rows_read = counted(entities["sensor_events"])
+
+    def spoil_a_finished_day(silver):
+        (file,) = tmp_path.glob("silver/silver_sensor_events/event_date=2025-03-03/*.parquet")
+        file.write_text("made unreadable for the test")
+        return IncrementalSilver(silver)
+
+    with (
+        patch.object(upkeep, "read_raw_entities", return_value=entities),
+        patch.object(upkeep, "IncrementalSilver", spoil_a_finished_day),
+        patch.object(upkeep, "refresh_report"),
+    ):
+        views = run_upkeep(spark, data_dir, str(tmp_path), catalog.scratch_database())
+    views = views.drop("region", "site_category", "avg_battery_pct")
+    assert_matches_sql(views, statement("plans.maintenance", "daily_view_by_stage"), data_dir)
+    # One pass finds the latest date, the build takes two, and the loads and the backfill one each.
+    assert rows_read.value == 5 * len(feed)
+
+
 def test_no_writer_touches_a_table_of_another_schema(spark, empty_dir, tmp_path, table):
     add(table, stored_event())
     silver, files = SilverLayer(spark, str(tmp_path)), data_files(tmp_path)
