@@ -59,38 +59,72 @@ def _physical_lines(spark: SparkSession, paths: list[str], prefix: Column) -> Da
     )
 
 
-def _joined_into_records(lines: DataFrame, longest_record: int) -> DataFrame:
-    """One row per record, with its number in the file as ``line_id``."""
+def _counted_along_splits(lines: DataFrame) -> DataFrame:
+    """Add running counts to the lines. The last line of a split also gets the split's sizes."""
     along_split = Window.partitionBy(*_SPLIT).orderBy("row")
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    odd = F.col("odd")
-    counted = lines.withColumns({"flips": quotes % 2, "odd": F.sum(quotes).over(along_split) % 2})
-    totals = {"odd_lines": F.sum(odd), "even_lines": F.sum(1 - odd)}
-    running = {name: total.over(along_split) for name, total in totals.items()}
-    counted = materialise(counted.withColumns(running), "csv-lines")
+    odd, size = F.col("odd"), F.octet_length("line") + 1
+    odd_lines = F.sum(odd).over(along_split)
+    running = {
+        "flips": odd != F.lag(odd, default=0).over(along_split),
+        "odd_lines": odd_lines,
+        "even_lines": F.count("*").over(along_split) - odd_lines,
+        "is_last": F.lead("row").over(along_split).isNull(),
+    }
+    sizes = {"all_bytes": F.sum(size), "odd_bytes": F.sum(size * odd), "longest_line": F.max(size)}
+    return (
+        lines.withColumn("odd", F.sum(quotes).over(along_split) % 2)
+        .withColumns(running | {name: it.over(along_split) for name, it in sizes.items()})
+        .withColumns({name: F.when(F.col("is_last"), F.col(name)) for name in sizes})
+    )
+
+
+def _records_ended() -> Column:
+    """Inside a field that an earlier split left open, records end where the count is odd."""
+    return F.when(F.col("opens_inside") == 1, F.col("odd_lines")).otherwise(F.col("even_lines"))
 
-    # Inside a field that an earlier split left open, records end where the count is odd.
+
+def _split_summary(counted: DataFrame) -> DataFrame:
+    """Per split: whether it ``opens_inside`` a field, the records ended ``earlier``, and a bound.
+
+    None of its records is longer than ``size_bound``: the file's lines so far that leave a quote
+    open, and one more to close it. Only last lines are needed, so the scan skips most pages.
+    """
     along_file = Window.partitionBy("file_name").orderBy("split_start")
-    ends = F.when(F.col("opens_inside") == 1, F.col("odd_lines")).otherwise(F.col("even_lines"))
-    splits = (
-        counted.groupBy(*_SPLIT)
-        .agg(*named(flips=F.sum("flips"), **totals))
-        .withColumn("opens_inside", (F.sum("flips").over(along_file) - F.col("flips")) % 2)
-        .select(*_SPLIT, "opens_inside", (F.sum(ends).over(along_file) - ends).alias("earlier"))
+    odd, ends = F.col("odd"), _records_ended()
+    open_bytes = F.expr("if(opens_inside = 1, all_bytes - odd_bytes, odd_bytes)")
+    totals = named(
+        earlier=F.sum(ends).over(along_file) - ends,
+        size_bound=F.sum(open_bytes).over(along_file) + F.col("longest_line"),
     )
-    is_end = odd == F.col("opens_inside")
-    line_id = F.col("earlier") + ends - is_end.cast("int")
-    numbered = counted.join(materialise(splits, "splits"), _SPLIT).withColumn("line_id", line_id)
+    return (
+        counted.where("is_last")
+        .withColumn("opens_inside", (F.sum(odd).over(along_file) - odd) % 2)
+        .select(*_SPLIT, "opens_inside", *totals)
+    )
+
+
+def _joined_into_records(lines: DataFrame, longest_record: int) -> DataFrame:
+    """One row per record, with its number in the file as ``line_id``.
+
+    Records that span lines are put together once, however often the result is read.
+    """
+    counted = materialise(_counted_along_splits(lines), "csv-lines")
+    splits = materialise(_split_summary(counted), "splits")
+    is_end = F.col("odd") == F.col("opens_inside")
+    line_id = F.col("earlier") + _records_ended() - is_end.cast("int")
+    numbered = counted.join(splits, _SPLIT).withColumn("line_id", line_id)
 
-    is_whole = is_end & (F.col("flips") == 0)
+    is_whole = is_end & ~F.col("flips")
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "row", "line")))["line"]
     fragments = numbered.where(~is_whole).groupBy("file_name", "line_id")
     sizes = fragments.agg(F.sum(F.octet_length("line") + 1).alias("size"))
-    if found := sizes.where(F.col("size") > longest_record).first():
+    may_be_too_long = not splits.where(F.col("size_bound") > longest_record).isEmpty()
+    if may_be_too_long and (found := sizes.where(F.col("size") > longest_record).first()):
         raise OpenQuoteError(
             f"A quote in record {found.line_id + 1} of {found.file_name}"
             f" stays open over {found.size} bytes."
         )
-    joined = fragments.agg(F.array_join(in_order, "\n").alias("line"))
+    joined = materialise(fragments.agg(F.array_join(in_order, "\n").alias("line")), "csv-records")
     records = numbered.where(is_whole).select(*joined.columns).union(joined)
     return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))

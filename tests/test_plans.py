@@ -20,6 +20,7 @@ from sensorlake.plans.maintenance.deliveries import Deliveries
 from sensorlake.plans.quality.queries import event_sample
 from sensorlake.plans.silver.frames import open_silver
 from sensorlake.schemas import EVENT_COLUMNS
+from sensorlake.sources.csv_records import read_csv_records
 from sensorlake.sources.raw import read_raw
 from sensorlake.sources.scratch import materialise
 from tests.building import START, at, cleaned, event, raw
@@ -96,6 +97,13 @@ def test_lines_are_parsed_without_being_shuffled(session, small_dir):
     assert not [step for step in executed_steps(parsed) if step.startswith("Exchange")]
 
 
+def test_records_that_span_lines_are_not_put_together_again_by_each_reader(session, tmp_path):
+    (tmp_path / "devices.csv").write_text('header\n1,"two\nlines"\n2,plain\n')
+    records = read_csv_records(session, str(tmp_path), "devices")
+    assert not [step for step in executed_steps(records) if step.startswith("Exchange")]
+    assert records.count() == 3
+
+
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(new_session):
     session = new_session(
         {

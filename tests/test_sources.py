@@ -109,6 +109,25 @@ def test_a_stray_quote_is_reported_before_it_gathers_the_rest_of_its_file(spark,
         read_csv_records(spark, str(tmp_path), "devices", longest_record=1_000)
 
 
+def test_the_limit_on_a_record_is_exact_across_splits(new_session, tmp_path):
+    record = '1,"' + "short\n" * 200 + "x" * 150 + '"'
+    (tmp_path / "devices.csv").write_text(f"header\n{record}\n2,plain\n")
+    session = new_session({"spark.sql.files.maxPartitionBytes": "500"})
+    assert read_csv_records(session, str(tmp_path), "devices", len(record) + 1).count() == 3
+    with pytest.raises(OpenQuoteError, match=f"record 2 .* {len(record) + 1} bytes"):
+        read_csv_records(session, str(tmp_path), "devices", len(record))
+
+
+def test_empty_repeated_and_unfinished_records_are_kept(new_session, tmp_path):
+    # Corrupted on purpose: the quote of the last record is never closed.
+    records = ["header", "", ",", '1,"\n\n"', '1,"\n\n"', "1,a", "1,a", "", '2,"open\n\n3,b']
+    (tmp_path / "devices.csv").write_text("\n".join(records))
+    (tmp_path / "devices-empty.csv").touch()
+    session = new_session({"spark.sql.files.maxPartitionBytes": "7"})
+    read = read_csv_records(session, str(tmp_path), "devices")
+    assert sorted(tuples(read.select("line_id", "line"))) == list(enumerate(records))
+
+
 def test_lines_keep_their_order_when_many_tasks_read_a_file(new_session, tmp_path):
     files = {
         "devices 1+2.csv": [f"line {n}, ü" if n % 7 else "" for n in range(900)],
