stream_silver_events: don't group distinct events again

Symptom: Every batch was shuffled and grouped by all event columns after the stream's state had already removed its repeats.
Evidence: On 3.4 million events, that shuffle moved 162 MB, removed no row and fed the task with the highest memory. The batch was also read once more just to look up its dates in an empty table.
Fix: A batch is grouped only if other writers, or an earlier try at it, have stored events on its dates. An empty table needs no lookup.
Effect: at 1 GB of input CPU 1124 -> 939 s, shuffle 6.80 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.30 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 5744 -> 5531 s, shuffle 41.16 -> 28.50 GB, spill 0.00 -> 0.00 GB, read 37.37 -> 24.11 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 319 -> 403 MB; with hot keys, at 1 GB of input CPU 1035 -> 1088 s, shuffle 6.75 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.30 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -1,5 +1,7 @@
 """Telling new events from copies of those that the silver table holds already."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,25 @@ from sensorlake.schemas import EVENT_COLUMNS, LOAD_DATE
 MAX_STRAYS = 1_000_000
 
 
-def _rivals(copies: DataFrame, stored: DataFrame, max_strays: int) -> DataFrame:
+def _rows_by_date(copies: DataFrame) -> dict[date, int]:
+    return dict(copies.groupBy(F.col("event_ts").cast("date")).count().collect())
+
+
+def dates_to_compare(copies: DataFrame, stored: DataFrame) -> dict[date, int]:
+    """The number of timed copies on each date; empty if none of these dates has a stored event."""
+    offered = _rows_by_date(copies)
+    return {} if stored.where(is_one_of("event_date", offered)).isEmpty() else offered
+
+
+def _rivals(
+    copies: DataFrame, stored: DataFrame, offered: dict[date, int], max_strays: int
+) -> DataFrame:
     """The stored events that some of the copies might repeat.
 
     Copies share their event's date, so only the offered dates are read. Of a date that is offered
     just a few stray rows, only events with their ids go on, and the rest is never shuffled.
     """
     copies = copies.withColumn("event_date", F.col("event_ts").cast("date"))
-    offered = dict(copies.groupBy("event_date").count().collect())
     stray_dates = {day for day, rows in offered.items() if rows * len(offered) <= max_strays}
     is_stray, id_hash = is_one_of("event_date", stray_dates), F.xxhash64("event_id")
     strays = F.broadcast(copies.where(is_stray).select(id_hash.alias("stray_hash")))
@@ -27,21 +40,45 @@ def _rivals(copies: DataFrame, stored: DataFrame, max_strays: int) -> DataFrame:
     return stored.where(is_one_of("event_date", offered.keys() - stray_dates)).union(by_id)
 
 
-def offered_events(copies: DataFrame, stored: DataFrame, max_strays: int = MAX_STRAYS) -> DataFrame:
+def offered_events(
+    copies: DataFrame,
+    stored: DataFrame,
+    max_strays: int = MAX_STRAYS,
+    *,
+    dates: dict[date, int] | None = None,
+    are_distinct: bool = False,
+) -> DataFrame:
     """The events among timed copies, repaired, each with its load date and whether it ``is_new``.
 
     The load date is the stored one, or else the first on which a copy was received. Stored events
     take part in the same shuffle that removes the repeats among the copies.
+
+    A caller may pass the :func:`dates_to_compare` as ``dates``. If there are none and the copies
+    ``are_distinct`` already, each of them is a new event, and nothing is shuffled.
     """
-    rivals = undo_repairs(_rivals(copies, stored, max_strays)).select(*EVENT_COLUMNS, LOAD_DATE)
+    dates = _rows_by_date(copies) if dates is None else dates
+    rivals = undo_repairs(_rivals(copies, stored, dates, max_strays))
+    rivals = rivals.select(*EVENT_COLUMNS, LOAD_DATE)
     rivals = rivals.withColumns({"is_stored": F.lit(True), "received_at": F.lit(None)})
+    rows = union_all([copies, rivals])
+    if are_distinct and not dates:
+        notes = F.col("received_at").cast("date").alias(LOAD_DATE), F.lit(True).alias("is_new")
+        return repair_reversibly(rows.select(*EVENT_COLUMNS, *notes))
     load_date = F.coalesce(F.min(LOAD_DATE), F.min("received_at").cast("date")).alias(LOAD_DATE)
     is_new, is_offered = F.count("is_stored") == 0, F.count("is_stored") < F.count("*")
-    events = union_all([copies, rivals]).groupBy(*EVENT_COLUMNS)
+    events = rows.groupBy(*EVENT_COLUMNS)
     events = events.agg(load_date, is_new.alias("is_new"), is_offered.alias("is_offered"))
     return repair_reversibly(events.where("is_offered").drop("is_offered"))
 
 
-def new_events(copies: DataFrame, stored: DataFrame, max_strays: int = MAX_STRAYS) -> DataFrame:
+def new_events(
+    copies: DataFrame,
+    stored: DataFrame,
+    max_strays: int = MAX_STRAYS,
+    *,
+    dates: dict[date, int] | None = None,
+    are_distinct: bool = False,
+) -> DataFrame:
     """Those of the :func:`offered_events` that are not stored yet."""
-    return offered_events(copies, stored, max_strays).where("is_new").drop("is_new")
+    events = offered_events(copies, stored, max_strays, dates=dates, are_distinct=are_distinct)
+    return events.where("is_new").drop("is_new")

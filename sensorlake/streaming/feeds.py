@@ -13,7 +13,7 @@ from sensorlake.functions.text import normalise
 from sensorlake.operators.dedup import distinct_in_stream
 from sensorlake.operators.joins import lookup
 from sensorlake.plans.bronze import landing
-from sensorlake.plans.maintenance.arrivals import new_events
+from sensorlake.plans.maintenance.arrivals import dates_to_compare, new_events
 from sensorlake.plans.silver.events import has_bad_time, repair_readings, timed_copies
 from sensorlake.plans.silver.layer import SilverLayer
 from sensorlake.rules import CRITICAL_ALERT_TYPES
@@ -86,6 +86,7 @@ def start_silver_events(
 
     The stream's state recognises the events that it has written itself. Those of other writers,
     or of a batch that was stopped, are looked up in the table, whose own files are skipped then.
+    A batch whose dates hold no such events is written without being grouped again.
     """
     table = silver.open_for_events()
 
@@ -94,7 +95,9 @@ def start_silver_events(
         batch = f"{stream} {batch_id:012}"
         not_in_state = (F.col(LOADED_BY) < stream) | (F.col(LOADED_BY) >= batch)
         rivals = table.read().where(not_in_state | F.isnull(LOADED_BY))
-        table.append(silver.as_stored(new_events(events, rivals), batch))
+        dates = dates_to_compare(events, rivals) if table.partition_values() else {}
+        added = new_events(events, rivals, dates=dates, are_distinct=True)
+        table.append(silver.as_stored(added, batch))
 
     dropped = target.table("bad_timestamps", raw_events)
     queries = [
